@@ -59,6 +59,24 @@ def split_hot_keys(
     return rows.join(hot_keys, key, "left_anti"), hot.withColumn("block", F.floor(F.col("block") / block_rows))
 
 
+def number_within_key(
+    rows: DataFrame, key: str, order: Sequence[Column | str], name: str, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Add ``name``, each row's position from 1 among the rows of its key. Hot keys go block by block."""
+
+    def position(*partition: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*partition).orderBy(*order)).cast("bigint")
+
+    ordinary, hot = split_hot_keys(rows, key, order, block_rows)
+    numbered = ordinary.withColumn(name, position(key))
+    if hot is None:
+        return numbered
+    rows_before = F.sum("count").over(Window.partitionBy(key).orderBy("block")) - F.col("count")
+    offsets = hot.groupBy(key, "block").count().select(key, "block", rows_before.alias(name))
+    hot = hot.join(offsets, [key, "block"]).withColumn(name, F.col(name) + position(key, "block"))
+    return numbered.unionByName(hot.drop("block"))
+
+
 def with_previous_given(
     rows: DataFrame, key: str, order: str, value: str, name: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

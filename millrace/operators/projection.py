@@ -21,6 +21,13 @@ def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*map(fitted, schema.fields))
 
 
+def padded(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns of the DDL ``schema``; those that ``rows`` lacks are null."""
+    declared = StructType.fromDDL(schema)
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in declared if field.name not in rows.columns}
+    return rows.withColumns(absent).select(*declared.names)
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add or replace columns whose expressions are too costly to repeat, such as parsers.
 

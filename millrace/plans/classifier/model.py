@@ -10,7 +10,6 @@ from functools import reduce
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,11 +77,13 @@ def coefficients(model: PipelineModel) -> dict[str, float]:
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add the ``probability`` of label 1 and the ``prediction`` to a table or a stream.
 
-    An example with a missing or infinite feature stays, with both null.
+    An example with a missing or infinite feature stays, with both null. The model is applied as
+    a column expression: ``model.transform`` builds vectors for every row, and in Spark 4.1 it
+    cannot send a freshly fitted model to the executors once the session has used an observation.
     """
-    scorable = has_features(feature_names(model))
-    probability = F.when(scorable, vector_to_array(F.col("probability"))[1])
-    scored = model.transform(examples).select(*examples.columns, probability.alias("probability"))
+    weights = coefficients(model)
+    margin = sum((weights[name] * F.col(name) for name in feature_names(model)), F.lit(weights["intercept"]))
+    scored = examples.withColumn("probability", F.when(has_features(feature_names(model)), 1 / (1 + F.exp(-margin))))
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
 
 

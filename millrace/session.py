@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -62,8 +64,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several actions. Lost blocks are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(actions: Iterable[Callable[[], object]]) -> list:
+    """Run independent Spark actions at the same time, so that one's last tasks leave no cores idle."""
+    in_this_job_group = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(in_this_job_group(action)) for action in actions]
+        return [action.result() for action in running]

@@ -88,7 +88,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame, periods: Collection[str] | None = None, label: str | None = None) -> None:
         """Store ``rows`` in place of the given periods, or of the whole table.
 
-        ``label`` is kept with the new version, so that a job can tell what it last applied.
+        ``label`` stays with the table until another is given, so a job can tell what it last applied.
         """
         old = self.version()
         number = old.number + 1
@@ -103,7 +103,8 @@ class KeyedTable:
         written = {name.partition("=")[2] for name in files.list_names(self.spark, f"{self.path}/{folder}")}
         folders = {period: names for period, names in old.folders.items() if period not in replaced}
         folders |= {period: [*folders.get(period, []), folder] for period in written}
-        new = Version(number, label, folders, old.changed_in | dict.fromkeys(replaced | written, number))
+        changed_in = old.changed_in | dict.fromkeys(replaced | written, number)
+        new = Version(number, label or old.label, folders, changed_in)
         files.create_text_file(self.spark, f"{self.path}/_versions/{number:012}.json", json.dumps(asdict(new)))
 
     def insert(self, rows: DataFrame, label: str | None = None) -> None:
@@ -118,7 +119,12 @@ class KeyedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         label: str | None = None,
     ) -> None:
-        """Store ``combine(stored, changes)`` in place of the periods that ``changes`` touch."""
+        """Store ``combine(stored, changes)`` in place of the periods that ``changes`` touch.
+
+        Nothing happens if the table already has ``label``, so a replayed batch is applied once.
+        """
+        if label and label == self.version().label:
+            return
         with cached(changes):
             periods = self.periods_touched(changes)
             self.replace(combine(self.read(periods), changes), periods, label)
@@ -135,7 +141,8 @@ class KeyedTable:
         if self.split_by in changes.columns:
             dated.append(changes.select(self.split_by))
         if self.split_by not in self.keys:
-            dated.append(self.read().join(changes.select(*self.keys), self.keys, "left_semi").select(self.split_by))
+            changed_keys = changes.select(*self.keys).distinct()
+            dated.append(self.read().join(changed_keys, self.keys, "left_semi").select(self.split_by))
         touched = dated[0].union(dated[1]) if len(dated) > 1 else dated[0]
         return {period for (period,) in touched.select(self._period()).distinct().collect()}
 

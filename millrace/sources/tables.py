@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.projection import conformed
+from millrace.session import side_by_side
 from millrace.sources import files
 from millrace.sources.datasets import from_records
 
@@ -88,6 +90,13 @@ def save_snapshot(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_reports(reports: Mapping[str, DataFrame], location: str) -> None:
+    """Overwrite one table per named report below ``location``, all at the same time."""
+    side_by_side(
+        partial(rows.write.mode("overwrite").parquet, f"{location}/{name}") for name, rows in reports.items()
+    )
+
+
 def append_audit(results: DataFrame, path: str, run_time: datetime) -> DataFrame:
     """Append check results to an audit table, stamped with ``check_ts``, and read this run back."""
     stamped = results.select(F.lit(run_time).alias("check_ts"), "*")
