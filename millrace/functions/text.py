@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,13 +13,14 @@ WHITE_SPACE = (
 
 
 def trimmed(text: Column) -> Column:
-    """Remove surrounding white space of any kind; Spark's ``trim`` only removes spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def null_if_in(text: Column, tokens: Sequence[str]) -> Column:
-    """Null where the text is exactly one of ``tokens``."""
-    return F.when(~text.isin(*tokens), text)
+    """Remove surrounding white space of any kind; Spark's ``trim`` only removes spaces.
+
+    Most texts begin and end in visible ASCII, which is far cheaper to see than to trim.
+    """
+    encoded = text.cast("binary")
+    visible = (F.lit(b"!"), F.lit(b"~"))
+    is_bare = encoded.between(*visible) & F.substring(encoded, -1, 1).between(*visible)
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_empty(text: Column) -> Column:

@@ -30,6 +30,20 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     return stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming)
 
 
+def upsert_newest(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: str, **aggregates: Column
+) -> DataFrame:
+    """Per key, the stored or incoming row with the greatest ``version``; on a tie, the incoming one."""
+    versions = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
+    return keep_last(versions, keys, F.struct(version, "_incoming"), **aggregates).drop("_incoming")
+
+
+def add_up(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the sums of all other columns over the stored and the incoming rows."""
+    sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
+    return stored.unionByName(incoming).groupBy(*keys).agg(*sums)
+
+
 def upsert_given_fields(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Set only the non-null fields of ``changes``, one row per key, and add unknown keys."""
     fields = [name for name in changes.columns if name != key]

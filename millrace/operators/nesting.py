@@ -12,24 +12,30 @@ from millrace.operators.ordering import BLOCK_ROWS, number_within_key
 
 
 def nest_in_pages(
-    rows: DataFrame, key: str, order: Sequence[Column | str], entry: Column, name: str, page_rows: int
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    entry: Column,
+    name: str,
+    page_rows: int,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Per key, its entries in ``order`` as lists ``name`` of at most ``page_rows``, by ``page`` from 1.
 
     Every entry is kept, and no row grows with the size of its key.
     """
-    numbered = number_within_key(rows, key, order, "_rank", max(page_rows, BLOCK_ROWS))
+    numbered = number_within_key(rows, key, order, "_rank", block_rows)
     page = F.ceil(F.col("_rank") / page_rows).alias("page")
     return numbered.groupBy(key, page).agg(collect_in_order(entry, F.col("_rank")).alias(name))
 
 
 def nest(
-    rows: DataFrame, key: str, order: Sequence[Column | str], entry: Column, name: str, page_rows: int = BLOCK_ROWS
+    rows: DataFrame, key: str, order: Sequence[Column | str], entry: Column, name: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Per key, all its entries in ``order`` as the one list ``name``.
 
     A hot key is sorted and packed in parallel, and only its finished pages are strung together.
     The list must still fit a row (2 GB); where it may not, use :func:`nest_in_pages`.
     """
-    pages = nest_in_pages(rows, key, order, entry, name, page_rows)
+    pages = nest_in_pages(rows, key, order, entry, name, block_rows, block_rows)
     return pages.groupBy(key).agg(F.flatten(collect_in_order(F.col(name), F.col("page"))).alias(name))

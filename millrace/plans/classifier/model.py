@@ -51,15 +51,16 @@ def with_feature_vectors(examples: DataFrame, features: Sequence[str]) -> DataFr
 
 def fit(examples: DataFrame, features: Sequence[str], parameters: Parameters) -> PipelineModel:
     """Fit a binary logistic regression with an unpenalised intercept on the usable examples."""
+    examples = usable(examples, features)
+    if examples.isEmpty():
+        raise ValueError("there is no usable training example")
     regression = LogisticRegression(
         family="binomial",
         maxIter=parameters.max_iter,
         regParam=parameters.reg_param,
         elasticNetParam=parameters.elastic_net_param,
     )
-    # Declaring both classes keeps the model binary when the examples show only one.
-    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    return Pipeline(stages=[_assembler(features), regression]).fit(usable(examples, features).select(*features, label))
+    return Pipeline(stages=[_assembler(features), regression]).fit(examples.select(*features, "label"))
 
 
 def feature_names(model: PipelineModel) -> list[str]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import decimal_as_written, parse_double
-from millrace.functions.text import null_if_empty, null_if_in, trimmed
+from millrace.functions.text import null_if_empty, trimmed
 from millrace.functions.times import floor_instant, parse_instant
 from millrace.operators.merge import keep_last
 from millrace.operators.projection import with_columns_once
@@ -27,10 +27,12 @@ MEASURES = ("temperature_c", "humidity_pct")
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 NORMAL_STATUS = "ok"
 STORED_MEASURE = "decimal(6,2)"
+# What can become of a file.
+LOADED, REFUSED = "loaded", "refused"
 
 
 def _field(name: str) -> Column:
-    return trimmed(null_if_in(F.col(name), MISSING_TOKENS))
+    return F.when(~F.col(name).isin(*MISSING_TOKENS), trimmed(F.col(name)))
 
 
 def with_reading_id(lines: DataFrame) -> DataFrame:
@@ -117,16 +119,17 @@ class CleanedFiles:
 @contextmanager
 def cleaned_files(lines: DataFrame) -> Iterator[CleanedFiles]:
     """Clean each file alone, all in one pass. A file with an overflowing measure is refused whole."""
-    with cached(last_versions(lines, per=["file_date"]).drop("line_id")) as versions:
-        valid = defect().isNull()
+    parsed = last_versions(lines, per=["file_date"]).drop("line_id")
+    with cached(parsed.withColumns({"valid": defect().isNull(), "overflows": overflows()})) as versions:
         per_file = versions.groupBy("file_date").agg(
             F.sum("line_count").alias("input_rows"),
-            F.count_if(valid).alias("valid_rows"),
-            F.when(F.bool_or(valid & overflows()), "refused").otherwise("loaded").alias("outcome"),
+            F.count_if("valid").alias("valid_rows"),
+            F.when(F.bool_or(F.col("valid") & F.col("overflows")), REFUSED).otherwise(LOADED).alias("outcome"),
         )
         reports = sorted(per_file.collect())
-        refused = [report.file_date for report in reports if report.outcome == "refused"]
-        yield CleanedFiles(versions.where(valid & ~F.col("file_date").isin(refused)).drop("line_count"), reports)
+        refused = [report.file_date for report in reports if report.outcome == REFUSED]
+        readings = versions.where(F.col("valid") & ~F.col("file_date").isin(refused))
+        yield CleanedFiles(readings.drop("line_count", "valid", "overflows"), reports)
 
 
 def with_rejection_reason(lines: DataFrame) -> DataFrame:

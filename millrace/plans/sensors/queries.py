@@ -89,7 +89,7 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     with cleaning.cleaned_files(_lines(spark, data_dir)) as files:
         warehouse.upsert_fact(files)
         warehouse.upsert_daily_mart(files)
-    return marts.reconcile(warehouse.daily_mart.read(), marts.site_daily_stats(warehouse.readings()))
+    return marts.reconcile(warehouse.daily_stats(), marts.site_daily_stats(warehouse.readings()))
 
 
 def mart_database_publish(spark: SparkSession, data_dir: str, second_run: date = date(2026, 4, 10)) -> DataFrame:

@@ -24,6 +24,7 @@ from millrace.sources.datasets import load_table
 from millrace.sources.tables import append_audit
 
 CLOCK = datetime(2026, 5, 1, tzinfo=UTC)
+BATCH = "pending"
 
 
 def _load(spark: SparkSession, data_dir: str, *collections: Collection) -> list[DataFrame]:
@@ -89,7 +90,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product after its stock changes and new tags, with how many updates applied and were refused."""
     shop = _shop(spark, data_dir)
-    judged, _ = shop.update(_updates(spark, data_dir), PRODUCT_UPDATER)
+    judged = shop.update(_updates(spark, data_dir), PRODUCT_UPDATER, BATCH)
     products = shop.read(PRODUCTS).select("sku", "inventory", "tags", "last_change_at")
     counted = products.join(PRODUCT_UPDATER.counts_per_key(judged), "sku", "left").fillna(0)
     applied = (F.col("update_count") - F.col("refused_count")).alias("applied_count")
@@ -99,7 +100,7 @@ def product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order after its status changes, each of which extends its history."""
     shop = _shop(spark, data_dir)
-    shop.update(_updates(spark, data_dir), ORDER_UPDATER)
+    shop.update(_updates(spark, data_dir), ORDER_UPDATER, BATCH)
     history_length = length(F.col("status_history")).alias("history_length")
     return shop.read(ORDERS).select("order_id", "status", "status_history", history_length)
 
@@ -107,7 +108,7 @@ def order_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carts after partial updates, which set only the fields they give and create unknown sessions."""
     shop = _shop(spark, data_dir)
-    shop.update(_updates(spark, data_dir), CART_UPDATER)
+    shop.update(_updates(spark, data_dir), CART_UPDATER, BATCH)
     return shop.read(CARTS)
 
 
@@ -130,7 +131,7 @@ def cart_expiry(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) ->
 def update_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the shop's whole working session and return the open orders after all changes."""
     location, reports_location = scratch_folder(spark, "shop"), scratch_folder(spark, "reports")
-    return workday.run(spark, _updates(spark, data_dir), location, reports_location, export=data_dir)
+    return workday.run(spark, _updates(spark, data_dir), BATCH, location, reports_location, export=data_dir)
 
 
 def collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:

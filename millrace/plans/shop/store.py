@@ -6,14 +6,14 @@ import logging
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.projection import padded
 from millrace.plans.shop import reports
 from millrace.plans.shop.collections import CARTS, COLLECTIONS, Collection
 from millrace.plans.shop.inserts import INSERTED, LOADED, judge_inserts, judge_reload
-from millrace.plans.shop.updates import UPDATE_SCHEMA, Updater
+from millrace.plans.shop.updates import COUNTS_SCHEMA, UPDATE_SCHEMA, Updater
 from millrace.plans.shop.validation import INBOX_SCHEMA, validate
 from millrace.session import cached, checkpointed, side_by_side
 from millrace.sources.datasets import load_table
@@ -60,9 +60,13 @@ class Shop:
         """The current documents of every collection."""
         return {collection: self.read(collection) for collection in COLLECTIONS}
 
-    def refused_updates(self, collection: Collection) -> ParquetTable:
-        """The updates that a collection refused."""
-        return ParquetTable(self.spark, f"{self.location}/refused_updates/{collection.name}", UPDATE_SCHEMA)
+    def refused_updates(self, batch: str, collection: Collection) -> ParquetTable:
+        """The updates of a batch that a collection refused."""
+        return ParquetTable(self.spark, f"{self.location}/updates/{batch}/{collection.name}/refused", UPDATE_SCHEMA)
+
+    def update_counts(self, batch: str, collection: Collection) -> ParquetTable:
+        """One row on what became of a batch's updates for a collection."""
+        return ParquetTable(self.spark, f"{self.location}/updates/{batch}/{collection.name}/counts", COUNTS_SCHEMA)
 
     def reload(self, inbox: DataFrame) -> DataFrame:
         """Replace all four collections by the documents in ``inbox``; return every line's outcome."""
@@ -95,20 +99,26 @@ class Shop:
         self.table(collection).insert(judged.where(inserted).select("document.*"))
         return judged
 
-    def update(self, updates: DataFrame, updater: Updater) -> tuple[DataFrame, Row]:
-        """Apply one collection's updates and keep the refused ones; return the judged updates and their counts."""
-        table = self.table(updater.collection)
+    def update(self, updates: DataFrame, updater: Updater, batch: str) -> DataFrame | None:
+        """Apply one collection's share of a named batch of updates, and return them judged.
+
+        Counts and refused updates are stored first and the collection last. Stock changes add up,
+        so a batch that the collection has just taken is skipped, and the result is then ``None``.
+        """
+        collection, table = updater.collection, self.table(updater.collection)
+        if table.version().label == batch:
+            return None
         stored = table.read()
         judged = updater.judge(updates, stored)
-        counts, _, _ = side_by_side(
+        side_by_side(
             [
-                updater.counts(judged, stored).first,
-                lambda: self.refused_updates(updater.collection).append(updater.refusals(judged, stored)),
-                lambda: table.merge(updater.changes(judged), updater.apply),
+                partial(self.update_counts(batch, collection).overwrite, updater.counts(judged, stored)),
+                partial(self.refused_updates(batch, collection).overwrite, updater.refusals(judged, stored)),
             ]
         )
-        log.info("updates: %s", counts.asDict())
-        return judged, counts
+        table.merge(updater.changes(judged), updater.apply, label=batch)
+        log.info("batch %s: %s", batch, self.update_counts(batch, collection).read().first().asDict())
+        return judged
 
     def expire_carts(self, clock: datetime) -> int:
         """Remove the carts whose expiry time has come by ``clock``, and return how many there were."""

@@ -26,6 +26,9 @@ UPDATE_SCHEMA = """
     update_id bigint, collection_name string, doc_key string, issued_at timestamp, stock_delta int, add_tag string,
     new_status string, note string, customer_id string, items array<struct<sku:string,quantity:int>>,
     expires_at timestamp"""
+COUNTS_SCHEMA = """
+    collection_name string, update_count bigint, matched_count bigint, upserted_count bigint,
+    unmatched_count bigint, refused_count bigint"""
 STOCK_RANGE = (0, 2**31 - 1)
 # Each cart field, and the update field that sets it.
 CART_FIELDS = {"customer_id": "customer_id", "items": "items", "last_seen_at": "issued_at", "expires_at": "expires_at"}

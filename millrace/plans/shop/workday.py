@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,6 @@ from millrace.plans.shop.collections import CUSTOMERS, ORDERS, PRODUCTS
 from millrace.plans.shop.store import Shop
 from millrace.plans.shop.updates import UPDATERS
 from millrace.session import side_by_side
-from millrace.sources.datasets import from_records
 from millrace.sources.tables import save_reports
 
 # What the session looks for unless it is told otherwise.
@@ -23,14 +22,11 @@ PREMIUM_TIERS = ("gold", "platinum")
 TAG = "streaming"
 PHRASE = "wireless camera"
 
-COUNTS_SCHEMA = """
-    collection_name string, update_count bigint, matched_count bigint, upserted_count bigint,
-    unmatched_count bigint, refused_count bigint"""
-
 
 def run(
     spark: SparkSession,
     updates: DataFrame,
+    batch: str,
     location: str,
     reports_location: str,
     *,
@@ -40,7 +36,10 @@ def run(
     tag: str = TAG,
     phrase: str = PHRASE,
 ) -> DataFrame:
-    """Report on the collections, apply all updates, and report on the result; return the open orders."""
+    """Report on the collections, apply the named batch of updates, and report again; return the open orders.
+
+    After a stop, run the same batch again: no collection takes it twice.
+    """
     shop = Shop(spark, location, export)
     before = shop.read_all()
     first_look = {
@@ -50,13 +49,14 @@ def run(
     }
     save_reports(first_look, reports_location)
 
-    results = side_by_side(partial(shop.update, updates, updater) for updater in UPDATERS)
+    side_by_side(partial(shop.update, updates, updater, batch) for updater in UPDATERS)
+    counts = [shop.update_counts(batch, updater.collection).read() for updater in UPDATERS]
 
     customers, products, orders = before[CUSTOMERS], shop.read(PRODUCTS), shop.read(ORDERS)
     index = TermIndex(spark, f"{location}/terms")
     index.build(products)
     after_changes = {
-        "update_counts": from_records(spark, [counts for _, counts in results], COUNTS_SCHEMA),
+        "update_counts": reduce(DataFrame.union, counts),
         "category_revenue": reports.category_revenue(orders),
         "customer_revenue": reports.customer_revenue(orders, customers),
         "open_orders": reports.open_orders(orders, customers),

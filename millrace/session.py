@@ -19,8 +19,6 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the INT96 default, this type has statistics by which time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Of a field name repeated in a JSON object, the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

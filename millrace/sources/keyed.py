@@ -10,7 +10,9 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,44 +109,47 @@ class KeyedTable:
         new = Version(number, label or old.label, folders, changed_in)
         files.create_text_file(self.spark, f"{self.path}/_versions/{number:012}.json", json.dumps(asdict(new)))
 
-    def insert(self, rows: DataFrame, label: str | None = None) -> None:
+    def insert(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new, without rewriting stored files."""
         if self.version().number == 0:
             rows = self.read().unionByName(rows.select(*self.schema.names))
-        self.replace(rows, periods=(), label=label)
+        self.replace(rows, periods=())
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
+        *,
         label: str | None = None,
+        cache: bool = True,
     ) -> None:
         """Store ``combine(stored, changes)`` in place of the periods that ``changes`` touch.
 
         Nothing happens if the table already has ``label``, so a replayed batch is applied once.
+        ``changes`` is read more than once; turn ``cache`` off if it comes from a cache itself.
         """
         if label and label == self.version().label:
             return
-        with cached(changes):
+        with cached(changes) if cache else nullcontext():
             periods = self.periods_touched(changes)
             self.replace(combine(self.read(periods), changes), periods, label)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows that have the key of one of ``rows`` and add the rest."""
-        self.merge(rows.select(*self.schema.names), lambda stored, new: upsert(stored, new, self.keys), label)
+        self.merge(rows.select(*self.schema.names), partial(upsert, keys=self.keys))
 
     def periods_touched(self, changes: DataFrame) -> set[str] | None:
         """The periods that changed rows enter or leave; ``None`` stands for the whole table."""
+
+        def periods_of(rows: DataFrame) -> set[str]:
+            return {period for (period,) in rows.select(self._period()).distinct().collect()}
+
         if not self.split_by or self.version().number == 0:
             return None
-        dated = []
-        if self.split_by in changes.columns:
-            dated.append(changes.select(self.split_by))
-        if self.split_by not in self.keys:
-            changed_keys = changes.select(*self.keys).distinct()
-            dated.append(self.read().join(changed_keys, self.keys, "left_semi").select(self.split_by))
-        touched = dated[0].union(dated[1]) if len(dated) > 1 else dated[0]
-        return {period for (period,) in touched.select(self._period()).distinct().collect()}
+        entered = periods_of(changes) if self.split_by in changes.columns else set()
+        if self.split_by in self.keys:
+            return entered
+        return entered | periods_of(self.read().join(changes.select(*self.keys).distinct(), self.keys, "left_semi"))
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or stopped writes use, for a retention job to expire."""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.merge import add_up
 from millrace.plans.shop.collections import ORDERS
 from millrace.plans.shop.inserts import INSERTED
 from millrace.plans.shop.reports import items_of, sales
@@ -16,11 +19,6 @@ from millrace.streaming.batches import CATCH_UP, Pace, arriving_files, read_batc
 REVENUE_SCHEMA = "category string not null, order_count bigint, units_sold bigint, revenue_eur bigint"
 
 
-def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("order_count", "units_sold", "revenue_eur")]
-    return stored.unionByName(new).groupBy("category").agg(*sums)
-
-
 class OrderIntake:
     """Adds each valid new order to the shop once, and keeps running revenue per category of those."""
 
@@ -47,7 +45,7 @@ class OrderIntake:
         revenue = by_category.agg(F.count_distinct("order_id").alias("order_count"), *sales())
 
         write_once(judged.where(~inserted).drop("document", "valid"), f"{self.folder}/refused", name)
-        self.revenue.merge(revenue, _add_up, label=name)
+        self.revenue.merge(revenue, partial(add_up, keys=self.revenue.keys), label=name)
         self.shop.table(ORDERS).insert(orders)
 
     def refused_lines(self) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import null_if_empty
+from millrace.operators.merge import add_up
 from millrace.operators.projection import with_columns_once
 from millrace.plans.quakes.feed import event_date, typed
 from millrace.sources.keyed import KeyedTable, refresh_summary
@@ -16,11 +19,6 @@ TALLY_SCHEMA = "date date not null, id string, listing_count bigint, mag_count b
 MART_SCHEMA = "date date not null, listing_count bigint, event_count bigint, avg_mag double"
 
 
-def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("listing_count", "mag_count", "mag_sum")]
-    return stored.unionByName(new).groupBy("date", "id").agg(*sums)
-
-
 def _daily_figures(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("date").agg(
         F.sum("listing_count").alias("listing_count"),
@@ -52,5 +50,5 @@ class LiveQuakeFigures:
         tallies = by_event.agg(
             F.count("*").alias("listing_count"), F.count("mag").alias("mag_count"), F.sum("mag").alias("mag_sum")
         )
-        self.tallies.merge(tallies, _add_up, label=name)
+        self.tallies.merge(tallies, partial(add_up, keys=self.tallies.keys), label=name)
         refresh_summary(self.tallies, self.mart, _daily_figures)

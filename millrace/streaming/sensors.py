@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.merge import keep_last
+from millrace.operators.merge import upsert_newest
 from millrace.plans.sensors import cleaning
 from millrace.plans.sensors.cleaning import READING_COLUMNS
 from millrace.plans.sensors.marts import site_daily_stats
@@ -17,10 +19,6 @@ from millrace.streaming.batches import CATCH_UP, Pace, arriving_files, read_batc
 LINE_SCHEMA = "line_id bigint, file_date date, " + ", ".join(f"{name} string" for name in READING_COLUMNS)
 
 
-def _last_lines(readings: DataFrame) -> DataFrame:
-    return keep_last(readings, ["reading_id"], "line_id")
-
-
 class LiveReadings:
     """The tables below ``location`` that a stream of sensor lines feeds.
 
@@ -53,7 +51,8 @@ class LiveReadings:
         with cached(cleaning.in_fact_types(judged.withColumn("raw", F.when(set_aside, F.col("raw"))))) as judged:
             write_once(judged.where(set_aside).select("raw.*", "reason"), f"{self.location}/quarantine", name)
             readings = judged.where(~set_aside).select(*READING_COLUMNS, "line_id")
-            self.fact.merge(readings, lambda stored, new: _last_lines(stored.unionByName(new)), label=name)
+            last_lines = partial(upsert_newest, keys=self.fact.keys, version="line_id")
+            self.fact.merge(readings, last_lines, label=name, cache=False)
         if self.with_site_mart:
             refresh_summary(self.fact, self.site_mart, site_daily_stats)
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.hostile import write_hostile_tables
 from tests.support import data_folder, start_session
 
 
@@ -10,6 +11,8 @@ def spark(tmp_path_factory):
     return start_session(tmp_path_factory.mktemp("spark"))
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request) -> str:
+@pytest.fixture(scope="session", params=["sf0.01", "hostile"])
+def data_dir(request, tmp_path_factory) -> str:
+    if request.param == "hostile":
+        return write_hostile_tables(tmp_path_factory.mktemp("hostile"), like=data_folder("sf0.001"))
     return data_folder(request.param)

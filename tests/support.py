@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.session import build_session
+from millrace.sources.datasets import from_records
 
 
 def start_session(folder: Path):
@@ -34,11 +39,8 @@ def start_session(folder: Path):
 
 
 def data_folder(name: str) -> str:
-    """A folder of tables below TEST_DATA_DIR. The copy with odd rows is optional."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / name
-    if name == "odd" and not folder.is_dir():
-        pytest.skip("TEST_DATA_DIR has no folder of odd rows")
-    return str(folder)
+    """A folder of tables below TEST_DATA_DIR."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 def utc(*parts: int) -> datetime:
@@ -105,3 +107,37 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan after running the query, as adaptive execution left it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def evaluate(spark, expression, values: list, data_type: str = "string") -> list:
+    """What a column function gives for each of ``values``."""
+    rows = from_records(spark, enumerate(values), f"n int, value {data_type}").repartition(2)
+    return [result for _, result in tuples(rows.select("n", expression(F.col("value")).alias("result")))]
+
+
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_after(owner, name: str, calls: int = 1):
+    """Expect the block to be cut short by a crash right after the ``calls``-th call of a function or method."""
+    original, counter = getattr(owner, name), itertools.count(1)
+
+    def crashing(*arguments, **options):
+        result = original(*arguments, **options)
+        if next(counter) == calls:
+            raise RuntimeError("planned crash")
+        return result
+
+    with mock.patch.object(owner, name, crashing), pytest.raises(Exception, match="planned crash"):
+        yield
