@@ -114,13 +114,17 @@ def expire_carts(spark: SparkSession, *, shop: str, export: str | None = None, c
 
 
 @command
-def stream_carts(spark: SparkSession, *, arrivals: str, shop: str, export: str | None = None, interval: str | None = None):
+def stream_carts(
+    spark: SparkSession, *, arrivals: str, shop: str, export: str | None = None, interval: str | None = None
+):
     """Keep the shop's carts current from arriving updates."""
     consume_cart_updates(Shop(spark, shop, export), arrivals, Pace(interval))
 
 
 @command
-def stream_orders(spark: SparkSession, *, arrivals: str, shop: str, export: str | None = None, interval: str | None = None):
+def stream_orders(
+    spark: SparkSession, *, arrivals: str, shop: str, export: str | None = None, interval: str | None = None
+):
     """Validate and insert arriving orders, and keep their revenue per category."""
     OrderIntake(Shop(spark, shop, export)).consume(arrivals, Pace(interval))
 
@@ -148,14 +152,23 @@ def study_patients(spark: SparkSession, *, register: str, year: int, output: str
 
 @command
 def convert_weather(
-    spark: SparkSession, *, source: str, sink: str, rejects: str, consumer: str, progress: str, interval: str | None = None
+    spark: SparkSession,
+    *,
+    source: str,
+    sink: str,
+    rejects: str,
+    consumer: str,
+    progress: str,
+    interval: str | None = None,
 ):
     """Publish the weather topic's temperatures in Fahrenheit and Kelvin too."""
     weather.convert(*(open_topic(spark, name) for name in (source, sink, rejects)), consumer, progress, Pace(interval))
 
 
 @command
-def follow_weather(spark: SparkSession, *, source: str, sink: str, consumer: str, progress: str, interval: str | None = None):
+def follow_weather(
+    spark: SparkSession, *, source: str, sink: str, consumer: str, progress: str, interval: str | None = None
+):
     """Copy the weather topic from its current end onwards."""
     weather.follow(open_topic(spark, source), open_topic(spark, sink), consumer, progress, Pace(interval))
 
@@ -205,7 +218,8 @@ def build_parser() -> argparse.ArgumentParser:
                 options.add_argument(flag, action="store_true")
             else:
                 read = {date: date.fromisoformat, datetime: instant}.get(kind, kind)
-                options.add_argument(flag, type=read, required=parameter.default is parameter.empty, default=parameter.default)
+                required = parameter.default is parameter.empty
+                options.add_argument(flag, type=read, required=required, default=parameter.default)
     return parser
 
 

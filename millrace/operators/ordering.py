@@ -12,6 +12,8 @@ from millrace.session import checkpointed
 
 # The most rows of one key that a task handles in sequence.
 BLOCK_ROWS = 50_000
+# The most hot keys that are named in a filter.
+LISTED_KEYS = 1_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
@@ -51,12 +53,17 @@ def split_hot_keys(
 
     The second result is ``None`` if no key is that large. Its rows get a ``block`` number that
     rises with ``order`` and that at most ``block_rows`` rows share. Keys may not be null.
+
+    The two are told apart by a filter, since a join would gather each hot key in one task. With
+    too many hot keys to list, all rows are put into blocks, which costs more but is as exact.
     """
-    hot_keys = checkpointed(rows.groupBy(key).count().where(F.col("count") > block_rows).select(key))
-    if hot_keys.isEmpty():
+    digest = F.xxhash64(key)
+    large = rows.groupBy(digest).count().where(F.col("count") > block_rows).limit(LISTED_KEYS + 1).collect()
+    if not large:
         return rows, None
-    hot = number_rows(rows.join(hot_keys, key, "left_semi"), [key, *order], "block", start=0)
-    return rows.join(hot_keys, key, "left_anti"), hot.withColumn("block", F.floor(F.col("block") / block_rows))
+    is_hot = digest.isin([listed for listed, _ in large]) if len(large) <= LISTED_KEYS else F.lit(True)
+    hot = number_rows(rows.where(is_hot), [key, *order], "block", start=0)
+    return rows.where(~is_hot), hot.withColumn("block", F.floor(F.col("block") / block_rows))
 
 
 def number_within_key(

@@ -38,7 +38,9 @@ DERIVED_ENDINGS = {
     "tional": "tion", "ational": "ate", "alize": "al", "icate": "ic", "iciti": "ic", "ical": "ic", "ful": "",
     "ness": "", "ative": "",
 }
-RESIDUAL_ENDINGS = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split(), "")
+RESIDUAL_ENDINGS = dict.fromkeys(
+    "al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split(), ""
+)
 # Endings that only count after one of these letters.
 ONLY_AFTER = {"ogi": "l", "li": "cdeghkmnrt", "ion": "st"}
 
@@ -72,7 +74,8 @@ def _with_ending_replaced(word: Column, endings: Mapping[str, str], region: Colu
     choices = "|".join(f"(?<=[{ONLY_AFTER[end]}]){end}" if end in ONLY_AFTER else end for end in endings)
     ending = F.regexp_extract(word, f"({choices})$", 1)
     kept = F.length(word) - F.length(ending)
-    return F.when((ending != "") & (kept >= region), F.concat(F.left(word, kept), _looked_up(endings, ending))).otherwise(word)
+    replaced = F.concat(F.left(word, kept), _looked_up(endings, ending))
+    return F.when((ending != "") & (kept >= region), replaced).otherwise(word)
 
 
 def _without_silent_letter(word: Column, r1: Column, r2: Column) -> Column:

@@ -10,11 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.ordering import BLOCK_ROWS
 from millrace.session import checkpointed
 
-# About how many rows one task decides in sequence.
-STRETCH_ROWS = 250_000
-
 
 def first_rows(rows: DataFrame, key: str, order: str, flag: str) -> DataFrame:
     """The ``order`` of each key's first row, beside a true ``flag``.
@@ -24,7 +22,7 @@ def first_rows(rows: DataFrame, key: str, order: str, flag: str) -> DataFrame:
     return rows.groupBy(key).agg(F.min(order).alias(order)).select(order, F.lit(True).alias(flag))
 
 
-def accept_in_order(rows: DataFrame, keys: Sequence[str], order: str, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+def accept_in_order(rows: DataFrame, keys: Sequence[str], order: str, stretch_rows: int = BLOCK_ROWS) -> DataFrame:
     """``order`` and ``keys`` of the rows accepted when each of the non-null ``keys`` must be unique.
 
     The result is that of inserting row by row: a refused row reserves nothing, so its fate can
@@ -56,19 +54,19 @@ def _walk_stretches(pending: DataFrame, keys: list[str], order: str, stretches:
         # A value is free, or taken, only if this stretch has seen everything that decides it.
         free, taken = set(), set()
         for batch in batches:
-            verdicts = []
+            decisions = []
             for row in batch.to_pylist():
                 claims = [(key, row[key]) for key in keys]
                 free.update(claim for claim, flag in zip(claims, flags) if row[flag])
                 if not taken.isdisjoint(claims):
-                    verdicts.append(None)
+                    decisions.append(None)
                     continue
-                verdicts.append(free.issuperset(claims))
-                if verdicts[-1]:
+                decisions.append(free.issuperset(claims))
+                if decisions[-1]:
                     taken.update(claims)
                 free.difference_update(claims)
-            judged = batch.select([order, *keys]).append_column("accepted", pa.array(verdicts, pa.bool_()))
-            yield judged.filter(judged["accepted"].is_valid())
+            assessed = batch.select([order, *keys]).append_column("accepted", pa.array(decisions, pa.bool_()))
+            yield assessed.filter(assessed["accepted"].is_valid())
 
     flagged = pending
     for key, flag in zip(keys, flags):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.projection import with_columns_once
 from millrace.operators.stemming import with_stems
-from millrace.session import checkpointed
+from millrace.session import broadcast_if_small, materialised
 
 Analyzer = Callable[[DataFrame, str], DataFrame]
 
@@ -24,14 +24,26 @@ TOKEN = r"[\p{L}\p{Nd}]+"
 STOP_WORDS = ("a", "an", "and", "for", "in", "of", "on", "or", "the", "to", "with")
 # The code points below this hold the Latin, Greek and Cyrillic letters.
 ALPHABETS_END = 0x2000
-COMBINING_ACCENT = "[̀-ͯ]"
+COMBINING_ACCENT = r"\p{InCombiningDiacriticalMarks}"
 
 
-def _tokens(texts: DataFrame, key: str, text: Column, stop_words: Sequence[str]) -> DataFrame:
-    """One row per occurrence of a ``token`` that is no stop word."""
-    words = F.filter(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda word: ~word.isin(*stop_words))
-    split = with_columns_once(texts, {"words": words})
-    return split.withColumn("length", F.size("words")).select(key, "length", F.explode("words").alias("token"))
+def _tokens(text: Column, stop_words: Sequence[str]) -> Column:
+    return F.filter(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda token: ~token.isin(*stop_words))
+
+
+def _counted(texts: DataFrame, key: str, terms: Column) -> DataFrame:
+    """Count each row's list of terms without a shuffle: once it is sorted, a count is the length of a run."""
+    ordered = with_columns_once(texts, {"terms": F.sort_array(terms)})
+    terms = F.col("terms")
+    run_starts = F.transform(terms, lambda term, place: F.when(~term.eqNullSafe(F.get(terms, place - 1)), place))
+    with_runs = with_columns_once(ordered, {"starts": F.array_compact(run_starts)})
+    run_end = F.coalesce(F.get("starts", F.col("run") + 1), F.size(terms))
+    return with_runs.select("*", F.posexplode("starts").alias("run", "start")).select(
+        F.get(terms, "start").alias("term"),
+        key,
+        (run_end - F.col("start")).cast("bigint").alias("term_count"),
+        F.size(terms).alias("length"),
+    )
 
 
 def singular(token: Column) -> Column:
@@ -46,8 +58,7 @@ def singular(token: Column) -> Column:
 
 def simple_terms(texts: DataFrame, key: str) -> DataFrame:
     """Analyzer: lower-case, drop a few stop words and strip plurals. Accents stay."""
-    tokens = _tokens(texts, key, F.lower("text"), STOP_WORDS)
-    return tokens.groupBy(singular(F.col("token")).alias("term"), key, "length").agg(F.count("*").alias("term_count"))
+    return _counted(texts, key, F.transform(_tokens(F.lower("text"), STOP_WORDS), singular))
 
 
 def without_accents(text: Column) -> Column:
@@ -62,7 +73,7 @@ def english_terms(texts: DataFrame, key: str) -> DataFrame:
 
     Each distinct word is stemmed once and the stems are joined back.
     """
-    tokens = _tokens(texts, key, without_accents(F.lower("text")), StopWordsRemover.loadDefaultStopWords("english"))
-    counted = checkpointed(tokens.groupBy("token", key, "length").count())
-    stems = checkpointed(with_stems(counted.select("token").distinct(), "token", "term"))
-    return counted.join(stems, "token").groupBy("term", key, "length").agg(F.sum("count").alias("term_count"))
+    tokens = _tokens(without_accents(F.lower("text")), StopWordsRemover.loadDefaultStopWords("english"))
+    words = materialised(_counted(texts, key, tokens).withColumnRenamed("term", "word"))
+    stems = broadcast_if_small(with_stems(words.select("word").distinct(), "word", "term"))
+    return words.join(stems, "word").groupBy("term", key, "length").agg(F.sum("term_count").alias("term_count"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.plans.search.analysis import Analyzer, simple_terms
-from millrace.session import checkpointed
+from millrace.session import materialised
 from millrace.sources.keyed import KeyedTable
 
 INDEX_SCHEMA = "term string not null, sku string not null, term_count bigint not null, length bigint not null"
@@ -25,22 +25,26 @@ class TermIndex:
 
     def build(self, products: DataFrame) -> None:
         """Index all products afresh."""
-        self.table.replace(self._entries(products))
+        self._store(self._entries(products))
 
     def refresh(self, changed: DataFrame) -> DataFrame:
         """Replace the entries of the ``changed`` products, analysing only those.
 
         Returns every term and sku whose count differs now, with ``old_count`` and ``new_count``.
         """
-        changed = checkpointed(changed.select("sku", "name", "description", "tags"))
+        changed = materialised(changed.select("sku", "name", "description", "tags"))
         skus, before = changed.select("sku"), self.read()
-        entries = checkpointed(self._entries(changed))
-        self.table.replace(before.join(skus, "sku", "left_anti").unionByName(entries))
+        entries = materialised(self._entries(changed))
+        self._store(before.join(skus, "sku", "left_anti").unionByName(entries))
 
         old = before.join(skus, "sku", "left_semi").select("term", "sku", F.col("term_count").alias("old_count"))
         new = entries.select("term", "sku", F.col("term_count").alias("new_count"))
         return old.join(new, ["term", "sku"], "full").fillna(0).where(F.col("old_count") != F.col("new_count"))
 
+    def _store(self, entries: DataFrame) -> None:
+        # In files sorted by term, a search skips the pages of all other terms.
+        self.table.replace(entries.sortWithinPartitions("term"))
+
     def _entries(self, products: DataFrame) -> DataFrame:
         text = F.concat_ws(" ", "name", "description", "tags")
         return self.analyzer(products.select("sku", text.alias("text")), "sku")

@@ -49,6 +49,6 @@ def english_stemmed(spark: SparkSession, data_dir: str, limit: int = 10) -> Data
 def index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the term table level with the tags that product updates add, and list the changed counts."""
     index, products = _indexed(spark, data_dir)
-    judged = PRODUCT_UPDATER.judge(load_table(spark, data_dir, "shop_updates"), products)
-    tagged = PRODUCT_UPDATER.changes(judged.where(F.isnotnull("add_tag")))
+    assessed = PRODUCT_UPDATER.assess(load_table(spark, data_dir, "shop_updates"), products)
+    tagged = PRODUCT_UPDATER.changes(assessed.where(F.isnotnull("add_tag")))
     return index.refresh(PRODUCT_UPDATER.apply(products.join(tagged, "sku", "left_semi"), tagged))

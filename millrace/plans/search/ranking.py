@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import total
 from millrace.operators.ordering import number_rows, top_per_group
 from millrace.plans.search.index import TermIndex
-from millrace.session import checkpointed
+from millrace.session import broadcast_if_small
 from millrace.sources.datasets import from_records
 
 # How fast repeats of a term stop counting, and how much long texts are discounted.
@@ -21,7 +21,7 @@ def _scores(index: TermIndex, entries: DataFrame, product_count: int, search_ter
     mean_length = index.read().agg(total("term_count")).first()[0] / max(product_count, 1)
     holders = entries.groupBy("term").count()
     rarity = F.log1p((product_count - F.col("count") + 0.5) / (F.col("count") + 0.5))
-    weights = checkpointed(search_terms.join(holders, "term").select("search_id", "term", rarity.alias("rarity")))
+    weights = broadcast_if_small(search_terms.join(holders, "term").select("search_id", "term", rarity.alias("rarity")))
 
     count = F.col("term_count")
     saturated = (K1 + 1) * count / (count + K1 * (1 - B + B * F.col("length") / mean_length))

@@ -41,7 +41,8 @@ SELECT search_id, (row_number() OVER (PARTITION BY search_id ORDER BY round(scor
     sku, score
 FROM ({_scores("shop_searches")}) QUALIFY "position" <= 10"""
 
-RETAGGED_PRODUCTS = f"(SELECT sku, name, description, u.tags FROM shop_products JOIN ({UPDATED_PRODUCTS}) u USING (sku))"
+RETAGGED_PRODUCTS = f"""(
+SELECT sku, name, description, u.tags FROM shop_products JOIN ({UPDATED_PRODUCTS}) u USING (sku))"""
 
 CHANGED_TERM_COUNTS = f"""
 SELECT term, sku, coalesce(stored.term_count, 0) AS old_count, coalesce(fresh.term_count, 0) AS new_count

@@ -11,14 +11,14 @@ from millrace.plans.classifier.experiments import Experiment
 from millrace.plans.classifier.model import RIDGE, score
 from millrace.plans.sensors.audits import plausible_temperature
 from millrace.plans.sensors.cleaning import MEASURES, NORMAL_STATUS
-from millrace.session import checkpointed
+from millrace.session import materialised
 
 
 def train_alert_classifier(readings: DataFrame, hold_out_from: datetime, location: str) -> DataFrame:
     """Fit on the plausible readings before ``hold_out_from``, record the run, and score the later ones."""
     label = (F.col("status") != NORMAL_STATUS).cast("double").alias("label")
     held_out = (F.col("recorded_at") >= F.lit(hold_out_from)).alias("held_out")
-    examples = checkpointed(readings.where(plausible_temperature()).select("reading_id", *MEASURES, label, held_out))
+    examples = materialised(readings.where(plausible_temperature()).select("reading_id", *MEASURES, label, held_out))
     train, test = examples.where(~F.col("held_out")), examples.where("held_out")
     run = Experiment(readings.sparkSession, location, "sensor_alerts").run(train, test, MEASURES, RIDGE)
     return score(run.model, test)

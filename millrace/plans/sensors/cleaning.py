@@ -138,23 +138,23 @@ def with_rejection_reason(lines: DataFrame) -> DataFrame:
     The last lines are joined back on ``line_id``, which is unique, so a reading that was sent
     very often cannot skew the join.
     """
-    verdicts = last_versions(lines).select("line_id", F.lit(True).alias("_is_last"), defect().alias("_defect"))
+    decisions = last_versions(lines).select("line_id", F.lit(True).alias("_is_last"), defect().alias("_defect"))
     reason = (
         F.when(null_if_empty(_field("reading_id")).isNull(), "no_reading_id")
         .when(F.isnull("_is_last"), "superseded")
         .otherwise(F.col("_defect"))
     )
-    return lines.join(verdicts, "line_id", "left").select(*lines.columns, reason.alias("reason"))
+    return lines.join(decisions, "line_id", "left").select(*lines.columns, reason.alias("reason"))
 
 
 def quarantine_rejected_lines(lines: DataFrame, path: str) -> dict[str, int]:
     """Write the dropped lines with their raw fields and reason to ``path``, and count the lines."""
     counts = Observation()
-    judged = with_rejection_reason(lines).observe(
+    assessed = with_rejection_reason(lines).observe(
         counts,
         F.count("*").alias("input_rows"),
         F.count_if(F.isnull("reason")).alias("valid_rows"),
         F.count("reason").alias("rejected_rows"),
     )
-    judged.where(F.isnotnull("reason")).write.mode("overwrite").parquet(path)
+    assessed.where(F.isnotnull("reason")).write.mode("overwrite").parquet(path)
     return counts.get

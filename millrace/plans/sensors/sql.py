@@ -40,7 +40,7 @@ WITH texts AS (
         try_cast(round(try_cast(t AS DECIMAL(38,18)), 2) AS DECIMAL(6,2)) AS stored_t,
         try_cast(round(try_cast(h AS DECIMAL(38,18)), 2) AS DECIMAL(6,2)) AS stored_h
     FROM texts
-), judged AS (
+), assessed AS (
     SELECT *,
         CASE WHEN reading_id IS NULL THEN 'no_reading_id' WHEN sensor_id IS NULL THEN 'no_sensor_id'
             WHEN site IS NULL THEN 'no_site' WHEN temperature_c IS NULL THEN 'bad_temperature'
@@ -50,9 +50,9 @@ WITH texts AS (
         line_id = max(line_id) OVER (PARTITION BY reading_id, file_date) AS last_of_file
     FROM parsed
 ), cleaned AS (
-    SELECT * FROM judged WHERE last_of_batch AND defect IS NULL
+    SELECT * FROM assessed WHERE last_of_batch AND defect IS NULL
 ), valid_in_file AS (
-    SELECT * FROM judged WHERE last_of_file AND defect IS NULL
+    SELECT * FROM assessed WHERE last_of_file AND defect IS NULL
 ), loaded AS (
     SELECT * FROM valid_in_file QUALIFY NOT bool_or(overflows) OVER (PARTITION BY file_date)
 ), fact AS (
@@ -79,14 +79,14 @@ SELECT reading_id, sensor_id, site, temperature_c, humidity_pct, status, recorde
 REJECTED_LINES = f"""{SENSOR_STEPS}
 SELECT line_id, file_date,
     CASE WHEN reading_id IS NOT NULL AND NOT last_of_batch THEN 'superseded' ELSE defect END AS reason
-FROM judged WHERE reason IS NOT NULL"""
+FROM assessed WHERE reason IS NOT NULL"""
 
 RAW_FILE_AUDIT = f"""{SENSOR_STEPS}, metrics AS (
     SELECT file_date, count(DISTINCT reading_id) FILTER (NOT last_of_file) AS duplicate_reading_ids,
         count(*) FILTER (temperature_c < -40 OR temperature_c > 85) AS invalid_temperature_range,
         count(*) FILTER (reading_id IS NULL OR sensor_id IS NULL OR recorded_at IS NULL) AS null_key_fields,
         count(*) FILTER (overflows) AS numeric_overflow
-    FROM judged GROUP BY 1
+    FROM assessed GROUP BY 1
 )
 SELECT *, if(metric_value = 0, 'pass', 'fail') AS status
 FROM (UNPIVOT metrics ON COLUMNS(* EXCLUDE (file_date)) INTO NAME check_name VALUE metric_value)"""

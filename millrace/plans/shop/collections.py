@@ -102,6 +102,7 @@ CARTS = Collection(
         last_seen_at timestamp, expires_at timestamp""",
     unique_keys=("session_id",),
     rules={"session_id": present},
+    dated_by="last_seen_at",
 )
 
 COLLECTIONS = (CUSTOMERS, PRODUCTS, ORDERS, CARTS)

@@ -1,6 +1,6 @@
 """Deciding which validated inbox lines may enter a collection under its unique keys.
 
-Each ``judge_`` function takes the result of ``validation.validate`` and adds an ``outcome``.
+Each ``assess_`` function takes the result of ``validation.validate`` and adds an ``outcome``.
 """
 
 from __future__ import annotations
@@ -24,18 +24,18 @@ def _claims(lines: DataFrame, collection: Collection) -> DataFrame:
     return lines.where("valid").select("line_id", *(f"document.{key}" for key in collection.unique_keys))
 
 
-def judge_reload(lines: DataFrame, collection: Collection) -> DataFrame:
+def assess_reload(lines: DataFrame, collection: Collection) -> DataFrame:
     """Outcomes for filling an empty collection, where every earlier valid line blocks its keys."""
     claims = _claims(lines, collection)
     outcome = F.when(~F.col("valid"), INVALID)
-    judged = lines
+    assessed = lines
     for key in collection.unique_keys:
-        judged = judged.join(first_rows(claims, key, "line_id", f"_first_{key}"), "line_id", "left")
+        assessed = assessed.join(first_rows(claims, key, "line_id", f"_first_{key}"), "line_id", "left")
         outcome = outcome.when(F.isnull(f"_first_{key}"), "duplicate")
-    return judged.select(*lines.columns, outcome.otherwise(LOADED).alias("outcome"))
+    return assessed.select(*lines.columns, outcome.otherwise(LOADED).alias("outcome"))
 
 
-def judge_inserts(lines: DataFrame, stored: DataFrame, collection: Collection) -> DataFrame:
+def assess_inserts(lines: DataFrame, stored: DataFrame, collection: Collection) -> DataFrame:
     """Outcomes of inserting the lines one by one after ``stored``. A refused line reserves no key.
 
     A valid line that is refused gets ``duplicate_<key>`` for the first of its keys that was taken.
@@ -47,7 +47,7 @@ def judge_inserts(lines: DataFrame, stored: DataFrame, collection: Collection) -
         candidates = candidates.join(stored.select(key), key, "left_anti")
     accepted = accept_in_order(candidates, keys, "line_id") if len(keys) > 1 else candidates
 
-    judged = lines.join(accepted.select("line_id", F.lit(True).alias("_accepted")), "line_id", "left")
+    assessed = lines.join(accepted.select("line_id", F.lit(True).alias("_accepted")), "line_id", "left")
     outcome = F.when(~F.col("valid"), INVALID).when(F.col("_accepted"), INSERTED)
     for key in keys[:-1]:
         holders = accepted.select(key, F.col("line_id").alias("since")).unionByName(
@@ -55,9 +55,9 @@ def judge_inserts(lines: DataFrame, stored: DataFrame, collection: Collection) -
         )
         held_earlier = F.isnull("since") | (F.col("since") < F.col("line_id"))
         blocked = claims.join(holders, key).where(held_earlier).select("line_id", F.lit(True).alias(f"_held_{key}"))
-        judged = judged.join(blocked, "line_id", "left")
+        assessed = assessed.join(blocked, "line_id", "left")
         outcome = outcome.when(F.col(f"_held_{key}"), f"duplicate_{key}")
-    return judged.select(*lines.columns, outcome.otherwise(f"duplicate_{keys[-1]}").alias("outcome"))
+    return assessed.select(*lines.columns, outcome.otherwise(f"duplicate_{keys[-1]}").alias("outcome"))
 
 
 def duplicate_keys(inbox: DataFrame, stored: Mapping[Collection, DataFrame]) -> DataFrame:

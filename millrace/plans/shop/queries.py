@@ -69,8 +69,8 @@ def validate_orders(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def insert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the incoming orders that are valid and new, and return them as typed rows."""
-    judged = _shop(spark, data_dir).insert(_inbox(spark, data_dir), ORDERS)
-    inserted = judged.where(F.col("outcome") == inserts.INSERTED).select("line_id", "document.*")
+    assessed = _shop(spark, data_dir).insert(_inbox(spark, data_dir), ORDERS)
+    inserted = assessed.where(F.col("outcome") == inserts.INSERTED).select("line_id", "document.*")
     return inserted.select(
         "order_id", "line_id", "customer_id", "ordered_at", "status", "shipping_address", "items", "totals"
     )
@@ -78,8 +78,8 @@ def insert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert incoming customers in arrival order under unique ids and e-mails; give each line's outcome."""
-    judged = _shop(spark, data_dir).insert(_inbox(spark, data_dir), CUSTOMERS)
-    return judged.select("line_id", "document.customer_id", "document.email", "outcome")
+    assessed = _shop(spark, data_dir).insert(_inbox(spark, data_dir), CUSTOMERS)
+    return assessed.select("line_id", "document.customer_id", "document.email", "outcome")
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +90,9 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product after its stock changes and new tags, with how many updates applied and were refused."""
     shop = _shop(spark, data_dir)
-    judged = shop.update(_updates(spark, data_dir), PRODUCT_UPDATER, BATCH)
+    assessed = shop.update(_updates(spark, data_dir), PRODUCT_UPDATER, BATCH)
     products = shop.read(PRODUCTS).select("sku", "inventory", "tags", "last_change_at")
-    counted = products.join(PRODUCT_UPDATER.counts_per_key(judged), "sku", "left").fillna(0)
+    counted = products.join(PRODUCT_UPDATER.counts_per_key(assessed), "sku", "left").fillna(0)
     applied = (F.col("update_count") - F.col("refused_count")).alias("applied_count")
     return counted.select(*products.columns, applied, "refused_count")
 
@@ -117,7 +117,7 @@ def update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     updates, counts = _updates(spark, data_dir), []
     for updater in UPDATERS:
         (stored,) = _load(spark, data_dir, updater.collection)
-        counts.append(updater.counts(updater.judge(updates, stored), stored))
+        counts.append(updater.counts(updater.assess(updates, stored), stored))
     return reduce(DataFrame.union, counts)
 
 

@@ -66,7 +66,8 @@ def order_lines(orders: DataFrame) -> DataFrame:
 
 def items_of(documents: DataFrame, *carried: str) -> DataFrame:
     """One row per non-null element of ``items``, with its fields and the ``carried`` columns."""
-    return documents.select(*carried, F.explode("items").alias("item")).where(F.isnotnull("item")).select(*carried, "item.*")
+    items = documents.select(*carried, F.explode("items").alias("item"))
+    return items.where(F.isnotnull("item")).select(*carried, "item.*")
 
 
 def _item_fields(orders: DataFrame, fields: Sequence[str], *carried: str) -> DataFrame:
@@ -121,10 +122,9 @@ def open_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return listed.orderBy(F.desc_nulls_last("grand_total_eur"), "order_id")
 
 
-def _order_entries(orders: DataFrame, customers: DataFrame) -> tuple[DataFrame, list[Column]]:
+def _order_entries(orders: DataFrame) -> tuple[DataFrame, list[Column]]:
     entry = F.struct("order_id", "ordered_at", "status", "totals.grand_total_eur").alias("entry")
-    entries = orders.select("customer_id", entry).join(customers.select("customer_id"), "customer_id", "left_semi")
-    return entries, [F.desc("entry.ordered_at"), F.asc("entry.order_id")]
+    return orders.select("customer_id", entry), [F.desc("entry.ordered_at"), F.asc("entry.order_id")]
 
 
 def _attach_orders(customers: DataFrame, lists: DataFrame) -> DataFrame:
@@ -135,20 +135,21 @@ def _attach_orders(customers: DataFrame, lists: DataFrame) -> DataFrame:
 
 def customers_with_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer with the list of all their orders, newest first; empty without any."""
-    entries, newest_first = _order_entries(orders, customers)
+    entries, newest_first = _order_entries(orders)
     return _attach_orders(customers, nest(entries, "customer_id", newest_first, F.col("entry"), "order_list"))
 
 
 def customers_with_order_pages(customers: DataFrame, orders: DataFrame, page_rows: int) -> DataFrame:
     """As :func:`customers_with_orders`, in numbered pages, for customers too large for one row."""
-    entries, newest_first = _order_entries(orders, customers)
+    entries, newest_first = _order_entries(orders)
     pages = nest_in_pages(entries, "customer_id", newest_first, F.col("entry"), "order_list", page_rows)
     return _attach_orders(customers, pages).fillna(1, "page")
 
 
 def reorder_list(products: DataFrame, orders: DataFrame) -> DataFrame:
     """Active products at or below their reorder level, with the open orders that contain them."""
-    stock = products.where("active").select("sku", "inventory.warehouse", "inventory.in_stock", "inventory.reorder_level")
+    active = products.where("active")
+    stock = active.select("sku", "inventory.warehouse", "inventory.in_stock", "inventory.reorder_level")
     items = _item_fields(orders.where(F.col("status").isin(*OPEN_STATUSES)), ["sku", "quantity"], "order_id")
     demand = items.groupBy("sku").agg(
         F.count_distinct("order_id").alias("open_orders"), F.sum(wide(F.col("quantity"))).alias("open_units")

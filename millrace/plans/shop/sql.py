@@ -82,9 +82,9 @@ new_orders AS (
     QUALIFY line_id = min(line_id) OVER (PARTITION BY j ->> '$.order_id')
 )"""
 
-CUSTOMER_VERDICTS = f"{INBOX_STEPS} SELECT line_id, valid, bad_fields FROM customer_lines"
-PRODUCT_VERDICTS = f"{INBOX_STEPS} SELECT line_id, valid, bad_fields FROM product_lines"
-ORDER_VERDICTS = f"{INBOX_STEPS} SELECT line_id, valid, bad_fields FROM order_lines"
+CUSTOMER_VALIDITY = f"{INBOX_STEPS} SELECT line_id, valid, bad_fields FROM customer_lines"
+PRODUCT_VALIDITY = f"{INBOX_STEPS} SELECT line_id, valid, bad_fields FROM product_lines"
+ORDER_VALIDITY = f"{INBOX_STEPS} SELECT line_id, valid, bad_fields FROM order_lines"
 INSERTED_ORDERS = f"{INBOX_STEPS} SELECT * FROM new_orders"
 
 DUPLICATE_KEYS = f"""{INBOX_STEPS}, offered AS (
@@ -149,7 +149,7 @@ FROM cart_sessions c FULL JOIN (
 ) u USING (session_id)"""
 
 UPDATE_COUNTS = f"""
-WITH judged AS (
+WITH assessed AS (
     SELECT u.*, stored.doc_key IS NOT NULL AS is_stored,
         u.collection_name = 'carts' AND u.doc_key IS NOT NULL AND NOT is_stored AS is_new_cart,
         update_id = min(update_id) OVER (PARTITION BY u.collection_name, u.doc_key) AS is_first
@@ -166,7 +166,7 @@ SELECT collection_name, count(update_id) AS update_count,
         WHEN 'products' THEN (SELECT coalesce(sum(refused_count), 0) FROM ({UPDATED_PRODUCTS}))
         WHEN 'orders' THEN count(*) FILTER (is_stored AND (new_status IN {STATUSES}) IS NOT TRUE)
         ELSE 0 END::BIGINT AS refused_count
-FROM (VALUES ('products'), ('orders'), ('carts')) AS names (collection_name) LEFT JOIN judged USING (collection_name)
+FROM (VALUES ('products'), ('orders'), ('carts')) AS names (collection_name) LEFT JOIN assessed USING (collection_name)
 GROUP BY 1"""
 
 LIVE_CARTS = f"SELECT * FROM cart_sessions WHERE {IS_LIVE}"
@@ -239,7 +239,8 @@ SELECT customer_id, c.name.first || ' ' || c.name.last AS customer_name,
 FROM shop_orders JOIN shop_customers c USING (customer_id) GROUP BY 1, 2 ORDER BY total_revenue_eur DESC, customer_id"""
 
 TOP_PRODUCTS_PER_CATEGORY = f"""{SOLD_ITEMS}
-SELECT sold.category, (row_number() OVER (PARTITION BY sold.category ORDER BY sum(revenue) DESC, sku))::INT AS "position",
+SELECT sold.category,
+    (row_number() OVER (PARTITION BY sold.category ORDER BY sum(revenue) DESC, sku))::INT AS "position",
     sku, name AS product_name, sum(units)::BIGINT AS units_sold, sum(revenue)::BIGINT AS revenue_eur
 FROM sold LEFT JOIN shop_products USING (sku) WHERE sold.category IS NOT NULL AND sku IS NOT NULL
 GROUP BY sold.category, sku, name QUALIFY "position" <= 5"""
@@ -263,7 +264,8 @@ CONSISTENCY_AUDIT = f"""{SOLD_ITEMS}, metrics AS (
         (SELECT count(*) FROM sold ANTI JOIN shop_products USING (sku)) AS items_without_product,
         count(*) FILTER (coalesce(totals.subtotal_eur, 0) <> coalesce(items_total, 0)) AS subtotal_mismatch,
         count(*) FILTER (coalesce(totals.grand_total_eur, 0)
-            <> coalesce(list_sum([totals.subtotal_eur, totals.shipping_eur, totals.tax_eur]), 0)) AS grand_total_mismatch
+            <> coalesce(list_sum([totals.subtotal_eur, totals.shipping_eur, totals.tax_eur]), 0))
+            AS grand_total_mismatch
     FROM shop_orders LEFT JOIN (SELECT order_id, sum(revenue) AS items_total FROM sold GROUP BY 1) USING (order_id)
 )
 SELECT *, if(metric_value = 0, 'pass', 'fail') AS status

@@ -6,16 +6,16 @@ import logging
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.projection import padded
 from millrace.plans.shop import reports
 from millrace.plans.shop.collections import CARTS, COLLECTIONS, Collection
-from millrace.plans.shop.inserts import INSERTED, LOADED, judge_inserts, judge_reload
+from millrace.plans.shop.inserts import INSERTED, LOADED, assess_inserts, assess_reload
 from millrace.plans.shop.updates import COUNTS_SCHEMA, UPDATE_SCHEMA, Updater
 from millrace.plans.shop.validation import INBOX_SCHEMA, validate
-from millrace.session import cached, checkpointed, side_by_side
+from millrace.session import cached, materialised, side_by_side
 from millrace.sources.datasets import load_table
 from millrace.sources.keyed import KeyedTable
 from millrace.sources.tables import ParquetTable
@@ -48,7 +48,7 @@ class Shop:
             collection.schema,
             [collection.key],
             split_by=collection.dated_by,
-            period="month",
+            period="week",
             initial=initial,
         )
 
@@ -73,9 +73,9 @@ class Shop:
 
         def reload_one(collection: Collection) -> DataFrame:
             with cached(validate(inbox, collection)) as lines:
-                judged = checkpointed(judge_reload(lines, collection))
-            self.table(collection).replace(judged.where(F.col("outcome") == LOADED).select("document.*"))
-            return judged.withColumn("doc_key", F.col("document")[collection.key]).drop("document", "valid")
+                assessed = materialised(assess_reload(lines, collection))
+            self.table(collection).replace(assessed.where(F.col("outcome") == LOADED).select("document.*"))
+            return assessed.withColumn("doc_key", F.col("document")[collection.key]).drop("document", "valid")
 
         is_known = F.col("collection_name").isin([collection.name for collection in COLLECTIONS])
         with cached(inbox):
@@ -86,21 +86,21 @@ class Shop:
         log.info("documents stored: %s", dict(reports.collection_counts(self.read_all()).collect()))
         return lines.select("line_id", "collection_name", "outcome", "doc_key")
 
-    def judge(self, inbox: DataFrame, collection: Collection) -> DataFrame:
+    def assess(self, inbox: DataFrame, collection: Collection) -> DataFrame:
         """The collection's inbox lines, each with the ``outcome`` that inserting it would have."""
         with cached(validate(inbox, collection)) as lines:
-            return checkpointed(judge_inserts(lines, self.read(collection), collection))
+            return materialised(assess_inserts(lines, self.read(collection), collection))
 
     def insert(self, inbox: DataFrame, collection: Collection) -> DataFrame:
-        """Add the collection's valid, new documents and keep the refused lines; return the judged lines."""
-        judged = self.judge(inbox, collection)
+        """Add the collection's valid, new documents and keep the refused lines; return the assessed lines."""
+        assessed = self.assess(inbox, collection)
         inserted = F.col("outcome") == INSERTED
-        self.refused_lines.append(judged.where(~inserted))
-        self.table(collection).insert(judged.where(inserted).select("document.*"))
-        return judged
+        self.refused_lines.append(assessed.where(~inserted))
+        self.table(collection).insert(assessed.where(inserted).select("document.*"))
+        return assessed
 
     def update(self, updates: DataFrame, updater: Updater, batch: str) -> DataFrame | None:
-        """Apply one collection's share of a named batch of updates, and return them judged.
+        """Apply one collection's share of a named batch of updates, and return them assessed.
 
         Counts and refused updates are stored first and the collection last. Stock changes add up,
         so a batch that the collection has just taken is skipped, and the result is then ``None``.
@@ -109,21 +109,22 @@ class Shop:
         if table.version().label == batch:
             return None
         stored = table.read()
-        judged = updater.judge(updates, stored)
+        assessed = updater.assess(updates, stored)
         side_by_side(
             [
-                partial(self.update_counts(batch, collection).overwrite, updater.counts(judged, stored)),
-                partial(self.refused_updates(batch, collection).overwrite, updater.refusals(judged, stored)),
+                partial(self.update_counts(batch, collection).overwrite, updater.counts(assessed, stored)),
+                partial(self.refused_updates(batch, collection).overwrite, updater.refusals(assessed, stored)),
             ]
         )
-        table.merge(updater.changes(judged), updater.apply, label=batch)
+        table.merge(updater.changes(assessed), updater.apply, label=batch)
         log.info("batch %s: %s", batch, self.update_counts(batch, collection).read().first().asDict())
-        return judged
+        return assessed
 
     def expire_carts(self, clock: datetime) -> int:
         """Remove the carts whose expiry time has come by ``clock``, and return how many there were."""
-        table, seen = self.table(CARTS), Observation()
-        carts = table.read().observe(seen, F.count_if(~reports.is_live(clock)).alias("expired"))
-        table.replace(carts.where(reports.is_live(clock)))
-        log.info("%d carts expired", seen.get["expired"])
-        return seen.get["expired"]
+        table, is_live = self.table(CARTS), reports.is_live(clock)
+        expired = table.read().where(~is_live)
+        count, periods = expired.count(), table.periods_of(expired)
+        table.replace(table.read(periods).where(is_live), periods)
+        log.info("%d carts expired", count)
+        return count

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.arrays import extended, extended_as_set
@@ -20,7 +20,7 @@ from millrace.operators.merge import last_given, upsert_given_fields
 from millrace.operators.nesting import nest
 from millrace.plans.shop.collections import CARTS, ORDERS, PRODUCTS, Collection
 from millrace.plans.shop.validation import addressed_to
-from millrace.session import checkpointed
+from millrace.session import materialised
 
 UPDATE_SCHEMA = """
     update_id bigint, collection_name string, doc_key string, issued_at timestamp, stock_delta int, add_tag string,
@@ -34,12 +34,12 @@ STOCK_RANGE = (0, 2**31 - 1)
 CART_FIELDS = {"customer_id": "customer_id", "items": "items", "last_seen_at": "issued_at", "expires_at": "expires_at"}
 
 
-def _judge_product_updates(updates: DataFrame, products: DataFrame) -> DataFrame:
+def _assess_product_updates(updates: DataFrame, products: DataFrame) -> DataFrame:
     movements = updates.where(F.isnotnull("doc_key")).select(
         F.col("doc_key").alias("key"), F.col("update_id").alias("order"), wide(F.col("stock_delta")).alias("amount")
     )
     openings = products.select(F.col("sku").alias("key"), wide(F.col("inventory.in_stock")).alias("opening"))
-    refused = checkpointed(refused_movements(movements, openings, *STOCK_RANGE))
+    refused = materialised(refused_movements(movements, openings, *STOCK_RANGE))
     flags = refused.select(F.col("order").alias("update_id"), F.lit(True).alias("refused"))
     return updates.join(flags, "update_id", "left").fillna(False, "refused")
 
@@ -71,7 +71,7 @@ def _change_products(products: DataFrame, changes: DataFrame) -> DataFrame:
     return products.join(changes, "sku", "left").withColumns(changed).select(*products.columns)
 
 
-def _judge_order_updates(updates: DataFrame, orders: DataFrame) -> DataFrame:
+def _assess_order_updates(updates: DataFrame, orders: DataFrame) -> DataFrame:
     return updates.withColumn("refused", ~ORDERS.rules["status"](F.col("new_status")).eqNullSafe(True))
 
 
@@ -89,7 +89,7 @@ def _change_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return orders.join(changes, "order_id", "left").withColumns(changed).select(*orders.columns)
 
 
-def _judge_cart_updates(updates: DataFrame, carts: DataFrame) -> DataFrame:
+def _assess_cart_updates(updates: DataFrame, carts: DataFrame) -> DataFrame:
     return updates.withColumn("refused", F.lit(False))
 
 
@@ -116,28 +116,29 @@ class Updater:
     apply: Callable[[DataFrame, DataFrame], DataFrame]
     creates_documents: bool = False
 
-    def judge(self, updates: DataFrame, stored: DataFrame) -> DataFrame:
+    def assess(self, updates: DataFrame, stored: DataFrame) -> DataFrame:
         """This collection's updates, with ``refused`` true for those that would break its rules."""
         return self.flag_refused(addressed_to(updates, self.collection), stored)
 
-    def changes(self, judged: DataFrame) -> DataFrame:
-        """One net change per key from the judged updates that apply."""
-        return self.reduce(judged.where(F.isnotnull("doc_key") & ~F.col("refused")))
+    def changes(self, assessed: DataFrame) -> DataFrame:
+        """One net change per key from the assessed updates that apply."""
+        return self.reduce(assessed.where(F.isnotnull("doc_key") & ~F.col("refused")))
 
-    def refusals(self, judged: DataFrame, stored: DataFrame) -> DataFrame:
-        """The judged updates that a stored document refused."""
-        return judged.where("refused").join(stored.select(F.col(self.collection.key).alias("doc_key")), "doc_key", "semi")
+    def refusals(self, assessed: DataFrame, stored: DataFrame) -> DataFrame:
+        """The assessed updates that a stored document refused."""
+        stored_keys = stored.select(F.col(self.collection.key).alias("doc_key"))
+        return assessed.where("refused").join(stored_keys, "doc_key", "left_semi")
 
-    def counts_per_key(self, judged: DataFrame) -> DataFrame:
-        """``update_count`` and ``refused_count`` for each key that the judged updates name."""
-        return judged.groupBy(F.col("doc_key").alias(self.collection.key)).agg(
+    def counts_per_key(self, assessed: DataFrame) -> DataFrame:
+        """``update_count`` and ``refused_count`` for each key that the assessed updates name."""
+        return assessed.groupBy(F.col("doc_key").alias(self.collection.key)).agg(
             F.count("*").alias("update_count"), F.count_if("refused").alias("refused_count")
         )
 
-    def counts(self, judged: DataFrame, stored: DataFrame) -> DataFrame:
+    def counts(self, assessed: DataFrame, stored: DataFrame) -> DataFrame:
         """One row: how many updates matched a document, created one, found none or were refused."""
         key = self.collection.key
-        per_key = self.counts_per_key(judged).join(stored.select(key, F.lit(True).alias("stored")), key, "left")
+        per_key = self.counts_per_key(assessed).join(stored.select(key, F.lit(True).alias("stored")), key, "left")
         is_stored = F.isnotnull("stored")
         is_created = F.lit(self.creates_documents) & ~is_stored & F.isnotnull(key)
         unmatched = total(F.when(~is_stored & ~is_created, F.col("update_count")))
@@ -152,9 +153,9 @@ class Updater:
 
 
 # Stock moves within its range, the change time is set, and a tag is added unless it is there.
-PRODUCT_UPDATER = Updater(PRODUCTS, _judge_product_updates, _product_changes, _change_products)
+PRODUCT_UPDATER = Updater(PRODUCTS, _assess_product_updates, _product_changes, _change_products)
 # An allowed status is set and appended to the order's history.
-ORDER_UPDATER = Updater(ORDERS, _judge_order_updates, _order_changes, _change_orders)
+ORDER_UPDATER = Updater(ORDERS, _assess_order_updates, _order_changes, _change_orders)
 # Only the given fields are set, and an unknown session is created.
-CART_UPDATER = Updater(CARTS, _judge_cart_updates, _cart_changes, _change_carts, creates_documents=True)
+CART_UPDATER = Updater(CARTS, _assess_cart_updates, _cart_changes, _change_carts, creates_documents=True)
 UPDATERS = (PRODUCT_UPDATER, ORDER_UPDATER, CART_UPDATER)

@@ -31,9 +31,9 @@ def addressed_to(lines: DataFrame, collection: Collection) -> DataFrame:
 def validate(inbox: DataFrame, collection: Collection) -> DataFrame:
     """The collection's lines with ``valid``, ``bad_fields`` and, if valid, the typed ``document``."""
     decoded = decode_json(addressed_to(inbox, collection), "doc", collection.schema, "document")
-    judged = decoded.withColumn("bad_fields", broken_fields(F.col("document"), collection.rules))
+    assessed = decoded.withColumn("bad_fields", broken_fields(F.col("document"), collection.rules))
     valid = F.size("bad_fields") == 0
-    return judged.withColumns({"valid": valid, "document": F.when(valid, F.col("document"))})
+    return assessed.withColumns({"valid": valid, "document": F.when(valid, F.col("document"))})
 
 
 def store_validated(inbox: DataFrame, collection: Collection, path: str, *, strict: bool = False) -> DataFrame:
@@ -42,8 +42,8 @@ def store_validated(inbox: DataFrame, collection: Collection, path: str, *, stri
     All keep their text, and with it any undeclared fields. With ``strict``, an invalid document
     is an error and nothing is written.
     """
-    judged = validate(inbox, collection)
-    if strict and (offender := judged.where("NOT valid").select("line_id", "bad_fields").first()):
+    assessed = validate(inbox, collection)
+    if strict and (offender := assessed.where("NOT valid").select("line_id", "bad_fields").first()):
         raise InvalidDocumentError(f"{collection.name}, line {offender.line_id}: bad {', '.join(offender.bad_fields)}")
-    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("valid").parquet(path)
-    return inbox.sparkSession.read.schema(judged.schema).parquet(path)
+    assessed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("valid").parquet(path)
+    return inbox.sparkSession.read.schema(assessed.schema).parquet(path)

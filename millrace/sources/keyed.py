@@ -27,6 +27,8 @@ from millrace.sources.datasets import from_records
 
 PERIOD = "period"
 UNDATED = "undated"
+# A period to which this many writes have added rows is rewritten as one folder.
+MOST_FOLDERS = 64
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,8 @@ class Version:
 class KeyedTable:
     """A table that is changed by key.
 
-    With ``split_by``, a date or timestamp column, rows are stored by UTC ``period`` (day, month
-    or year) and a change rewrites only the periods it touches. ``initial`` holds the table's
+    With ``split_by``, a date or timestamp column, rows are stored by UTC ``period`` (day, week
+    or month) and a change rewrites only the periods it touches. ``initial`` holds the table's
     rows until its first write.
     """
 
@@ -66,16 +68,26 @@ class KeyedTable:
         self.split_by = split_by
         self.period = period
         self.initial = initial
+        self._seen = Version()
 
     def version(self) -> Version:
         """The current version; number 0 before the first write."""
-        names = files.list_names(self.spark, f"{self.path}/_versions")
-        if not names:
-            return Version()
-        return Version(**json.loads(files.read_first_line(self.spark, f"{self.path}/_versions/{names[-1]}")))
+        # Versions are numbered without gaps, so a few probes find the last however many there are.
+        number, step = self._seen.number, 1
+        while step:
+            if files.exists(self.spark, self._version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._seen.number:
+            self._seen = Version(**json.loads(files.read_first_line(self.spark, self._version_file(number))))
+        return self._seen
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some stored periods. Later writes do not affect the result."""
+        """The current rows, or those of some periods. Later writes do not affect the result.
+
+        The initial rows are not split into periods yet and always come whole.
+        """
         version = self.version()
         if version.number == 0 and self.initial is not None:
             return self.initial
@@ -107,13 +119,12 @@ class KeyedTable:
         folders |= {period: [*folders.get(period, []), folder] for period in written}
         changed_in = old.changed_in | dict.fromkeys(replaced | written, number)
         new = Version(number, label or old.label, folders, changed_in)
-        files.create_text_file(self.spark, f"{self.path}/_versions/{number:012}.json", json.dumps(asdict(new)))
+        files.create_text_file(self.spark, self._version_file(number), json.dumps(asdict(new)))
 
     def insert(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new, without rewriting stored files."""
-        if self.version().number == 0:
-            rows = self.read().unionByName(rows.select(*self.schema.names))
-        self.replace(rows, periods=())
+        """Add rows whose keys are known to be new, without looking for them among the stored ones."""
+        periods = self._crowded_periods()
+        self.replace(self.read(periods).unionByName(rows.select(*self.schema.names)), periods)
 
     def merge(
         self,
@@ -123,7 +134,7 @@ class KeyedTable:
         label: str | None = None,
         cache: bool = True,
     ) -> None:
-        """Store ``combine(stored, changes)`` in place of the periods that ``changes`` touch.
+        """Store ``combine(stored, changes)`` in place of the periods that hold a changed key.
 
         Nothing happens if the table already has ``label``, so a replayed batch is applied once.
         ``changes`` is read more than once; turn ``cache`` off if it comes from a cache itself.
@@ -131,25 +142,25 @@ class KeyedTable:
         if label and label == self.version().label:
             return
         with cached(changes) if cache else nullcontext():
-            periods = self.periods_touched(changes)
+            periods = self.periods_holding(changes) | self._crowded_periods()
             self.replace(combine(self.read(periods), changes), periods, label)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows that have the key of one of ``rows`` and add the rest."""
         self.merge(rows.select(*self.schema.names), partial(upsert, keys=self.keys))
 
-    def periods_touched(self, changes: DataFrame) -> set[str] | None:
-        """The periods that changed rows enter or leave; ``None`` stands for the whole table."""
-
-        def periods_of(rows: DataFrame) -> set[str]:
-            return {period for (period,) in rows.select(self._period()).distinct().collect()}
+    def periods_of(self, rows: DataFrame) -> set[str]:
+        """The periods in which ``rows`` belong."""
+        return {period for (period,) in rows.select(self._period()).distinct().collect()}
 
-        if not self.split_by or self.version().number == 0:
-            return None
-        entered = periods_of(changes) if self.split_by in changes.columns else set()
+    def periods_holding(self, rows: DataFrame) -> set[str]:
+        """The stored periods that may hold the key of one of ``rows``."""
+        stored = set(self.version().folders)
+        if not stored or not self.split_by:
+            return stored
         if self.split_by in self.keys:
-            return entered
-        return entered | periods_of(self.read().join(changes.select(*self.keys).distinct(), self.keys, "left_semi"))
+            return stored & self.periods_of(rows)
+        return self.periods_of(self.read().join(rows.select(*self.keys).distinct(), self.keys, "left_semi"))
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or stopped writes use, for a retention job to expire."""
@@ -161,6 +172,12 @@ class KeyedTable:
             if folder not in folders.get(name.partition("=")[2], [])
         ]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number}.json"
+
+    def _crowded_periods(self) -> set[str]:
+        return {period for period, folders in self.version().folders.items() if len(folders) >= MOST_FOLDERS}
+
     def _period(self) -> Column:
         if not self.split_by:
             return F.lit(UNDATED)

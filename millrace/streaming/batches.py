@@ -49,8 +49,11 @@ def arriving_files(spark: SparkSession, folder: str, schema: str, pace: Pace) ->
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, str], None], progress: str, pace: Pace) -> None:
     """Call ``handle`` with each batch and its name, which no batch of any other stream shares."""
     started = Future()
-    writer = pace.writer(stream, progress).foreachBatch(lambda rows, number: handle(rows, f"{started.result()}-{number}"))
-    query = writer.start()
+
+    def handle_named(rows: DataFrame, number: int) -> None:
+        handle(rows, f"{started.result()}-{number}")
+
+    query = pace.writer(stream, progress).foreachBatch(handle_named).start()
     started.set_result(query.id)
     query.awaitTermination()
 

@@ -16,18 +16,20 @@ from millrace.streaming.batches import CATCH_UP, Pace, arriving_files, run_batch
 BEFORE_ALL_UPDATES = -(2**63)
 
 
-def apply_with_expiry(carts: DataFrame, updates: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The carts after ``updates``, where an update that finds its cart expired first empties it.
+def cart_steps(updates: DataFrame) -> DataFrame:
+    """The cart updates that name a session, under the cart's own column names."""
+    fields = [F.col(source).alias(name) for name, source in CART_FIELDS.items()]
+    steps = addressed_to(updates, CARTS).select(F.col("doc_key").alias("session_id"), "update_id", *fields)
+    return steps.where(F.isnotnull("session_id"))
+
+
+def apply_with_expiry(carts: DataFrame, steps: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The carts after ``steps``, where an update that finds its cart expired first empties it.
 
     No update has to be replayed. Each expiry time that is set can empty the cart once, at the
     first update issued at or after it. A field then keeps its last given value if that is no
     older than the last emptying. A stored cart takes part as its own first update.
     """
-    steps = updates.where(F.isnotnull("doc_key")).select(
-        F.col("doc_key").alias("session_id"),
-        "update_id",
-        *(F.col(source).alias(name) for name, source in CART_FIELDS.items()),
-    )
     touched = carts.join(steps.select("session_id").distinct(), "session_id", "left_semi")
     steps = steps.unionByName(touched.withColumn("update_id", F.lit(BEFORE_ALL_UPDATES)))
     given = steps.withColumns(
@@ -52,6 +54,6 @@ def consume_cart_updates(shop: Shop, input_folder: str, pace: Pace = CATCH_UP) -
     Expired carts stay stored until ``Shop.expire_carts`` runs, as a late update may still extend one.
     """
     carts = shop.table(CARTS)
-    updates = addressed_to(arriving_files(shop.spark, input_folder, UPDATE_SCHEMA, pace), CARTS)
+    steps = cart_steps(arriving_files(shop.spark, input_folder, UPDATE_SCHEMA, pace))
     progress = f"{shop.location}/progress/cart_updates"
-    run_batches(updates, lambda batch, name: carts.merge(batch, apply_with_expiry, label=name), progress, pace)
+    run_batches(steps, lambda batch, name: carts.merge(batch, apply_with_expiry, label=name), progress, pace)

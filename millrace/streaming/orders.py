@@ -33,18 +33,18 @@ class OrderIntake:
         run_batches(lines, self.add_batch, f"{self.folder}/progress", pace)
 
     def add_batch(self, inbox: DataFrame, name: str) -> None:
-        """Judge and store one batch.
+        """Assess and store one batch.
 
-        The orders are inserted last. A replay therefore either reaches the same verdicts, or finds
+        The orders are inserted last. A replay therefore either reaches the same decisions, or finds
         the other outputs complete and has nothing left to insert.
         """
-        judged = self.shop.judge(inbox, ORDERS)
+        assessed = self.shop.assess(inbox, ORDERS)
         inserted = F.col("outcome") == INSERTED
-        orders = judged.where(inserted).select("document.*")
+        orders = assessed.where(inserted).select("document.*")
         by_category = items_of(orders, "order_id").groupBy("category")
         revenue = by_category.agg(F.count_distinct("order_id").alias("order_count"), *sales())
 
-        write_once(judged.where(~inserted).drop("document", "valid"), f"{self.folder}/refused", name)
+        write_once(assessed.where(~inserted).drop("document", "valid"), f"{self.folder}/refused", name)
         self.revenue.merge(revenue, partial(add_up, keys=self.revenue.keys), label=name)
         self.shop.table(ORDERS).insert(orders)
 

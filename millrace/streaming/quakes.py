@@ -45,7 +45,8 @@ class LiveQuakeFigures:
 
     def add_batch(self, listings: DataFrame, name: str) -> None:
         """Add one batch to the tallies and replace the dates that it changes in the mart."""
-        parsed = with_columns_once(listings, {"date": event_date(), "mag": typed("mag"), "id": null_if_empty(F.col("id"))})
+        fields = {"date": event_date(), "mag": typed("mag"), "id": null_if_empty(F.col("id"))}
+        parsed = with_columns_once(listings, fields)
         by_event = parsed.where(F.isnotnull("date")).groupBy("date", "id")
         tallies = by_event.agg(
             F.count("*").alias("listing_count"), F.count("mag").alias("mag_count"), F.sum("mag").alias("mag_sum")

@@ -22,7 +22,7 @@ LINE_SCHEMA = "line_id bigint, file_date date, " + ", ".join(f"{name} string" fo
 class LiveReadings:
     """The tables below ``location`` that a stream of sensor lines feeds.
 
-    Each line is judged alone, and of a reading's valid lines the highest ``line_id`` wins. That
+    Each line is assessed alone, and of a reading's valid lines the highest ``line_id`` wins. That
     makes the result independent of arrival order and of how the stream is cut into batches.
     """
 
@@ -46,11 +46,11 @@ class LiveReadings:
         """Quarantine the bad lines, upsert the others, and rebuild the mart days that they enter or leave."""
         raw = lines.withColumn("raw", F.struct("*"))
         parsed = cleaning.with_parsed_fields(cleaning.with_reading_id(raw))
-        judged = parsed.withColumn("reason", F.coalesce(cleaning.defect(), F.when(cleaning.overflows(), "overflow")))
+        assessed = parsed.withColumn("reason", F.coalesce(cleaning.defect(), F.when(cleaning.overflows(), "overflow")))
         set_aside = F.isnotnull("reason")
-        with cached(cleaning.in_fact_types(judged.withColumn("raw", F.when(set_aside, F.col("raw"))))) as judged:
-            write_once(judged.where(set_aside).select("raw.*", "reason"), f"{self.location}/quarantine", name)
-            readings = judged.where(~set_aside).select(*READING_COLUMNS, "line_id")
+        with cached(cleaning.in_fact_types(assessed.withColumn("raw", F.when(set_aside, F.col("raw"))))) as assessed:
+            write_once(assessed.where(set_aside).select("raw.*", "reason"), f"{self.location}/quarantine", name)
+            readings = assessed.where(~set_aside).select(*READING_COLUMNS, "line_id")
             last_lines = partial(upsert_newest, keys=self.fact.keys, version="line_id")
             self.fact.merge(readings, last_lines, label=name, cache=False)
         if self.with_site_mart:

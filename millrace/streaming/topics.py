@@ -34,7 +34,8 @@ class FolderTopic:
         # A file stream cannot start at its end, so the end is noted once and kept with the progress.
         ends = self.read().groupBy("topic_partition").agg(F.max("msg_offset").alias("backlog_end"))
         write_once(ends, progress, "backlog")
-        joined = messages.join(self.spark.read.schema(ends.schema).parquet(f"{progress}/backlog"), "topic_partition", "left")
+        noted_ends = self.spark.read.schema(ends.schema).parquet(f"{progress}/backlog")
+        joined = messages.join(noted_ends, "topic_partition", "left")
         return joined.where(F.isnull("backlog_end") | (F.col("msg_offset") > F.col("backlog_end"))).drop("backlog_end")
 
     def publish(self, messages: DataFrame, batch: str) -> None:
@@ -77,7 +78,9 @@ Topic = FolderTopic | KafkaTopic
 def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at ``kafka://<servers>/<name>``, or else in the folder at ``address``."""
     parts = urlsplit(address)
-    return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/")) if parts.scheme == "kafka" else FolderTopic(spark, address)
+    if parts.scheme == "kafka":
+        return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"))
+    return FolderTopic(spark, address)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -97,4 +100,5 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in messages.drop("msg_key", "payload").columns
     ]
-    return messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"), F.array(*headers).alias("headers"))
+    key, value = F.col("msg_key").alias("key"), F.col("payload").alias("value")
+    return messages.select(key, value, F.array(*headers).alias("headers"))

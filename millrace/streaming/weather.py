@@ -29,7 +29,8 @@ def with_temperature(messages: DataFrame) -> DataFrame:
         .when(given.isNull(), "missing_temperature")
         .when(F.isnull("celsius"), "not_a_number")
     )
-    return decoded.withColumn("celsius", strictly_typed(given, DoubleType())).withColumn("reason", reason).drop("forecast")
+    readings = decoded.withColumn("celsius", strictly_typed(given, DoubleType()))
+    return readings.withColumn("reason", reason).drop("forecast")
 
 
 def as_conversions(readings: DataFrame) -> DataFrame:
@@ -97,7 +98,9 @@ class HourlyStatistics:
 
     def __init__(self, spark: SparkSession, location: str):
         self.progress = f"{location}/progress"
-        self.table = KeyedTable(spark, f"{location}/hourly", HOURLY_SCHEMA, ["msg_key", "hour_start"], split_by="hour_start")
+        self.table = KeyedTable(
+            spark, f"{location}/hourly", HOURLY_SCHEMA, ["msg_key", "hour_start"], split_by="hour_start"
+        )
 
     def consume(self, source: Topic, pace: Pace = CATCH_UP) -> None:
         """Add each valid message that has a key to its hour, however late it comes."""

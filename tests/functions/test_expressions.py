@@ -24,14 +24,14 @@ def test_white_space_is_what_python_strips_without_the_separator_controls():
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.text(text.WHITE_SPACE + "a~!\x7f\0é😀​", max_size=5), min_size=40))
+@given(st.lists(st.text(text.WHITE_SPACE + "a~!\x7f\0é😀\u200b", max_size=5), min_size=40))
 def test_trimming_equals_stripping(spark, texts):
     assert evaluate(spark, text.trimmed, texts) == [value.strip(text.WHITE_SPACE) for value in texts]
 
 
 def test_only_finite_decimal_numbers_parse(spark):
     readable = {"21.5": 21.5, "+.5": 0.5, "5.": 5.0, "-2.15e+01": -21.5, "1e-999": 0.0}
-    unreadable = [None, "", " 1", "1\n", "21,5", "NaN", "inf", "-Infinity", "1d", "1f", "0x1p3", "1e999", "٣", ".", "1e"]
+    unreadable = [None, "", " 1", "1\n", *"21,5 NaN inf -Infinity 1d 1f 0x1p3 1e999 ٣ . 1e".split()]
     check(spark, numbers.parse_double, readable | dict.fromkeys(unreadable))
 
 
@@ -43,7 +43,8 @@ def test_only_digits_within_32_bits_parse_as_integers(spark):
 def test_decimals_are_rounded_from_their_written_digits(spark):
     rounded = {"2.675": "2.68", "-0.125": "-0.13", "0.00499999999999999999999": "0.00", "9999.994": "9999.99"}
     rounded |= {"2.15e+01": "21.50", "0e99": "0.00", "1e-999999999": "0.00"}
-    expected = {value: Decimal(result) for value, result in rounded.items()} | dict.fromkeys(["9999.995", "1e300", "1d"])
+    expected = {value: Decimal(result) for value, result in rounded.items()}
+    expected |= dict.fromkeys(["9999.995", "1e300", "1d"])
     check(spark, lambda value: numbers.decimal_as_written(value, numbers.parse_double(value), "decimal(6,2)"), expected)
 
 

@@ -18,8 +18,9 @@ from tests.support import utc
 
 MAX_INT = 2**31 - 1
 TEXTS = [
-    None, "", " ", "NA", " NA", "null", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\rhere", "crlf\r\nhere",
-    "#hash", " pad　", "\tTab\t", "ÄÖÜß", "😀", "～", "'quote",
+    None, "", " ", "NA", " NA", "null", "a,b", 'say "hi"', '"', "back\\slash\\",
+    "two\nlines", "cr\rhere", "crlf\r\nhere",
+    "#hash", "\u00a0pad\u3000", "\tTab\t", "ÄÖÜß", "😀", "～", "'quote",
 ]
 BAD_NUMBERS = [None, "", " ", "NaN", "inf", "1d", "0x10", "21,5", "1e999", "٣", "1_0", "-", ".", "1e", "2 1"]
 NUMBERS = ["21.5", " 7 ", "+.5", "5.", "-0.005", "2.675", "0.125", "85.004", "85.005", "-40", "2.15e+01", "1E2", "3\n"]
@@ -27,7 +28,9 @@ BAD_TIMES = [
     None, "", "12:30", "2026", "2026-02-30", "2026-04-01T24:00:00", "2026-04-01T10:00:60", "2026-04-01T10:00",
     "2026-4-1", "2026-04-01Z", "2026-04-01t10:00:00", "2026-04-01T10:00:00+0100", "2026-04-01T10:00:00.Z",
 ]
-TIME_ENDINGS = ["T00:00:00Z", " 23:59:59.999999", "T00:30:00.9+01:00", "T23:30:00-05:30", "T12:00:00", "T23:30:00Z ", ""]
+TIME_ENDINGS = [
+    "T00:00:00Z", " 23:59:59.999999", "T00:30:00.9+01:00", "T23:30:00-05:30", "T12:00:00", "T23:30:00Z ", "",
+]
 WRONG_JSON = [None, 7, 1.0, 1e2, "7", "", True, [], {}, [None], -1, 0, MAX_INT, MAX_INT + 1, "2026-04-24", "Gold"]
 WORDS = "wireless Wireless camera CAMERAS batteries ties bus glass the of café CAFÉ usb-c 防水 12v ½ x² it's".split()
 
@@ -103,7 +106,8 @@ class HostileTables:
     def shop_customers(self):
         for number in range(20):
             tier = self.pick("gold", "platinum", "bronze")
-            name, address = (self.pick(*TEXTS), self.maybe("Last")), (None, self.pick("Berlin", "berlin", None), "1", "DE")
+            name = (self.pick(*TEXTS), self.maybe("Last"))
+            address = (None, self.pick("Berlin", "berlin", None), "1", "DE")
             yield f"C{number}", f"m{number}@example.org", tier, name, address, None, [], self.instant()
 
     def shop_products(self):
@@ -183,16 +187,19 @@ class HostileTables:
                 "carts": {"session_id": self.key("S", 60), "items": [{"sku": "P1", "quantity": 1}], "extra": 1},
             }
             name = self.pick("customers", "customers", "products", "orders", "orders", "carts")
-            yield line_id, self.mostly([name], [name.title(), "orders"], 0.04), self.json_text(self.damaged(documents[name]))
+            addressee = self.mostly([name], [name.title(), "orders"], 0.04)
+            yield line_id, addressee, self.json_text(self.damaged(documents[name]))
 
     def shop_updates(self):
         for update_id in self.serials(900):
             name, prefix = self.pick(("products", "P"), ("orders", "O"), ("carts", "S"))
             key = self.mostly([self.key(prefix, 50)], [None, "", "unknown"])
-            product = self.pick(None, -1, -1, -3, 2, 0, MAX_INT, -MAX_INT - 1), self.pick(None, "", "featured", "Featured")
+            stock_delta = self.pick(None, -1, -1, -3, 2, 0, MAX_INT, -MAX_INT - 1)
+            product = stock_delta, self.pick(None, "", "featured", "Featured")
             order = self.pick("paid", "shipped", "cancelled", "PAID", None), self.pick(*TEXTS)
             cart = self.maybe(self.key("C", 24)), self.cart_items(), self.pick(None, self.instant())
-            yield update_id, self.mostly([name], ["Carts"], 0.02), key, self.maybe(self.instant()), *product, *order, *cart
+            addressee = self.mostly([name], ["Carts"], 0.02)
+            yield update_id, addressee, key, self.maybe(self.instant()), *product, *order, *cart
 
     def shop_searches(self):
         return ((search_id, self.maybe(self.prose())) for search_id in self.serials(30))
@@ -200,17 +207,19 @@ class HostileTables:
     def patients(self):
         for row_id in [5, 10, *self.random.sample(range(11, 400), 180)]:
             born = self.maybe(date(2026 - self.pick(-1, 17, 18, 25, 29, 30, 64, 65), 12, 31))
-            sex = self.pick("männlich", "männlich", "weiblich", "weiblich", None, f"one-off {row_id}")
+            sex = self.pick("männlich", "ma\u0308nnlich", "weiblich", "weiblich", None, f"one-off {row_id}")
             blood_group = self.pick("0+", "O+", "AB+", " AB+", None)
             body = self.maybe(self.pick(150, 1800)), self.maybe(self.pick(85, 86)), self.pick(True, False, None)
             bmi = self.pick(None, math.nan, 18.4, 18.5, 24.9, 25.0, 30.0, 30.1)
             text = self.random.choices(TEXTS, k=11)
-            yield row_id, *text[:4], born, sex, *text[4:7], blood_group, None, text[7], *body, text[8], None, bmi, *text[9:]
+            person = row_id, *text[:4], born, sex, *text[4:7]
+            yield *person, blood_group, None, text[7], *body, text[8], None, bmi, *text[9:]
 
     def weather_messages(self):
         for offset in self.serials(400):
             temperature = self.mostly([0, -40, 21.6, -0.04, 1e2, 10**12], [None, "21", [1], {}, True], 0.3)
-            forecast = self.mostly([{"current": {"temperature_2m": temperature}}], [{}, {"current": 1}, {"Current": {}}, 3])
+            misshapen = [{}, {"current": 1}, {"Current": {}}, 3]
+            forecast = self.mostly([{"current": {"temperature_2m": temperature}}], misshapen)
             payload = self.mostly([self.json_text(forecast)], ['{"current": {"temperature_2m": 1e999}}'], 0.02)
             partition = self.pick(0, 1, 2**40)
             produced_at = utc(2026, 4, 27 if partition else 29) + timedelta(minutes=offset + self.pick(0, 1500))
@@ -221,7 +230,8 @@ class HostileTables:
             label = self.pick(0.0, 0.0, 1.0)
             features = self.random.gauss(label, 1), self.random.gauss(500 + 40 * label, 50)
             spoiled = [self.mostly([value], [None, math.nan, math.inf, 0.0], 0.05) for value in features]
-            yield sample_id, self.pick("train", "train", "test", "new", "Test"), *spoiled, self.mostly([label], [None, 2.0])
+            sample_set = self.pick("train", "train", "test", "new", "Test")
+            yield sample_id, sample_set, *spoiled, self.mostly([label], [None, 2.0])
 
 
 def write_hostile_tables(folder: Path, like: str, seed: int = 1) -> str:

@@ -8,7 +8,7 @@ from tests.support import final_plan, tuples, utc
 
 
 def decode(spark, texts, schema: str):
-    return decode_json(from_records(spark, [(text,) for text in texts], "text string").repartition(2), "text", schema, "doc")
+    return decode_json(from_records(spark, zip(texts), "text string").repartition(2), "text", schema, "doc")
 
 
 def check(spark, data_type: str, expected: dict):
@@ -17,8 +17,10 @@ def check(spark, data_type: str, expected: dict):
 
 
 def test_only_one_whole_object_is_a_document(spark):
-    malformed = [None, "", "null", "[{}]", '{"a": 1', '{"a": 1} x', "{}{}", "{},0]", "{'a': 1}", '{"a": NaN}', '{"a": 01}']
-    documents = {" {}\n": {"a": None}, '{"A": 1}': {"a": None}, '{"\\u0061": 2, "b": []}': {"a": 2}, '{"a": 1, "a": 3}': {"a": 3}}
+    malformed = [None, "", "null", "[{}]", '{"a": 1', '{"a": 1} x', "{}{}", "{},0]"]
+    malformed += ["{'a': 1}", '{"a": NaN}', '{"a": 01}']
+    values = {" {}\n": None, '{"A": 1}': None, '{"\\u0061": 2, "b": []}': 2, '{"a": 1, "a": 3}': 3}
+    documents = {text: {"a": value} for text, value in values.items()}
     expected = dict.fromkeys(malformed) | documents
     assert dict(tuples(decode(spark, expected, "a int"))) == expected
 
@@ -28,7 +30,8 @@ def test_types_are_never_converted(spark):
     check(spark, "string", {'""': "", '"null"': "null"} | dict.fromkeys(["1", "null", "{}", '["a"]']))
     check(spark, "boolean", {"false": False} | dict.fromkeys(["0", '"true"']))
     check(spark, "double", {"1": 1.0, "-0.25": -0.25, "2e2": 200.0} | dict.fromkeys(["1e999", '"1"', "true"]))
-    check(spark, "timestamp", {'"2026-04-24 01:00:00"': utc(2026, 4, 24, 1)} | dict.fromkeys(['"2026-04-24"', "1777000000"]))
+    no_times = dict.fromkeys(['"2026-04-24"', "1777000000"])
+    check(spark, "timestamp", {'"2026-04-24 01:00:00"': utc(2026, 4, 24, 1)} | no_times)
     check(spark, "array<struct<b:int>>", {'[{"b": 1}, {"b": "1"}, 1]': [{"b": 1}, {"b": None}, None], '{"b": 1}': None})
 
 

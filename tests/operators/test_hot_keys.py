@@ -16,7 +16,8 @@ from tests.support import settings, tuples
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}):
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    with settings(spark, unmerged):
         yield
 
 
@@ -24,7 +25,8 @@ def skewed(values: list, count: int = 240) -> list[tuple]:
     """Rows of key, order and value in order; one key has about half of them."""
     chance = random.Random(7)
     keys = ["hot"] * 12 + ["warm"] * 4 + list("abcdefgh")
-    return [(chance.choice(keys), order, chance.choice(values)) for order in sorted(chance.sample(range(10**12), count))]
+    orders = sorted(chance.sample(range(10**12), count))
+    return [(chance.choice(keys), order, chance.choice(values)) for order in orders]
 
 
 def shuffled_table(spark, rows: list[tuple], schema: str):
@@ -40,7 +42,9 @@ def test_rows_are_numbered_across_partitions(spark):
     assert number_rows(table.limit(0), ["n"], "position").count() == 0
 
 
-def test_no_block_of_a_hot_key_exceeds_its_bound(spark):
+@pytest.mark.parametrize("listed_keys", [1, 2])
+def test_no_block_of_a_hot_key_exceeds_its_bound(spark, monkeypatch, listed_keys):
+    monkeypatch.setattr("millrace.operators.ordering.LISTED_KEYS", listed_keys)
     rows = skewed([1])
     ordinary, hot = split_hot_keys(shuffled_table(spark, rows, "key string, n bigint, value int"), "key", ["n"], 20)
     assert sorted(tuples(ordinary) + tuples(hot.drop("block"))) == sorted(rows)
@@ -68,7 +72,7 @@ def test_pages_hold_every_entry_in_order(spark):
     for key, _, value in rows:
         lists[key].append(value)
     arguments = shuffled_table(spark, rows, "key string, n bigint, value int"), "key", ["n"], F.col("value"), "values"
-    pages = [(key, at // 7 + 1, values[at : at + 7]) for key, values in lists.items() for at in range(0, len(values), 7)]
+    pages = [(key, at // 7 + 1, held[at : at + 7]) for key, held in lists.items() for at in range(0, len(held), 7)]
     assert tuples(nest_in_pages(*arguments, page_rows=7)) == sorted(pages)
     assert tuples(nest(*arguments, block_rows=20)) == sorted(lists.items())
 

@@ -20,7 +20,9 @@ def table(spark):
     return from_records(spark, reversed(ROWS), "label bigint, a int, b int, c int")
 
 
-@pytest.mark.parametrize(("labels", "columns"), [((4, 21), ("a", "b")), ((None, 9), ("b", None)), ((80, None), (None, "a"))])
+@pytest.mark.parametrize(
+    ("labels", "columns"), [((4, 21), ("a", "b")), ((None, 9), ("b", None)), ((80, None), (None, "a"))]
+)
 def test_label_slices_include_both_ends(table, labels, columns):
     expected = FRAME.loc[slice(*labels), slice(*columns)]
     assert tuples(slicing.slice_by_label(table, "label", labels, columns)) == list(expected.itertuples(name=None))
@@ -40,7 +42,8 @@ def test_head_and_tail_overlap_on_a_short_table(table):
 
 def test_tables_align_on_their_labels(spark, table):
     other = from_records(spark, [(6, 60), (0, 1), (1, 10)], "label bigint, c int")
-    assert tuples(slicing.attach_aligned(table.where("a < 3"), other, "label", ["c"]), "label", "c") == [(0, 1), (3, None), (6, 60)]
+    attached = slicing.attach_aligned(table.where("a < 3"), other, "label", ["c"])
+    assert tuples(attached, "label", "c") == [(0, 1), (3, None), (6, 60)]
     assert tuples(slicing.where_aligned(table, other, "label", F.col("c") > 5)) == [ROWS[2]]
 
 
@@ -63,7 +66,12 @@ def test_nan_is_missing_in_a_text_condition_but_stays_in_the_row(measured):
 
 def test_statistics_skip_missing_keys_and_values(measured):
     result = grouped_statistics(measured, ["key"], {"value": ["mean", "std", "max"]})
-    expected = [("", None, None, None), ("a", 2.0, math.sqrt(2), 3.0), ("none", None, None, None), ("one", 40.0, None, 40.0)]
+    expected = [
+        ("", None, None, None),
+        ("a", 2.0, math.sqrt(2), 3.0),
+        ("none", None, None, None),
+        ("one", 40.0, None, 40.0),
+    ]
     assert_same_rows(tuples(result), expected)
 
 

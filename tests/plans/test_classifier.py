@@ -56,13 +56,15 @@ def test_feature_vectors_match_sql(spark, data_dir):
 
 
 def test_hold_out_scores(spark, data_dir):
-    exact, examples = ExactModel(usable(data_dir, "train"), RIDGE), usable(data_dir, "test", "sample_id, feature_1, feature_2")
+    exact = ExactModel(usable(data_dir, "train"), RIDGE)
+    examples = usable(data_dir, "test", "sample_id, feature_1, feature_2")
     assert_scores(queries.train_and_score(spark, data_dir), "sample_id", exact, examples)
 
 
 def test_scores_of_new_samples(spark, data_dir):
-    _, examples = run_sql("SELECT sample_id, feature_1, feature_2 FROM model_samples WHERE sample_set = 'new'", data_dir)
-    assert_scores(queries.batch_scoring(spark, data_dir), "sample_id", ExactModel(usable(data_dir, "train"), RIDGE), examples)
+    new = "SELECT sample_id, feature_1, feature_2 FROM model_samples WHERE sample_set = 'new'"
+    exact = ExactModel(usable(data_dir, "train"), RIDGE)
+    assert_scores(queries.batch_scoring(spark, data_dir), "sample_id", exact, run_sql(new, data_dir)[1])
 
 
 def test_elastic_net_coefficients(spark, data_dir):
@@ -92,7 +94,8 @@ def test_alert_scores_of_held_out_readings(spark, data_dir):
 
 @pytest.fixture
 def examples(spark):
-    return from_records(spark, [(n / 2, 7.0, float(n % 7 < n - 3)) for n in range(12)], "x double, same double, label double")
+    rows = [(n / 2, 7.0, float(n % 7 < n - 3)) for n in range(12)]
+    return from_records(spark, rows, "x double, same double, label double")
 
 
 def test_a_saved_model_scores_as_the_fitted_pipeline_does(spark, tmp_path, examples):

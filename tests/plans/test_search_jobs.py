@@ -31,7 +31,7 @@ def test_english_stems(spark):
 def test_stemmed_search_equals_bm25_over_terms_worked_out_by_hand(spark, tmp_path):
     rows = [
         ("A", "Folding Café Table", "It folds, and it has been folded.", None),
-        ("B", "CAFÉS", None, ["tables", None]),
+        ("B", "CAFE\u0301S", None, ["tables", None]),
         ("C", "The very same", None, []),
     ]
     terms = {"A": ["fold", "cafe", "tabl", "fold", "fold"], "B": ["cafe", "tabl"], "C": []}
@@ -44,8 +44,9 @@ def test_stemmed_search_equals_bm25_over_terms_worked_out_by_hand(spark, tmp_pat
 
     products, index = from_records(spark, rows, PRODUCT_SCHEMA), TermIndex(spark, str(tmp_path), english_terms)
     index.build(products)
-    hits = top_hits(index, products, from_records(spark, enumerate(searches), "search_id bigint, search_text string"), 10)
-    scores = [(n, sku, score(wanted, held)) for n, wanted in enumerate(searches.values()) for sku, held in terms.items()]
+    requests = from_records(spark, enumerate(searches), "search_id bigint, search_text string")
+    hits = top_hits(index, products, requests, 10)
+    scores = [(n, sku, score(wanted, terms[sku])) for n, wanted in enumerate(searches.values()) for sku in terms]
     assert_same_rows(tuples(hits, "search_id", "sku", "score"), [row for row in scores if row[2]])
 
 
@@ -65,8 +66,16 @@ def test_equal_products_tie_and_rank_by_sku(spark, tmp_path, products):
     assert search_phrase(index, products, "the").count() == 0
 
 
+def test_stored_files_are_sorted_by_term(spark, tmp_path, products):
+    index = TermIndex(spark, str(tmp_path))
+    index.build(products.coalesce(1))
+    terms = [row.term for row in index.read().collect()]
+    assert terms == sorted(terms)
+
+
 def test_a_refreshed_index_equals_one_built_afresh(spark, tmp_path, products):
-    changed = from_records(spark, [("D", "featured", None, ["Featured", "new"]), ("A", "the", None, None)], PRODUCT_SCHEMA)
+    rows = [("D", "featured", None, ["Featured", "new"]), ("A", "the", None, None)]
+    changed = from_records(spark, rows, PRODUCT_SCHEMA)
     refreshed, fresh = TermIndex(spark, str(tmp_path / "refreshed")), TermIndex(spark, str(tmp_path / "fresh"))
     refreshed.build(products)
     assert tuples(refreshed.refresh(changed)) == [

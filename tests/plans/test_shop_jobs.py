@@ -13,6 +13,7 @@ from tests.shop_documents import customer, inbox, order, product, updates
 from tests.support import records, stopped_after, tuples, utc
 
 CAMERA = product("CAM", "Wireless Camera", in_stock=8, tags=["streaming"])
+CART = {"session_id": "S1", "expires_at": "2026-04-30T00:00:00Z", "items": [{"sku": "CAM", "quantity": "1"}]}
 
 
 @pytest.fixture
@@ -23,7 +24,7 @@ def shop(spark, tmp_path):
         ("products", CAMERA),
         ("products", product("MUG", "Mug", in_stock=0)),
         ("orders", order("O1", status="created")),
-        ("carts", {"session_id": "S1", "expires_at": "2026-04-30T00:00:00Z", "items": [{"sku": "CAM", "quantity": "1"}]}),
+        ("carts", CART),
     ]
     shop.reload(inbox(spark, *documents))
     return shop
@@ -31,7 +32,8 @@ def shop(spark, tmp_path):
 
 def test_a_reload_replaces_every_collection_and_keeps_what_it_rejects(spark, shop, tmp_path):
     assert tuples(shop.read(CARTS)) == [("S1", None, [{"sku": "CAM", "quantity": None}], None, utc(2026, 4, 30))]
-    lines = [("products", CAMERA), ("products", CAMERA), ("orders", order("O2", status="unknown", items=[])), ("toys", {})]
+    broken_order = order("O2", status="unknown", items=[])
+    lines = [("products", CAMERA), ("products", CAMERA), ("orders", broken_order), ("toys", {})]
     inbox(spark, *lines).write.json(str(tmp_path / "inbox"))
     shop.reload(read_inbox(spark, str(tmp_path / "inbox")))
     assert [rows.count() for rows in shop.read_all().values()] == [0, 1, 0, 0]
@@ -78,7 +80,8 @@ def test_a_stopped_session_applies_each_update_once(spark, shop, tmp_path):
     ]
     (stored_order,) = records(shop.read(ORDERS))
     assert stored_order["status_history"] == [{"status": "shipped", "at": None, "note": "handed over"}]
-    assert [tuples(shop.refused_updates("monday", kind).read(), "update_id") for kind in (PRODUCTS, ORDERS)] == [[(1,)], [(3,)]]
+    assert tuples(shop.refused_updates("monday", PRODUCTS).read(), "update_id") == [(1,)]
+    assert tuples(shop.refused_updates("monday", ORDERS).read(), "update_id") == [(3,)]
     assert report("update_counts") == [("carts", 1, 0, 1, 0, 0), ("orders", 3, 2, 0, 1, 1), ("products", 2, 2, 0, 0, 1)]
     assert report("category_revenue") == [("video", 2, 20)]
     assert report("customer_revenue") == [("C1", "Ada Example", 20, 1)]

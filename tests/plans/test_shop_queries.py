@@ -6,9 +6,9 @@ from millrace.plans.shop import queries, sql
 from tests.support import assert_matches_sql, records, run_sql, tuples
 
 STATEMENTS = {
-    queries.validate_customers: sql.CUSTOMER_VERDICTS,
-    queries.validate_products: sql.PRODUCT_VERDICTS,
-    queries.validate_orders: sql.ORDER_VERDICTS,
+    queries.validate_customers: sql.CUSTOMER_VALIDITY,
+    queries.validate_products: sql.PRODUCT_VALIDITY,
+    queries.validate_orders: sql.ORDER_VALIDITY,
     queries.insert_orders: sql.INSERTED_ORDERS,
     queries.duplicate_keys: sql.DUPLICATE_KEYS,
     queries.product_updates: sql.UPDATED_PRODUCTS,
@@ -49,7 +49,8 @@ def test_matches_sql_in_order(spark, data_dir, query):
 def test_customer_inserts_equal_inserting_one_by_one(spark, data_dir):
     _, stored = run_sql("SELECT customer_id, email FROM shop_customers", data_dir)
     ids, emails = {row[0] for row in stored}, {row[1] for row in stored}
-    lines = f"{sql.INBOX_STEPS} SELECT line_id, valid, j ->> 'customer_id', j ->> 'email' FROM customer_lines ORDER BY 1"
+    lines = f"""{sql.INBOX_STEPS}
+        SELECT line_id, valid, j ->> 'customer_id', j ->> 'email' FROM customer_lines ORDER BY 1"""
     expected = []
     for line_id, valid, customer_id, email in run_sql(lines, data_dir)[1]:
         if not valid:

@@ -37,7 +37,8 @@ def order(order_id: str, **fields) -> dict:
 
 def inbox(spark, *lines: tuple[str, dict]):
     """Inbox lines, numbered from 0, from pairs of collection name and document."""
-    return from_records(spark, [(n, name, json.dumps(document)) for n, (name, document) in enumerate(lines)], INBOX_SCHEMA)
+    rows = [(n, name, json.dumps(document)) for n, (name, document) in enumerate(lines)]
+    return from_records(spark, rows, INBOX_SCHEMA)
 
 
 def updates(spark, *changes: tuple[str, str, dict]):

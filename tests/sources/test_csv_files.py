@@ -34,7 +34,7 @@ def in_file_order(lines, column: str) -> list:
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"extra,a\n0,5\n"))
     paths = {
-        MONDAY: write(tmp_path / "odd name [1] 100%.csv", "﻿a,b,a,\r\n1,2,9,9\r\n"),
+        MONDAY: write(tmp_path / "odd name [1] 100%.csv", "\ufeffa,b,a,\r\n1,2,9,9\r\n"),
         TUESDAY: write(tmp_path / "reversed.csv", '"b",extra,a\n4,0,3'),
         WEDNESDAY: str(tmp_path / "packed.csv.gz"),
     }

@@ -33,12 +33,12 @@ def keyed(spark, tmp_path, rows):
     return table
 
 
-def test_an_upsert_rewrites_only_the_days_that_rows_enter_or_leave(keyed, rows):
+def test_an_upsert_rewrites_only_the_days_that_hold_its_keys(keyed, rows):
     before, earlier_read = keyed.version(), keyed.read()
     keyed.upsert(rows(("a", TUESDAY, 10), ("d", TUESDAY, 4)))
     assert tuples(keyed.read()) == [("a", TUESDAY, 10), *STORED[1:], ("d", TUESDAY, 4)]
     assert keyed.version().folders[str(WEDNESDAY)] == before.folders[str(WEDNESDAY)]
-    assert [path.rpartition("=")[2] for path in keyed.unused_folders()] == [str(MONDAY), str(TUESDAY)]
+    assert [path.rpartition("=")[2] for path in keyed.unused_folders()] == [str(MONDAY)]
     assert tuples(earlier_read) == STORED
 
 
@@ -65,6 +65,16 @@ def test_a_labelled_merge_is_applied_once(keyed, rows):
     assert tuples(keyed.read()) == [("a", MONDAY, 6), *STORED[1:], ("d", MONDAY, 4)]
 
 
+def test_a_day_of_many_small_inserts_is_rewritten_as_one(spark, keyed, rows, monkeypatch):
+    monkeypatch.setattr("millrace.sources.keyed.MOST_FOLDERS", 3)
+    added = [(name, MONDAY, 0) for name in "uvwxyz"]
+    for row in added:
+        keyed.insert(rows(row))
+    reopened = KeyedTable(spark, keyed.path, SCHEMA, ["id"])
+    assert tuples(reopened.read()) == STORED + added
+    assert len(reopened.version().folders[str(MONDAY)]) == 1
+
+
 def test_initial_rows_are_carried_into_the_first_version(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], split_by="day", period="month", initial=rows(*STORED[:2]))
     table.insert(rows(STORED[2]))
@@ -75,7 +85,10 @@ def test_initial_rows_are_carried_into_the_first_version(spark, tmp_path, rows):
 @pytest.mark.parametrize("keep_vanished", [False, True])
 def test_a_summary_catches_up_with_several_changes(spark, tmp_path, keyed, rows, keep_vanished):
     summary = KeyedTable(spark, str(tmp_path / "summary"), "day date, count bigint", ["day"], split_by="day")
-    refresh = partial(refresh_summary, keyed, summary, lambda days: days.groupBy("day").count(), keep_vanished=keep_vanished)
+
+    def refresh():
+        refresh_summary(keyed, summary, lambda days: days.groupBy("day").count(), keep_vanished=keep_vanished)
+
     refresh()
     keyed.upsert(rows(("a", TUESDAY, 1)))
     keyed.upsert(rows(("d", TUESDAY, 1)))
@@ -128,7 +141,8 @@ def test_the_database_comes_from_the_session_settings(spark):
     session = spark.newSession()
     assert Database.from_settings(session) is None
     # The address and login are made up for the test.
-    for name, value in {"url": "jdbc:example:marts", "user": "reader", "password": "made-up", "connections": "2"}.items():
+    made_up = {"url": "jdbc:example:marts", "user": "reader", "password": "made-up", "connections": "2"}
+    for name, value in made_up.items():
         session.conf.set(f"spark.millrace.database.{name}", value)
     database = Database.from_settings(session)
     assert database == Database("jdbc:example:marts", {"user": "reader", "password": "made-up"}, 2)

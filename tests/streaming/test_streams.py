@@ -18,12 +18,19 @@ from millrace.sources.datasets import from_records
 from millrace.sources.keyed import KeyedTable
 from millrace.streaming import weather
 from millrace.streaming.batches import Pace
-from millrace.streaming.carts import apply_with_expiry, consume_cart_updates
+from millrace.streaming.carts import apply_with_expiry, cart_steps, consume_cart_updates
 from millrace.streaming.orders import OrderIntake
 from millrace.streaming.quakes import LISTING_SCHEMA, LiveQuakeFigures
 from millrace.streaming.scoring import score_arriving_samples
 from millrace.streaming.sensors import LINE_SCHEMA, LiveReadings
-from millrace.streaming.topics import MESSAGE_SCHEMA, FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
+from millrace.streaming.topics import (
+    MESSAGE_SCHEMA,
+    FolderTopic,
+    KafkaTopic,
+    from_kafka_records,
+    open_topic,
+    to_kafka_records,
+)
 from tests.shop_documents import inbox, order, updates
 from tests.support import records, stopped_after, tuples, utc
 
@@ -112,7 +119,7 @@ def test_messages_map_to_and_from_kafka_records(spark):
 
 def test_a_correction_empties_its_old_group_even_across_a_crash(spark, tmp_path, folder, arrive):
     def lines(*rows):
-        filled = [(n, MONDAY, reading, "S", "Lab", temperature, "40", None, str(day)) for n, reading, temperature, day in rows]
+        filled = [(n, MONDAY, reading, "S", "Lab", celsius, "40", None, str(day)) for n, reading, celsius, day in rows]
         arrive(from_records(spark, filled, LINE_SCHEMA))
 
     live = LiveReadings(spark, str(tmp_path / "live"))
@@ -132,7 +139,8 @@ def test_an_event_listed_in_two_batches_counts_once(spark, tmp_path, folder, arr
     arrive(from_records(spark, [(str(MONDAY), "1", "a"), (str(MONDAY), "x", None), (None, "5", "b")], LISTING_SCHEMA))
     with stopped_after(KeyedTable, "replace"):
         live.consume(folder)
-    arrive(from_records(spark, [(str(MONDAY), "2", "a"), (str(MONDAY), None, ""), (str(TUESDAY), None, "a")], LISTING_SCHEMA))
+    later = [(str(MONDAY), "2", "a"), (str(MONDAY), None, ""), (str(TUESDAY), None, "a")]
+    arrive(from_records(spark, later, LISTING_SCHEMA))
     live.consume(folder)
     assert tuples(live.mart.read()) == [(MONDAY, 4, 1, 1.5), (TUESDAY, 1, 1, None)]
 
@@ -149,19 +157,22 @@ def test_cart_updates_equal_applying_them_one_by_one(spark, block_rows):
     changes = []
     for n in range(300):
         key = f"S{chance.choice([0, chance.randrange(70), chance.randrange(70)])}"
-        given = [chance.choice([None, None, f"C{n}"]), chance.choice([None, None, []]), some_time(), chance.choice([None, some_time()])]
+        given = [chance.choice([None, None, f"C{n}"]), chance.choice([None, None, []])]
+        given += [some_time(), chance.choice([None, some_time()])]
         changes.append(("carts", key, dict(zip(["customer_id", "items", "issued_at", "expires_at"], given))))
         cart = carts.get(key, [None] * 4)
         if cart[3] and given[2] and cart[3] <= given[2]:
             cart = [None] * 4
         carts[key] = [old if new is None else new for old, new in zip(cart, given)]
-    assert tuples(apply_with_expiry(stored, updates(spark, *changes), block_rows)) == sorted((key, *cart) for key, cart in carts.items())
+    expected = sorted((key, *cart) for key, cart in carts.items())
+    assert tuples(apply_with_expiry(stored, cart_steps(updates(spark, *changes)), block_rows)) == expected
 
 
 def test_a_replayed_cart_update_does_not_meet_its_own_expiry(spark, tmp_path, folder, arrive):
     shop = Shop(spark, str(tmp_path / "shop"))
     shop.table(CARTS).replace(from_records(spark, [("S", "C1", None, None, None)], CARTS.schema))
-    arrive(updates(spark, ("carts", "S", {"issued_at": NOON, "expires_at": NOON}), ("orders", "S", {"customer_id": "C2"})))
+    expiring_at_once = {"issued_at": NOON, "expires_at": NOON}
+    arrive(updates(spark, ("carts", "S", expiring_at_once), ("orders", "S", {"customer_id": "C2"})))
     with stopped_after(KeyedTable, "replace"):
         consume_cart_updates(shop, folder)
     consume_cart_updates(shop, folder)
@@ -171,7 +182,8 @@ def test_a_replayed_cart_update_does_not_meet_its_own_expiry(spark, tmp_path, fo
 @pytest.mark.parametrize("tables_written", [1, 2])
 def test_each_order_is_accepted_and_counted_once(spark, tmp_path, folder, arrive, tables_written):
     intake = OrderIntake(Shop(spark, str(tmp_path / "shop")))
-    lines = inbox(spark, *(("orders", document) for document in [order("A", items=[]), order("A"), order("A"), order("B")]))
+    documents = [order("A", items=[]), order("A"), order("A"), order("B")]
+    lines = inbox(spark, *(("orders", document) for document in documents))
     arrive(lines.where("line_id < 2"))
     with stopped_after(KeyedTable, "replace", tables_written):
         intake.consume(folder)

@@ -62,7 +62,8 @@ def test_quake_commands(run, tmp_path, arrived):
 
 
 def test_shop_and_search_commands(spark, run, tmp_path):
-    inbox(spark, ("carts", {"session_id": "S", "expires_at": "2026-01-01 00:00:00"})).write.json(str(tmp_path / "first"))
+    cart = {"session_id": "S", "expires_at": "2026-01-01 00:00:00"}
+    inbox(spark, ("carts", cart)).write.json(str(tmp_path / "first"))
     inbox(spark, ("products", product("LAMP", "Lamp", in_stock=1))).write.json(str(tmp_path / "second"))
     updates(spark, ("products", "LAMP", {"add_tag": "folding"})).write.parquet(str(tmp_path / "updates"))
     assert "loaded" in run("reload-shop --inbox ~/first --shop ~/shop")
