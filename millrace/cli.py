@@ -189,8 +189,9 @@ def train_classifier(spark: SparkSession, *, samples: str, location: str, experi
 
 @command
 def score_samples(spark: SparkSession, *, model: str, samples: str, output: str):
-    """Score all new samples with a saved classifier."""
-    return save_snapshot(classifier.score_new(PipelineModel.load(model), spark.read.parquet(samples)), output)
+    """Score all new samples with a saved classifier into the table "scores" below --output."""
+    scores = classifier.score_new(PipelineModel.load(model), spark.read.parquet(samples))
+    return save_snapshot(scores, output, "scores")
 
 
 @command

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -47,3 +48,10 @@ def local_date(instant: Column, zone: str) -> Column:
 def days_between(start: date, end: date) -> list[date]:
     """The days from ``start`` up to but excluding ``end``."""
     return [start + timedelta(days=offset) for offset in range((end - start).days)]
+
+
+def among_days(day: Column, days: Collection[date]) -> Column:
+    """Whether ``day`` is one of ``days``. An unbroken run of any length becomes a range filter."""
+    if days and len(set(days)) == (max(days) - min(days)).days + 1:
+        return day.between(min(days), max(days))
+    return day.isin(list(days))

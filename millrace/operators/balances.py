@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.ordering import BLOCK_ROWS, split_hot_keys
-from millrace.session import checkpointed
+from millrace.session import materialised
 
 BLOCK = ["key", "block"]
 REPLAY_SCHEMA = "closing bigint, refused array<int>, net bigint, dip bigint, peak bigint"
@@ -80,12 +80,12 @@ def _settle_blocks(hot: DataFrame, openings: DataFrame, lowest: int, highest: in
     Each repeat settles at least one more block per key. Two or three usually settle all, since
     a balance that keeps clear of the limits just shifts, and one that hits them forgets its start.
     """
-    blocks = checkpointed(hot.groupBy(*BLOCK).agg(_in_order()))
+    blocks = materialised(hot.groupBy(*BLOCK).agg(_in_order()))
     starts = blocks.select(*BLOCK).join(openings, "key").withColumn("start", F.col("opening"))
-    replayed = checkpointed(_replay(blocks.join(starts, BLOCK), lowest, highest))
-    while not (starts := checkpointed(_corrected_starts(replayed, lowest, highest))).isEmpty():
+    replayed = materialised(_replay(blocks.join(starts, BLOCK), lowest, highest))
+    while not (starts := materialised(_corrected_starts(replayed, lowest, highest))).isEmpty():
         again = _replay(blocks.join(starts, BLOCK), lowest, highest)
-        replayed = checkpointed(replayed.join(starts, BLOCK, "left_anti").unionByName(again))
+        replayed = materialised(replayed.join(starts, BLOCK, "left_anti").unionByName(again))
     return replayed
 
 

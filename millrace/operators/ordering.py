@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,11 +30,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     ranges = ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
-    shifts = [0] * ranged.rdd.getNumPartitions()
+    shifts = [0] * (1 + max((index for index, _, _ in ranges), default=0))
     for index, first_serial, size in sorted(ranges):
         shifts[index] = start - first_serial
         start += size
-    shift = F.get(F.lit(shifts).cast("array<bigint>"), F.col("_range"))
+    shift = F.get(F.lit(np.array(shifts, dtype=np.int64)), F.col("_range"))
     return ranged.withColumn(name, F.col("_serial") + shift).drop("_range", "_serial")
 
 

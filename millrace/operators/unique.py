@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.ordering import BLOCK_ROWS
-from millrace.session import checkpointed
+from millrace.session import materialised
+
+# What the first pass leaves open is mostly chains, which longer stretches settle in fewer passes.
+CHAIN_STRETCH_FACTOR = 10
 
 
 def first_rows(rows: DataFrame, key: str, order: str, flag: str) -> DataFrame:
@@ -31,18 +34,21 @@ def accept_in_order(rows: DataFrame, keys: Sequence[str], order: str, stretch_ro
     stretch, so the first is always decided whole and a chain costs a pass per stretch, not per link.
     """
     keys = list(keys)
-    # An exact repeat is refused whatever becomes of its first copy.
-    pending = checkpointed(rows.groupBy(*keys).agg(F.min(order).alias(order)).select(order, *keys))
+    # Passes hand over through written tables. A checkpoint would inherit Spark's size estimate,
+    # which every pass's joins multiply until planning alone takes minutes.
+    pending = materialised(rows.select(order, *keys))
     accepted = [pending.limit(0)]
-    while stretches := math.ceil(pending.count() / stretch_rows):
-        decided = checkpointed(_walk_stretches(pending, keys, order, stretches))
+    size = stretch_rows
+    while stretches := math.ceil(pending.count() / size):
+        decided = materialised(_walk_stretches(pending, keys, order, stretches))
         accepted.append(decided.where("accepted").drop("accepted"))
         if stretches == 1:
             break
         pending = decided.where("NOT accepted")
         for key in keys:
             pending = pending.join(accepted[-1].select(key), key, "left_anti")
-        pending = checkpointed(pending.select(order, *keys))
+        pending = materialised(pending.select(order, *keys))
+        size = stretch_rows * CHAIN_STRETCH_FACTOR
     return reduce(DataFrame.union, accepted)
 
 

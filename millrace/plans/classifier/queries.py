@@ -55,4 +55,4 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model, load it again and write its scores for all new samples to a table."""
     samples, experiment = _samples(spark, data_dir), _experiment(spark)
     loaded = experiment.load_model(train(samples, experiment).run_id)
-    return save_snapshot(score_new(loaded, samples), scratch_folder(spark, "scores"))
+    return save_snapshot(score_new(loaded, samples), experiment.folder, "scores")

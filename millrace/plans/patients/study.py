@@ -35,4 +35,4 @@ def run(
     }
     save_reports(reports, location)
     snapshot = with_cells(cohorts.with_age(register, year), cohorts.LABEL, corrections)
-    return save_snapshot(snapshot, f"{location}/snapshot")
+    return save_snapshot(snapshot, location, "snapshot")

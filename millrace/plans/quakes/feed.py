@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import parse_double, parse_int
 from millrace.functions.text import null_if_empty, trimmed
-from millrace.functions.times import days_between, parse_instant, utc_date
+from millrace.functions.times import among_days, days_between, parse_instant, utc_date
 from millrace.sources.csv_files import read_dated_csv
 from millrace.sources.feed import locate_days
 
@@ -95,7 +95,7 @@ class ArchivedFeed:
 
     def fetch(self, days: Sequence[date]) -> Downloads:
         """The latest download of each of ``days`` that has one."""
-        wanted = self.rows.where(F.col("feed_date").isin(list(days)))
+        wanted = self.rows.where(among_days(F.col("feed_date"), days))
         return self._downloads(wanted.groupBy("feed_date").agg(F.max("fetched_at").alias("fetched_at")))
 
     def replay(self) -> Iterator[Downloads]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import null_if_empty
-from millrace.functions.times import days_between
+from millrace.functions.times import among_days, days_between
 from millrace.plans.quakes import marts, revisions
 from millrace.plans.quakes.feed import FIELDS, HEADER, ArchivedFeed, CsvFeed, Downloads, event_date
 from millrace.session import cached
@@ -101,7 +101,7 @@ class QuakeStore:
         depend on how many days are caught up together.
         """
         day = F.col("event_date")
-        events = self.operational.read().where(day.isNotNull() if days is None else day.isin(list(days)))
+        events = self.operational.read().where(day.isNotNull() if days is None else among_days(day, days))
         return marts.daily_figures(events if with_later_loads else events.where(F.col("load_date") <= day))
 
     def publish_counts(self, figures: DataFrame) -> None:

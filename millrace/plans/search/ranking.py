@@ -2,53 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import total
 from millrace.operators.ordering import number_rows, top_per_group
 from millrace.plans.search.index import TermIndex
-from millrace.session import broadcast_if_small
+from millrace.session import materialised
 from millrace.sources.datasets import from_records
 
 # How fast repeats of a term stop counting, and how much long texts are discounted.
 K1 = 1.2
 B = 0.75
+# In a list of top hits, scores that agree to this many decimals tie.
+TIE_DECIMALS = 6
 
 
-def _scores(index: TermIndex, entries: DataFrame, product_count: int, search_terms: DataFrame) -> DataFrame:
-    """The ``score`` of each ``search_id`` and ``sku``; ``entries`` holds all those of the search terms."""
+def _weighted(index: TermIndex, entries: DataFrame, product_count: int) -> DataFrame:
+    """The ``weight`` that each ``term`` adds to the score of a ``sku``, from all the entries of some terms."""
     mean_length = index.read().agg(total("term_count")).first()[0] / max(product_count, 1)
-    holders = entries.groupBy("term").count()
-    rarity = F.log1p((product_count - F.col("count") + 0.5) / (F.col("count") + 0.5))
-    weights = broadcast_if_small(search_terms.join(holders, "term").select("search_id", "term", rarity.alias("rarity")))
-
-    count = F.col("term_count")
+    holders, count = F.col("count"), F.col("term_count")
+    rarity = F.log1p((product_count - holders + 0.5) / (holders + 0.5))
     saturated = (K1 + 1) * count / (count + K1 * (1 - B + B * F.col("length") / mean_length))
-    # One part per search term, added in sorted order so that equal products get identical scores.
-    parts = F.sort_array(F.collect_list(F.col("rarity") * saturated))
-    score = F.aggregate(parts, F.lit(0.0), lambda so_far, part: so_far + part)
-    return entries.join(weights, "term").groupBy("search_id", "sku").agg(score.alias("score"))
+    with_holders = entries.join(materialised(entries.groupBy("term").count()), "term")
+    return with_holders.select("term", "sku", (rarity * saturated).alias("weight"))
+
+
+def _score() -> Column:
+    """Aggregate: one weight per search term, added in sorted order so that equal products score identically."""
+    weights = F.sort_array(F.collect_list("weight"))
+    return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight).alias("score")
 
 
 def search_phrase(index: TermIndex, products: DataFrame, phrase: str) -> DataFrame:
     """All hits for one phrase with ``name``, ``score`` and ``position``, most relevant first."""
     search = from_records(products.sparkSession, [(0, phrase)], "search_id bigint, text string")
-    search_terms = index.analyzer(search, "search_id")
     # As literals, the phrase's few terms reach the scan of the term table.
-    entries = index.read().where(F.col("term").isin([term for (term,) in search_terms.select("term").collect()]))
-    hits = _scores(index, entries, products.count(), search_terms)
-    named = hits.join(products, "sku").select("sku", "name", "score")
-    return number_rows(named, [F.desc("score"), "sku"], "position")
+    terms = [term for (term,) in index.analyzer(search, "search_id").select("term").collect()]
+    weights = _weighted(index, index.read().where(F.col("term").isin(terms)), products.count())
+    hits = weights.groupBy("sku").agg(_score()).join(products, "sku").select("sku", "name", "score")
+    return number_rows(hits, [F.desc("score"), "sku"], "position")
+
+
+def _contenders(weights: DataFrame, search_terms: DataFrame, limit: int) -> DataFrame:
+    """The pairs of ``search_id`` and ``sku`` that can be among the best ``limit`` (Turtle and Flood, 1995).
+
+    Any one term's best products set a score that a top hit must reach. With a search's terms
+    ordered from the strongest, a product scores at most its weight for the first one it has plus
+    the best weights of those after it. Whatever falls short cannot rank, so a common term need
+    not pair every search with every product, and the result is still exact.
+    """
+    leaders = top_per_group(weights, ["term"], [F.desc("weight")], limit).groupBy("term")
+    bounds = leaders.agg(
+        F.max("weight").alias("best"), total(F.when(F.col("position") == limit, F.col("weight"))).alias("assured")
+    )
+    search = Window.partitionBy("search_id")
+    weaker = search.orderBy(F.desc("best"), "term").rowsBetween(1, Window.unboundedFollowing)
+    needed = F.max("assured").over(search) - F.coalesce(F.sum("best").over(weaker), F.lit(0)) - 2 / 10**TIE_DECIMALS
+    needs = materialised(search_terms.join(bounds, "term").withColumn("needed", needed).where("needed <= best"))
+    least_needs = needs.groupBy("term").agg(F.min("needed").alias("least"))
+    strong = weights.join(least_needs, "term").where("weight >= least")
+    return strong.join(needs, "term").where("weight >= needed").select("search_id", "sku").distinct()
 
 
 def top_hits(index: TermIndex, products: DataFrame, searches: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` best hits for each ``search_id`` and ``search_text``.
+    """The ``limit`` best hits for each ``search_id`` and ``search_text``; ties rank by sku.
 
-    A text is answered once however often it was asked. Scores equal to six decimals rank by sku.
+    A text is answered once however often it was asked.
     """
     texts = searches.groupBy(F.col("search_text").alias("text")).agg(F.min("search_id").alias("search_id"))
-    scores = _scores(index, index.read(), products.count(), index.analyzer(texts, "search_id"))
-    best = top_per_group(scores, ["search_id"], [F.round("score", 6).desc(), "sku"], limit)
+    search_terms = materialised(index.analyzer(texts, "search_id").select("search_id", "term"))
+    entries = index.read().join(search_terms.select("term").distinct(), "term", "left_semi")
+    weights = materialised(_weighted(index, entries, products.count()))
+    parts = _contenders(weights, search_terms, limit).join(search_terms, "search_id").join(weights, ["term", "sku"])
+    scores = parts.groupBy("search_id", "sku").agg(_score())
+    best = top_per_group(scores, ["search_id"], [F.round("score", TIE_DECIMALS).desc(), "sku"], limit)
     answers = best.join(texts, "search_id").select(F.col("text").alias("search_text"), "position", "sku", "score")
     return searches.join(answers, "search_text").select("search_id", "position", "sku", "score")

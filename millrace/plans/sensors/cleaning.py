@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import decimal_as_written, parse_double
@@ -18,7 +18,7 @@ from millrace.functions.text import null_if_empty, trimmed
 from millrace.functions.times import floor_instant, parse_instant
 from millrace.operators.merge import keep_last
 from millrace.operators.projection import with_columns_once
-from millrace.session import cached
+from millrace.session import staged
 
 # The columns that every delivery must have.
 READING_COLUMNS = ("reading_id", "sensor_id", "site", "temperature_c", "humidity_pct", "status", "recorded_at")
@@ -120,7 +120,7 @@ class CleanedFiles:
 def cleaned_files(lines: DataFrame) -> Iterator[CleanedFiles]:
     """Clean each file alone, all in one pass. A file with an overflowing measure is refused whole."""
     parsed = last_versions(lines, per=["file_date"]).drop("line_id")
-    with cached(parsed.withColumns({"valid": defect().isNull(), "overflows": overflows()})) as versions:
+    with staged(parsed.withColumns({"valid": defect().isNull(), "overflows": overflows()})) as versions:
         per_file = versions.groupBy("file_date").agg(
             F.sum("line_count").alias("input_rows"),
             F.count_if("valid").alias("valid_rows"),
@@ -148,13 +148,7 @@ def with_rejection_reason(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_rejected_lines(lines: DataFrame, path: str) -> dict[str, int]:
-    """Write the dropped lines with their raw fields and reason to ``path``, and count the lines."""
-    counts = Observation()
-    assessed = with_rejection_reason(lines).observe(
-        counts,
-        F.count("*").alias("input_rows"),
-        F.count_if(F.isnull("reason")).alias("valid_rows"),
-        F.count("reason").alias("rejected_rows"),
-    )
-    assessed.where(F.isnotnull("reason")).write.mode("overwrite").parquet(path)
-    return counts.get
+    """Write the dropped lines with their raw fields and reason to the new folder ``path``, and count the lines."""
+    with_rejection_reason(lines).where(F.isnotnull("reason")).write.parquet(path)
+    received, rejected = lines.count(), lines.sparkSession.read.parquet(path).count()
+    return {"input_rows": received, "valid_rows": received - rejected, "rejected_rows": rejected}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial, reduce
 
@@ -36,21 +38,22 @@ class Shop:
         self.location = location
         self.export = export
         self.refused_lines = ParquetTable(spark, f"{location}/refused_lines", REFUSED_LINE_SCHEMA)
+        self._tables: dict[Collection, KeyedTable] = {}
 
     def table(self, collection: Collection) -> KeyedTable:
         """Where a collection is stored."""
-        initial = None
-        if self.export:
-            initial = padded(load_table(self.spark, self.export, collection.table), collection.schema)
-        return KeyedTable(
-            self.spark,
-            f"{self.location}/{collection.name}",
-            collection.schema,
-            [collection.key],
-            split_by=collection.dated_by,
-            period="week",
-            initial=initial,
-        )
+        if collection not in self._tables:
+            exported = load_table(self.spark, self.export, collection.table) if self.export else None
+            self._tables[collection] = KeyedTable(
+                self.spark,
+                f"{self.location}/{collection.name}",
+                collection.schema,
+                [collection.key],
+                split_by=collection.dated_by,
+                period="week",
+                initial=None if exported is None else padded(exported, collection.schema),
+            )
+        return self._tables[collection]
 
     def read(self, collection: Collection) -> DataFrame:
         """A collection's current documents."""
@@ -86,14 +89,16 @@ class Shop:
         log.info("documents stored: %s", dict(reports.collection_counts(self.read_all()).collect()))
         return lines.select("line_id", "collection_name", "outcome", "doc_key")
 
-    def assess(self, inbox: DataFrame, collection: Collection) -> DataFrame:
+    @contextmanager
+    def assess(self, inbox: DataFrame, collection: Collection) -> Iterator[DataFrame]:
         """The collection's inbox lines, each with the ``outcome`` that inserting it would have."""
         with cached(validate(inbox, collection)) as lines:
-            return materialised(assess_inserts(lines, self.read(collection), collection))
+            yield assess_inserts(lines, self.read(collection), collection)
 
     def insert(self, inbox: DataFrame, collection: Collection) -> DataFrame:
         """Add the collection's valid, new documents and keep the refused lines; return the assessed lines."""
-        assessed = self.assess(inbox, collection)
+        with self.assess(inbox, collection) as lines:
+            assessed = materialised(lines)
         inserted = F.col("outcome") == INSERTED
         self.refused_lines.append(assessed.where(~inserted))
         self.table(collection).insert(assessed.where(inserted).select("document.*"))

@@ -37,7 +37,7 @@ def validate(inbox: DataFrame, collection: Collection) -> DataFrame:
 
 
 def store_validated(inbox: DataFrame, collection: Collection, path: str, *, strict: bool = False) -> DataFrame:
-    """Write the lines to ``valid=true`` and ``valid=false`` below ``path`` and read them back.
+    """Write the lines to ``valid=true`` and ``valid=false`` in the new folder ``path`` and read them back.
 
     All keep their text, and with it any undeclared fields. With ``strict``, an invalid document
     is an error and nothing is written.
@@ -45,5 +45,5 @@ def store_validated(inbox: DataFrame, collection: Collection, path: str, *, stri
     assessed = validate(inbox, collection)
     if strict and (offender := assessed.where("NOT valid").select("line_id", "bad_fields").first()):
         raise InvalidDocumentError(f"{collection.name}, line {offender.line_id}: bad {', '.join(offender.bad_fields)}")
-    assessed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("valid").parquet(path)
+    assessed.write.partitionBy("valid").parquet(path)
     return inbox.sparkSession.read.schema(assessed.schema).parquet(path)

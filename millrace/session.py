@@ -7,11 +7,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.sources import files
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -41,11 +44,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out. It then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not is_local(spark):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured and (current is None or urlsplit(configured).path not in current):
+        context.setCheckpointDir(configured)
+    elif current is None:
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="millrace-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
     return context.getCheckpointDir()
 
 
@@ -60,13 +65,28 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialised(rows: DataFrame) -> DataFrame:
-    """As :func:`checkpointed`, for a large result that is read often: Parquet can be pruned and sized."""
-    path = scratch_folder(rows.sparkSession, "table")
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialised(rows: DataFrame) -> DataFrame:
+    """As :func:`checkpointed`, for a large result that is read often: Parquet can be pruned and sized."""
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialised`, for the length of a block. The folder made here is removed afterwards."""
+    own_folder = scratch_folder(rows.sparkSession, "stage")
+    stage = _written(rows, own_folder)
+    try:
+        yield stage
+    finally:
+        file_system, location = files.locate(rows.sparkSession, own_folder)
+        file_system.delete(location, True)
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = 16 * 1024 * 1024) -> DataFrame:
     """Compute and measure one side of a join, and broadcast it only if it is small.
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -19,19 +21,27 @@ class Entry:
     is_folder: bool
 
 
-def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple:
+    """The path class and the configuration, which take several calls into the JVM to look up."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for ``path``."""
+    hadoop_path, configuration = _hadoop(spark.sparkContext)
+    location = hadoop_path(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def _visible(spark: SparkSession, path: str) -> dict:
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     statuses = file_system.listStatus(location) if file_system.exists(location) else []
     by_name = {status.getPath().getName(): status for status in statuses}
     return {name: by_name[name] for name in sorted(by_name) if not name.startswith(("_", "."))}
@@ -44,7 +54,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     """As :func:`list_names`, with details. The path of a file lists that file."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    hadoop_path, _ = _hadoop(spark.sparkContext)
     entries = []
     for name, status in _visible(spark, path).items():
         text = status.getPath().toString()
@@ -55,7 +65,7 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
 def read_first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 file, plain or compressed, without reading the rest."""
     jvm = spark._jvm
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
     stream = file_system.open(location)
     try:
@@ -68,8 +78,8 @@ def read_first_line(spark: SparkSession, path: str) -> str:
 
 def create_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing file is an error."""
-    file_system, location = _open(spark, path)
-    _, draft = _open(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    file_system, location = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())

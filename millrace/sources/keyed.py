@@ -133,21 +133,23 @@ class KeyedTable:
         *,
         label: str | None = None,
         cache: bool = True,
+        periods: set[str] | None = None,
     ) -> None:
         """Store ``combine(stored, changes)`` in place of the periods that hold a changed key.
 
         Nothing happens if the table already has ``label``, so a replayed batch is applied once.
-        ``changes`` is read more than once; turn ``cache`` off if it comes from a cache itself.
+        ``changes`` is read more than once; turn ``cache`` off if it is cheap to read.
+        A caller that has already looked up the ``periods`` can pass them to save a scan of the keys.
         """
         if label and label == self.version().label:
             return
         with cached(changes) if cache else nullcontext():
-            periods = self.periods_holding(changes) | self._crowded_periods()
+            periods = (self.periods_holding(changes) if periods is None else periods) | self._crowded_periods()
             self.replace(combine(self.read(periods), changes), periods, label)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, *, label: str | None = None) -> None:
         """Replace the stored rows that have the key of one of ``rows`` and add the rest."""
-        self.merge(rows.select(*self.schema.names), partial(upsert, keys=self.keys))
+        self.merge(rows.select(*self.schema.names), partial(upsert, keys=self.keys), label=label)
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods in which ``rows`` belong."""

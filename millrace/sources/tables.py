@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,10 +71,12 @@ class DailyTable(ParquetTable):
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Replace each of ``days`` by its share of ``rows``, also where that share is empty."""
-        written = Observation()
-        self.replace_days_present(rows.observe(written, F.collect_set(self.day_column).alias("days")))
-        for day in set(days) - set(written.get["days"]):
-            self._no_rows().drop(self.day_column).write.mode("overwrite").parquet(self._folder(day))
+        before = {folder: files.list_names(self.spark, folder) for folder in map(self._folder, days)}
+        self.replace_days_present(rows)
+        # Every write names its files anew, so a day whose names are unchanged had no rows.
+        for folder, names in before.items():
+            if files.list_names(self.spark, folder) == names:
+                self._no_rows().drop(self.day_column).write.mode("overwrite").parquet(folder)
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.day_column}={day}"
@@ -84,17 +86,15 @@ class DailyTable(ParquetTable):
         return conformed(rows, self.schema).hint("rebalance", self.day_column).write.partitionBy(self.day_column)
 
 
-def save_snapshot(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with ``rows``, keeping column order and types, and read them back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def save_snapshot(rows: DataFrame, location: str, name: str) -> DataFrame:
+    """Store ``rows`` as the table ``name`` below ``location``, in place of its last snapshot, and read them back."""
+    rows.write.mode("overwrite").parquet(f"{location}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{location}/{name}")
 
 
 def save_reports(reports: Mapping[str, DataFrame], location: str) -> None:
-    """Overwrite one table per named report below ``location``, all at the same time."""
-    side_by_side(
-        partial(rows.write.mode("overwrite").parquet, f"{location}/{name}") for name, rows in reports.items()
-    )
+    """Save a snapshot of each named report, all at the same time."""
+    side_by_side(partial(save_snapshot, rows, location, name) for name, rows in reports.items())
 
 
 def append_audit(results: DataFrame, path: str, run_time: datetime) -> DataFrame:

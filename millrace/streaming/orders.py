@@ -13,6 +13,7 @@ from millrace.plans.shop.inserts import INSERTED
 from millrace.plans.shop.reports import items_of, sales
 from millrace.plans.shop.store import REFUSED_LINE_SCHEMA, Shop
 from millrace.plans.shop.validation import INBOX_SCHEMA
+from millrace.session import staged
 from millrace.sources.keyed import KeyedTable
 from millrace.streaming.batches import CATCH_UP, Pace, arriving_files, read_batches, run_batches, write_once
 
@@ -38,15 +39,15 @@ class OrderIntake:
         The orders are inserted last. A replay therefore either reaches the same decisions, or finds
         the other outputs complete and has nothing left to insert.
         """
-        assessed = self.shop.assess(inbox, ORDERS)
         inserted = F.col("outcome") == INSERTED
-        orders = assessed.where(inserted).select("document.*")
-        by_category = items_of(orders, "order_id").groupBy("category")
-        revenue = by_category.agg(F.count_distinct("order_id").alias("order_count"), *sales())
-
-        write_once(assessed.where(~inserted).drop("document", "valid"), f"{self.folder}/refused", name)
-        self.revenue.merge(revenue, partial(add_up, keys=self.revenue.keys), label=name)
-        self.shop.table(ORDERS).insert(orders)
+        with self.shop.assess(inbox, ORDERS) as lines, staged(lines) as assessed:
+            orders = assessed.where(inserted).select("document.*")
+            by_category = items_of(orders, "order_id").groupBy("category")
+            revenue = by_category.agg(F.count_distinct("order_id").alias("order_count"), *sales())
+
+            write_once(assessed.where(~inserted).drop("document", "valid"), f"{self.folder}/refused", name)
+            self.revenue.merge(revenue, partial(add_up, keys=self.revenue.keys), label=name, cache=False)
+            self.shop.table(ORDERS).insert(orders)
 
     def refused_lines(self) -> DataFrame:
         """The lines that were not accepted, with their text, ``outcome`` and ``bad_fields``."""

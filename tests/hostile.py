@@ -19,7 +19,7 @@ from tests.support import utc
 MAX_INT = 2**31 - 1
 TEXTS = [
     None, "", " ", "NA", " NA", "null", "a,b", 'say "hi"', '"', "back\\slash\\",
-    "two\nlines", "cr\rhere", "crlf\r\nhere",
+    "two\nlines", "cr\rhere", "crlf\r\nhere", "\0", "a\0b", "\ufeffmark", '""', "\\N", "long, " * 900,
     "#hash", "\u00a0pad\u3000", "\tTab\t", "ÄÖÜß", "😀", "～", "'quote",
 ]
 BAD_NUMBERS = [None, "", " ", "NaN", "inf", "1d", "0x10", "21,5", "1e999", "٣", "1_0", "-", ".", "1e", "2 1"]

@@ -50,4 +50,4 @@ def test_rules_name_each_broken_field(spark):
 
 def test_a_filter_does_not_repeat_the_parse(spark):
     plan = final_plan(decode(spark, ["{}"], "a int, b int").where("doc.a IS NULL AND doc.b IS NULL"))
-    assert plan.partition("== Initial Plan ==")[0].count("parseJson") == 1
+    assert plan.count("parseJson") == 1

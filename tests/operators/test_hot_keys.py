@@ -99,7 +99,7 @@ TANGLE = [(f"id{random.Random(n).randrange(60) if n % 3 else 0}", f"mail{n * n %
 
 
 @pytest.mark.parametrize("claims", [CHAIN, TANGLE], ids=["chain", "tangle"])
-@pytest.mark.parametrize("stretch_rows", [40, 1000])
+@pytest.mark.parametrize("stretch_rows", [1, 40, 1000])
 def test_accepting_in_order_equals_inserting_one_by_one(spark, claims, stretch_rows):
     rows, taken, expected = [(order, *claim) for order, claim in enumerate(claims)], set(), []
     for order, *claim in rows:

@@ -106,7 +106,7 @@ def _same(left, right) -> bool:
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after running the query, as adaptive execution left it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def evaluate(spark, expression, values: list, data_type: str = "string") -> list:
