@@ -50,9 +50,11 @@ def command(job: Callable) -> Callable:
 
 
 @command
-def load_sensors(spark: SparkSession, *, deliveries: str, warehouse: str, run_time: datetime | None = None):
-    """Load new sensor CSV files into the fact table, both marts and the audit."""
-    return sensors.run(spark, deliveries, warehouse, run_time or datetime.now(UTC))
+def load_sensors(
+    spark: SparkSession, *, deliveries: str, warehouse: str, run_time: datetime | None = None, again: date | None = None
+):
+    """Load new sensor CSV files, and that of the day --again, into the fact table, both marts and the audit."""
+    return sensors.run(spark, deliveries, warehouse, run_time or datetime.now(UTC), again=[again] if again else [])
 
 
 @command

@@ -47,8 +47,7 @@ def slice_by_position(rows: DataFrame, label: str, positions: slice, columns: sl
     if start < 0 or stop is None or stop < 0:
         start, stop, _ = positions.indices(rows.count())
     if stop <= BLOCK_ROWS:
-        leading = rows.orderBy(label).limit(stop)
-        numbered = leading.withColumn("position", F.row_number().over(Window.orderBy(label)).cast("bigint") - 1)
+        numbered = number_rows(rows.orderBy(label).limit(stop), [label], "position", start=0)
     else:
         numbered = number_rows(rows.select(label), [label], "position", start=0).join(rows, label)
     return numbered.where(F.col("position").between(start, stop - 1)).select("position", *rows.columns)

@@ -125,7 +125,7 @@ class QuakeStore:
         self.download_mart.replace_days_present(marts.stage_downloads(rows))
 
     def merge_events(self, rows: DataFrame, batch: str) -> None:
-        """Merge a named batch of downloads into the event table. Repeating the last batch does nothing."""
+        """Merge a named batch of downloads into the event table. Repeating a batch does nothing."""
         self.events.merge(revisions.latest_revisions(rows), revisions.merge_revisions, label=batch)
 
     def log_days(self, days: Sequence[date]) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.projection import with_columns_once
 from millrace.operators.stemming import with_stems
-from millrace.session import broadcast_if_small, materialised
+from millrace.session import materialised
 
 Analyzer = Callable[[DataFrame, str], DataFrame]
 
@@ -75,5 +75,5 @@ def english_terms(texts: DataFrame, key: str) -> DataFrame:
     """
     tokens = _tokens(without_accents(F.lower("text")), StopWordsRemover.loadDefaultStopWords("english"))
     words = materialised(_counted(texts, key, tokens).withColumnRenamed("term", "word"))
-    stems = broadcast_if_small(with_stems(words.select("word").distinct(), "word", "term"))
+    stems = materialised(with_stems(words.select("word").distinct(), "word", "term"))
     return words.join(stems, "word").groupBy("term", key, "length").agg(F.sum("term_count").alias("term_count"))

@@ -7,22 +7,33 @@ from pyspark.sql import functions as F
 
 from millrace.plans.search.analysis import Analyzer, simple_terms
 from millrace.session import materialised
-from millrace.sources.keyed import KeyedTable
+from millrace.sources.keyed import KeyedTable, refresh_summary
 
 INDEX_SCHEMA = "term string not null, sku string not null, term_count bigint not null, length bigint not null"
+VOCABULARY_SCHEMA = "term string not null, holders bigint, occurrences bigint"
+
+
+def _vocabulary(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("term").agg(F.count("*").alias("holders"), F.sum("term_count").alias("occurrences"))
 
 
 class TermIndex:
     """One entry per term and product. Entries repeat the product's ``length``, which saves searches a join."""
 
     def __init__(self, spark: SparkSession, path: str, analyzer: Analyzer = simple_terms):
-        self.table = KeyedTable(spark, path, INDEX_SCHEMA, ["term", "sku"])
+        self.table = KeyedTable(spark, f"{path}/entries", INDEX_SCHEMA, ["term", "sku"])
+        self.term_totals = KeyedTable(spark, f"{path}/vocabulary", VOCABULARY_SCHEMA, ["term"])
         self.analyzer = analyzer
 
     def read(self) -> DataFrame:
         """All stored entries."""
         return self.table.read()
 
+    def vocabulary(self) -> DataFrame:
+        """Per term, the products that have it and its occurrences; counted once after each change."""
+        refresh_summary(self.table, self.term_totals, _vocabulary)
+        return self.term_totals.read()
+
     def build(self, products: DataFrame) -> None:
         """Index all products afresh."""
         self._store(self._entries(products))

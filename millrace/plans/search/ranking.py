@@ -18,14 +18,14 @@ B = 0.75
 TIE_DECIMALS = 6
 
 
-def _weighted(index: TermIndex, entries: DataFrame, product_count: int) -> DataFrame:
-    """The ``weight`` that each ``term`` adds to the score of a ``sku``, from all the entries of some terms."""
-    mean_length = index.read().agg(total("term_count")).first()[0] / max(product_count, 1)
-    holders, count = F.col("count"), F.col("term_count")
+def _weights(index: TermIndex, products: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``weight`` that each ``term`` in ``wanted``, a part of the vocabulary, adds to the score of a ``sku``."""
+    product_count = products.count()
+    mean_length = index.vocabulary().agg(total("occurrences")).first()[0] / max(product_count, 1)
+    holders, count = F.col("holders"), F.col("term_count")
     rarity = F.log1p((product_count - holders + 0.5) / (holders + 0.5))
     saturated = (K1 + 1) * count / (count + K1 * (1 - B + B * F.col("length") / mean_length))
-    with_holders = entries.join(materialised(entries.groupBy("term").count()), "term")
-    return with_holders.select("term", "sku", (rarity * saturated).alias("weight"))
+    return index.read().join(wanted, "term").select("term", "sku", (rarity * saturated).alias("weight"))
 
 
 def _score() -> Column:
@@ -39,7 +39,7 @@ def search_phrase(index: TermIndex, products: DataFrame, phrase: str) -> DataFra
     search = from_records(products.sparkSession, [(0, phrase)], "search_id bigint, text string")
     # As literals, the phrase's few terms reach the scan of the term table.
     terms = [term for (term,) in index.analyzer(search, "search_id").select("term").collect()]
-    weights = _weighted(index, index.read().where(F.col("term").isin(terms)), products.count())
+    weights = _weights(index, products, index.vocabulary().where(F.col("term").isin(terms)))
     hits = weights.groupBy("sku").agg(_score()).join(products, "sku").select("sku", "name", "score")
     return number_rows(hits, [F.desc("score"), "sku"], "position")
 
@@ -60,7 +60,7 @@ def _contenders(weights: DataFrame, search_terms: DataFrame, limit: int) -> Data
     weaker = search.orderBy(F.desc("best"), "term").rowsBetween(1, Window.unboundedFollowing)
     needed = F.max("assured").over(search) - F.coalesce(F.sum("best").over(weaker), F.lit(0)) - 2 / 10**TIE_DECIMALS
     needs = materialised(search_terms.join(bounds, "term").withColumn("needed", needed).where("needed <= best"))
-    least_needs = needs.groupBy("term").agg(F.min("needed").alias("least"))
+    least_needs = materialised(needs.groupBy("term").agg(F.min("needed").alias("least")))
     strong = weights.join(least_needs, "term").where("weight >= least")
     return strong.join(needs, "term").where("weight >= needed").select("search_id", "sku").distinct()
 
@@ -72,8 +72,8 @@ def top_hits(index: TermIndex, products: DataFrame, searches: DataFrame, limit:
     """
     texts = searches.groupBy(F.col("search_text").alias("text")).agg(F.min("search_id").alias("search_id"))
     search_terms = materialised(index.analyzer(texts, "search_id").select("search_id", "term"))
-    entries = index.read().join(search_terms.select("term").distinct(), "term", "left_semi")
-    weights = materialised(_weighted(index, entries, products.count()))
+    wanted = materialised(index.vocabulary().join(search_terms.select("term").distinct(), "term"))
+    weights = materialised(_weights(index, products, wanted))
     parts = _contenders(weights, search_terms, limit).join(search_terms, "search_id").join(weights, ["term", "sku"])
     scores = parts.groupBy("search_id", "sku").agg(_score())
     best = top_per_group(scores, ["search_id"], [F.round("score", TIE_DECIMALS).desc(), "sku"], limit)

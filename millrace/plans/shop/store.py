@@ -108,10 +108,10 @@ class Shop:
         """Apply one collection's share of a named batch of updates, and return them assessed.
 
         Counts and refused updates are stored first and the collection last. Stock changes add up,
-        so a batch that the collection has just taken is skipped, and the result is then ``None``.
+        so a batch that the collection has taken before is skipped, and the result is then ``None``.
         """
         collection, table = updater.collection, self.table(updater.collection)
-        if table.version().label == batch:
+        if batch in table.version().labels:
             return None
         stored = table.read()
         assessed = updater.assess(updates, stored)

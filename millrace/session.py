@@ -11,7 +11,6 @@ from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.sources import files
 
@@ -87,17 +86,6 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = 16 * 1024 * 1024) -> DataFrame:
-    """Compute and measure one side of a join, and broadcast it only if it is small.
-
-    Spark cannot size a derived table in advance and would shuffle the other side first. A larger
-    table is joined by shuffle, where adaptive execution splits the hot keys.
-    """
-    rows = checkpointed(rows)
-    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several actions. Lost blocks are computed again."""

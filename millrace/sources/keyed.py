@@ -29,14 +29,16 @@ PERIOD = "period"
 UNDATED = "undated"
 # A period to which this many writes have added rows is rewritten as one folder.
 MOST_FOLDERS = 64
+# How many labelled changes a table remembers.
+MOST_LABELS = 1_000
 
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table: each period's folders, and the version in which it last changed."""
+    """A state of a table: the labels it has taken, each period's folders and when each last changed."""
 
     number: int = 0
-    label: str | None = None
+    labels: list[str] = field(default_factory=list)
     folders: dict[str, list[str]] = field(default_factory=dict)
     changed_in: dict[str, int] = field(default_factory=dict)
 
@@ -102,7 +104,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame, periods: Collection[str] | None = None, label: str | None = None) -> None:
         """Store ``rows`` in place of the given periods, or of the whole table.
 
-        ``label`` stays with the table until another is given, so a job can tell what it last applied.
+        ``label`` is recorded together with the change, so a restarted job can tell that it was applied.
         """
         old = self.version()
         number = old.number + 1
@@ -118,7 +120,8 @@ class KeyedTable:
         folders = {period: names for period, names in old.folders.items() if period not in replaced}
         folders |= {period: [*folders.get(period, []), folder] for period in written}
         changed_in = old.changed_in | dict.fromkeys(replaced | written, number)
-        new = Version(number, label or old.label, folders, changed_in)
+        labels = [*old.labels, label] if label else old.labels
+        new = Version(number, labels[-MOST_LABELS:], folders, changed_in)
         files.create_text_file(self.spark, self._version_file(number), json.dumps(asdict(new)))
 
     def insert(self, rows: DataFrame) -> None:
@@ -141,7 +144,7 @@ class KeyedTable:
         ``changes`` is read more than once; turn ``cache`` off if it is cheap to read.
         A caller that has already looked up the ``periods`` can pass them to save a scan of the keys.
         """
-        if label and label == self.version().label:
+        if label in self.version().labels:
             return
         with cached(changes) if cache else nullcontext():
             periods = (self.periods_holding(changes) if periods is None else periods) | self._crowded_periods()
@@ -198,15 +201,15 @@ def refresh_summary(
 ) -> None:
     """Summarise the periods of ``source`` that changed since ``summary`` was last refreshed.
 
-    Both tables are split into the same periods. The summary's label records the source version
+    Both tables are split into the same periods. The summary's last label is the source version
     it reflects, so a refresh that was missed or stopped is made up for by the next. A summary
     row whose source rows are all gone is dropped, unless ``keep_vanished`` is set.
     """
     current = source.version()
-    reflected = summary.version().label
-    if reflected == str(current.number):
+    reflected = max(map(int, summary.version().labels), default=-1)
+    if reflected == current.number:
         return
-    periods = {period for period, number in current.changed_in.items() if number > int(reflected or 0)}
+    periods = {period for period, number in current.changed_in.items() if number > reflected}
     rows = summarise(source.read(periods))
     if keep_vanished:
         rows = upsert(summary.read(periods), rows, summary.keys)

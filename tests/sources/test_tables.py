@@ -60,7 +60,7 @@ def test_a_stop_between_writing_and_publishing_changes_nothing(keyed, rows, monk
 def test_a_labelled_merge_is_applied_once(keyed, rows):
     merge = partial(keyed.merge, rows(("a", MONDAY, 5)), partial(add_up, keys=["id", "day"]), label="first")
     merge()
-    keyed.insert(rows(("d", MONDAY, 4)))
+    keyed.upsert(rows(("d", MONDAY, 4)), label="second")
     merge()
     assert tuples(keyed.read()) == [("a", MONDAY, 6), *STORED[1:], ("d", MONDAY, 4)]
 

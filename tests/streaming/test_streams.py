@@ -17,7 +17,7 @@ from millrace.plans.shop.store import Shop
 from millrace.sources.datasets import from_records
 from millrace.sources.keyed import KeyedTable
 from millrace.streaming import weather
-from millrace.streaming.batches import Pace
+from millrace.streaming.batches import Pace, run_batches
 from millrace.streaming.carts import apply_with_expiry, cart_steps, consume_cart_updates
 from millrace.streaming.orders import OrderIntake
 from millrace.streaming.quakes import LISTING_SCHEMA, LiveQuakeFigures
@@ -32,7 +32,7 @@ from millrace.streaming.topics import (
     to_kafka_records,
 )
 from tests.shop_documents import inbox, order, updates
-from tests.support import records, stopped_after, tuples, utc
+from tests.support import final_plan, records, stopped_after, tuples, utc
 
 NOON = utc(2026, 4, 28, 12)
 MONDAY, TUESDAY = date(2026, 4, 6), date(2026, 4, 7)
@@ -108,6 +108,14 @@ def test_late_messages_join_their_hour_once(spark, tmp_path, folder, send):
     ]
 
 
+def test_batches_run_with_adaptive_execution(spark, tmp_path, folder, send):
+    send({1: forecast(0)})
+    plans, messages = [], FolderTopic(spark, folder).subscribe("earliest", "", Pace())
+    progress = str(tmp_path / "progress")
+    run_batches(messages, lambda batch, _: plans.append(final_plan(batch.distinct())), progress, Pace())
+    assert "AQEShuffleRead" in plans[0]
+
+
 def test_messages_map_to_and_from_kafka_records(spark):
     assert open_topic(spark, "kafka://one:9092,two:9092/weather") == KafkaTopic(spark, "one:9092,two:9092", "weather")
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"

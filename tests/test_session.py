@@ -6,8 +6,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from millrace.session import broadcast_if_small, scratch_folder, shared_folder, staged
-from tests.support import final_plan, settings
+from millrace.session import scratch_folder, shared_folder, staged
 
 
 def cluster_session(configured: str | None):
@@ -40,9 +39,3 @@ def test_a_stage_is_removed_even_if_its_block_fails(spark):
         raise KeyError
     assert not folder.exists()
     assert folder.parent.exists()
-
-
-@pytest.mark.parametrize(("max_bytes", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
-def test_only_a_side_measured_as_small_is_broadcast(spark, max_bytes, join):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert join in final_plan(spark.range(500).join(broadcast_if_small(spark.range(100), max_bytes), "id"))
