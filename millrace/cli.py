@@ -27,7 +27,7 @@ from millrace.plans.sensors import warehouse as sensors
 from millrace.plans.shop import workday
 from millrace.plans.shop.collections import COLLECTIONS, PRODUCTS
 from millrace.plans.shop.store import Shop
-from millrace.plans.shop.validation import read_inbox
+from millrace.plans.shop.validation import read_documents, read_inbox
 from millrace.session import build_session
 from millrace.sources.database import SETTINGS_PREFIX, Database
 from millrace.sources.tables import save_snapshot
@@ -91,16 +91,18 @@ def stream_quakes(spark: SparkSession, *, arrivals: str, location: str, interval
 
 
 @command
-def reload_shop(spark: SparkSession, *, inbox: str, shop: str):
-    """Rebuild the four shop collections from JSON Lines files."""
-    return Shop(spark, shop).reload(read_inbox(spark, inbox)).groupBy("collection_name", "outcome").count()
+def reload_shop(spark: SparkSession, *, inbox: str, shop: str, bare: bool = False):
+    """Rebuild the four shop collections from JSON Lines files; with --bare these hold just the documents."""
+    lines = read_documents(spark, inbox) if bare else read_inbox(spark, inbox)
+    return Shop(spark, shop).reload(lines).groupBy("collection_name", "outcome").count()
 
 
 @command
-def insert_documents(spark: SparkSession, *, inbox: str, shop: str, export: str | None = None):
+def insert_documents(spark: SparkSession, *, inbox: str, shop: str, export: str | None = None, bare: bool = False):
     """Add the valid, new documents of JSON Lines files to the shop's collections."""
+    lines = read_documents(spark, inbox) if bare else read_inbox(spark, inbox)
     for collection in COLLECTIONS:
-        Shop(spark, shop, export).insert(read_inbox(spark, inbox), collection)
+        Shop(spark, shop, export).insert(lines, collection)
 
 
 @command

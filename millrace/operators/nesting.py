@@ -17,7 +17,7 @@ def nest_in_pages(
     order: Sequence[Column | str],
     entry: Column,
     name: str,
-    page_rows: int,
+    page_rows: int = BLOCK_ROWS,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Per key, its entries in ``order`` as lists ``name`` of at most ``page_rows``, by ``page`` from 1.
@@ -29,13 +29,12 @@ def nest_in_pages(
     return numbered.groupBy(key, page).agg(collect_in_order(entry, F.col("_rank")).alias(name))
 
 
-def nest(
-    rows: DataFrame, key: str, order: Sequence[Column | str], entry: Column, name: str, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Per key, all its entries in ``order`` as the one list ``name``.
+def attach_whole_lists(parents: DataFrame, pages: DataFrame, key: str, name: str) -> DataFrame:
+    """Add to each parent its pages strung together as the one list ``name``; null if it has none.
 
-    A hot key is sorted and packed in parallel, and only its finished pages are strung together.
-    The list must still fit a row (2 GB); where it may not, use :func:`nest_in_pages`.
+    Only finished pages meet in one task, and those of a key without a parent are never gathered.
+    A list must still fit a row (2 GB); where it may not, keep the pages.
     """
-    pages = nest_in_pages(rows, key, order, entry, name, block_rows, block_rows)
-    return pages.groupBy(key).agg(F.flatten(collect_in_order(F.col(name), F.col("page"))).alias(name))
+    wanted = pages.join(parents.select(key), key, "left_semi")
+    lists = wanted.groupBy(key).agg(F.flatten(collect_in_order(F.col(name), F.col("page"))).alias(name))
+    return parents.join(lists, key, "left")

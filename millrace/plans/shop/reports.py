@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.arrays import includes, length
 from millrace.functions.numbers import wide
-from millrace.operators.nesting import nest, nest_in_pages
-from millrace.operators.ordering import top_per_group
+from millrace.operators.nesting import attach_whole_lists, nest_in_pages
+from millrace.operators.ordering import BLOCK_ROWS, top_per_group
 from millrace.plans.shop.collections import OPEN_STATUSES, Collection
 
 # 2^14 registers give a standard error of about 0.8%.
@@ -122,28 +122,28 @@ def open_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return listed.orderBy(F.desc_nulls_last("grand_total_eur"), "order_id")
 
 
-def _order_entries(orders: DataFrame) -> tuple[DataFrame, list[Column]]:
-    entry = F.struct("order_id", "ordered_at", "status", "totals.grand_total_eur").alias("entry")
-    return orders.select("customer_id", entry), [F.desc("entry.ordered_at"), F.asc("entry.order_id")]
+def _order_pages(orders: DataFrame, page_rows: int) -> DataFrame:
+    entry = F.struct("order_id", "ordered_at", "status", "totals.grand_total_eur")
+    entries = orders.select("customer_id", entry.alias("entry"))
+    newest_first = [F.desc("entry.ordered_at"), F.asc("entry.order_id")]
+    return nest_in_pages(entries, "customer_id", newest_first, F.col("entry"), "order_list", page_rows)
 
 
-def _attach_orders(customers: DataFrame, lists: DataFrame) -> DataFrame:
-    attached = customers.select("customer_id", "email").join(lists, "customer_id", "left")
+def _with_order_count(customers: DataFrame) -> DataFrame:
     order_count = length(F.col("order_list")).cast("bigint")
-    return attached.withColumns({"order_list": F.coalesce("order_list", F.array()), "order_count": order_count})
+    return customers.withColumns({"order_list": F.coalesce("order_list", F.array()), "order_count": order_count})
 
 
 def customers_with_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer with the list of all their orders, newest first; empty without any."""
-    entries, newest_first = _order_entries(orders)
-    return _attach_orders(customers, nest(entries, "customer_id", newest_first, F.col("entry"), "order_list"))
+    people = customers.select("customer_id", "email")
+    return _with_order_count(attach_whole_lists(people, _order_pages(orders, BLOCK_ROWS), "customer_id", "order_list"))
 
 
 def customers_with_order_pages(customers: DataFrame, orders: DataFrame, page_rows: int) -> DataFrame:
     """As :func:`customers_with_orders`, in numbered pages, for customers too large for one row."""
-    entries, newest_first = _order_entries(orders)
-    pages = nest_in_pages(entries, "customer_id", newest_first, F.col("entry"), "order_list", page_rows)
-    return _attach_orders(customers, pages).fillna(1, "page")
+    people = customers.select("customer_id", "email")
+    return _with_order_count(people.join(_order_pages(orders, page_rows), "customer_id", "left")).fillna(1, "page")
 
 
 def reorder_list(products: DataFrame, orders: DataFrame) -> DataFrame:

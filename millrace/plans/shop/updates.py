@@ -1,8 +1,8 @@
 """Bulk updates of products, orders and carts.
 
 An update names its ``collection_name`` and ``doc_key`` and takes effect in ``update_id`` order;
-a null field is not given. The updates of a document are first reduced to one net change, so a
-hot document meets its collection as a single row.
+a null field is not given. The updates of a document are first reduced to their net effect, so
+a hot document cannot skew the join with its collection.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from millrace.functions.arrays import extended, extended_as_set
 from millrace.functions.numbers import total, wide
 from millrace.operators.balances import refused_movements
 from millrace.operators.merge import last_given, upsert_given_fields
-from millrace.operators.nesting import nest
+from millrace.operators.nesting import attach_whole_lists, nest_in_pages
 from millrace.plans.shop.collections import CARTS, ORDERS, PRODUCTS, Collection
 from millrace.plans.shop.validation import addressed_to
 from millrace.session import materialised
@@ -78,7 +78,7 @@ def _assess_order_updates(updates: DataFrame, orders: DataFrame) -> DataFrame:
 def _order_changes(applied: DataFrame) -> DataFrame:
     entry = F.struct(F.col("new_status").alias("status"), F.col("issued_at").alias("at"), "note")
     entries = applied.select(F.col("doc_key").alias("order_id"), "update_id", entry.alias("entry"))
-    return nest(entries, "order_id", ["update_id"], F.col("entry"), "new_entries")
+    return nest_in_pages(entries, "order_id", ["update_id"], F.col("entry"), "new_entries")
 
 
 def _change_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -86,7 +86,8 @@ def _change_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
         "status": F.coalesce(F.element_at("new_entries", -1)["status"], "status"),
         "status_history": extended(F.col("status_history"), F.col("new_entries")),
     }
-    return orders.join(changes, "order_id", "left").withColumns(changed).select(*orders.columns)
+    with_entries = attach_whole_lists(orders, changes, "order_id", "new_entries")
+    return with_entries.withColumns(changed).select(*orders.columns)
 
 
 def _assess_cart_updates(updates: DataFrame, carts: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ class Updater:
     """How one collection takes updates.
 
     ``flag_refused`` adds ``refused`` to updates given the stored documents, ``reduce`` turns the
-    other updates into one change per key, and ``apply`` gives the documents after those changes.
+    other updates into net changes by key, and ``apply`` gives the documents after those changes.
     """
 
     collection: Collection
@@ -121,7 +122,7 @@ class Updater:
         return self.flag_refused(addressed_to(updates, self.collection), stored)
 
     def changes(self, assessed: DataFrame) -> DataFrame:
-        """One net change per key from the assessed updates that apply."""
+        """The net changes from the assessed updates that apply."""
         return self.reduce(assessed.where(F.isnotnull("doc_key") & ~F.col("refused")))
 
     def refusals(self, assessed: DataFrame, stored: DataFrame) -> DataFrame:

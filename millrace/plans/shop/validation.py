@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.documents import broken_fields, decode_json
+from millrace.operators.ordering import number_rows
 from millrace.plans.shop.collections import Collection
 
 INBOX_SCHEMA = "line_id bigint, collection_name string, doc string"
@@ -23,6 +24,17 @@ def read_inbox(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INBOX_SCHEMA).json(path, mode="FAILFAST")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Make inbox lines from bare JSON Lines files named after their collection, such as ``orders.jsonl``.
+
+    The lines are numbered in the order of the files' names and then of their place in the file.
+    """
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(folder).select(place.alias("place"), F.col("value").alias("doc")).where("doc != ''")
+    collection_name = F.substring_index("place.file_name", ".", 1).alias("collection_name")
+    return number_rows(lines, ["place"], "line_id").select("line_id", collection_name, "doc")
+
+
 def addressed_to(lines: DataFrame, collection: Collection) -> DataFrame:
     """The inbox lines or updates that name exactly this collection."""
     return lines.where(F.col("collection_name") == collection.name)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.balances import refused_movements
-from millrace.operators.nesting import nest, nest_in_pages
+from millrace.operators.nesting import attach_whole_lists, nest_in_pages
 from millrace.operators.ordering import number_rows, number_within_key, split_hot_keys, with_previous_given
 from millrace.operators.unique import accept_in_order
 from millrace.sources.datasets import from_records
@@ -73,8 +73,11 @@ def test_pages_hold_every_entry_in_order(spark):
         lists[key].append(value)
     arguments = shuffled_table(spark, rows, "key string, n bigint, value int"), "key", ["n"], F.col("value"), "values"
     pages = [(key, at // 7 + 1, held[at : at + 7]) for key, held in lists.items() for at in range(0, len(held), 7)]
-    assert tuples(nest_in_pages(*arguments, page_rows=7)) == sorted(pages)
-    assert tuples(nest(*arguments, block_rows=20)) == sorted(lists.items())
+    paged = nest_in_pages(*arguments, page_rows=7, block_rows=20)
+    assert tuples(paged) == sorted(pages)
+    parents = from_records(spark, zip(["a", "hot", "lonely"]), "key string")
+    whole = attach_whole_lists(parents, paged, "key", "values")
+    assert tuples(whole) == [("a", lists["a"]), ("hot", lists["hot"]), ("lonely", None)]
 
 
 @pytest.mark.parametrize(

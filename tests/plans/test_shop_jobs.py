@@ -7,10 +7,10 @@ import pytest
 from millrace.plans.shop import workday
 from millrace.plans.shop.collections import CARTS, CUSTOMERS, ORDERS, PRODUCTS
 from millrace.plans.shop.store import Shop
-from millrace.plans.shop.validation import InvalidDocumentError, read_inbox, store_validated
+from millrace.plans.shop.validation import InvalidDocumentError, read_documents, read_inbox, store_validated
 from millrace.sources.keyed import KeyedTable
 from tests.shop_documents import customer, inbox, order, product, updates
-from tests.support import records, stopped_after, tuples, utc
+from tests.support import records, settings, stopped_after, tuples, utc
 
 CAMERA = product("CAM", "Wireless Camera", in_stock=8, tags=["streaming"])
 CART = {"session_id": "S1", "expires_at": "2026-04-30T00:00:00Z", "items": [{"sku": "CAM", "quantity": "1"}]}
@@ -44,6 +44,14 @@ def test_a_reload_replaces_every_collection_and_keeps_what_it_rejects(spark, sho
     ]
 
 
+def test_bare_documents_are_numbered_in_file_order(spark, tmp_path):
+    lines = [(name, json.dumps({"n": n})) for name in ("carts", "orders") for n in range(300, 0, -1)]
+    for file_name, part in [("carts.jsonl", lines[:300]), ("orders.1.jsonl", lines[300:])]:
+        (tmp_path / file_name).write_text("".join(f"{text}\n\n" for _, text in part))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert tuples(read_documents(spark, str(tmp_path))) == [(n, *line) for n, line in enumerate(lines, 1)]
+
+
 def test_a_refused_customer_blocks_nobody_and_inserting_again_adds_nothing(spark, shop):
     sign_ups = [("C2", "a"), ("C2", "b"), ("C3", "b"), ("C4", "one@example.org"), ("C4", "c")]
     lines = inbox(spark, *(("customers", customer(*sign_up)) for sign_up in sign_ups))
