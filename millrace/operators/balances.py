@@ -9,7 +9,7 @@ from __future__ import annotations
 import itertools
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.ordering import BLOCK_ROWS, split_hot_keys
@@ -41,7 +41,7 @@ def refused_movements(
     return refused.select(F.explode("refused").alias("order"))
 
 
-def _in_order():
+def _in_order() -> Column:
     return F.sort_array(F.collect_list(F.struct("order", "amount"))).alias("movements")
 
 

@@ -5,56 +5,67 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import compress
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.ordering import BLOCK_ROWS
 from millrace.session import materialised
 
-# What the first pass leaves open is mostly chains, which longer stretches settle in fewer passes.
-CHAIN_STRETCH_FACTOR = 10
+# About how many rows one task decides in sequence.
+STRETCH_ROWS = 500_000
 
 
-def first_rows(rows: DataFrame, key: str, order: str, flag: str) -> DataFrame:
-    """The ``order`` of each key's first row, beside a true ``flag``.
+def with_first_flags(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add ``first``, which lists for each of ``keys`` whether no earlier row has the same value.
 
-    Joining this back on ``order`` rather than on the key keeps a hot key from skewing the join.
+    The first rows are joined back on ``order`` rather than on the key, so a hot key cannot skew the join.
     """
-    return rows.groupBy(key).agg(F.min(order).alias(order)).select(order, F.lit(True).alias(flag))
+    flagged, flags = rows, [f"_first_{key}" for key in keys]
+    for key, flag in zip(keys, flags):
+        firsts = rows.groupBy(key).agg(F.min(order).alias(order)).select(order, F.lit(True).alias(flag))
+        flagged = flagged.join(firsts, order, "left")
+    return flagged.select(*rows.columns, F.array(*map(F.isnotnull, flags)).alias("first"))
+
 
+def first_on_all_keys() -> Column:
+    """Whether a row from :func:`with_first_flags` repeats no key of any earlier row."""
+    return F.array_min("first")
 
-def accept_in_order(rows: DataFrame, keys: Sequence[str], order: str, stretch_rows: int = BLOCK_ROWS) -> DataFrame:
+
+def accept_in_order(rows: DataFrame, keys: Sequence[str], order: str, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
     """``order`` and ``keys`` of the rows accepted when each of the non-null ``keys`` must be unique.
 
     The result is that of inserting row by row: a refused row reserves nothing, so its fate can
-    free a later row, along chains of any length. Each pass cuts the open rows into stretches
-    that are walked in parallel. A stretch decides every row that does not wait on an earlier
-    stretch, so the first is always decided whole and a chain costs a pass per stretch, not per link.
+    free a later row, along chains of any length. Joins settle nearly everything, since a row that
+    is first on all its keys is accepted and refuses its rivals. What stays open is cut into
+    stretches that are walked in parallel. A stretch decides every row that does not wait on an
+    earlier one, so the first is decided whole and a chain costs a pass per stretch, not per link.
     """
     keys = list(keys)
-    # Passes hand over through written tables. A checkpoint would inherit Spark's size estimate,
-    # which every pass's joins multiply until planning alone takes minutes.
-    pending = materialised(rows.select(order, *keys))
-    accepted = [pending.limit(0)]
-    size = stretch_rows
-    while stretches := math.ceil(pending.count() / size):
+
+    def still_open(candidates: DataFrame, winners: DataFrame) -> DataFrame:
+        for key in keys:
+            candidates = candidates.join(winners.select(key), key, "left_anti")
+        # Passes hand over through written tables. A checkpoint would inherit Spark's size estimate,
+        # which every pass's joins multiply until planning alone takes minutes.
+        return materialised(candidates.select(order, *keys))
+
+    flagged = materialised(with_first_flags(rows.select(order, *keys), keys, order))
+    accepted = [flagged.where(first_on_all_keys()).select(order, *keys)]
+    pending = still_open(flagged, accepted[0])
+    while stretches := math.ceil(pending.count() / stretch_rows):
         decided = materialised(_walk_stretches(pending, keys, order, stretches))
         accepted.append(decided.where("accepted").drop("accepted"))
         if stretches == 1:
             break
-        pending = decided.where("NOT accepted")
-        for key in keys:
-            pending = pending.join(accepted[-1].select(key), key, "left_anti")
-        pending = materialised(pending.select(order, *keys))
-        size = stretch_rows * CHAIN_STRETCH_FACTOR
+        pending = still_open(decided.where("NOT accepted"), accepted[-1])
     return reduce(DataFrame.union, accepted)
 
 
 def _walk_stretches(pending: DataFrame, keys: list[str], order: str, stretches: int) -> DataFrame:
     """The rows that are ``accepted`` or still open; those certain to be refused are dropped."""
-    flags = [f"_first_{key}" for key in keys]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A value is free, or taken, only if this stretch has seen everything that decides it.
@@ -63,7 +74,7 @@ def _walk_stretches(pending: DataFrame, keys: list[str], order: str, stretches:
             decisions = []
             for row in batch.to_pylist():
                 claims = [(key, row[key]) for key in keys]
-                free.update(claim for claim, flag in zip(claims, flags) if row[flag])
+                free.update(compress(claims, row["first"]))
                 if not taken.isdisjoint(claims):
                     decisions.append(None)
                     continue
@@ -74,8 +85,6 @@ def _walk_stretches(pending: DataFrame, keys: list[str], order: str, stretches:
             assessed = batch.select([order, *keys]).append_column("accepted", pa.array(decisions, pa.bool_()))
             yield assessed.filter(assessed["accepted"].is_valid())
 
-    flagged = pending
-    for key, flag in zip(keys, flags):
-        flagged = flagged.join(first_rows(pending, key, order, flag), order, "left")
+    flagged = with_first_flags(pending, keys, order)
     schema = pending.withColumn("accepted", F.lit(True)).schema.toNullable()
     return flagged.repartitionByRange(stretches, order).sortWithinPartitions(order).mapInArrow(walk, schema)

@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import parse_double, parse_int
@@ -25,7 +27,6 @@ HEADER = tuple(
     horizontalError depthError magError magNst status locationSource magSource""".split()
 )
 FIELDS = tuple(name.lower() for name in HEADER)
-DOWNLOAD_KEY = ["feed_date", "fetched_at"]
 
 # How to read the fields that are more than text.
 PARSERS = {
@@ -53,7 +54,7 @@ def unreadable(field: str) -> Column:
 
 @dataclass(frozen=True)
 class Downloads:
-    """One download for each of ``days``: ``feed_date``, ``fetched_at`` and the fields as text."""
+    """What was fetched for ``days``: ``feed_date``, ``fetched_at`` and the fields as text."""
 
     days: list[date]
     rows: DataFrame
@@ -90,25 +91,41 @@ class ArchivedFeed:
 
     def calendar(self) -> list[date]:
         """Every day from the first to the last one fetched, the gaps included."""
-        first, last = self.rows.agg(F.min("feed_date"), F.max("feed_date")).first()
-        return [*days_between(first, last), last] if last else []
+        fetched = self._days_with(1)
+        return [*days_between(fetched[0], fetched[-1]), fetched[-1]] if fetched else []
 
     def fetch(self, days: Sequence[date]) -> Downloads:
         """The latest download of each of ``days`` that has one."""
-        wanted = self.rows.where(among_days(F.col("feed_date"), days))
-        return self._downloads(wanted.groupBy("feed_date").agg(F.max("fetched_at").alias("fetched_at")))
+        rows = self._rows_where(among_days(F.col("feed_date"), days) & F.expr("fetched_at = latest"))
+        return Downloads(sorted(set(days) & set(self._days_with(1))), rows)
 
     def replay(self) -> Iterator[Downloads]:
-        """Every day's first download, then every second download, and so on.
+        """All downloads in at most three steps: each day's earliest, those in between, and its latest.
 
-        Days do not affect each other, so this equals taking the downloads one by one.
+        Days do not affect each other and the latest download supersedes the others, so the tables
+        end as if the downloads were taken one by one, however often a day was fetched.
         """
-        attempt = F.row_number().over(Window.partitionBy("feed_date").orderBy("fetched_at"))
-        attempts = self.rows.select(*DOWNLOAD_KEY).distinct().withColumn("attempt", attempt)
-        for number in range(attempts.agg(F.max("attempt")).first()[0] or 0):
-            yield self._downloads(attempts.where(F.col("attempt") == number + 1).drop("attempt"))
-
-    def _downloads(self, one_per_day: DataFrame) -> Downloads:
-        chosen = one_per_day.toArrow()
-        rows = self.rows.join(self.rows.sparkSession.createDataFrame(chosen), DOWNLOAD_KEY, "left_semi")
-        return Downloads(sorted(chosen["feed_date"].to_pylist()), rows)
+        steps = [
+            (1, "fetched_at = earliest"),
+            (3, "fetched_at > earliest AND fetched_at < latest"),
+            (2, "fetched_at > earliest AND fetched_at = latest"),
+        ]
+        for downloads_needed, condition in steps:
+            if days := self._days_with(downloads_needed):
+                yield Downloads(days, self._rows_where(F.expr(condition)))
+
+    @cached_property
+    def _fetches_per_day(self) -> pa.Table:
+        per_day = self.rows.groupBy("feed_date").agg(
+            F.min("fetched_at").alias("earliest"),
+            F.max("fetched_at").alias("latest"),
+            F.count_distinct("fetched_at").alias("downloads"),
+        )
+        return per_day.toArrow()
+
+    def _days_with(self, downloads: int) -> list[date]:
+        return sorted(day["feed_date"] for day in self._fetches_per_day.to_pylist() if day["downloads"] >= downloads)
+
+    def _rows_where(self, condition: Column) -> DataFrame:
+        per_day = self.rows.sparkSession.createDataFrame(self._fetches_per_day)
+        return self.rows.join(per_day, "feed_date").where(condition).select(*self.rows.columns)

@@ -6,6 +6,7 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from millrace.functions.text import null_if_empty
 from millrace.functions.times import among_days, days_between
 from millrace.plans.quakes import marts, revisions
 from millrace.plans.quakes.feed import FIELDS, HEADER, ArchivedFeed, CsvFeed, Downloads, event_date
-from millrace.session import cached
+from millrace.session import cached, side_by_side
 from millrace.sources.datasets import from_records
 from millrace.sources.keyed import KeyedTable
 from millrace.sources.tables import DailyTable
@@ -172,8 +173,7 @@ def run(
         store.land(downloads)
         store.load_landed(downloads.days)
         with cached(store.daily_figures(days, with_later_loads=False)) as figures:
-            store.publish_counts(figures)
-            store.publish_means(figures)
+            side_by_side([partial(store.publish_counts, figures), partial(store.publish_means, figures)])
         store.log_days(days)
         if on_loaded:
             on_loaded(days)

@@ -87,8 +87,7 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the daily mart, which sees one file per day, with the site mart, which sees the whole fact."""
     warehouse = _new_warehouse(spark)
     with cleaning.cleaned_files(_lines(spark, data_dir)) as files:
-        warehouse.upsert_fact(files)
-        warehouse.upsert_daily_mart(files)
+        warehouse.upsert_fact_and_daily_mart(files)
     return marts.reconcile(warehouse.daily_stats(), marts.site_daily_stats(warehouse.readings()))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.documents import decode_json
-from millrace.operators.unique import accept_in_order, first_rows
+from millrace.operators.unique import accept_in_order, first_on_all_keys, with_first_flags
 from millrace.plans.shop.collections import COLLECTIONS, Collection
 
 INVALID = "invalid"
@@ -26,13 +26,9 @@ def _claims(lines: DataFrame, collection: Collection) -> DataFrame:
 
 def assess_reload(lines: DataFrame, collection: Collection) -> DataFrame:
     """Outcomes for filling an empty collection, where every earlier valid line blocks its keys."""
-    claims = _claims(lines, collection)
-    outcome = F.when(~F.col("valid"), INVALID)
-    assessed = lines
-    for key in collection.unique_keys:
-        assessed = assessed.join(first_rows(claims, key, "line_id", f"_first_{key}"), "line_id", "left")
-        outcome = outcome.when(F.isnull(f"_first_{key}"), "duplicate")
-    return assessed.select(*lines.columns, outcome.otherwise(LOADED).alias("outcome"))
+    flags = with_first_flags(_claims(lines, collection), collection.unique_keys, "line_id").select("line_id", "first")
+    outcome = F.when(~F.col("valid"), INVALID).when(first_on_all_keys(), LOADED).otherwise("duplicate")
+    return lines.join(flags, "line_id", "left").select(*lines.columns, outcome.alias("outcome"))
 
 
 def assess_inserts(lines: DataFrame, stored: DataFrame, collection: Collection) -> DataFrame:

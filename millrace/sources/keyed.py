@@ -38,6 +38,7 @@ class Version:
     """A state of a table: the labels it has taken, each period's folders and when each last changed."""
 
     number: int = 0
+    schema: str = ""
     labels: list[str] = field(default_factory=list)
     folders: dict[str, list[str]] = field(default_factory=dict)
     changed_in: dict[str, int] = field(default_factory=dict)
@@ -121,7 +122,7 @@ class KeyedTable:
         folders |= {period: [*folders.get(period, []), folder] for period in written}
         changed_in = old.changed_in | dict.fromkeys(replaced | written, number)
         labels = [*old.labels, label] if label else old.labels
-        new = Version(number, labels[-MOST_LABELS:], folders, changed_in)
+        new = Version(number, self.schema.toDDL(), labels[-MOST_LABELS:], folders, changed_in)
         files.create_text_file(self.spark, self._version_file(number), json.dumps(asdict(new)))
 
     def insert(self, rows: DataFrame) -> None:
@@ -165,7 +166,10 @@ class KeyedTable:
             return stored
         if self.split_by in self.keys:
             return stored & self.periods_of(rows)
-        return self.periods_of(self.read().join(rows.select(*self.keys).distinct(), self.keys, "left_semi"))
+        # Where keys rise with time, their range lets the scan skip the older files altogether.
+        lowest, highest = rows.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
+        in_range = self.read().where(F.col(self.keys[0]).between(lowest, highest))
+        return self.periods_of(in_range.join(rows.select(*self.keys).distinct(), self.keys, "left_semi"))
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or stopped writes use, for a retention job to expire."""

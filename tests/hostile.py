@@ -99,7 +99,8 @@ class HostileTables:
             mag = self.mostly(NUMBERS, BAD_NUMBERS if day.day == 31 else [None, ""])
             texts = self.random.choices(TEXTS, k=7)
             event = self.mostly([self.key("e", 60)], TEXTS), self.time_text(date(2026, 4, 25))
-            row = (day, utc(2026, 4, self.pick(day.day % 30 or 1, 20, 26)), time, *numbers[:3], mag, texts[0])
+            fetched_at = utc(2026, 4, self.pick(*[19, 20, 25, 26, 27][: 1 + day.day % 5]))
+            row = (day, fetched_at, time, *numbers[:3], mag, texts[0])
             row += (*numbers[3:7], texts[1], *event, *texts[2:4], *numbers[7:], *texts[4:])
             yield from [row] * self.mostly([1], [2])
 

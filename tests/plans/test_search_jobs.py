@@ -66,6 +66,13 @@ def test_equal_products_tie_and_rank_by_sku(spark, tmp_path, products):
     assert search_phrase(index, products, "the").count() == 0
 
 
+def test_a_very_long_text_is_indexed_to_its_end(spark, tmp_path):
+    description = " ".join(f"w{n % 100_000}" for n in range(300_001))
+    index = TermIndex(spark, str(tmp_path))
+    index.build(from_records(spark, [("A", None, description, None)], PRODUCT_SCHEMA))
+    assert tuples(index.read().groupBy("term_count", "length").count()) == [(3, 300_001, 99_999), (4, 300_001, 1)]
+
+
 def test_stored_files_are_sorted_by_term(spark, tmp_path, products):
     index = TermIndex(spark, str(tmp_path))
     index.build(products.coalesce(1))
