@@ -65,7 +65,10 @@ def order_lines(orders: DataFrame) -> DataFrame:
 
 
 def items_of(documents: DataFrame, *carried: str) -> DataFrame:
-    """One row per non-null element of ``items``, with its fields and the ``carried`` columns."""
+    """One row per non-null element of ``items``, with its fields and the ``carried`` columns.
+
+    Telling a null element from one whose fields are null makes Spark read the items whole.
+    """
     items = documents.select(*carried, F.explode("items").alias("item"))
     return items.where(F.isnotnull("item")).select(*carried, "item.*")
 

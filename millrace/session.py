@@ -27,7 +27,7 @@ SETTINGS = {
 
 
 def build_session(name: str = "millrace", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; the jobs also run on any other session."""
+    """Start a session with the recommended settings; the jobs also run on any other classic one."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 

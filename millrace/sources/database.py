@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -39,6 +40,8 @@ class DatabaseTable:
     def __init__(
         self, spark: SparkSession, database: Database, name: str, columns: Mapping[str, str], keys: Sequence[str]
     ):
+        if not re.fullmatch(r"(\w+\.)?\w+", name):
+            raise ValueError(f"{name!r} is no plain table name")
         self.spark = spark
         self.database = database
         self.name = name

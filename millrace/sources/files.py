@@ -40,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, not a folder, at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def _visible(spark: SparkSession, path: str) -> dict:
     file_system, location = locate(spark, path)
     statuses = file_system.listStatus(location) if file_system.exists(location) else []

@@ -55,7 +55,10 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, str], None], pro
 
     query = pace.writer(stream, progress).foreachBatch(handle_named).start()
     started.set_result(query.id)
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def write_once(rows: DataFrame, folder: str, batch: str) -> None:

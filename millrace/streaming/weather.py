@@ -33,13 +33,14 @@ def with_temperature(messages: DataFrame) -> DataFrame:
     return readings.withColumn("reason", reason).drop("forecast")
 
 
-def as_conversions(readings: DataFrame) -> DataFrame:
-    """The valid messages, their payload replaced by JSON of the temperature on three scales."""
+def converted(messages: DataFrame) -> DataFrame:
+    """Replace each valid payload by JSON of its temperature on three scales; the others get a ``reason``."""
     celsius = F.col("celsius")
     scales = F.struct(
         celsius, F.bround(celsius * 9 / 5 + 32, 2).alias("fahrenheit"), F.bround(celsius + 273.15, 2).alias("kelvin")
     )
-    return readings.where(celsius.isNotNull()).withColumn("payload", F.to_json(scales)).drop("celsius", "reason")
+    payload = F.when(celsius.isNotNull(), F.to_json(scales)).otherwise(F.col("payload"))
+    return with_temperature(messages).withColumn("payload", payload).drop("celsius")
 
 
 def unpack_conversions(messages: DataFrame) -> DataFrame:
@@ -57,11 +58,11 @@ def convert(source: Topic, sink: Topic, rejects: Topic, consumer: str, progress:
 
     def handle(batch: DataFrame, name: str) -> None:
         with cached(batch):
-            sink.publish(as_conversions(batch), name)
-            rejects.publish(batch.where(F.isnull("celsius")).drop("celsius"), name)
+            sink.publish(batch.where(F.isnull("reason")).drop("reason"), name)
+            rejects.publish(batch.where(F.isnotnull("reason")), name)
 
     position = f"{progress}/{consumer}"
-    run_batches(with_temperature(source.subscribe("earliest", position, pace)), handle, position, pace)
+    run_batches(converted(source.subscribe("earliest", position, pace)), handle, position, pace)
 
 
 def follow(source: Topic, sink: Topic, consumer: str, progress: str, pace: Pace = CATCH_UP) -> None:

@@ -137,6 +137,11 @@ def test_a_failed_publication_is_rolled_back(published, rows):
     assert tuples(published.read("day")) == STORED
 
 
+def test_a_table_name_cannot_carry_sql(spark, published):
+    with pytest.raises(ValueError, match="no plain table name"):
+        DatabaseTable(spark, published.database, "mart; DROP TABLE mart", published.columns, published.keys)
+
+
 def test_the_database_comes_from_the_session_settings(spark):
     session = spark.newSession()
     assert Database.from_settings(session) is None

@@ -17,7 +17,7 @@ from millrace.plans.shop.store import Shop
 from millrace.sources.datasets import from_records
 from millrace.sources.keyed import KeyedTable
 from millrace.streaming import weather
-from millrace.streaming.batches import Pace, run_batches
+from millrace.streaming.batches import Pace, arriving_files, run_batches
 from millrace.streaming.carts import apply_with_expiry, cart_steps, consume_cart_updates
 from millrace.streaming.orders import OrderIntake
 from millrace.streaming.quakes import LISTING_SCHEMA, LiveQuakeFigures
@@ -108,6 +108,22 @@ def test_late_messages_join_their_hour_once(spark, tmp_path, folder, send):
     ]
 
 
+def test_with_an_interval_a_job_waits_for_more(spark, tmp_path, folder, send):
+    seen = []
+
+    def send_the_next(batch, _):
+        seen.extend(tuples(batch, "msg_offset"))
+        if len(seen) == 3:
+            raise RuntimeError("enough")
+        send({len(seen): None})
+
+    send({0: None})
+    pace = Pace("100 milliseconds")
+    with pytest.raises(Exception, match="enough"):
+        run_batches(arriving_files(spark, folder, MESSAGE_SCHEMA, pace), send_the_next, str(tmp_path / "saved"), pace)
+    assert seen == [(0,), (1,), (2,)]
+
+
 def test_batches_run_with_adaptive_execution(spark, tmp_path, folder, send):
     send({1: forecast(0)})
     plans, messages = [], FolderTopic(spark, folder).subscribe("earliest", "", Pace())

@@ -9,6 +9,9 @@ import pytest
 from millrace.cli import build_parser, main
 from millrace.plans.quakes.feed import HEADER
 from millrace.plans.sensors.cleaning import READING_COLUMNS
+from millrace.plans.shop.collections import COLLECTIONS
+from millrace.plans.shop.store import Shop
+from millrace.sources.datasets import load_table
 from tests.shop_documents import inbox, product, updates
 from tests.support import data_folder, utc
 
@@ -74,6 +77,15 @@ def test_shop_and_search_commands(spark, run, tmp_path):
     assert "LAMP" in run("search-products --shop ~/shop --index ~/terms --stemmed --phrase folds")
 
 
+@pytest.mark.parametrize(("name", "table"), [("carts", "shop_updates"), ("orders", "shop_inbox")])
+def test_shop_streams_add_to_the_exported_collections(spark, run, tmp_path, arrived, name, table):
+    arrived(table)
+    run(f"stream-{name} --arrivals ~/arrivals --shop ~/shop --export {data_folder('sf0.001')}")
+    (collection,) = [collection for collection in COLLECTIONS if collection.name == name]
+    exported = load_table(spark, data_folder("sf0.001"), collection.table)
+    assert Shop(spark, str(tmp_path / "shop")).read(collection).count() > exported.count()
+
+
 def test_weather_commands(spark, run, tmp_path, arrived):
     messages = spark.read.parquet(str(arrived("weather_messages")))
     run("convert-weather --source ~/arrivals --sink ~/out/ok --rejects ~/out/bad --consumer one --progress ~/progress")
