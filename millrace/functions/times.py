@@ -26,7 +26,14 @@ def parse_instant(text: Column, *, require_time: bool = False) -> Column:
     zoned = zoned.when(text.rlike(rf"{ISO_DATE}{ISO_TIME}\z"), F.concat(text, F.lit("Z")))
     if not require_time:
         zoned = zoned.when(text.rlike(rf"{ISO_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
-    return zoned.try_cast("timestamp")
+    return F.coalesce(zoned.try_cast("timestamp"), _with_far_offset(text))
+
+
+def _with_far_offset(text: Column) -> Column:
+    """Offsets may reach 23:59, but Spark's zones end at 18:00."""
+    wall_clock = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
+    return F.when(text.rlike(rf"{ISO_DATE}{ISO_TIME}[+-](?:1[89]|2[0-3]):[0-5]\d\z"), wall_clock - offset)
 
 
 def floor_instant(instant: Column, seconds: int = 1) -> Column:

@@ -16,6 +16,8 @@ K1 = 1.2
 B = 0.75
 # In a list of top hits, scores that agree to this many decimals tie.
 TIE_DECIMALS = 6
+# A search with more terms than this rules out too few products for pruning to pay.
+LONG_SEARCH = 16
 
 
 def _weights(index: TermIndex, products: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def _contenders(weights: DataFrame, search_terms: DataFrame, limit: int) -> Data
         F.max("weight").alias("best"), total(F.when(F.col("position") == limit, F.col("weight"))).alias("assured")
     )
     search = Window.partitionBy("search_id")
-    weaker = search.orderBy(F.desc("best"), "term").rowsBetween(1, Window.unboundedFollowing)
+    weaker = search.orderBy("best", "term").rowsBetween(Window.unboundedPreceding, -1)
     needed = F.max("assured").over(search) - F.coalesce(F.sum("best").over(weaker), F.lit(0)) - 2 / 10**TIE_DECIMALS
     needs = materialised(search_terms.join(bounds, "term").withColumn("needed", needed).where("needed <= best"))
     least_needs = materialised(needs.groupBy("term").agg(F.min("needed").alias("least")))
@@ -71,11 +73,14 @@ def top_hits(index: TermIndex, products: DataFrame, searches: DataFrame, limit:
     A text is answered once however often it was asked.
     """
     texts = searches.groupBy(F.col("search_text").alias("text")).agg(F.min("search_id").alias("search_id"))
-    search_terms = materialised(index.analyzer(texts, "search_id").select("search_id", "term"))
+    search_terms = materialised(index.analyzer(texts, "search_id"))
     wanted = materialised(index.vocabulary().join(search_terms.select("term").distinct(), "term"))
     weights = materialised(_weights(index, products, wanted))
-    parts = _contenders(weights, search_terms, limit).join(search_terms, "search_id").join(weights, ["term", "sku"])
-    scores = parts.groupBy("search_id", "sku").agg(_score())
+
+    is_long = F.col("length") > LONG_SEARCH
+    short, long = search_terms.where(~is_long), search_terms.where(is_long)
+    pruned = _contenders(weights, short, limit).join(short, "search_id").join(weights, ["term", "sku"])
+    scores = pruned.unionByName(weights.join(long, "term")).groupBy("search_id", "sku").agg(_score())
     best = top_per_group(scores, ["search_id"], [F.round("score", TIE_DECIMALS).desc(), "sku"], limit)
     answers = best.join(texts, "search_id").select(F.col("text").alias("search_text"), "position", "sku", "score")
     return searches.join(answers, "search_text").select("search_id", "position", "sku", "score")

@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.arrays import length
 from millrace.plans.shop import inserts, reports, workday
 from millrace.plans.shop.audit import audit_consistency
 from millrace.plans.shop.collections import CARTS, COLLECTIONS, CUSTOMERS, ORDERS, PRODUCTS, Collection
@@ -101,8 +100,7 @@ def order_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order after its status changes, each of which extends its history."""
     shop = _shop(spark, data_dir)
     shop.update(_updates(spark, data_dir), ORDER_UPDATER, BATCH)
-    history_length = length(F.col("status_history")).alias("history_length")
-    return shop.read(ORDERS).select("order_id", "status", "status_history", history_length)
+    return reports.order_progress(shop.read(ORDERS))
 
 
 def cart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +155,12 @@ def product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.look_up_products(*_load(spark, data_dir, PRODUCTS), skus)
 
 
+def order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current status and history of every order that a pending update names."""
+    order_ids = addressed_to(_updates(spark, data_dir), ORDERS).select(F.col("doc_key").alias("order_id"))
+    return reports.look_up_orders(*_load(spark, data_dir, ORDERS), order_ids)
+
+
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders flattened to one row per item."""
     return reports.order_lines(*_load(spark, data_dir, ORDERS))

@@ -39,17 +39,33 @@ def products_by_tag(products: DataFrame, tag: str) -> DataFrame:
     return products.where(F.array_contains("tags", tag)).select("sku", "name").orderBy("sku")
 
 
+def _look_up(answers: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row for each distinct key asked for; the answer is all null for one that is not ``found``."""
+    marked = answers.select(F.lit(True).alias("found"), "*")
+    return keys.dropna().distinct().join(marked, keys.columns, "left").fillna(False, "found")
+
+
 def look_up_products(products: DataFrame, skus: DataFrame) -> DataFrame:
-    """Stock and tags for each distinct ``sku`` asked for; all null for one that is not ``found``."""
+    """Stock and tags, in their nested shape, for a table with the one column ``sku``."""
     answers = products.select(
         "sku",
-        F.lit(True).alias("found"),
         F.struct("inventory.in_stock").alias("inventory"),
         "tags",
         length(F.col("tags")).alias("tag_count"),
         includes(F.col("tags"), "featured").alias("is_featured"),
     )
-    return skus.where(F.isnotnull("sku")).distinct().join(answers, "sku", "left").fillna(False, "found")
+    return _look_up(answers, skus)
+
+
+def order_progress(orders: DataFrame) -> DataFrame:
+    """Each order's status, its history and the length of that."""
+    history_length = length(F.col("status_history")).alias("history_length")
+    return orders.select("order_id", "status", "status_history", history_length)
+
+
+def look_up_orders(orders: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """Status and history for a table with the one column ``order_id``."""
+    return _look_up(order_progress(orders), order_ids)
 
 
 def order_lines(orders: DataFrame) -> DataFrame:

@@ -201,6 +201,12 @@ SELECT doc_key AS sku, p.sku IS NOT NULL AS found,
 FROM (SELECT DISTINCT doc_key FROM shop_updates WHERE collection_name = 'products' AND doc_key IS NOT NULL)
 LEFT JOIN shop_products p ON p.sku = doc_key"""
 
+ORDER_LOOKUP = """
+SELECT doc_key AS order_id, o.order_id IS NOT NULL AS found, status, status_history,
+    CASE WHEN found THEN coalesce(len(status_history), 0)::INT END AS history_length
+FROM (SELECT DISTINCT doc_key FROM shop_updates WHERE collection_name = 'orders' AND doc_key IS NOT NULL)
+LEFT JOIN shop_orders o ON o.order_id = doc_key"""
+
 ORDER_LINES = """
 SELECT order_id, line_no::INT AS line_no, customer_id, ordered_at, status, shipping_address.city AS shipping_city,
     item.sku, item.name, item.category, item.quantity, item.unit_price_eur,

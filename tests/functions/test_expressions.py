@@ -60,9 +60,12 @@ def test_only_real_iso_dates_and_times_parse(spark):
         "2026-02-13": utc(2026, 2, 13),
         "2026-02-13 08:05:00": utc(2026, 2, 13, 8, 5),
         "2026-02-13T00:30:00.9+01:00": utc(2026, 2, 12, 23, 30, 0, 900_000),
+        "2026-02-13T00:00:00+23:59": utc(2026, 2, 12, 0, 1),
+        "2026-02-13T00:00:00-18:30": utc(2026, 2, 13, 18, 30),
         "2024-02-29T23:59:59.999999999Z": utc(2024, 2, 29, 23, 59, 59, 999_999),
     }
     unreadable = ["12:30", "2026", "now", "2026-02-30", "0000-01-01", "2026-02-13T24:00:00", "2026-02-13T08:05", None]
+    unreadable += ["2026-02-13T00:00:00+24:00", "2026-02-13T00:00:00+01:60", "2026-02-30T00:00:00+20:00"]
     check(spark, times.parse_instant, readable | dict.fromkeys(unreadable))
     check(spark, lambda value: times.parse_instant(value, require_time=True), {"2026-02-13": None})
 

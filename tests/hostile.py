@@ -203,7 +203,8 @@ class HostileTables:
             yield update_id, addressee, key, self.maybe(self.instant()), *product, *order, *cart
 
     def shop_searches(self):
-        return ((search_id, self.maybe(self.prose())) for search_id in self.serials(30))
+        yield 1000, " ".join(WORDS * 2)
+        yield from ((search_id, self.maybe(self.prose())) for search_id in self.serials(30))
 
     def patients(self):
         for row_id in [5, 10, *self.random.sample(range(11, 400), 180)]:

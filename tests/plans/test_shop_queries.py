@@ -18,6 +18,7 @@ STATEMENTS = {
     queries.cart_expiry: sql.LIVE_CARTS,
     queries.collection_counts: sql.COLLECTION_COUNTS,
     queries.product_lookup: sql.PRODUCT_LOOKUP,
+    queries.order_lookup: sql.ORDER_LOOKUP,
     queries.order_lines: sql.ORDER_LINES,
     queries.customer_orders_nested: sql.CUSTOMERS_WITH_ORDERS,
     queries.customer_order_pages: sql.CUSTOMERS_WITH_ORDER_PAGES,
