@@ -62,6 +62,8 @@ class KafkaTopic:
     def subscribe(self, start: Start, progress: str, pace: Pace) -> DataFrame:
         """The messages as a stream. ``start`` only matters the first time ``progress`` is used."""
         reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        # Without this, a hot partition of the topic would be read by a single task.
+        reader = reader.option("minPartitions", self.spark.sparkContext.defaultParallelism)
         if pace.max_messages:
             reader = reader.option("maxOffsetsPerTrigger", pace.max_messages)
         return from_kafka_records(reader.load(subscribe=self.name, startingOffsets=start))
