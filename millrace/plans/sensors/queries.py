@@ -6,7 +6,6 @@ Jobs that store tables do so in a new scratch location and return what they stor
 from __future__ import annotations
 
 import logging
-import uuid
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 from millrace.plans.sensors import audits, cleaning, estimates, marts
 from millrace.plans.sensors.alerts import train_alert_classifier
 from millrace.plans.sensors.warehouse import SensorWarehouse
-from millrace.session import is_local, scratch_folder
-from millrace.sources.database import SETTINGS_PREFIX, Database
+from millrace.session import scratch_folder
+from millrace.sources.database import Database
 from millrace.sources.datasets import load_table
 
 log = logging.getLogger(__name__)
@@ -96,10 +95,7 @@ def mart_database_publish(spark: SparkSession, data_dir: str, second_run: date =
 
     A local session without database settings uses an embedded database that only it can see.
     """
-    database = Database.from_settings(spark)
-    if database is None and not is_local(spark):
-        raise ValueError(f"set {SETTINGS_PREFIX}.url to a database that all executors can reach")
-    database = database or Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    database = Database.from_settings(spark) or Database.in_memory(spark)
     warehouse = _new_warehouse(spark)
     for lines in _in_two_runs(_lines(spark, data_dir), second_run):
         _load_fact(warehouse, lines).upsert_site_mart()

@@ -21,7 +21,8 @@ from millrace.sources.datasets import from_records
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Files above this size are read by several tasks.
 SPLIT_BYTES = 16 * 1024 * 1024
-HEADER_READERS = 8
+# Headers are fetched like file metadata: one line per file, this many at a time.
+HEADER_READERS = 32
 
 POSITION_TYPE = "struct<file_number:int,block_start:bigint,serial:bigint>"
 

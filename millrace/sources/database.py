@@ -10,6 +10,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import is_local
+
 SETTINGS_PREFIX = "spark.millrace.database"
 
 
@@ -33,6 +35,15 @@ class Database:
         login = {name: setting(name) for name in ("user", "password") if setting(name) is not None}
         return cls(setting("url"), login, int(setting("connections") or cls.connections))
 
+    @classmethod
+    def in_memory(cls, spark: SparkSession) -> Database:
+        """A new embedded Derby database for trying jobs out. Only this JVM can see it."""
+        if not is_local(spark):
+            raise ValueError(f"set {SETTINGS_PREFIX}.url to a database that all executors can reach")
+        # Derby would otherwise leave a log file in the working directory.
+        spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
 
 class DatabaseTable:
     """A table with a primary key. ``columns`` maps names to SQL types; none may be null."""

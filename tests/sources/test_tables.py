@@ -1,6 +1,5 @@
 """Stored tables: what a write replaces, what it leaves alone, and what a failed write leaves behind."""
 
-import uuid
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -118,7 +117,7 @@ def test_audits_keep_earlier_runs(spark, tmp_path, rows):
 
 @pytest.fixture
 def published(spark):
-    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    database = Database.in_memory(spark)
     return DatabaseTable(spark, database, "mart", {"id": "VARCHAR(20)", "day": "DATE", "value": "DECIMAL(8,2)"}, ["id"])
 
 

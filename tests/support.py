@@ -20,7 +20,7 @@ from millrace.sources.datasets import from_records
 
 
 def start_session(folder: Path):
-    """A local session whose checkpoints and embedded-database log go to ``folder``."""
+    """A local session whose intermediate results go to ``folder``."""
     session = build_session(
         "millrace-tests",
         {
@@ -29,7 +29,6 @@ def start_session(folder: Path):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
             # Far from UTC and off the hour, so that anything that leans on the session's zone fails.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
