@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
@@ -24,6 +27,7 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+LIBRARY_ARCHIVE = "millrace-modules.zip"
 
 
 def build_session(name: str = "millrace", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,6 +62,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this package, wherever the application was started from."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{scratch_folder(spark, 'code')}/{LIBRARY_ARCHIVE}"
+    files.create_file(spark, path, content.getvalue())
+    context.addPyFile(path)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

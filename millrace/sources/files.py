@@ -1,4 +1,4 @@
-"""File names and small text files on any file system that Spark can read."""
+"""File names and small files on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -82,13 +82,13 @@ def read_first_line(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text_file(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. An existing file is an error."""
     file_system, location = locate(spark, path)
     _, draft = locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):

@@ -123,7 +123,7 @@ class KeyedTable:
         changed_in = old.changed_in | dict.fromkeys(replaced | written, number)
         labels = [*old.labels, label] if label else old.labels
         new = Version(number, self.schema.toDDL(), labels[-MOST_LABELS:], folders, changed_in)
-        files.create_text_file(self.spark, self._version_file(number), json.dumps(asdict(new)))
+        files.create_file(self.spark, self._version_file(number), json.dumps(asdict(new)).encode())
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new, without looking for them among the stored ones."""

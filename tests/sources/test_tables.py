@@ -49,7 +49,7 @@ def test_a_null_in_a_required_column_fails_the_whole_write(keyed, rows):
 
 def test_a_stop_between_writing_and_publishing_changes_nothing(keyed, rows, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(files, "create_text_file", lambda *_: 1 / 0)
+        patch.setattr(files, "create_file", lambda *_: 1 / 0)
         keyed.upsert(rows(("a", MONDAY, 10)))
     assert tuples(keyed.read()) == STORED
     keyed.upsert(rows(("a", MONDAY, 11)))
