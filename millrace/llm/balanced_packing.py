@@ -58,25 +58,25 @@ def assign_by_cost(lengths: np.ndarray, capacity: int, cost: AttentionCost, shor
     sequences = -(-int(lengths.sum()) // capacity)
     # Pieces only get shorter, so a sequence leaves `by_cost` only when it is given one.
     by_cost: list[tuple[float, int, int]] = []
-    by_room = [(0, sequence, 0.0) for sequence in range(sequences)]
+    by_room = [(0, 0.0, sequence) for sequence in range(sequences)]
     pieces = []
     while pending:
         negated_length, document, start = heappop(pending)
         length = -negated_length
         while by_room and by_room[0][0] + length <= capacity:
-            used, sequence, spent = heappop(by_room)
+            used, spent, sequence = heappop(by_room)
             heappush(by_cost, (spent, sequence, used))
         if by_cost:
             spent, sequence, used = heappop(by_cost)
         elif (gap := capacity - by_room[0][0]) >= max(shortest_gap, 1):
-            used, sequence, spent = heappop(by_room)
+            used, spent, sequence = heappop(by_room)
             heappush(pending, (gap - length, document, start + gap))
             length = gap
         else:
             spent, sequence, used = 0.0, sequences, 0
             sequences += 1
         pieces.append(Piece(document, start, length, sequence, used))
-        heappush(by_room, (used + length, sequence, spent + cost(length)))
+        heappush(by_room, (used + length, spent + cost(length), sequence))
     return pieces
 
 
