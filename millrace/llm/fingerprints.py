@@ -8,7 +8,6 @@ same sample with the probability ``sum(min(x, y)) / sum(max(x, y))``, their gene
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,68 +15,57 @@ from pyspark.sql import functions as F
 
 from millrace.llm.frames import attach, row_key, text
 
-SAMPLES = 64
+SAMPLES = 32
 SAMPLE_DIGITS = 4
 _SAMPLE_BITS = 4 * SAMPLE_DIGITS
-# The least `a` of a text is exponential with its total weight as the rate. It exceeds this many
-# times its mean once in 10**13 samples, and only then can skipping words beyond it change the sample.
-_REACH = 30.0
-
-
-def _word_hashes(content: Column) -> Column:
-    """The sorted hashes of a text's words. A text without words has itself as its only word."""
-    words = F.array_remove(F.split(F.lower(content), r"[^\p{L}\p{M}\p{N}]+"), "")
-    return F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
+_SAMPLE_MASK = (1 << _SAMPLE_BITS) - 1
+# The least `a` of a text is exponential with the text's total weight as the rate. It exceeds this many
+# times its mean once in 500 million samples, and only then can skipping words beyond that change one.
+_REACH = 20.0
 
 
 def _weighted_terms(texts: DataFrame) -> DataFrame:
-    """``key``, ``term``, its ``weight`` and the text's ``total``. Words are counted inside their row."""
+    """``key``, the hash of a ``term``, its ``weight`` and the text's ``total``.
+
+    Words are counted inside their row: once they are sorted, a count is the length of a run. A text
+    without words has itself as its only word.
+    """
+    words = F.array_remove(F.split(F.lower(text()), r"[^\p{L}\p{M}\p{N}]+"), "")
     hashes, ends = F.col("hashes"), F.col("ends")
-    rows = texts.select("key", _word_hashes(text()).alias("hashes"), F.xxhash64(text()).alias("whole"))
-    rows = rows.select("key", F.when(F.size(hashes) > 0, hashes).otherwise(F.array("whole")).alias("hashes"))
-    run_ends = F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), lambda at: ~hashes[at].eqNullSafe(F.get(hashes, at + 1)))
-    runs = F.transform(
-        ends,
-        lambda end, run: F.struct(hashes[end].alias("term"), (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("weight")),
+    rows = texts.select("key", F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"), "text")
+    ordered = F.when(F.size(hashes) > 0, F.sort_array(hashes)).otherwise(F.array(F.xxhash64(text())))
+    run_ends = F.transform(hashes, lambda word, at: F.when(word == F.get(hashes, at + 1), -1).otherwise(at))
+    rows = rows.select("key", ordered.alias("hashes")).withColumn("ends", F.array_remove(run_ends, -1))
+    return rows.select("*", F.posexplode_outer(ends).alias("run", "end")).select(
+        "key",
+        F.coalesce(F.get(hashes, "end"), F.lit(0)).alias("term"),
+        (F.col("end") - F.coalesce(F.get(ends, F.col("run") - 1), F.lit(-1))).alias("weight"),
+        F.size(hashes).alias("total"),
     )
-    rows = rows.select("key", hashes, F.size(hashes).alias("total"), run_ends.alias("ends"))
-    return rows.select("key", "total", F.inline(runs))
 
 
-def _uniform(bits: Column, shift: int, width: int) -> Column:
-    """``width`` bits of a hash as a number strictly between 0 and 1."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND((1 << width) - 1) + 0.5) * 2.0**-width
+def _uniform(bits: str, shift: int, width: int) -> str:
+    """SQL for ``width`` bits of a hash as a number strictly between 0 and 1."""
+    return f"((shiftrightunsigned({bits}, {shift}) & {(1 << width) - 1}L) + 0.5D) * {2.0**-width}D"
 
 
-def _ln(value: Column) -> Column:
-    # With a base, Spark compiles to the JVM's intrinsic logarithm, which is several times faster.
-    return F.log(math.e, value)
+def _ln(value: str) -> str:
+    # With a base, Spark compiles to the JVM's intrinsic logarithm instead of the much slower strict one.
+    return f"log(e(), {value})"
 
 
-def _draws(terms: DataFrame, samples: int) -> DataFrame:
-    """``key``, ``sample`` and ``draw``: a number that sorts as ``ln a`` and ends in a hash of ``(word, t)``."""
-    first = F.xxhash64("term", "sample")
-    second = F.xxhash64(first)
-    rows = terms.select(
-        "key",
-        "term",
-        _ln(F.col("weight")).alias("ln_weight"),
-        (_REACH * F.col("weight") / F.col("total")).alias("reach"),
-    )
-    rows = rows.withColumn("sample", F.explode(F.lit(list(range(samples))))).withColumns(
-        {
-            "exp_minus_r": _uniform(first, 0, 32) * _uniform(first, 32, 32),
-            "exp_minus_c": _uniform(second, 0, 22) * _uniform(second, 22, 22),
-            "b": _uniform(second, 44, 20),
-        }
-    )
-    # a >= c / (weight * e^r) and c >= 1 - e^-c, so most words are out before any logarithm is taken.
-    rows = rows.where((1 - F.col("exp_minus_c")) * F.col("exp_minus_r") <= F.col("reach"))
-    rows = rows.withColumn("r", -_ln(F.col("exp_minus_r")))
-    rows = rows.withColumn("t", F.floor(F.col("ln_weight") / F.col("r") + F.col("b")))
-    ln_a = _ln(-_ln(F.col("exp_minus_c"))) - F.col("r") * (F.col("t") - F.col("b") + 1)
-    label = F.shiftrightunsigned(F.xxhash64("term", "sample", "t"), 64 - _SAMPLE_BITS)
-    return rows.select("key", "sample", F.shiftleft(F.floor(ln_a * 2.0**38), _SAMPLE_BITS).bitwiseOR(label).alias("draw"))
+def _draw(sample: int) -> str:
+    """SQL for a term's draw in one sample: a number that sorts as ``ln a`` and ends in a hash of ``(term, t)``."""
+    first = f"xxhash64(term ^ {sample})"
+    second = f"xxhash64({first})"
+    exp_minus_r = f"{_uniform(first, 0, 32)} * {_uniform(first, 32, 32)}"
+    exp_minus_c = f"{_uniform(second, 0, 22)} * {_uniform(second, 22, 22)}"
+    r, c, b = f"-{_ln(exp_minus_r)}", f"-{_ln(exp_minus_c)}", _uniform(second, 44, 20)
+    t = f"if(ln_weight > 0, floor(ln_weight / {r} + {b}), 0L)"
+    ln_a = f"{_ln(c)} - {r} * ({t} - {b} + 1)"
+    draw = f"shiftleft(floor(({ln_a}) * {2**38}), {_SAMPLE_BITS}) | (xxhash64({t}, {first}) & {_SAMPLE_MASK})"
+    # a >= c / (weight * e^r) and c >= 1 - e^-c, so most terms are out before any logarithm is taken.
+    return f"if((1 - {exp_minus_c}) * {exp_minus_r} <= reach, {draw}, NULL)"
 
 
 def fingerprints(texts: DataFrame, keys: Sequence[str], samples: int = SAMPLES) -> DataFrame:
@@ -85,11 +73,12 @@ def fingerprints(texts: DataFrame, keys: Sequence[str], samples: int = SAMPLES)
 
     Each task reduces its texts to their samples, so only these are shuffled.
     """
-    draws = _draws(_weighted_terms(texts.select(F.struct(*keys).alias("key"), "text")), samples)
-    least = [F.min(F.when(F.col("sample") == sample, F.col("draw"))) for sample in range(samples)]
-    labels = F.transform("draws", lambda draw: F.coalesce(draw, F.lit(0)).bitwiseAND((1 << _SAMPLE_BITS) - 1))
+    terms = _weighted_terms(texts.select(F.struct(*keys).alias("key"), "text"))
+    terms = terms.withColumns({"ln_weight": F.expr(_ln("weight")), "reach": _REACH * F.col("weight") / F.col("total")})
+    least_draws = ", ".join(f"min({_draw(sample)})" for sample in range(samples))
+    drawn = terms.groupBy("key").agg(F.expr(f"array({least_draws}) AS draws"))
+    labels = F.transform("draws", lambda draw: F.coalesce(draw, F.lit(0)).bitwiseAND(_SAMPLE_MASK))
     digits = F.transform(labels, lambda label: F.lpad(F.hex(label), SAMPLE_DIGITS, "0"))
-    drawn = draws.groupBy("key").agg(F.array(*least).alias("draws"))
     return drawn.select("key.*", F.lower(F.array_join(digits, "")).alias("fingerprint"))
 
 
