@@ -45,10 +45,10 @@ def _entries(keys: np.ndarray, level: int) -> np.ndarray:
     return mixed(keys + np.uint64(level << 56))
 
 
-def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
+def build_shard(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int = BITS_PER_ENTRY) -> bytes:
     """The bits of a filter that is sized for exactly these distinct keys."""
     levels = level_of(counts)
-    bits = np.zeros((int(levels.sum()) * BITS_PER_ENTRY // 64 + 1) * 64, bool)
+    bits = np.zeros((int(levels.sum()) * bits_per_entry // 64 + 1) * 64, bool)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
         entries = _entries(keys, level)

@@ -45,7 +45,8 @@ class WeightedSets:
         whole = np.zeros(len(texts), np.uint64)
         np.add.at(whole, words.owner[word], combined(words.hashes[word], ranges(0, words.counts[short])))
         owner = np.concatenate([words.owner[first], short]).astype(np.uint64)
-        key, occurrences = counted(owner << _ELEMENT_BITS | np.concatenate([hashes, whole[short]]) >> 64 - _ELEMENT_BITS)
+        element = np.concatenate([hashes, whole[short]]) >> 64 - _ELEMENT_BITS
+        key, occurrences = counted(owner << _ELEMENT_BITS | element)
         return cls(len(texts), key, 1 + np.log(occurrences))
 
     @property

@@ -123,4 +123,5 @@ def add_overlap(documents: DataFrame, matcher: BenchmarkMatcher) -> DataFrame:
 def drop_contaminated(documents: DataFrame, matcher: BenchmarkMatcher) -> DataFrame:
     """The documents in which no window occurs, unchanged. Null and empty texts stay."""
     shared, clean = documents.sparkSession.sparkContext.broadcast(matcher), unused_name()
-    return annotate(documents, lambda texts: [shared.value.is_clean(texts)], f"{clean} boolean").where(clean).drop(clean)
+    judged = annotate(documents, lambda texts: [shared.value.is_clean(texts)], f"{clean} boolean")
+    return judged.where(clean).drop(clean)

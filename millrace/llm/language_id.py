@@ -163,12 +163,14 @@ def fit_language_centroids(
 
     def cluster(examples: pa.Table) -> pa.Table:
         examples = examples.sort_by("draw")
-        (features, offsets), (values, _) = (bytes_of(examples[name].combine_chunks()) for name in ("features", "values"))
-        vectors = Vectors(len(examples), owners(np.diff(offsets) // 4), features.view(np.int32), values.view(np.float32))
+        features, offsets = bytes_of(examples["features"].combine_chunks())
+        values, _ = bytes_of(examples["values"].combine_chunks())
+        rows = owners(np.diff(offsets) // 4)
+        vectors = Vectors(len(examples), rows, features.view(np.int32), values.view(np.float32))
         centroids = spherical_k_means(vectors, centroids_per_language)
         radius = np.quantile(1 - vectors.cosines(centroids).max(axis=1).clip(0, 1), accepted_share, method="higher")
-        language = examples["lang"][0].as_py()
-        return pa.Table.from_pylist([{"lang": language, "radius": radius, "centroid": row.tobytes()} for row in centroids])
+        language = {"lang": examples["lang"][0].as_py(), "radius": radius}
+        return pa.Table.from_pylist([language | {"centroid": centroid.tobytes()} for centroid in centroids])
 
     vectors = annotate(_examples(labelled, examples_per_language), vectorise, "features binary, values binary")
     fitted = vectors.drop("text").groupBy("lang").applyInArrow(cluster, "lang string, radius double, centroid binary")

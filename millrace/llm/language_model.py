@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import total
 from millrace.llm.arrays import combined, counted, mixed, offsets_of, owners, ranges, run_starts
-from millrace.llm.bloom import LogFrequencyFilter, build_shard, expected_count, shard_of
+from millrace.llm.bloom import BITS_PER_ENTRY, LogFrequencyFilter, build_shard, expected_count, shard_of
 from millrace.llm.frames import (
     Columns,
     annotate,
@@ -42,17 +44,17 @@ END = mixed(np.zeros(1, np.uint64))[0]
 
 @dataclass(frozen=True)
 class Smoothing:
-    """Two-stage smoothing (Zhai and Lafferty, 2002), applied from each order to the next.
+    """Witten-Bell interpolation: a context lends the shorter one a count for each different token that follows it.
 
-    A context seen ``c`` times lends ``prior + share * c`` further counts to the shorter context's
-    distribution. It needs no statistics but the n-gram counts. Single words are mixed in the same
-    way with a uniform distribution over ``possible_words``, which gives unknown words their probability.
+    For the empty context that is the number of distinct tokens, and it goes to a uniform
+    distribution over ``unseen_ratio`` times as many. For a context seen ``c`` times the number is
+    taken from Heaps' law as ``floor + scale * c ** exponent``, so the filter holds nothing but counts.
     """
 
-    prior: float = 500.0
-    share: float = 0.1
-    unknown_share: float = 0.02
-    possible_words: float = 1e7
+    floor: float = 100.0
+    scale: float = 10.0
+    exponent: float = 0.75
+    unseen_ratio: float = 10.0
 
 
 class _Tokens:
@@ -65,33 +67,33 @@ class _Tokens:
         self.hashes = np.insert(words.hashes, np.repeat(words.offsets, 2)[1:-1], END)
 
     def grams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For n from 1 to ``order``: the tokens at which an n-gram ends, and its hash."""
+        """For n from 1 to ``order``: the tokens at which an n-gram ends, and its hash, even only for n = 1."""
         keys = self.hashes
         for size in range(1, order + 1):
             keys = combined(np.roll(keys, 1), self.hashes) if size > 1 else keys
             ends = np.flatnonzero(self.place >= size - 1)
-            yield ends, keys[ends]
+            yield ends, keys[ends] << 1 | (size > 1)
 
 
 @dataclass(frozen=True)
 class _Scorer:
     order: int
     train_tokens: int
+    distinct_tokens: int
     smoothing: Smoothing
 
     def __call__(self, texts: pa.Array, levels_of: Callable[[np.ndarray], np.ndarray]) -> Columns:
-        tokens, smoothing = _Tokens(texts), self.smoothing
-        probability = np.full(len(tokens.hashes), 1 / smoothing.possible_words)
+        tokens, smoothing, vocabulary = _Tokens(texts), self.smoothing, self.distinct_tokens + 1
+        probability = np.full(len(tokens.hashes), 1 / (smoothing.unseen_ratio * vocabulary))
         shorter = np.full(len(tokens.hashes), float(self.train_tokens))
-        share = smoothing.unknown_share
-        for ends, keys in tokens.grams(self.order):
+        for context_size, (ends, keys) in enumerate(tokens.grams(self.order)):
             distinct, places = np.unique(keys, return_inverse=True)
             context = shorter[ends - 1]
             # No n-gram is more frequent than its parts, which undoes many of the filter's errors.
             counts = np.minimum(expected_count(levels_of(distinct))[places], np.minimum(context, shorter[ends]))
-            lent = smoothing.prior + share * context
+            lent = smoothing.floor + smoothing.scale * context**smoothing.exponent if context_size else vocabulary
             probability[ends] = (counts + lent * probability[ends]) / (context + lent)
-            shorter[ends], share = counts, smoothing.share
+            shorter[ends] = counts
         scores = np.bincount(tokens.owner, np.log10(probability) * (tokens.place > 0), len(texts))
         return tokens.n_tokens, scores
 
@@ -104,6 +106,7 @@ class BloomLanguageModel:
     shards: int
     order: int
     train_tokens: int
+    distinct_tokens: int
     n_bytes: int
 
     def collect_filter(self) -> LogFrequencyFilter:
@@ -128,53 +131,58 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 def _partial_counts(batches: Iterable[pa.RecordBatch], order: int, shards: int) -> Iterator[Columns]:
     """Count some millions of n-grams at a time, and pack the counts for a shard into one row."""
 
-    def rows(parts: list[np.ndarray], n_tokens: int) -> Columns:
+    def rows(parts: list[np.ndarray]) -> Columns:
         keys, counts = counted(np.concatenate(parts))
         shard = shard_of(keys, shards)
-        starts = run_starts(shard)
-        bounds = np.append(starts, len(keys))
-        return shard[starts], binaries(keys, bounds), binaries(counts.astype(np.uint32), bounds), n_tokens * (starts == 0)
+        bounds = np.append(run_starts(shard), len(keys))
+        return shard[bounds[:-1]], binaries(keys, bounds), binaries(counts.astype(np.uint32), bounds)
 
-    pending, n_tokens = [], 0
+    pending = []
     for batch in sliced(batches):
         tokens = _Tokens(batch["text"])
         pending += [keys[tokens.place[ends] > 0] for ends, keys in tokens.grams(order)]
-        n_tokens += int(tokens.n_tokens.sum())
-        if n_tokens * order >= KEYS_AT_ONCE:
-            yield rows(pending, n_tokens)
-            pending, n_tokens = [], 0
+        if sum(map(len, pending)) >= KEYS_AT_ONCE:
+            yield rows(pending)
+            pending = []
     if pending:
-        yield rows(pending, n_tokens)
+        yield rows(pending)
 
 
-def _filter_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts, n_tokens = [], 0
+def _total_counts(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up a shard's partial counts as they come, so that a common n-gram takes no more room than a rare one."""
+    parts = []
     for batch in batches:
-        shard, n_tokens = batch["shard"][0].as_py(), n_tokens + int(batch["n_tokens"].to_numpy().sum())
         parts.append((bytes_of(batch["keys"])[0].view(np.uint64), bytes_of(batch["counts"])[0].view(np.uint32)))
         if sum(len(keys) for keys, _ in parts[1:]) >= KEYS_AT_ONCE:
             parts = [_summed(parts)]
-    bits = build_shard(*_summed(parts))
-    yield pa.RecordBatch.from_pylist([{"shard": shard, "n_tokens": n_tokens, "n_bytes": len(bits), "bits": bits}])
+    return _summed(parts)
 
 
 def train_language_model(
-    documents: DataFrame, order: int = ORDER, text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD
+    documents: DataFrame,
+    order: int = ORDER,
+    bits_per_entry: int = BITS_PER_ENTRY,
+    text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD,
 ) -> BloomLanguageModel:
     """Count all n-grams of up to ``order`` tokens and store their quantised counts.
 
     Repeated rows count as often as they occur. Without documents, all words are equally likely.
     """
+
+    def build(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = _total_counts(batches)
+        bits, of_tokens = build_shard(keys, counts, bits_per_entry), counts[keys & 1 == 0]
+        totals = {"tokens": int(of_tokens.sum()), "distinct_tokens": len(of_tokens), "n_bytes": len(bits)}
+        yield pa.RecordBatch.from_pylist([{"shard": shard[0].as_py(), "bits": bits, **totals}])
+
     texts = documents.select(text().alias("text"))
-    shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // text_bytes_per_shard + 1
-    partial = map_batches(
-        texts,
-        lambda batches: _partial_counts(batches, order, shards),
-        "shard long, keys binary, counts binary, n_tokens long",
-    )
-    table = stored(partial.groupBy("shard").applyInArrow(_filter_shard, "shard long, n_tokens long, n_bytes long, bits binary"))
-    train_tokens, n_bytes = table.agg(F.sum("n_tokens"), F.sum("n_bytes")).first()
-    return BloomLanguageModel(table.drop("n_tokens"), shards, order, train_tokens or 0, n_bytes or 0)
+    shards = texts.agg(total(F.octet_length("text"))).first()[0] // text_bytes_per_shard + 1
+    count = partial(_partial_counts, order=order, shards=shards)
+    by_shard = map_batches(texts, count, "shard long, keys binary, counts binary").groupBy("shard")
+    ddl = "shard long, bits binary, tokens long, distinct_tokens long, n_bytes long"
+    table = stored(by_shard.applyInArrow(build, ddl))
+    totals = table.agg(total("tokens"), total("distinct_tokens"), total("n_bytes")).first()
+    return BloomLanguageModel(table.select("shard", "n_bytes", "bits"), shards, order, *totals)
 
 
 def add_log_probability(
@@ -188,7 +196,8 @@ def add_log_probability(
     A filter of up to ``max_broadcast_bytes`` is broadcast and nothing is shuffled. A larger one
     stays in its shards and the probes travel to it. The scores are the same either way.
     """
-    score, ddl = _Scorer(model.order, model.train_tokens, smoothing), "n_tokens long, score double"
+    score = _Scorer(model.order, model.train_tokens, model.distinct_tokens, smoothing)
+    ddl = "n_tokens long, score double"
     if model.n_bytes <= max_broadcast_bytes:
         shared = documents.sparkSession.sparkContext.broadcast(model.collect_filter())
         return annotate(documents, lambda texts: score(texts, shared.value.levels), ddl)

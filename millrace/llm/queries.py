@@ -73,7 +73,8 @@ def balanced_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability of being toxic, learned without the held-out labels."""
     documents = load_table(spark, sf_dir, "documents")
-    scored = toxicity.add_toxicity(documents, toxicity.train_toxicity(documents, training_labels(spark, sf_dir)), "score")
+    model = toxicity.train_toxicity(documents, training_labels(spark, sf_dir))
+    scored = toxicity.add_toxicity(documents, model, "score")
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return scored.select("doc_id", toxicity_hold_out().alias("held_out"), "score", predicted.alias("predicted"))
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import total
 from millrace.llm.arrays import counted, offsets_of, owners, places_in, ranges
 from millrace.llm.frames import Columns, lists, map_batches, sliced, stored
 from millrace.llm.words import Words, hash_spans
@@ -82,8 +83,10 @@ def telling_stems(examples: DataFrame, limit: int = TELLING_STEMS) -> np.ndarray
             yield found.vocabulary, np.bincount(found.stem, found.count), np.bincount(found.stem, positive)
 
     tallies = map_batches(examples.select("text", "target"), tally, "stem long, uses double, positive double")
-    totals = stored(tallies.groupBy("stem").agg(F.sum("uses").alias("uses"), F.round(F.sum("positive"), 6).alias("positive")))
-    usual = totals.agg((F.coalesce(F.sum("positive"), F.lit(0)) + 1) / (F.coalesce(F.sum("uses"), F.lit(0)) + 2)).first()[0]
+    # Rounded, so that the order of summation cannot decide between equally good stems.
+    sums = [F.round(total(name), 6).alias(name) for name in ("uses", "positive")]
+    totals = stored(tallies.groupBy("stem").agg(*sums))
+    usual = totals.agg((total("positive") + 1) / (total("uses") + 2)).first()[0]
     positive, negative = F.col("positive"), F.col("uses") - F.col("positive")
     share = (positive + usual) / (F.col("uses") + 1)
     log_likelihood_ratio = positive * F.log(share / usual) + negative * F.log((1 - share) / (1 - usual))

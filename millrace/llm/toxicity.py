@@ -108,7 +108,11 @@ def _assemble_panel(labelled: DataFrame, voters: tuple[Voter, ...]) -> Panel:
 
 def _fit_to_votes(texts: DataFrame, panel: Panel) -> LabelModel:
     bits = 1 << np.arange(len(panel.sides))
-    votes = annotate(texts, lambda contents, folds: [panel.vote(contents, folds.to_numpy()) @ bits], "votes long", _fold())
+
+    def vote(contents: pa.Array, folds: pa.Array) -> Columns:
+        return [panel.vote(contents, folds.to_numpy()) @ bits]
+
+    votes = annotate(texts, vote, "votes long", _fold())
     table = votes.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
     patterns = table["votes"].to_numpy()[:, None] & bits > 0
     return fit_label_model(patterns, table["count"].to_numpy(), table["label"].to_numpy(), panel.sides)
@@ -124,7 +128,8 @@ def _fit_classifier(examples: DataFrame, space: _FeatureSpace, positive_share: f
     rows = annotate(examples, featurise, "columns array<short>, values array<float>")
     table = rows.select(F.xxhash64("text").alias("draw"), "target", "columns", "values").toArrow().sort_by("draw")
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-    cells = Features(owners(columns.value_lengths().to_numpy()), columns.flatten().to_numpy(), values.flatten().to_numpy())
+    row = owners(columns.value_lengths().to_numpy())
+    cells = Features(row, columns.flatten().to_numpy(), values.flatten().to_numpy())
     start = np.zeros(len(space))
     start[0] = math.log(positive_share / (1 - positive_share))
     return fit_logistic(cells, table["target"].to_numpy(), start)

@@ -64,6 +64,7 @@ def add_unigram_score(
     scored = stored(scored.drop("text").dropDuplicates(["key"]))
     rare = scored.select("key", F.explode("rare").alias("token")).join(counts.where(~is_common), "token", "left")
     count = F.coalesce("count", F.lit(0))
-    parts = scored.drop("rare").union(rare.select("key", (count > 0).cast("long"), F.log10((count + added) / denominator)))
+    of_rare = rare.select("key", (count > 0).cast("long"), F.log10((count + added) / denominator))
+    parts = scored.drop("rare").union(of_rare)
     sums = parts.groupBy("key").agg(F.sum("n_known").alias("n_known"), F.sum("base_score").alias("base_score"))
     return attach(documents, sums).withColumn("train_tokens", F.lit(total).cast("long"))

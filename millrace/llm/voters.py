@@ -60,7 +60,7 @@ Voter = Lexicon | Pattern
 
 # Common words and turns of phrase of abuse, and two signs of civil text.
 WRITTEN_VOTERS = (
-    Lexicon("name calling", "clown clowns creep cretin dimwit fool idiot idiots imbecile jerk loser losers moron morons"),
+    Lexicon("name calling", "clown clowns creep cretin fool idiot idiots imbecile jerk loser losers moron morons"),
     Lexicon("belittling", "brainless dumb idiotic ignorant incompetent moronic pathetic stupid useless worthless"),
     Lexicon("disgust", "despicable disgusting filthy hideous loathsome repulsive revolting sickening vile"),
     Lexicon("dehumanising", "cockroaches filth garbage lowlife maggot parasites scum scumbag subhuman trash vermin"),
@@ -68,7 +68,7 @@ WRITTEN_VOTERS = (
     Lexicon("German abuse", "abschaum arschloch depp drecksau dummkopf mistkerl trottel versager vollidiot"),
     Lexicon("French abuse", "abruti connard connasse crétin débile imbécile ordure salaud salope"),
     Lexicon("Spanish abuse", "cabrón escoria estúpida estúpido gilipollas idiota imbécil pendejo"),
-    Pattern("personal attack", r"(?i)you('re| are)? (such |so |an? )*(idiot|moron|loser|stupid|pathetic|worthless|ugly)"),
+    Pattern("attack", r"(?i)you('re| are)? (such |so |an? )*(idiot|moron|loser|stupid|pathetic|worthless|ugly)"),
     Pattern("dismissal", r"(?i)shut (the \S+ )?up|nobody (likes|wants) you|go to hell|screw you|i hate you"),
     Pattern("threat", r"(?i)(i'll|i will|gonna|going to) (kill|hurt|destroy|beat) you|kill yourself|hope you die"),
     Pattern("masked profanity", r"(?i)f[*#@]+c?k|f\*\*\*|sh[*!1]t|b[*!1]tch|a\$\$|id[1!]ot|st[*0]pid"),
@@ -125,7 +125,7 @@ class Panel:
     @property
     def names(self) -> list[str]:
         """The voters' names, in the order of their votes."""
-        mined = [f"{hits}+ mined stems of precision {precision}" for precision in MINED_PRECISIONS for hits in MINED_HITS]
+        mined = [f"{hits}+ stems mined at {precision}" for precision in MINED_PRECISIONS for hits in MINED_HITS]
         return [voter.name for voter in self.written] + mined
 
     @property
