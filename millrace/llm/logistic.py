@@ -6,9 +6,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-L1_PENALTY = 0.5
+L1_PENALTY = 2.0
 L2_PENALTY = 0.02
-SWEEPS = 200
+SWEEPS = 100
 
 
 class Features(NamedTuple):

@@ -22,7 +22,7 @@ from millrace.llm.arrays import owners
 from millrace.llm.frames import Columns, annotate, lists, stored, text, unused_name
 from millrace.llm.label_model import LabelModel, fit_label_model
 from millrace.llm.logistic import Features, fit_logistic, sigmoid
-from millrace.llm.stems import StemCounts, telling_stems
+from millrace.llm.stems import FULL_STRENGTH, StemCounts, telling_stems
 from millrace.llm.voters import FOLDS, WRITTEN_VOTERS, Panel, Voter
 from millrace.llm.words import Words
 
@@ -34,7 +34,7 @@ MAX_WRITTEN_VOTERS = 18
 
 @dataclass(frozen=True)
 class _FeatureSpace:
-    """A constant, the text's length, the written voters and then the stems."""
+    """A constant, the text's length against a usual one, the written voters and then the stems."""
 
     voters: tuple[Voter, ...]
     stems: np.ndarray
@@ -44,8 +44,9 @@ class _FeatureSpace:
 
     def of(self, texts: pa.Array) -> Features:
         words = Words.normalised(texts)
-        length = np.log1p(words.counts / 1000)
-        dense = np.stack([np.ones(len(texts)), length, *(voter.fires(texts, words) for voter in self.voters)], axis=1)
+        length = np.log((words.counts + 10) / 300)
+        votes = [FULL_STRENGTH * voter.fires(texts, words) for voter in self.voters]
+        dense = np.stack([np.ones(len(texts)), length, *votes], axis=1)
         found, (row, column) = StemCounts.of(words, self.stems), np.nonzero(dense)
         return Features(
             np.concatenate([row, found.row]),
