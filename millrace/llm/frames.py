@@ -31,7 +31,9 @@ def text() -> Column:
 
 def row_key() -> Column:
     """What identifies a document even where ids are null or repeat. It sorts by ``doc_id``, nulls last."""
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64(text()).alias("content"))
+    # All fields are nullable, as they are once stored. A join then needs no cast and its partitioning can be reused.
+    unnamed, content = F.when(F.isnull("doc_id"), True), F.when(text() != "", F.xxhash64(text()))
+    return F.struct(unnamed.alias("unnamed"), F.col("doc_id"), content.alias("content"))
 
 
 def type_of(rows: DataFrame, name: str) -> str:
