@@ -1,4 +1,4 @@
-"""Reading headed CSV files by column name, whatever each file's own layout."""
+"""Reading headed CSV files by column name, whatever each file's own layout, size and line ends."""
 
 from __future__ import annotations
 
@@ -6,23 +6,20 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.sources import files
+from millrace.sources.csv_records import UnclosedQuoteError, first_lines, multiline_records, place_in_file
 from millrace.sources.datasets import from_records
 
 # RFC 4180: a quote inside a field is doubled, and white space belongs to the field.
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Files above this size are read by several tasks.
-SPLIT_BYTES = 16 * 1024 * 1024
-# Headers are fetched like file metadata: one line per file, this many at a time.
-HEADER_READERS = 32
+DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 POSITION_TYPE = "struct<file_number:int,block_start:bigint,serial:bigint>"
 
@@ -35,53 +32,55 @@ class MissingColumnsError(ValueError):
         super().__init__("; ".join(f"{path} lacks {', '.join(names)}" for path, names in missing.items()))
 
 
+class Layout(NamedTuple):
+    """A file's column names, and whether any of its records spans several lines."""
+
+    header: tuple[str, ...] = ()
+    spans_lines: bool = False
+
+
 def read_dated_csv(
     spark: SparkSession,
     paths: Mapping[date, str],
     columns: Sequence[str],
     *,
     strict: bool = True,
-    split_bytes: int = SPLIT_BYTES,
+    dated_as: str = "file_date date",
 ) -> DataFrame:
-    """Read one CSV per day: a file, or a folder of headed parts that follow each other by name.
+    """Read one CSV per day or instant: a file, or a folder of headed parts that follow each other by name.
 
     The result has ``columns`` as text, with empty fields as null, and
 
-    - ``file_date``, the day that the line's file stands for,
+    - the day or instant that the line's file stands for, under the name and type ``dated_as``,
     - ``line_position``, which sorts the lines as the files list them,
     - ``missing_columns``, those of ``columns`` that the line's file lacks and that are null.
 
-    A missing file is an error, and so is a missing column if ``strict`` is set.
+    Lines of only white space are skipped. A missing file and an unclosed quote are errors, and so
+    is a missing column if ``strict`` is set. Any uncompressed file is read by several tasks.
     """
     parts = [(day, entry) for day in sorted(paths) for entry in _parts(spark, paths[day])]
-    entries = [entry for _, entry in parts]
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        headers = dict(zip(entries, pool.map(lambda entry: _header(spark, entry), entries)))
-    missing = {entry.path: absent for entry in entries if (absent := sorted(set(columns) - set(headers[entry])))}
-    if strict and missing:
-        raise MissingColumnsError(missing)
-
-    splittable = _without_quoted_line_breaks(spark, [entry for entry in headers if entry.size > split_bytes])
-    layouts = defaultdict(list)
-    for entry, header in headers.items():
-        if header:
-            layouts[header, entry in splittable].append(entry)
-    no_lines = from_records(
-        spark,
-        [],
-        f"_uri string, _block_start bigint, _serial bigint, missing_columns array<string>, "
-        f"{', '.join(f'`{name}` string' for name in columns)}",
-    )
-    scans = [_scan(spark, group, header, columns, split) for (header, split), group in layouts.items()]
+    layouts = _layouts(spark, [entry for _, entry in parts])
+    missing = {entry.path: sorted(set(columns) - set(layout.header)) for entry, layout in layouts.items()}
+    if strict and any(missing.values()):
+        raise MissingColumnsError({path: names for path, names in missing.items() if names})
+
+    groups = defaultdict(list)
+    for entry, layout in layouts.items():
+        if layout.header:
+            groups[layout].append(entry)
+    fields = ", ".join(f"`{name}` string" for name in columns)
+    schema = f"_uri string, _block_start bigint, _serial bigint, missing_columns array<string>, {fields}"
+    scans = [_scan(spark, entries, layout, columns) for layout, entries in groups.items()]
     origins = from_records(
         spark,
         [(entry.uri, number, day) for number, (day, entry) in enumerate(parts)],
-        "_uri string, _file_number int, file_date date",
+        f"_uri string, _file_number int, {dated_as}",
     )
     # An outer join, so that a file system that spells a path in two ways fails instead of losing lines.
-    lines = reduce(DataFrame.unionByName, scans, no_lines).join(origins, "_uri", "left")
+    lines = reduce(DataFrame.unionByName, scans or [from_records(spark, [], schema)]).join(origins, "_uri", "left")
+    dated = origins.columns[-1]
     return lines.select(
-        F.coalesce("file_date", F.raise_error(F.concat(F.lit("unlisted file "), "_uri"))).alias("file_date"),
+        F.coalesce(dated, F.raise_error(F.concat(F.lit("unlisted file "), "_uri"))).alias(dated),
         F.struct("_file_number", "_block_start", "_serial").cast(POSITION_TYPE).alias("line_position"),
         *columns,
         "missing_columns",
@@ -95,40 +94,39 @@ def _parts(spark: SparkSession, path: str) -> list[files.Entry]:
     return parts
 
 
-def _header(spark: SparkSession, entry: files.Entry) -> tuple[str, ...]:
-    line = files.read_first_line(spark, entry.path).removeprefix("\ufeff")
-    return tuple(next(csv.reader([line]), ()))
-
-
 def _literal_paths(entries: Sequence[files.Entry]) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", entry.path) for entry in entries]
 
 
-def _without_quoted_line_breaks(spark: SparkSession, entries: Sequence[files.Entry]) -> set[files.Entry]:
-    """The files that can be cut at any line end, because no line leaves a quote open."""
-    if not entries:
-        return set()
-    lines = spark.read.text(_literal_paths(entries))
-    open_quote = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    unsafe = {uri for (uri,) in lines.where(open_quote).select("_metadata.file_path").distinct().collect()}
-    return {entry for entry in entries if entry.uri not in unsafe}
-
-
-def _scan(
-    spark: SparkSession, entries: Sequence[files.Entry], header: Sequence[str], columns: Sequence[str], split: bool
-) -> DataFrame:
-    """Scan files that share a header. Of a repeated column name, the first counts."""
-    places = [f"_c{place}" for place in range(len(header))]
-    distinct_names = len({name.lower() for name in header if name}) == len(header)
-    schema = StructType([StructField(name, StringType()) for name in (header if distinct_names else places)])
-    lines = spark.read.options(**DIALECT, multiLine=not split).schema(schema).csv(_literal_paths(entries))
-    fields = [
-        F.col(schema.names[header.index(name)]) if name in header else F.lit(None).cast("string") for name in columns
-    ]
-    return lines.select(
-        F.col("_metadata.file_path").alias("_uri"),
-        F.col("_metadata.file_block_start").alias("_block_start"),
-        F.monotonically_increasing_id().alias("_serial"),
+def _layouts(spark: SparkSession, entries: Sequence[files.Entry]) -> dict[files.Entry, Layout]:
+    """Have the executors look through the files. One row for each file comes back."""
+    by_uri, layouts = {entry.uri: entry for entry in entries}, dict.fromkeys(entries, Layout())
+    for uri, first_line, spans_lines in first_lines(spark, _literal_paths(entries)).collect() if entries else []:
+        header = tuple(next(csv.reader([first_line.removeprefix("﻿") + "\n"])))
+        if not header:
+            raise ValueError(f"{uri} begins with an empty line instead of a header")
+        if header[-1].endswith("\n"):
+            raise UnclosedQuoteError([uri])
+        layouts[by_uri[uri]] = Layout(header, spans_lines)
+    return layouts
+
+
+def _scan(spark: SparkSession, entries: Sequence[files.Entry], layout: Layout, columns: Sequence[str]) -> DataFrame:
+    """Scan files that share a layout, one record at a time. Of a repeated column name, the first counts."""
+    header, paths = layout.header, _literal_paths(entries)
+    plain_names = len({name.lower() for name in header if name.isidentifier()}) == len(header)
+    names = header if plain_names else [f"_c{place}" for place in range(len(header))]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    if layout.spans_lines:
+        rows = multiline_records(spark, paths).withColumn("fields", F.from_csv("record", schema.toDDL(), DIALECT))
+    else:
+        scanned = spark.read.options(**DIALECT).schema(schema).csv(paths, header=True)
+        rows = scanned.select(*place_in_file(), F.struct("*").alias("fields"))
+    fields = [F.col("fields")[names[header.index(name)]] if name in header else F.lit(None) for name in columns]
+    return rows.select(
+        "_uri",
+        "_block_start",
+        "_serial",
         F.lit(sorted(set(columns) - set(header))).cast("array<string>").alias("missing_columns"),
-        *(value.alias(name) for name, value in zip(columns, fields)),
+        *(value.cast("string").alias(name) for name, value in zip(columns, fields)),
     )

@@ -3,12 +3,14 @@
 import csv
 import gzip
 import io
+import random
 from datetime import date
 
 import pytest
 
 from millrace.sources import feed
 from millrace.sources.csv_files import MissingColumnsError, read_dated_csv
+from millrace.sources.csv_records import UnclosedQuoteError
 from tests.hostile import TEXTS
 from tests.support import settings, tuples
 
@@ -60,9 +62,49 @@ def test_a_large_file_keeps_its_text_and_order(spark, tmp_path, with_line_breaks
     values = [text for text in TEXTS if text and (with_line_breaks or len(text.splitlines()) == 1)] * 40
     path = write(tmp_path / "large.csv", csv_text([("a", "n"), *zip(values, range(len(values)))]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = read_dated_csv(spark, {MONDAY: path}, ["a"], split_bytes=1000)
+        lines = read_dated_csv(spark, {MONDAY: path}, ["a"])
         assert in_file_order(lines, "a") == values
-        assert (lines.select("line_position.block_start").distinct().count() == 1) == with_line_breaks
+        assert spark.read.text(path).rdd.getNumPartitions() > 1
+
+
+def read_in_blocks(spark, paths, block_bytes: int) -> list:
+    sizes = {"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, sizes):
+        lines = read_dated_csv(spark, paths, ["a", "b"]).orderBy("line_position")
+        return [tuple(row) for row in lines.select("file_date", "a", "b").collect()]
+
+
+# Deliberately untidy files, made up for this test, and their rows.
+UNTIDY = {
+    "a,b\r\n1,x\n2,y\n3,z\n": [("1", "x"), ("2", "y"), ("3", "z")],
+    "a,b\n1,x\r\n2,y\r3,z": [("1", "x"), ("2", "y"), ("3", "z")],
+    "a,b\n\n  \n 1 ,\r\n\r\na,b\n,\n": [(" 1 ", None), ("a", "b"), (None, None)],
+    'a,b\n1 5",x\n2,y"\n3,"z"""': [('1 5"', "x"), ("2", 'y"'), ("3", 'z"')],
+    'a,b\r\n1,"x\r\ny"\r\n2,"\n\n"\n': [("1", "x\r\ny"), ("2", "\n\n")],
+    'a,b\r"1\r",x\r  \n\n2 5",y\na,b\n,': [("1\r", "x"), ('2 5"', "y"), ("a", "b"), (None, None)],
+    'a,b\n"""\n"",""\n",""\n"\n","\n"': [('"\n","\n', None), ("\n", "\n")],
+}
+
+
+@pytest.mark.parametrize("block_bytes", [7, 1 << 20])
+def test_line_ends_blank_lines_and_quotes_mean_the_same_wherever_a_file_is_cut(spark, tmp_path, block_bytes):
+    days = {date(2026, 1, day): text for day, text in enumerate(UNTIDY, 1)}
+    paths = {day: write(tmp_path / f"{day}.csv", text) for day, text in days.items()}
+    assert read_in_blocks(spark, paths, block_bytes) == [(day, *row) for day in days for row in UNTIDY[days[day]]]
+
+
+def test_any_written_fields_are_read_back_across_blocks(spark, tmp_path):
+    chance = random.Random(4)
+    rows = [[f"{n}{''.join(chance.choices(',\"\n\r é', k=chance.randrange(6)))}" for _ in "ab"] for n in range(400)]
+    text = "".join(csv_text([row], "\r\n").removesuffix("\r\n") + chance.choice(["\n", "\r\n"]) for row in rows)
+    found = read_in_blocks(spark, {MONDAY: write(tmp_path / "any.csv", "a,b\n" + text)}, 97)
+    assert found == [(MONDAY, *row) for row in rows]
+
+
+@pytest.mark.parametrize("text", ['a,b\n1 5","x\n2,y\n3,z\n', 'a,b\n1,"x', 'a,b,"c\n1,2,3\n'])
+def test_an_unclosed_quote_is_an_error(spark, tmp_path, text):
+    with pytest.raises(UnclosedQuoteError, match="broken.csv"):
+        read_in_blocks(spark, {MONDAY: write(tmp_path / "broken.csv", text)}, 5)
 
 
 def test_the_parts_of_a_folder_follow_each_other_by_name(spark, tmp_path):
