@@ -47,6 +47,11 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(day: Column) -> Column:
+    """The instant at which a day begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+
+
 def local_date(instant: Column, zone: str) -> Column:
     """The calendar day of an instant in a named time zone, daylight saving included."""
     return utc_date(F.from_utc_timestamp(instant, zone))

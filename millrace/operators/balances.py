@@ -7,13 +7,14 @@ The movements of a key are replayed in order instead, in blocks of bounded size.
 from __future__ import annotations
 
 import itertools
+from contextlib import closing
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.ordering import BLOCK_ROWS, split_hot_keys
-from millrace.session import materialised
+from millrace.session import Relay, staged
 
 BLOCK = ["key", "block"]
 REPLAY_SCHEMA = "closing bigint, refused array<int>, net bigint, dip bigint, peak bigint"
@@ -80,12 +81,13 @@ def _settle_blocks(hot: DataFrame, openings: DataFrame, lowest: int, highest: in
     Each repeat settles at least one more block per key. Two or three usually settle all, since
     a balance that keeps clear of the limits just shifts, and one that hits them forgets its start.
     """
-    blocks = materialised(hot.groupBy(*BLOCK).agg(_in_order()))
-    starts = blocks.select(*BLOCK).join(openings, "key").withColumn("start", F.col("opening"))
-    replayed = materialised(_replay(blocks.join(starts, BLOCK), lowest, highest))
-    while not (starts := materialised(_corrected_starts(replayed, lowest, highest))).isEmpty():
-        again = _replay(blocks.join(starts, BLOCK), lowest, highest)
-        replayed = materialised(replayed.join(starts, BLOCK, "left_anti").unionByName(again))
+    replays = Relay(hot.sparkSession)
+    with staged(hot.groupBy(*BLOCK).agg(_in_order())) as blocks, closing(Relay(hot.sparkSession)) as guesses:
+        starts = blocks.select(*BLOCK).join(openings, "key").withColumn("start", F.col("opening"))
+        replayed = replays.hand_over(_replay(blocks.join(starts, BLOCK), lowest, highest))
+        while not (starts := guesses.hand_over(_corrected_starts(replayed, lowest, highest))).isEmpty():
+            again = _replay(blocks.join(starts, BLOCK), lowest, highest)
+            replayed = replays.hand_over(replayed.join(starts, BLOCK, "left_anti").unionByName(again))
     return replayed
 
 

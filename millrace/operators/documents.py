@@ -21,10 +21,9 @@ def decode_json(rows: DataFrame, text_column: str, schema: str, output: str) ->
 
     It is null unless the whole text is one well-formed object. Where ``from_json`` would turn
     ``7`` into ``"7"``, a field of the wrong JSON type becomes null. Names are case-sensitive and
-    undeclared fields are ignored. Of a repeated name the last value counts, which Spark only
-    offers as a session setting; it is switched on here.
+    undeclared fields are ignored. Of a repeated name the last value counts if the session
+    allows it (see ``session.accept_repeated_json_names``); otherwise such a text is not well-formed.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     declared = T.StructType.fromDDL(schema)
     text = F.col(text_column)
     # Spark's parser stops after the first value. Following the text with a seal inside a list

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import materialised
+from millrace.session import Relay, materialised
 
 # About how many rows one task decides in sequence.
 STRETCH_ROWS = 500_000
@@ -43,14 +43,14 @@ def accept_in_order(rows: DataFrame, keys: Sequence[str], order: str, stretch_ro
     stretches that are walked in parallel. A stretch decides every row that does not wait on an
     earlier one, so the first is decided whole and a chain costs a pass per stretch, not per link.
     """
-    keys = list(keys)
+    keys, passes = list(keys), Relay(rows.sparkSession)
 
     def still_open(candidates: DataFrame, winners: DataFrame) -> DataFrame:
         for key in keys:
             candidates = candidates.join(winners.select(key), key, "left_anti")
         # Passes hand over through written tables. A checkpoint would inherit Spark's size estimate,
         # which every pass's joins multiply until planning alone takes minutes.
-        return materialised(candidates.select(order, *keys))
+        return passes.hand_over(candidates.select(order, *keys))
 
     flagged = materialised(with_first_flags(rows.select(order, *keys), keys, order))
     accepted = [flagged.where(first_on_all_keys()).select(order, *keys)]

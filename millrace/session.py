@@ -8,7 +8,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sources import files
 
+REPEATED_JSON_NAMES = "spark.sql.variant.allowDuplicateKeys"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,6 +27,7 @@ SETTINGS = {
     # Unlike the INT96 default, this type has statistics by which time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    REPEATED_JSON_NAMES: "true",
 }
 LIBRARY_ARCHIVE = "millrace-modules.zip"
 
@@ -35,6 +37,11 @@ def build_session(name: str = "millrace", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def accept_repeated_json_names(spark: SparkSession) -> None:
+    """Let the last value of a repeated JSON name count. Jobs that decode documents begin with this."""
+    spark.conf.set(REPEATED_JSON_NAMES, True)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one JVM."""
     master = spark.sparkContext.master
@@ -103,16 +110,34 @@ def materialised(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+class Relay:
+    """Materialises the passes of a loop. Once a pass is written, the folder made for the one before is removed."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._own_folder: str | None = None
+
+    def hand_over(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, which may be computed from the previous pass, and read them back."""
+        folder = scratch_folder(self._spark, "stage")
+        written = _written(rows, folder)
+        self.close()
+        self._own_folder = folder
+        return written
+
+    def close(self) -> None:
+        """Remove the latest pass."""
+        if self._own_folder:
+            file_system, location = files.locate(self._spark, self._own_folder)
+            file_system.delete(location, True)
+            self._own_folder = None
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """As :func:`materialised`, for the length of a block. The folder made here is removed afterwards."""
-    own_folder = scratch_folder(rows.sparkSession, "stage")
-    stage = _written(rows, own_folder)
-    try:
-        yield stage
-    finally:
-        file_system, location = files.locate(rows.sparkSession, own_folder)
-        file_system.delete(location, True)
+    with closing(Relay(rows.sparkSession)) as relay:
+        yield relay.hand_over(rows)
 
 
 @contextmanager

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +10,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+def load_table(spark: SparkSession, folder: str, name: str, fields: str | None = None) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``, a file or a folder of files; with ``fields``, only that part of its schema."""
+    return (spark.read.schema(fields) if fields else spark.read).parquet(f"{folder}/{name}.parquet")
 
 
-def from_records(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of a few literal rows with the DDL ``schema``.
+def from_dicts(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """A table of a few literal rows with the DDL ``schema``. Fields that a row lacks are null.
 
     Handed over as Arrow, the rows become a local relation: Spark knows its size and needs no
     Python worker to read it.
     """
     declared = StructType.fromDDL(schema).toNullable()
-    rows = [dict(zip(declared.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(declared)), declared)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(declared)), declared)
+
+
+def from_records(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
+    """As :func:`from_dicts`, for rows that list their values in the schema's order."""
+    names = StructType.fromDDL(schema).names
+    return from_dicts(spark, (dict(zip(names, record, strict=True)) for record in records), schema)

@@ -14,10 +14,8 @@ from pyspark.sql import SparkSession
 class Entry:
     """A file or folder. ``uri`` is spelled as in the ``_metadata.file_path`` column of a scan."""
 
-    name: str
     path: str
     uri: str
-    size: int
     is_folder: bool
 
 
@@ -62,22 +60,18 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     """As :func:`list_names`, with details. The path of a file lists that file."""
     hadoop_path, _ = _hadoop(spark.sparkContext)
     entries = []
-    for name, status in _visible(spark, path).items():
+    for status in _visible(spark, path).values():
         text = status.getPath().toString()
-        entries.append(Entry(name, text, hadoop_path(text).toUri().toString(), status.getLen(), status.isDirectory()))
+        entries.append(Entry(text, hadoop_path(text).toUri().toString(), status.isDirectory()))
     return entries
 
 
-def read_first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, plain or compressed, without reading the rest."""
-    jvm = spark._jvm
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = locate(spark, path)
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
     stream = file_system.open(location)
     try:
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

@@ -13,10 +13,11 @@ from collections.abc import Callable, Collection, Sequence
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
 from millrace.functions.times import utc_date
 from millrace.operators.merge import upsert
@@ -29,27 +30,55 @@ PERIOD = "period"
 UNDATED = "undated"
 # A period to which this many writes have added rows is rewritten as one folder.
 MOST_FOLDERS = 64
-# How many labelled changes a table remembers.
-MOST_LABELS = 1_000
+# Into how many buckets a new table without a date is split. Size it so that a bucket is a few gigabytes.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.millrace.buckets", 8
+
+
+class Step(NamedTuple):
+    """One of a series of changes that come in the order of their numbers, such as a stream's batches."""
+
+    series: str
+    number: int
+
+    def __str__(self) -> str:
+        return f"{self.series}-{self.number}"
+
+
+# What tells a change that is repeated from a new one: a name, or a place in a series.
+Label = str | Step
 
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table: the labels it has taken, each period's folders and when each last changed."""
+    """A state of a table: each period's folders, when each last changed, and the labels taken so far.
+
+    All ``names`` are kept for good. Of a series, ``marks`` keeps the highest number.
+    """
 
     number: int = 0
     schema: str = ""
-    labels: list[str] = field(default_factory=list)
+    buckets: int = 0
+    names: list[str] = field(default_factory=list)
+    marks: dict[str, int] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     changed_in: dict[str, int] = field(default_factory=dict)
 
+    def has(self, label: Label | None) -> bool:
+        """Whether the change with this label has been applied."""
+        return label.number <= self.marks.get(label.series, -1) if isinstance(label, Step) else label in self.names
+
+    def changed_since(self, number: int) -> set[str]:
+        """The periods that later versions than ``number`` have written or emptied."""
+        return {period for period, changed_in in self.changed_in.items() if changed_in > number}
+
 
 class KeyedTable:
     """A table that is changed by key.
 
-    With ``split_by``, a date or timestamp column, rows are stored by UTC ``period`` (day, week
-    or month) and a change rewrites only the periods it touches. ``initial`` holds the table's
-    rows until its first write.
+    With ``split_by``, rows are stored in parts, called periods, and a change rewrites only those
+    that it touches. A date or timestamp column splits by UTC ``period`` (day, week or month), a
+    text column by the bucket of its hash, and an integer column is such a bucket itself.
+    ``initial`` holds the table's rows until its first write.
     """
 
     def __init__(
@@ -61,6 +90,7 @@ class KeyedTable:
         *,
         split_by: str | None = None,
         period: str = "day",
+        sorted_by: str | None = None,
         initial: DataFrame | None = None,
     ):
         self.spark = spark
@@ -70,9 +100,18 @@ class KeyedTable:
         self.keys = list(keys)
         self.split_by = split_by
         self.period = period
+        self.sorted_by = sorted_by
         self.initial = initial
         self._seen = Version()
 
+    @classmethod
+    def for_reading(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """The table stored at ``path``, with the schema that it records."""
+        version = cls(spark, path, "unknown int", []).version()
+        if not version.number:
+            raise FileNotFoundError(f"no keyed table at {path}")
+        return cls(spark, path, version.schema, [])
+
     def version(self) -> Version:
         """The current version; number 0 before the first write."""
         # Versions are numbered without gaps, so a few probes find the last however many there are.
@@ -83,13 +122,13 @@ class KeyedTable:
             else:
                 step //= 2
         if number > self._seen.number:
-            self._seen = Version(**json.loads(files.read_first_line(self.spark, self._version_file(number))))
+            self._seen = Version(**json.loads(files.read_file(self.spark, self._version_file(number))))
         return self._seen
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+    def read(self, periods: Collection[str] | None = None, fields: str | None = None) -> DataFrame:
         """The current rows, or those of some periods. Later writes do not affect the result.
 
-        The initial rows are not split into periods yet and always come whole.
+        ``fields`` narrows the schema. The initial rows are not stored yet and always come whole.
         """
         version = self.version()
         if version.number == 0 and self.initial is not None:
@@ -100,20 +139,24 @@ class KeyedTable:
             if periods is None or period in periods
             for folder in folders
         ]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else from_records(self.spark, [], self.ddl)
+        schema = fields or self.ddl
+        return self.spark.read.schema(schema).parquet(*paths) if paths else from_records(self.spark, [], schema)
 
-    def replace(self, rows: DataFrame, periods: Collection[str] | None = None, label: str | None = None) -> None:
+    def replace(self, rows: DataFrame, periods: Collection[str] | None = None, label: Label | None = None) -> None:
         """Store ``rows`` in place of the given periods, or of the whole table.
 
-        ``label`` is recorded together with the change, so a restarted job can tell that it was applied.
+        ``label`` is recorded together with the change, so a restarted job can tell that it was
+        applied. Replacing the whole table undoes the named changes, which may then be applied anew.
         """
         old = self.version()
         number = old.number + 1
         folder = f"v{number}-{uuid.uuid4().hex[:8]}"
-        rows = conformed(rows, self.schema).withColumn(PERIOD, self._period())
+        rows = conformed(rows, self.schema).withColumn(PERIOD, self.period_of_row())
         if self.split_by:
             # Rebalancing gathers a small period into one file and spreads a hot one over many tasks.
             rows = rows.hint("rebalance", PERIOD)
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(PERIOD, self.sorted_by)
         rows.write.partitionBy(PERIOD).parquet(f"{self.path}/{folder}")
 
         replaced = set(old.folders if periods is None else periods)
@@ -121,21 +164,21 @@ class KeyedTable:
         folders = {period: names for period, names in old.folders.items() if period not in replaced}
         folders |= {period: [*folders.get(period, []), folder] for period in written}
         changed_in = old.changed_in | dict.fromkeys(replaced | written, number)
-        labels = [*old.labels, label] if label else old.labels
-        new = Version(number, self.schema.toDDL(), labels[-MOST_LABELS:], folders, changed_in)
+        names = ([] if periods is None else old.names) + ([label] if isinstance(label, str) else [])
+        marks = old.marks | dict([label] if isinstance(label, Step) else [])
+        new = Version(number, self.schema.toDDL(), self.buckets(), names, marks, folders, changed_in)
         files.create_file(self.spark, self._version_file(number), json.dumps(asdict(new)).encode())
 
-    def insert(self, rows: DataFrame) -> None:
+    def insert(self, rows: DataFrame, *, label: Label | None = None) -> None:
         """Add rows whose keys are known to be new, without looking for them among the stored ones."""
-        periods = self._crowded_periods()
-        self.replace(self.read(periods).unionByName(rows.select(*self.schema.names)), periods)
+        self.merge(rows.select(*self.schema.names), DataFrame.unionByName, label=label, cache=False, periods=set())
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         *,
-        label: str | None = None,
+        label: Label | None = None,
         cache: bool = True,
         periods: set[str] | None = None,
     ) -> None:
@@ -145,19 +188,35 @@ class KeyedTable:
         ``changes`` is read more than once; turn ``cache`` off if it is cheap to read.
         A caller that has already looked up the ``periods`` can pass them to save a scan of the keys.
         """
-        if label in self.version().labels:
+        if self.version().has(label):
             return
         with cached(changes) if cache else nullcontext():
             periods = (self.periods_holding(changes) if periods is None else periods) | self._crowded_periods()
             self.replace(combine(self.read(periods), changes), periods, label)
 
-    def upsert(self, rows: DataFrame, *, label: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, *, label: Label | None = None) -> None:
         """Replace the stored rows that have the key of one of ``rows`` and add the rest."""
         self.merge(rows.select(*self.schema.names), partial(upsert, keys=self.keys), label=label)
 
+    def buckets(self) -> int:
+        """The number of hash buckets, which the first write fixes."""
+        return self.version().buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    def period_of_row(self) -> Column:
+        """The period in which a row belongs."""
+        if not self.split_by:
+            return F.lit(UNDATED)
+        value, data_type = F.col(self.split_by), self.schema[self.split_by].dataType
+        if isinstance(data_type, StringType):
+            value = F.pmod(F.xxhash64(value), F.lit(self.buckets()))
+        elif not isinstance(data_type, IntegralType):
+            day = value if isinstance(data_type, DateType) else utc_date(value)
+            value = day if self.period == "day" else F.trunc(day, self.period)
+        return F.coalesce(value.cast("string"), F.lit(UNDATED))
+
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods in which ``rows`` belong."""
-        return {period for (period,) in rows.select(self._period()).distinct().collect()}
+        return {period for (period,) in rows.select(self.period_of_row()).distinct().collect()}
 
     def periods_holding(self, rows: DataFrame) -> set[str]:
         """The stored periods that may hold the key of one of ``rows``."""
@@ -187,14 +246,6 @@ class KeyedTable:
     def _crowded_periods(self) -> set[str]:
         return {period for period, folders in self.version().folders.items() if len(folders) >= MOST_FOLDERS}
 
-    def _period(self) -> Column:
-        if not self.split_by:
-            return F.lit(UNDATED)
-        value = F.col(self.split_by)
-        day = value if self.schema[self.split_by].dataType == DateType() else utc_date(value)
-        first_day = day if self.period == "day" else F.trunc(day, self.period)
-        return F.coalesce(first_day.cast("string"), F.lit(UNDATED))
-
 
 def refresh_summary(
     source: KeyedTable,
@@ -205,16 +256,16 @@ def refresh_summary(
 ) -> None:
     """Summarise the periods of ``source`` that changed since ``summary`` was last refreshed.
 
-    Both tables are split into the same periods. The summary's last label is the source version
-    it reflects, so a refresh that was missed or stopped is made up for by the next. A summary
-    row whose source rows are all gone is dropped, unless ``keep_vanished`` is set.
+    Both tables are split into the same periods. The summary records the source version that it
+    reflects, so a refresh that was missed or stopped is made up for by the next. A summary row
+    whose source rows are all gone is dropped, unless ``keep_vanished`` is set.
     """
-    current = source.version()
-    reflected = max(map(int, summary.version().labels), default=-1)
-    if reflected == current.number:
+    current, step = source.version(), Step("source", source.version().number)
+    if summary.version().has(step):
         return
-    periods = {period for period, number in current.changed_in.items() if number > reflected}
+    reflected = summary.version().marks.get(step.series)
+    periods = current.changed_since(reflected) if reflected and source.buckets() == summary.buckets() else None
     rows = summarise(source.read(periods))
     if keep_vanished:
         rows = upsert(summary.read(periods), rows, summary.keys)
-    summary.replace(rows, periods, label=str(current.number))
+    summary.replace(rows, periods, step)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from millrace.operators.projection import conformed
 from millrace.session import side_by_side
 from millrace.sources import files
 from millrace.sources.datasets import from_records
+from millrace.sources.keyed import Label
 
 
 class ParquetTable:
@@ -86,6 +88,25 @@ class DailyTable(ParquetTable):
         return conformed(rows, self.schema).hint("rebalance", self.day_column).write.partitionBy(self.day_column)
 
 
+class BatchTable(ParquetTable):
+    """A table that takes each batch once, into a folder of the batch's own."""
+
+    def read(self, batch: Label | None = None) -> DataFrame:
+        """The rows of all batches so far, or of one."""
+        folder = self.path if batch is None else self._folder(batch)
+        if not files.exists(self.spark, folder):
+            return self._no_rows()
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(folder)
+
+    def add_once(self, rows: DataFrame, batch: Label) -> None:
+        """Write a batch, unless an earlier attempt has finished doing so."""
+        if not files.exists(self.spark, f"{self._folder(batch)}/_SUCCESS"):
+            self._writer(rows).mode("overwrite").parquet(self._folder(batch))
+
+    def _folder(self, batch: Label) -> str:
+        return f"{self.path}/batch-{quote(str(batch), safe='')}"
+
+
 def save_snapshot(rows: DataFrame, location: str, name: str) -> DataFrame:
     """Store ``rows`` as the table ``name`` below ``location``, in place of its last snapshot, and read them back."""
     rows.write.mode("overwrite").parquet(f"{location}/{name}")

@@ -1,6 +1,6 @@
 """Running a stream batch by batch so that a restart loses and doubles nothing.
 
-After a stop, Spark replays the last unfinished batch under the same name. Outputs use that name
+After a stop, Spark replays the last unfinished batch under the same label. Outputs use that label
 to recognise what they already hold. The jobs keep their state in stored tables rather than in
 the state store: they must count arbitrarily late rows, so no watermark could ever free it.
 """
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from millrace.sources import files
+from millrace.sources.keyed import Step
 
 
 @dataclass(frozen=True)
@@ -46,12 +46,12 @@ def arriving_files(spark: SparkSession, folder: str, schema: str, pace: Pace) ->
     return reader.parquet(folder)
 
 
-def run_batches(stream: DataFrame, handle: Callable[[DataFrame, str], None], progress: str, pace: Pace) -> None:
-    """Call ``handle`` with each batch and its name, which no batch of any other stream shares."""
+def run_batches(stream: DataFrame, handle: Callable[[DataFrame, Step], None], progress: str, pace: Pace) -> None:
+    """Call ``handle`` with each batch and its label, which no batch of any other stream shares."""
     started = Future()
 
     def handle_named(rows: DataFrame, number: int) -> None:
-        handle(rows, f"{started.result()}-{number}")
+        handle(rows, Step(str(started.result()), number))
 
     query = pace.writer(stream, progress).foreachBatch(handle_named).start()
     started.set_result(query.id)
@@ -59,15 +59,3 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, str], None], pro
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def write_once(rows: DataFrame, folder: str, batch: str) -> None:
-    """Write a batch to its own subfolder, unless an earlier attempt has finished doing so."""
-    if not files.exists(rows.sparkSession, f"{folder}/{batch}/_SUCCESS"):
-        rows.write.mode("overwrite").parquet(f"{folder}/{batch}")
-
-
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All batches written to ``folder`` so far."""
-    paths = [folder] if files.exists(spark, folder) else []
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)

@@ -14,8 +14,9 @@ from millrace.plans.shop.reports import items_of, sales
 from millrace.plans.shop.store import REFUSED_LINE_SCHEMA, Shop
 from millrace.plans.shop.validation import INBOX_SCHEMA
 from millrace.session import staged
-from millrace.sources.keyed import KeyedTable
-from millrace.streaming.batches import CATCH_UP, Pace, arriving_files, read_batches, run_batches, write_once
+from millrace.sources.keyed import KeyedTable, Label
+from millrace.sources.tables import BatchTable
+from millrace.streaming.batches import CATCH_UP, Pace, arriving_files, run_batches
 
 REVENUE_SCHEMA = "category string not null, order_count bigint, units_sold bigint, revenue_eur bigint"
 
@@ -27,13 +28,14 @@ class OrderIntake:
         self.shop = shop
         self.folder = f"{shop.location}/order_intake"
         self.revenue = KeyedTable(shop.spark, f"{self.folder}/revenue", REVENUE_SCHEMA, ["category"])
+        self._refused = BatchTable(shop.spark, f"{self.folder}/refused", REFUSED_LINE_SCHEMA)
 
     def consume(self, input_folder: str, pace: Pace = CATCH_UP) -> None:
         """Take in the inbox lines that arrive in ``input_folder`` in ``line_id`` order."""
         lines = arriving_files(self.shop.spark, input_folder, INBOX_SCHEMA, pace)
         run_batches(lines, self.add_batch, f"{self.folder}/progress", pace)
 
-    def add_batch(self, inbox: DataFrame, name: str) -> None:
+    def add_batch(self, inbox: DataFrame, name: Label) -> None:
         """Assess and store one batch.
 
         The orders are inserted last. A replay therefore either reaches the same decisions, or finds
@@ -45,10 +47,10 @@ class OrderIntake:
             by_category = items_of(orders, "order_id").groupBy("category")
             revenue = by_category.agg(F.count_distinct("order_id").alias("order_count"), *sales())
 
-            write_once(assessed.where(~inserted).drop("document", "valid"), f"{self.folder}/refused", name)
+            self._refused.add_once(assessed.where(~inserted), name)
             self.revenue.merge(revenue, partial(add_up, keys=self.revenue.keys), label=name, cache=False)
             self.shop.table(ORDERS).insert(orders)
 
     def refused_lines(self) -> DataFrame:
         """The lines that were not accepted, with their text, ``outcome`` and ``bad_fields``."""
-        return read_batches(self.shop.spark, f"{self.folder}/refused", REFUSED_LINE_SCHEMA)
+        return self._refused.read()

@@ -11,7 +11,7 @@ from millrace.functions.text import null_if_empty
 from millrace.operators.merge import add_up
 from millrace.operators.projection import with_columns_once
 from millrace.plans.quakes.feed import event_date, typed
-from millrace.sources.keyed import KeyedTable, refresh_summary
+from millrace.sources.keyed import KeyedTable, Label, refresh_summary
 from millrace.streaming.batches import CATCH_UP, Pace, arriving_files, run_batches
 
 LISTING_SCHEMA = "time string, mag string, id string"
@@ -43,7 +43,7 @@ class LiveQuakeFigures:
         """Take in the downloads that arrive in ``input_folder``."""
         run_batches(arriving_files(self.spark, input_folder, LISTING_SCHEMA, pace), self.add_batch, self.progress, pace)
 
-    def add_batch(self, listings: DataFrame, name: str) -> None:
+    def add_batch(self, listings: DataFrame, name: Label) -> None:
         """Add one batch to the tallies and replace the dates that it changes in the mart."""
         fields = {"date": event_date(), "mag": typed("mag"), "id": null_if_empty(F.col("id"))}
         parsed = with_columns_once(listings, fields)

@@ -13,8 +13,9 @@ from millrace.plans.sensors.cleaning import READING_COLUMNS
 from millrace.plans.sensors.marts import site_daily_stats
 from millrace.plans.sensors.warehouse import READING_SCHEMA, SITE_MART_KEYS, SITE_MART_SCHEMA
 from millrace.session import cached
-from millrace.sources.keyed import KeyedTable, refresh_summary
-from millrace.streaming.batches import CATCH_UP, Pace, arriving_files, read_batches, run_batches, write_once
+from millrace.sources.keyed import KeyedTable, Label, refresh_summary
+from millrace.sources.tables import BatchTable
+from millrace.streaming.batches import CATCH_UP, Pace, arriving_files, run_batches
 
 LINE_SCHEMA = "line_id bigint, file_date date, " + ", ".join(f"{name} string" for name in READING_COLUMNS)
 
@@ -36,20 +37,21 @@ class LiveReadings:
         self.site_mart = KeyedTable(
             spark, f"{location}/site_daily", SITE_MART_SCHEMA, SITE_MART_KEYS, split_by="reading_date"
         )
+        self._quarantine = BatchTable(spark, f"{location}/quarantine", f"{LINE_SCHEMA}, reason string")
 
     def consume(self, input_folder: str, pace: Pace = CATCH_UP) -> None:
         """Take in the files of lines that arrive in ``input_folder``."""
         lines = arriving_files(self.spark, input_folder, LINE_SCHEMA, pace)
         run_batches(lines, self.add_batch, f"{self.location}/progress", pace)
 
-    def add_batch(self, lines: DataFrame, name: str) -> None:
+    def add_batch(self, lines: DataFrame, name: Label) -> None:
         """Quarantine the bad lines, upsert the others, and rebuild the mart days that they enter or leave."""
         raw = lines.withColumn("raw", F.struct("*"))
         parsed = cleaning.with_parsed_fields(cleaning.with_reading_id(raw))
         assessed = parsed.withColumn("reason", F.coalesce(cleaning.defect(), F.when(cleaning.overflows(), "overflow")))
         set_aside = F.isnotnull("reason")
         with cached(cleaning.in_fact_types(assessed.withColumn("raw", F.when(set_aside, F.col("raw"))))) as assessed:
-            write_once(assessed.where(set_aside).select("raw.*", "reason"), f"{self.location}/quarantine", name)
+            self._quarantine.add_once(assessed.where(set_aside).select("raw.*", "reason"), name)
             readings = assessed.where(~set_aside).select(*READING_COLUMNS, "line_id")
             last_lines = partial(upsert_newest, keys=self.fact.keys, version="line_id")
             self.fact.merge(readings, last_lines, label=name, cache=False)
@@ -58,4 +60,4 @@ class LiveReadings:
 
     def quarantine(self) -> DataFrame:
         """The lines that were set aside, unchanged, with their ``reason``."""
-        return read_batches(self.spark, f"{self.location}/quarantine", f"{LINE_SCHEMA}, reason string")
+        return self._quarantine.read()

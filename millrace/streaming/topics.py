@@ -13,7 +13,10 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.streaming.batches import Pace, arriving_files, read_batches, write_once
+from millrace.sources import files
+from millrace.sources.keyed import Label
+from millrace.sources.tables import BatchTable
+from millrace.streaming.batches import CATCH_UP, Pace, arriving_files, run_batches
 
 MESSAGE_SCHEMA = "topic_partition bigint, msg_offset bigint, msg_key string, produced_at timestamp, payload string"
 Start = Literal["earliest", "latest"]
@@ -28,23 +31,21 @@ class FolderTopic:
 
     def subscribe(self, start: Start, progress: str, pace: Pace) -> DataFrame:
         """The messages as a stream. ``start`` only matters the first time ``progress`` is used."""
-        messages = arriving_files(self.spark, self.folder, MESSAGE_SCHEMA, pace)
-        if start == "earliest":
-            return messages
-        # A file stream cannot start at its end, so the end is noted once and kept with the progress.
-        ends = self.read().groupBy("topic_partition").agg(F.max("msg_offset").alias("backlog_end"))
-        write_once(ends, progress, "backlog")
-        noted_ends = self.spark.read.schema(ends.schema).parquet(f"{progress}/backlog")
-        joined = messages.join(noted_ends, "topic_partition", "left")
-        return joined.where(F.isnull("backlog_end") | (F.col("msg_offset") > F.col("backlog_end"))).drop("backlog_end")
-
-    def publish(self, messages: DataFrame, batch: str) -> None:
+        joined = f"{progress}/joined"
+        if start == "latest" and not files.exists(self.spark, joined):
+            # A file stream cannot start at its end, so it first ticks off the backlog's files without opening any.
+            backlog = arriving_files(self.spark, self.folder, MESSAGE_SCHEMA, CATCH_UP)
+            run_batches(backlog, lambda rows, batch: None, progress, CATCH_UP)
+            files.create_file(self.spark, joined, b"")
+        return arriving_files(self.spark, self.folder, MESSAGE_SCHEMA, pace)
+
+    def publish(self, messages: DataFrame, batch: Label) -> None:
         """Add a batch of messages, with any further columns they have."""
-        write_once(messages, self.folder, batch)
+        BatchTable(self.spark, self.folder, messages.schema.toDDL()).add_once(messages, batch)
 
     def read(self, schema: str = MESSAGE_SCHEMA) -> DataFrame:
         """The messages so far, as a table."""
-        return read_batches(self.spark, self.folder, schema)
+        return BatchTable(self.spark, self.folder, schema).read()
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class KafkaTopic:
             reader = reader.option("maxOffsetsPerTrigger", pace.max_messages)
         return from_kafka_records(reader.load(subscribe=self.name, startingOffsets=start))
 
-    def publish(self, messages: DataFrame, batch: str) -> None:
+    def publish(self, messages: DataFrame, batch: Label) -> None:
         """Send a batch of messages."""
         writer = to_kafka_records(messages).write.format("kafka").option("kafka.bootstrap.servers", self.servers)
         writer.save(topic=self.name)

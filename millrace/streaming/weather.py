@@ -8,8 +8,8 @@ from pyspark.sql.types import DoubleType
 
 from millrace.functions.times import SECONDS_PER_HOUR, floor_instant
 from millrace.operators.documents import decode_json, strictly_typed
-from millrace.session import cached
-from millrace.sources.keyed import KeyedTable
+from millrace.session import accept_repeated_json_names, cached
+from millrace.sources.keyed import KeyedTable, Label
 from millrace.streaming.batches import CATCH_UP, Pace, run_batches
 from millrace.streaming.topics import MESSAGE_SCHEMA, Topic
 
@@ -56,11 +56,12 @@ def convert(source: Topic, sink: Topic, rejects: Topic, consumer: str, progress:
     position below ``progress``.
     """
 
-    def handle(batch: DataFrame, name: str) -> None:
+    def handle(batch: DataFrame, name: Label) -> None:
         with cached(batch):
             sink.publish(batch.where(F.isnull("reason")).drop("reason"), name)
             rejects.publish(batch.where(F.isnotnull("reason")), name)
 
+    accept_repeated_json_names(source.spark)
     position = f"{progress}/{consumer}"
     run_batches(converted(source.subscribe("earliest", position, pace)), handle, position, pace)
 
@@ -105,9 +106,10 @@ class HourlyStatistics:
 
     def consume(self, source: Topic, pace: Pace = CATCH_UP) -> None:
         """Add each valid message that has a key to its hour, however late it comes."""
+        accept_repeated_json_names(source.spark)
         run_batches(source.subscribe("earliest", self.progress, pace), self.add_batch, self.progress, pace)
 
-    def add_batch(self, messages: DataFrame, name: str) -> None:
+    def add_batch(self, messages: DataFrame, name: Label) -> None:
         """Merge one batch into the days that it touches."""
         readings = with_temperature(messages.where(F.isnotnull("msg_key"))).where(F.isnotnull("celsius"))
         parts = readings.select(

@@ -1,5 +1,7 @@
 """Stored tables: what a write replaces, what it leaves alone, and what a failed write leaves behind."""
 
+import json
+from dataclasses import asdict, replace
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -11,7 +13,7 @@ from millrace.operators.merge import add_up
 from millrace.sources import files
 from millrace.sources.database import Database, DatabaseTable
 from millrace.sources.datasets import from_records
-from millrace.sources.keyed import KeyedTable, refresh_summary
+from millrace.sources.keyed import KeyedTable, Step, refresh_summary
 from millrace.sources.tables import DailyTable, append_audit
 from tests.support import tuples, utc
 
@@ -64,6 +66,22 @@ def test_a_labelled_merge_is_applied_once(keyed, rows):
     assert tuples(keyed.read()) == [("a", MONDAY, 6), *STORED[1:], ("d", MONDAY, 4)]
 
 
+def test_no_number_of_later_changes_makes_a_table_forget_one(spark, keyed, rows):
+    def merge(label):
+        keyed.merge(rows(("a", MONDAY, 10)), partial(add_up, keys=["id", "day"]), label=label)
+
+    merge("first")
+    merge(Step("stream", 0))
+    # As if 5,000 named batches and 5,000 batches of the stream had followed.
+    now = keyed.version()
+    later = replace(now, number=now.number + 1, names=[*now.names, *map(str, range(5000))], marks={"stream": 5000})
+    files.create_file(spark, f"{keyed.path}/_versions/{later.number}.json", json.dumps(asdict(later)).encode())
+    for label in [Step("stream", 5001), "first", Step("stream", 0), Step("stream", 5001), Step("other", 0)]:
+        merge(label)
+    assert tuples(keyed.read())[0] == ("a", MONDAY, 41)
+    assert keyed.version().marks == {"stream": 5001, "other": 0}
+
+
 def test_a_day_of_many_small_inserts_is_rewritten_as_one(spark, keyed, rows, monkeypatch):
     monkeypatch.setattr("millrace.sources.keyed.MOST_FOLDERS", 3)
     added = [(name, MONDAY, 0) for name in "uvwxyz"]

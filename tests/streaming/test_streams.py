@@ -94,6 +94,18 @@ def test_each_follower_starts_at_the_end_it_first_saw(spark, tmp_path, folder, s
     assert follow("late") == [("new partition",)]
 
 
+def test_a_follower_opens_no_file_of_the_backlog(spark, tmp_path, folder, send):
+    send({1: "backlog"})
+    # Deliberately no Parquet file: reading it would fail the stream.
+    (tmp_path / "arrivals" / "unreadable.parquet").write_text("made up")
+    sink = FolderTopic(spark, str(tmp_path / "sink"))
+    follow = partial(weather.follow, FolderTopic(spark, folder), sink, "reader", str(tmp_path / "progress"))
+    follow()
+    send({2: "new"})
+    follow()
+    assert tuples(sink.read(), "payload") == [("new",)]
+
+
 def test_late_messages_join_their_hour_once(spark, tmp_path, folder, send):
     hourly, source = weather.HourlyStatistics(spark, str(tmp_path / "hourly")), FolderTopic(spark, folder)
     send({1: forecast(10), 2: "broken"})

@@ -6,7 +6,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from millrace.session import scratch_folder, shared_folder, staged
+from millrace.session import Relay, scratch_folder, shared_folder, staged
 
 
 def cluster_session(configured: str | None):
@@ -39,3 +39,11 @@ def test_a_stage_is_removed_even_if_its_block_fails(spark):
         raise KeyError
     assert not folder.exists()
     assert folder.parent.exists()
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    relay = Relay(spark)
+    first = relay.hand_over(spark.range(3))
+    folder = Path(urlsplit(first.inputFiles()[0]).path).parent
+    assert relay.hand_over(first.union(first)).count() == 6
+    assert not folder.exists()
