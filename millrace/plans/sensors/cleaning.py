@@ -1,6 +1,6 @@
 """Turning raw sensor lines into readings.
 
-A raw line has the reading's fields as text, the ``file_date`` of its delivery and a ``line_id``
+A raw line has the reading's fields as text, the ``delivered_at`` of its file and a ``line_id``
 that sorts lines by arrival. A later line with the same ``reading_id`` corrects an earlier one.
 """
 
@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import decimal_as_written, parse_double
@@ -107,28 +107,28 @@ def clean_readings(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CleanedFiles:
-    """The valid ``readings`` of the accepted files, and a report on every file in date order.
+    """The valid ``readings`` of the accepted files, and a report on every file in time order.
 
-    A report has ``file_date``, ``input_rows``, ``valid_rows`` and ``outcome``.
+    A report has ``delivered_at``, ``input_rows``, ``valid_rows`` and ``outcome``.
     """
 
     readings: DataFrame
-    reports: list[Row]
+    reports: list[dict]
 
 
 @contextmanager
 def cleaned_files(lines: DataFrame) -> Iterator[CleanedFiles]:
     """Clean each file alone, all in one pass. A file with an overflowing measure is refused whole."""
-    parsed = last_versions(lines, per=["file_date"]).drop("line_id")
+    parsed = last_versions(lines, per=["delivered_at"]).drop("line_id")
     with staged(parsed.withColumns({"valid": defect().isNull(), "overflows": overflows()})) as versions:
-        per_file = versions.groupBy("file_date").agg(
+        per_file = versions.groupBy("delivered_at").agg(
             F.sum("line_count").alias("input_rows"),
             F.count_if("valid").alias("valid_rows"),
             F.when(F.bool_or(F.col("valid") & F.col("overflows")), REFUSED).otherwise(LOADED).alias("outcome"),
         )
-        reports = sorted(per_file.collect())
-        refused = [report.file_date for report in reports if report.outcome == REFUSED]
-        readings = versions.where(F.col("valid") & ~F.col("file_date").isin(refused))
+        reports = per_file.toArrow().sort_by("delivered_at").to_pylist()
+        refused = [report["delivered_at"] for report in reports if report["outcome"] == REFUSED]
+        readings = versions.where(F.col("valid") & ~F.col("delivered_at").isin(refused))
         yield CleanedFiles(readings.drop("line_count", "valid", "overflows"), reports)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.plans.sensors import audits, cleaning, estimates, marts
 from millrace.plans.sensors.alerts import train_alert_classifier
+from millrace.plans.sensors.deliveries import delivered_daily
 from millrace.plans.sensors.warehouse import SensorWarehouse
 from millrace.session import scratch_folder
 from millrace.sources.database import Database
@@ -30,7 +31,7 @@ def _new_warehouse(spark: SparkSession) -> SensorWarehouse:
 
 
 def _load_fact(warehouse: SensorWarehouse, lines: DataFrame) -> SensorWarehouse:
-    with cleaning.cleaned_files(lines) as files:
+    with cleaning.cleaned_files(delivered_daily(lines)) as files:
         warehouse.upsert_fact(files)
     return warehouse
 
@@ -77,15 +78,15 @@ def site_mart_incremental(spark: SparkSession, data_dir: str, second_run: date =
     """The site mart kept current file by file, with the groups that corrections emptied marked stale."""
     warehouse = _new_warehouse(spark)
     for lines in _in_two_runs(_lines(spark, data_dir), second_run):
-        with cleaning.cleaned_files(lines) as files:
+        with cleaning.cleaned_files(delivered_daily(lines)) as files:
             warehouse.upsert_fact_and_tracked_mart(files)
-    return warehouse.tracked_site_mart.read()
+    return warehouse.tracked_site_mart.read().drop("emptied_at")
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the daily mart, which sees one file per day, with the site mart, which sees the whole fact."""
     warehouse = _new_warehouse(spark)
-    with cleaning.cleaned_files(_lines(spark, data_dir)) as files:
+    with cleaning.cleaned_files(delivered_daily(_lines(spark, data_dir))) as files:
         warehouse.upsert_fact_and_daily_mart(files)
     return marts.reconcile(warehouse.daily_stats(), marts.site_daily_stats(warehouse.readings()))
 

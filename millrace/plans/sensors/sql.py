@@ -27,13 +27,14 @@ STORED_STATISTICS = _statistics("temperature_c::DECIMAL(24,2)", "humidity_pct::D
 STORED_READING = """reading_id, sensor_id, site, stored_t AS temperature_c, stored_h AS humidity_pct, status,
     date_trunc('second', recorded_at) AS recorded_at"""
 
-SENSOR_STEPS = f"""
-WITH texts AS (
+# The steps from a table `lines`, in which `file_date` tells the files apart and orders them.
+STEPS_FROM_LINES = f"""
+texts AS (
     SELECT line_id, file_date, nullif({_field("reading_id")}, '') AS reading_id,
         nullif({_field("sensor_id")}, '') AS sensor_id, {_field("site")} AS site,
         {_field("temperature_c")} AS t, {_field("humidity_pct")} AS h,
         lower(coalesce({_field("status")}, 'ok')) AS status, {_field("recorded_at")} AS time_text
-    FROM sensor_readings
+    FROM lines
 ), parsed AS (
     SELECT *, CASE WHEN {is_number("t")} THEN t::DOUBLE END AS temperature_c,
         CASE WHEN {is_number("h")} THEN h::DOUBLE END AS humidity_pct, {instant("time_text")} AS recorded_at,
@@ -73,6 +74,8 @@ WITH texts AS (
     GROUP BY 1, 2, 3
 )"""
 
+SENSOR_STEPS = f"WITH lines AS (FROM sensor_readings), {STEPS_FROM_LINES}"
+
 CLEAN_READINGS = f"""{SENSOR_STEPS}
 SELECT reading_id, sensor_id, site, temperature_c, humidity_pct, status, recorded_at FROM cleaned"""
 
