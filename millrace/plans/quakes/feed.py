@@ -6,12 +6,11 @@ a day may have several downloads, told apart by ``fetched_at``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from millrace.functions.numbers import parse_double, parse_int
 from millrace.functions.text import null_if_empty, trimmed
 from millrace.functions.times import among_days, days_between, parse_instant, utc_date
 from millrace.sources.csv_files import read_dated_csv
+from millrace.sources.datasets import from_records
 from millrace.sources.feed import locate_days
 
 # The feed's CSV header.
@@ -91,41 +91,24 @@ class ArchivedFeed:
 
     def calendar(self) -> list[date]:
         """Every day from the first to the last one fetched, the gaps included."""
-        fetched = self._days_with(1)
+        fetched = list(self._fetch_times)
         return [*days_between(fetched[0], fetched[-1]), fetched[-1]] if fetched else []
 
     def fetch(self, days: Sequence[date]) -> Downloads:
         """The latest download of each of ``days`` that has one."""
-        rows = self._rows_where(among_days(F.col("feed_date"), days) & F.expr("fetched_at = latest"))
-        return Downloads(sorted(set(days) & set(self._days_with(1))), rows)
+        return self._downloads({day: self._fetch_times[day][-1] for day in sorted(days) if day in self._fetch_times})
 
     def replay(self) -> Iterator[Downloads]:
-        """All downloads in at most three steps: each day's earliest, those in between, and its latest.
-
-        Days do not affect each other and the latest download supersedes the others, so the tables
-        end as if the downloads were taken one by one, however often a day was fetched.
-        """
-        steps = [
-            (1, "fetched_at = earliest"),
-            (3, "fetched_at > earliest AND fetched_at < latest"),
-            (2, "fetched_at > earliest AND fetched_at = latest"),
-        ]
-        for downloads_needed, condition in steps:
-            if days := self._days_with(downloads_needed):
-                yield Downloads(days, self._rows_where(F.expr(condition)))
+        """Every download in the order fetched. Days do not affect each other, so step k has the k-th of them all."""
+        for step in range(max(map(len, self._fetch_times.values()), default=0)):
+            yield self._downloads({day: times[step] for day, times in self._fetch_times.items() if step < len(times)})
 
     @cached_property
-    def _fetches_per_day(self) -> pa.Table:
-        per_day = self.rows.groupBy("feed_date").agg(
-            F.min("fetched_at").alias("earliest"),
-            F.max("fetched_at").alias("latest"),
-            F.count_distinct("fetched_at").alias("downloads"),
-        )
-        return per_day.toArrow()
-
-    def _days_with(self, downloads: int) -> list[date]:
-        return sorted(day["feed_date"] for day in self._fetches_per_day.to_pylist() if day["downloads"] >= downloads)
-
-    def _rows_where(self, condition: Column) -> DataFrame:
-        per_day = self.rows.sparkSession.createDataFrame(self._fetches_per_day)
-        return self.rows.join(per_day, "feed_date").where(condition).select(*self.rows.columns)
+    def _fetch_times(self) -> dict[date, list[datetime]]:
+        per_day = self.rows.groupBy("feed_date").agg(F.sort_array(F.collect_set("fetched_at")).alias("times"))
+        return {day["feed_date"]: day["times"] for day in per_day.toArrow().sort_by("feed_date").to_pylist()}
+
+    def _downloads(self, times: Mapping[date, datetime]) -> Downloads:
+        chosen = from_records(self.rows.sparkSession, times.items(), "feed_date date, fetched_at timestamp")
+        of_days = self.rows.where(among_days(F.col("feed_date"), times))
+        return Downloads(list(times), of_days.join(chosen, chosen.columns, "left_semi"))

@@ -5,14 +5,15 @@ Jobs that store tables do so in a new scratch location and return what they stor
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import days_between
 from millrace.plans.quakes import marts
 from millrace.plans.quakes.feed import ArchivedFeed, Downloads
-from millrace.plans.quakes.store import OPERATIONAL_COLUMNS, QuakeStore
+from millrace.plans.quakes.store import OPERATIONAL_COLUMNS, QuakeStore, republish
 from millrace.session import scratch_folder
 from millrace.sources.datasets import load_table
 from millrace.sources.tables import append_audit
@@ -34,12 +35,18 @@ def _before_and_after(archive: DataFrame, instant: datetime) -> tuple[DataFrame,
     return archive.where(earlier), archive.where(~earlier)
 
 
-def _store_with_all_downloads(spark: SparkSession, data_dir: str) -> QuakeStore:
-    store, feed = _new_store(spark), ArchivedFeed(_archive(spark, data_dir))
-    store.load(Downloads(feed.calendar(), feed.rows), append=True)
+def _append_downloads(store: QuakeStore, rows: DataFrame) -> QuakeStore:
+    store.load(Downloads(ArchivedFeed(rows).calendar(), rows), append=True)
     return store
 
 
+def _chosen_days(start: date | None, end: date | None) -> list[date] | None:
+    """All days without a ``start``; else that day alone, or all from it up to but excluding ``end``."""
+    if start is None and end is not None:
+        raise ValueError("a range of days needs its start")
+    return start and (days_between(start, end) if end else [start])
+
+
 def operational_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every download and append it from the lake to the all-text operational table."""
     store = _new_store(spark)
@@ -63,20 +70,40 @@ def operational_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.join(stored, "load_date").select("load_date", "load_count", "stored_rows", replaced, "stored_ids")
 
 
-def daily_count_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish from the operational table the number of rows per event day."""
-    store = _store_with_all_downloads(spark, data_dir)
-    store.publish_counts(store.daily_figures())
+def daily_count_mart(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Publish from the operational table the number of rows per event day, for all days or a range."""
+    store = _append_downloads(_new_store(spark), _archive(spark, data_dir))
+    store.publish_counts(store.daily_figures(_chosen_days(start, end)))
     return store.count_mart.read()
 
 
-def daily_mean_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish from the operational table the mean magnitude of each day whose magnitudes are readable."""
-    store = _store_with_all_downloads(spark, data_dir)
-    store.publish_means(store.daily_figures())
+def daily_mean_mart(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Publish the mean magnitude of each day whose magnitudes are readable, for all days or a range."""
+    store = _append_downloads(_new_store(spark), _archive(spark, data_dir))
+    store.publish_means(store.daily_figures(_chosen_days(start, end)))
     return store.mean_mart.read()
 
 
+def range_republish(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2026, 4, 1),
+    end: date = date(2026, 4, 24),
+    first_run: datetime = datetime(2026, 4, 15, tzinfo=UTC),
+) -> DataFrame:
+    """Both marts as published at ``first_run``, with a range of days published again after the later downloads."""
+    location = scratch_folder(spark, "quakes")
+    earlier, later = _before_and_after(_archive(spark, data_dir), first_run)
+    store = _append_downloads(QuakeStore(spark, location), earlier)
+    store.publish(store.daily_figures())
+    _append_downloads(store, later)
+    return republish(spark, location, start, end)
+
+
 def mart_replace_dates(spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN) -> DataFrame:
     """A daily mart in which each later download replaces the row of its own date."""
     store = _new_store(spark)

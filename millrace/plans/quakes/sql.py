@@ -69,3 +69,15 @@ QUALITY_AUDIT = f"""{QUAKE_STEPS}, metrics AS (
 )
 SELECT *, if(metric_value = 0, 'pass', 'fail') AS status
 FROM (UNPIVOT metrics ON COLUMNS(* EXCLUDE (feed_date)) INTO NAME check_name VALUE metric_value)"""
+
+REPUBLISHED_RANGE = f"""{QUAKE_STEPS}, days AS (
+    SELECT event_date AS date, event_date >= DATE '2026-04-01' AND event_date < DATE '2026-04-24' AS in_range,
+        count(*) AS new_count, avg(magnitude) AS new_avg, bool_or(bad_magnitude) AS fails,
+        count(*) FILTER (early) AS old_count,
+        CASE WHEN NOT bool_or(bad_magnitude AND early) THEN avg(magnitude) FILTER (early) END AS old_avg
+    FROM (SELECT *, fetched_at < TIMESTAMPTZ '2026-04-15 00:00:00+00' AS early FROM listings)
+    WHERE event_date IS NOT NULL GROUP BY event_date
+)
+SELECT date, if(in_range, new_count, old_count) AS count, if(in_range AND NOT fails, new_avg, old_avg) AS avg,
+    CASE WHEN NOT in_range THEN 'kept' WHEN fails THEN 'avg_failed' ELSE 'published' END AS outcome
+FROM days WHERE in_range OR old_count > 0"""

@@ -18,7 +18,7 @@ from millrace.plans.quakes.feed import FIELDS, HEADER, ArchivedFeed, CsvFeed, Do
 from millrace.session import cached, side_by_side
 from millrace.sources.datasets import from_records
 from millrace.sources.keyed import KeyedTable
-from millrace.sources.tables import DailyTable
+from millrace.sources.tables import DailyTable, ParquetTable
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +47,8 @@ class QuakeStore:
             f"load_date date not null, event_date date, {_as_text(OPERATIONAL_COLUMNS)}",
             "load_date",
         )
+        # Which loads have, or once had, events of which day. Publishing a day opens only those loads.
+        self.loads_by_day = ParquetTable(spark, f"{location}/loads_by_day", "event_date date, load_date date")
         self.count_mart = DailyTable(spark, f"{location}/daily_count", "date date, count bigint", "date")
         self.mean_mart = DailyTable(spark, f"{location}/daily_mean", "date date, avg double", "date")
         self.download_mart = DailyTable(
@@ -90,6 +92,7 @@ class QuakeStore:
             event_date().alias("event_date"),
             *(null_if_empty(F.col(field)).alias(name) for field, name in zip(FIELDS, OPERATIONAL_COLUMNS)),
         )
+        self.loads_by_day.append(rows.select("event_date", "load_date").distinct())
         if append:
             self.operational.append(rows)
         else:
@@ -102,7 +105,12 @@ class QuakeStore:
         depend on how many days are caught up together.
         """
         day = F.col("event_date")
-        events = self.operational.read().where(day.isNotNull() if days is None else among_days(day, days))
+        if days is None:
+            events = self.operational.read().where(day.isNotNull())
+        else:
+            noted = self.loads_by_day.read().where(among_days(day, days)).select("load_date").distinct()
+            loads = {load for (load,) in noted.collect()} & set(self.operational.days())
+            events = self.operational.read_days(loads).where(among_days(day, days))
         return marts.daily_figures(events if with_later_loads else events.where(F.col("load_date") <= day))
 
     def publish_counts(self, figures: DataFrame) -> None:
@@ -121,6 +129,12 @@ class QuakeStore:
             log.warning("no mean for %s: unreadable magnitudes", ", ".join(map(str, failed)))
         return failed
 
+    def publish(self, figures: DataFrame) -> list[date]:
+        """Replace the dates of ``figures`` in both marts, and return the days whose mean fails."""
+        with cached(figures):
+            _, failed = side_by_side([partial(self.publish_counts, figures), partial(self.publish_means, figures)])
+        return failed
+
     def refresh_download_mart(self, rows: DataFrame) -> None:
         """Replace exactly the dates that the downloads in ``rows`` stage; an empty stage deletes nothing."""
         self.download_mart.replace_days_present(marts.stage_downloads(rows))
@@ -172,9 +186,20 @@ def run(
         downloads = feed.fetch(days)
         store.land(downloads)
         store.load_landed(downloads.days)
-        with cached(store.daily_figures(days, with_later_loads=False)) as figures:
-            side_by_side([partial(store.publish_counts, figures), partial(store.publish_means, figures)])
+        store.publish(store.daily_figures(days, with_later_loads=False))
         store.log_days(days)
         if on_loaded:
             on_loaded(days)
     return store.run_report()
+
+
+def republish(spark: SparkSession, location: str, start: date, end: date) -> DataFrame:
+    """Publish the days from ``start`` up to but excluding ``end`` from all their stored rows, however late.
+
+    Nothing is fetched or loaded, and other dates stay as they are. Returns both marts by date, with
+    the ``outcome``: ``published``, ``avg_failed`` where the earlier mean stays, or ``kept`` outside the range.
+    """
+    store, days, day = QuakeStore(spark, location), days_between(start, end), F.col("date")
+    failed = store.publish(store.daily_figures(days))
+    outcome = F.when(~among_days(day, days), "kept").when(among_days(day, failed), "avg_failed").otherwise("published")
+    return store.count_mart.read().join(store.mean_mart.read(), "date", "left").withColumn("outcome", outcome)

@@ -6,9 +6,11 @@ from functools import partial
 import pytest
 
 from millrace.plans.quakes import store
-from millrace.plans.quakes.feed import HEADER, CsvFeed
+from millrace.plans.quakes.feed import FIELDS, HEADER, ArchivedFeed, CsvFeed
+from millrace.plans.quakes.marts import audit_feed
 from millrace.plans.quakes.store import QuakeStore
-from tests.support import stopped_after, tuples
+from millrace.sources.datasets import from_dicts
+from tests.support import stopped_after, tuples, utc
 
 FIRST, SECOND, THIRD, END = (date(2026, 3, day) for day in (20, 21, 22, 23))
 
@@ -98,3 +100,67 @@ def test_a_scan_opens_no_day_outside_its_range(tmp_path, feed, serve):
     for day in (FIRST, THIRD):
         (tmp_path / f"from-{day}.csv").write_text("no header")
     assert tuples(feed.scan(SECOND, THIRD), "feed_date", "mag") == [(SECOND, None), (SECOND, 1.0)]
+
+
+def test_republishing_opens_only_loads_with_that_day_however_late_they_came(spark, tmp_path, feed, serve, tables):
+    weeks_later = date(2026, 4, 20)
+    for day in (FIRST, SECOND, THIRD):
+        serve(day, "1")
+    tables.load(feed.fetch([FIRST, SECOND, THIRD]))
+    tables.publish(tables.daily_figures())
+    serve(weeks_later, "3", of_day=FIRST)
+    serve(THIRD, "9", "9")
+    tables.load(feed.fetch([THIRD, weeks_later]))
+    opened = {path.split("/")[-2] for path in tables.daily_figures([FIRST]).inputFiles()}
+    assert opened == {f"load_date={FIRST}", f"load_date={weeks_later}"}
+    assert tuples(store.republish(spark, str(tmp_path / "store"), FIRST, SECOND)) == [
+        (FIRST, 2, 2.0, "published"),
+        (SECOND, 1, 1.0, "kept"),
+        (THIRD, 1, 1.0, "kept"),
+    ]
+
+
+def archive(spark, *listings):
+    """Feed rows from a day, the hour of April 1st at which it was fetched, and some fields."""
+    rows = [{"feed_date": day, "fetched_at": utc(2026, 4, 1, hour)} | fields for day, hour, fields in listings]
+    return from_dicts(spark, rows, f"feed_date date, fetched_at timestamp, {' string, '.join(FIELDS)} string")
+
+
+def test_every_download_of_a_day_is_replayed_alone_and_in_order(spark):
+    rows = archive(spark, *((FIRST, hour, {"id": f"e{hour}"}) for hour in (3, 0, 4, 1, 2)), (SECOND, 9, {"id": "x"}))
+    steps = [(downloads.days, tuples(downloads.rows, "id")) for downloads in ArchivedFeed(rows).replay()]
+    assert steps == [([FIRST, SECOND], [("e0",), ("x",)]), *(([FIRST], [(f"e{n}",)]) for n in range(1, 5))]
+
+
+def test_the_newest_revision_wins_even_if_it_was_fetched_first(spark, tables):
+    newer, older = {"id": "a", "updated": "2026-03-22", "mag": "2"}, {"id": "a", "updated": "2026-03-21", "mag": "1"}
+    tables.merge_events(archive(spark, (FIRST, 0, newer), (FIRST, 0, {"id": "b", "mag": "5"})), "early")
+    tables.merge_events(archive(spark, (FIRST, 1, older), (FIRST, 1, {"id": "b", "mag": "6"}), (FIRST, 1, {})), "late")
+    assert tuples(tables.events.read(), "id", "mag", "listing_count") == [("a", "2", 2), ("b", "6", 2)]
+
+
+def test_a_download_replaces_its_date_only_if_it_lists_that_date(spark, tables):
+    def event(day, hour, mag, of_day=None):
+        return day, hour, {"time": str(of_day or day), "mag": mag}
+
+    tables.refresh_download_mart(archive(spark, event(FIRST, 0, "1"), event(SECOND, 0, "2")))
+    later = event(FIRST, 1, "3"), event(FIRST, 1, "4"), event(SECOND, 1, "9", THIRD)
+    tables.refresh_download_mart(archive(spark, *later))
+    assert tuples(tables.download_mart.read(), "date", "event_count", "avg_mag") == [(FIRST, 2, 3.5), (SECOND, 1, 2.0)]
+
+
+def test_the_audit_of_a_day(spark):
+    listings = [
+        *[{"id": "a", "time": str(FIRST), "mag": "1"}] * 3,
+        {"id": "", "time": "noon", "mag": "M2"},
+        {"id": "b", "mag": "big"},
+        {"id": "c", "time": f"{FIRST}T23:30:00-01:00", "mag": ""},
+    ]
+    results = audit_feed(archive(spark, *((FIRST, 0, fields) for fields in listings)))
+    assert tuples(results, "check_name", "metric_value") == [
+        ("duplicate_event_ids", 1),
+        ("null_key_fields", 2),
+        ("outside_feed_date", 1),
+        ("unreadable_mag", 2),
+        ("unreadable_time", 1),
+    ]

@@ -10,6 +10,7 @@ STATEMENTS = {
     queries.operational_reload: sql.RELOAD_COUNTS,
     queries.daily_count_mart: sql.DAILY_COUNTS,
     queries.daily_mean_mart: sql.DAILY_MEANS,
+    queries.range_republish: sql.REPUBLISHED_RANGE,
     queries.mart_replace_dates: sql.DOWNLOAD_MART,
     queries.backfill: sql.BACKFILL_REPORT,
     queries.local_day_stats: sql.LOCAL_DAY_STATS,
