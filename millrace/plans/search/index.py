@@ -5,24 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import total
 from millrace.plans.search.analysis import Analyzer, simple_terms
 from millrace.session import materialised
 from millrace.sources.keyed import KeyedTable, refresh_summary
 
 INDEX_SCHEMA = "term string not null, sku string not null, term_count bigint not null, length bigint not null"
-VOCABULARY_SCHEMA = "term string not null, holders bigint, occurrences bigint"
-
-
-def _vocabulary(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("term").agg(F.count("*").alias("holders"), F.sum("term_count").alias("occurrences"))
+VOCABULARY_SCHEMA = "bucket int not null, term string not null, holders bigint, occurrences bigint"
 
 
 class TermIndex:
-    """One entry per term and product. Entries repeat the product's ``length``, which saves searches a join."""
+    """One entry per term and product. Entries repeat the product's ``length``, which saves searches a join.
+
+    Entries are stored in buckets of products, so a change rewrites only its products' buckets.
+    Files are sorted by term, so a search skips the pages of all other terms.
+    """
 
     def __init__(self, spark: SparkSession, path: str, analyzer: Analyzer = simple_terms):
-        self.table = KeyedTable(spark, f"{path}/entries", INDEX_SCHEMA, ["term", "sku"])
-        self.term_totals = KeyedTable(spark, f"{path}/vocabulary", VOCABULARY_SCHEMA, ["term"])
+        self.table = KeyedTable(
+            spark, f"{path}/entries", INDEX_SCHEMA, ["term", "sku"], split_by="sku", sorted_by="term"
+        )
+        self.term_totals = KeyedTable(
+            spark, f"{path}/vocabulary", VOCABULARY_SCHEMA, ["bucket", "term"], split_by="bucket", sorted_by="term"
+        )
         self.analyzer = analyzer
 
     def read(self) -> DataFrame:
@@ -30,13 +35,23 @@ class TermIndex:
         return self.table.read()
 
     def vocabulary(self) -> DataFrame:
-        """Per term, the products that have it and its occurrences; counted once after each change."""
-        refresh_summary(self.table, self.term_totals, _vocabulary)
-        return self.term_totals.read()
+        """Per term, the products that have it and its occurrences. A bucket is counted once after each change."""
+        refresh_summary(self.table, self.term_totals, self._totals_by_bucket)
+        by_term = self.term_totals.read().groupBy("term")
+        return by_term.agg(F.sum("holders").alias("holders"), F.sum("occurrences").alias("occurrences"))
+
+    def occurrences(self) -> int:
+        """The number of terms in all texts together."""
+        refresh_summary(self.table, self.term_totals, self._totals_by_bucket)
+        return self.term_totals.read().agg(total("occurrences")).first()[0]
 
     def build(self, products: DataFrame) -> None:
         """Index all products afresh."""
-        self._store(self._entries(products))
+        self.table.replace(self._entries(products))
+
+    def follow(self, products: KeyedTable) -> None:
+        """Index anew the buckets of a table of products, split by ``sku``, that changed since the last call."""
+        refresh_summary(products, self.table, self._entries)
 
     def refresh(self, changed: DataFrame) -> DataFrame:
         """Replace the entries of the ``changed`` products, analysing only those.
@@ -44,17 +59,18 @@ class TermIndex:
         Returns every term and sku whose count differs now, with ``old_count`` and ``new_count``.
         """
         changed = materialised(changed.select("sku", "name", "description", "tags"))
-        skus, before = changed.select("sku"), self.read()
+        buckets = self.table.periods_of(changed)
+        skus, before = changed.select("sku"), self.table.read(buckets)
         entries = materialised(self._entries(changed))
-        self._store(before.join(skus, "sku", "left_anti").unionByName(entries))
+        self.table.replace(before.join(skus, "sku", "left_anti").unionByName(entries), buckets)
 
         old = before.join(skus, "sku", "left_semi").select("term", "sku", F.col("term_count").alias("old_count"))
         new = entries.select("term", "sku", F.col("term_count").alias("new_count"))
         return old.join(new, ["term", "sku"], "full").fillna(0).where(F.col("old_count") != F.col("new_count"))
 
-    def _store(self, entries: DataFrame) -> None:
-        # In files sorted by term, a search skips the pages of all other terms.
-        self.table.replace(entries.sortWithinPartitions("term"))
+    def _totals_by_bucket(self, entries: DataFrame) -> DataFrame:
+        by_term = entries.groupBy(self.table.period_of_row().alias("bucket"), "term")
+        return by_term.agg(F.count("*").alias("holders"), F.sum("term_count").alias("occurrences"))
 
     def _entries(self, products: DataFrame) -> DataFrame:
         text = F.concat_ws(" ", "name", "description", "tags")

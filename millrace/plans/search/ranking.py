@@ -16,14 +16,12 @@ K1 = 1.2
 B = 0.75
 # In a list of top hits, scores that agree to this many decimals tie.
 TIE_DECIMALS = 6
-# A search with more terms than this rules out too few products for pruning to pay.
-LONG_SEARCH = 16
 
 
 def _weights(index: TermIndex, products: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``weight`` that each ``term`` in ``wanted``, a part of the vocabulary, adds to the score of a ``sku``."""
     product_count = products.count()
-    mean_length = index.vocabulary().agg(total("occurrences")).first()[0] / max(product_count, 1)
+    mean_length = index.occurrences() / max(product_count, 1)
     holders, count = F.col("holders"), F.col("term_count")
     rarity = F.log1p((product_count - holders + 0.5) / (holders + 0.5))
     saturated = (K1 + 1) * count / (count + K1 * (1 - B + B * F.col("length") / mean_length))
@@ -46,41 +44,68 @@ def search_phrase(index: TermIndex, products: DataFrame, phrase: str) -> DataFra
     return number_rows(hits, [F.desc("score"), "sku"], "position")
 
 
-def _contenders(weights: DataFrame, search_terms: DataFrame, limit: int) -> DataFrame:
-    """The pairs of ``search_id`` and ``sku`` that can be among the best ``limit`` (Turtle and Flood, 1995).
+def _best_first(score: str) -> list[Column]:
+    return [F.round(score, TIE_DECIMALS).desc(), F.asc("sku")]
 
-    Any one term's best products set a score that a top hit must reach. With a search's terms
-    ordered from the strongest, a product scores at most its weight for the first one it has plus
-    the best weights of those after it. Whatever falls short cannot rank, so a common term need
-    not pair every search with every product, and the result is still exact.
+
+def _tails(weights: DataFrame, search_terms: DataFrame, limit: int) -> DataFrame:
+    """Give each term of a search its ``place`` from the weakest, its ``tail`` and the weight ``needed``.
+
+    A tail is the set of a term and all weaker ones. Any one term's best products set a score that
+    a top hit must reach (Turtle and Flood, 1995). A product whose strongest term is this one must
+    have the ``needed`` weight for it, or not even the tail's best weights lift it that far.
     """
     leaders = top_per_group(weights, ["term"], [F.desc("weight")], limit).groupBy("term")
     bounds = leaders.agg(
         F.max("weight").alias("best"), total(F.when(F.col("position") == limit, F.col("weight"))).alias("assured")
     )
     search = Window.partitionBy("search_id")
-    weaker = search.orderBy("best", "term").rowsBetween(Window.unboundedPreceding, -1)
-    needed = F.max("assured").over(search) - F.coalesce(F.sum("best").over(weaker), F.lit(0)) - 2 / 10**TIE_DECIMALS
-    needs = materialised(search_terms.join(bounds, "term").withColumn("needed", needed).where("needed <= best"))
-    least_needs = materialised(needs.groupBy("term").agg(F.min("needed").alias("least")))
-    strong = weights.join(least_needs, "term").where("weight >= least")
-    return strong.join(needs, "term").where("weight >= needed").select("search_id", "sku").distinct()
+    tail = search.orderBy("best", "term").rowsBetween(Window.unboundedPreceding, 0)
+    from_weaker = F.sum("best").over(tail) - F.col("best")
+    return search_terms.join(bounds, "term").select(
+        "search_id",
+        "term",
+        "best",
+        F.count("*").over(tail).alias("place"),
+        F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "term")).over(tail) for seed in range(2))).alias("tail"),
+        (F.max("assured").over(search) - from_weaker - 2 / 10**TIE_DECIMALS).alias("needed"),
+    )
+
+
+def _leaders_of_tails(weights: DataFrame, tails: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` best products of each distinct ``tail`` among those with its strongest term, and their ``score``.
+
+    Common terms are weak, so they end up in tails that many searches share and that are ranked
+    once, by one of those searches. A tail of a single term needs only that term's own leaders.
+    """
+    by_tail = tails.where("needed <= best").groupBy("tail", "term", "place")
+    distinct = materialised(by_tail.agg(F.min("needed").alias("needed"), F.min("search_id").alias("search_id")))
+    single, longer = distinct.where("place = 1"), distinct.where("place > 1")
+    own_leaders = top_per_group(weights, ["term"], _best_first("weight"), limit).join(single, "term")
+
+    strong = weights.join(longer.groupBy("term").agg(F.min("needed").alias("least")), "term").where("weight >= least")
+    contenders = strong.join(longer, "term").where("weight >= needed").select("search_id", "sku").distinct()
+    matches = contenders.join(weights, "sku").join(tails.select("search_id", "term", "place"), ["search_id", "term"])
+    in_tail = Window.partitionBy("search_id", "sku").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    scores = matches.select("search_id", "place", "sku", F.sum("weight").over(in_tail).alias("score"))
+    leaders = top_per_group(scores.join(longer, ["search_id", "place"]), ["tail"], _best_first("score"), limit)
+    return leaders.select("tail", "sku", "score").union(own_leaders.select("tail", "sku", "weight"))
 
 
 def top_hits(index: TermIndex, products: DataFrame, searches: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` best hits for each ``search_id`` and ``search_text``; ties rank by sku.
 
-    A text is answered once however often it was asked.
+    A product's score is its score in the tail of its strongest term. Whatever is ahead of it there
+    is ahead of it in the whole search, so the leaders of a search's tails hold its exact top hits.
     """
     texts = searches.groupBy(F.col("search_text").alias("text")).agg(F.min("search_id").alias("search_id"))
     search_terms = materialised(index.analyzer(texts, "search_id"))
     wanted = materialised(index.vocabulary().join(search_terms.select("term").distinct(), "term"))
     weights = materialised(_weights(index, products, wanted))
 
-    is_long = F.col("length") > LONG_SEARCH
-    short, long = search_terms.where(~is_long), search_terms.where(is_long)
-    pruned = _contenders(weights, short, limit).join(short, "search_id").join(weights, ["term", "sku"])
-    scores = pruned.unionByName(weights.join(long, "term")).groupBy("search_id", "sku").agg(_score())
-    best = top_per_group(scores, ["search_id"], [F.round("score", TIE_DECIMALS).desc(), "sku"], limit)
+    tails = materialised(_tails(weights, search_terms, limit))
+    leaders = tails.join(_leaders_of_tails(weights, tails, limit), "tail")
+    scores = leaders.groupBy("search_id", "sku").agg(F.max("score").alias("score"))
+    best = top_per_group(scores, ["search_id"], _best_first("score"), limit)
     answers = best.join(texts, "search_id").select(F.col("text").alias("search_text"), "position", "sku", "score")
     return searches.join(answers, "search_text").select("search_id", "position", "sku", "score")

@@ -76,8 +76,21 @@ def test_a_very_long_text_is_indexed_to_its_end(spark, tmp_path):
 def test_stored_files_are_sorted_by_term(spark, tmp_path, products):
     index = TermIndex(spark, str(tmp_path))
     index.build(products.coalesce(1))
-    terms = [row.term for row in index.read().collect()]
-    assert terms == sorted(terms)
+    for path in index.read().inputFiles():
+        terms = [row.term for row in spark.read.parquet(path).collect()]
+        assert terms == sorted(terms)
+
+
+def test_terms_that_every_product_has_do_not_pair_all_searches_with_all_products(spark, tmp_path):
+    products = spark.range(20_000).selectExpr(
+        "format_string('P%05d', id) AS sku", "concat('black item w', id) AS name", "'' AS description", "'' AS tags"
+    )
+    requests = spark.range(10, 20_000).selectExpr("id AS search_id", "concat('item black w', id) AS search_text")
+    index = TermIndex(spark, str(tmp_path))
+    index.build(products)
+    # All pairs would be 400 million rows.
+    hits = tuples(top_hits(index, products, requests, 3), "search_id", "position", "sku")
+    assert hits == [(n, *hit) for n in range(10, 20_000) for hit in [(1, f"P{n:05}"), (2, "P00000"), (3, "P00001")]]
 
 
 def test_a_refreshed_index_equals_one_built_afresh(spark, tmp_path, products):
