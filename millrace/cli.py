@@ -30,6 +30,7 @@ from millrace.plans.shop.store import Shop
 from millrace.plans.shop.validation import read_documents, read_inbox
 from millrace.session import build_session
 from millrace.sources.database import SETTINGS_PREFIX, Database
+from millrace.sources.keyed import KeyedTable
 from millrace.sources.tables import save_snapshot
 from millrace.streaming import weather
 from millrace.streaming.batches import Pace
@@ -51,9 +52,14 @@ def command(job: Callable) -> Callable:
 
 @command
 def load_sensors(
-    spark: SparkSession, *, deliveries: str, warehouse: str, run_time: datetime | None = None, again: date | None = None
+    spark: SparkSession,
+    *,
+    deliveries: str,
+    warehouse: str,
+    run_time: datetime | None = None,
+    again: datetime | None = None,
 ):
-    """Load new sensor CSV files, and that of the day --again, into the fact table, both marts and the audit."""
+    """Load new sensor CSV files, and that delivered at --again, into the fact table, both marts and the audit."""
     return sensors.run(spark, deliveries, warehouse, run_time or datetime.now(UTC), again=[again] if again else [])
 
 
@@ -84,6 +90,12 @@ def backfill_quakes(spark: SparkSession, *, feed: str, lake: str, warehouse: str
     return quakes.QuakeStore(spark, warehouse, lake).backfill(CsvFeed(spark, feed), days_between(start, end))
 
 
+@command
+def publish_quakes(spark: SparkSession, *, warehouse: str, start: date, end: date):
+    """Publish the days up to the one before --end again, from the operational table into both marts."""
+    return quakes.republish(spark, warehouse, start, end)
+
+
 @command
 def stream_quakes(spark: SparkSession, *, arrivals: str, location: str, interval: str | None = None):
     """Keep daily earthquake figures current from arriving downloads."""
@@ -111,6 +123,22 @@ def update_shop(spark: SparkSession, *, updates: str, batch: str, shop: str, rep
     return workday.run(spark, spark.read.parquet(updates), batch, shop, reports, export=export)
 
 
+@command
+def run_shop(
+    spark: SparkSession,
+    *,
+    inbox: str,
+    updates: str,
+    batch: str,
+    shop: str,
+    reports: str,
+    clock: datetime,
+    export: str | None = None,
+):
+    """Take a named batch of inserts and updates, once, then expire carts and write the reports."""
+    return workday.run_with_inserts(spark, inbox, updates, batch, shop, reports, clock, export=export)
+
+
 @command
 def expire_carts(spark: SparkSession, *, shop: str, export: str | None = None, clock: datetime | None = None):
     """Remove the carts whose expiry time has come."""
@@ -134,9 +162,21 @@ def stream_orders(
 
 
 @command
-def index_products(spark: SparkSession, *, shop: str, index: str, export: str | None = None, stemmed: bool = False):
-    """Build the term table of the shop's products."""
-    TermIndex(spark, index, english_terms if stemmed else simple_terms).build(Shop(spark, shop, export).read(PRODUCTS))
+def index_products(
+    spark: SparkSession,
+    *,
+    shop: str,
+    index: str,
+    export: str | None = None,
+    stemmed: bool = False,
+    changes: bool = False,
+):
+    """Build the term table of the shop's products, or with --changes only catch it up with them."""
+    terms, stored = TermIndex(spark, index, english_terms if stemmed else simple_terms), Shop(spark, shop, export)
+    if changes:
+        terms.follow(stored.table(PRODUCTS))
+    else:
+        terms.build(stored.read(PRODUCTS))
 
 
 @command
@@ -204,6 +244,18 @@ def stream_scores(spark: SparkSession, *, model: str, arrivals: str, location: s
     return score_arriving_samples(spark, model, arrivals, location, Pace(interval))
 
 
+@command
+def export_table(spark: SparkSession, *, table: str, output: str):
+    """Write the current rows of a keyed table to a new folder of plain Parquet files."""
+    KeyedTable.for_reading(spark, table).read().write.parquet(output)
+
+
+@command
+def list_unused(spark: SparkSession, *, table: str):
+    """Print the folders that a keyed table no longer uses, for a retention job to delete while no job writes."""
+    return "\n".join(KeyedTable.for_reading(spark, table).unused_folders())
+
+
 def instant(text: str) -> datetime:
     """An ISO 8601 option value; UTC unless it has an offset."""
     parsed = datetime.fromisoformat(text)

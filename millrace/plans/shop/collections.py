@@ -15,7 +15,10 @@ OPEN_STATUSES = ("paid", "packed", "shipped")
 
 @dataclass(frozen=True, eq=False)
 class Collection:
-    """A kind of document. The first of ``unique_keys`` identifies it; ``dated_by`` splits its storage."""
+    """A kind of document. The first of ``unique_keys`` identifies it.
+
+    It is stored by the week of ``dated_by``, or without that by the hash of its key.
+    """
 
     name: str
     table: str

@@ -20,37 +20,39 @@ INSERTED = "inserted"
 LOADED = "loaded"
 
 
-def _claims(lines: DataFrame, collection: Collection) -> DataFrame:
+def claims(lines: DataFrame, collection: Collection) -> DataFrame:
+    """``line_id`` and the unique keys of the valid lines."""
     return lines.where("valid").select("line_id", *(f"document.{key}" for key in collection.unique_keys))
 
 
 def assess_reload(lines: DataFrame, collection: Collection) -> DataFrame:
     """Outcomes for filling an empty collection, where every earlier valid line blocks its keys."""
-    flags = with_first_flags(_claims(lines, collection), collection.unique_keys, "line_id").select("line_id", "first")
+    flags = with_first_flags(claims(lines, collection), collection.unique_keys, "line_id").select("line_id", "first")
     outcome = F.when(~F.col("valid"), INVALID).when(first_on_all_keys(), LOADED).otherwise("duplicate")
     return lines.join(flags, "line_id", "left").select(*lines.columns, outcome.alias("outcome"))
 
 
-def assess_inserts(lines: DataFrame, stored: DataFrame, collection: Collection) -> DataFrame:
+def assess_inserts(lines: DataFrame, claimed: DataFrame, stored: DataFrame, collection: Collection) -> DataFrame:
     """Outcomes of inserting the lines one by one after ``stored``. A refused line reserves no key.
 
+    ``claimed`` holds the lines' :func:`claims`. Only the stored keys among them go into any shuffle.
     A valid line that is refused gets ``duplicate_<key>`` for the first of its keys that was taken.
     """
     keys = collection.unique_keys
-    claims = _claims(lines, collection)
-    candidates = claims.groupBy(*keys).agg(F.min("line_id").alias("line_id"))
+    taken = {key: stored.select(key).join(claimed.select(key).distinct(), key, "left_semi") for key in keys}
+    candidates = claimed.groupBy(*keys).agg(F.min("line_id").alias("line_id"))
     for key in keys:
-        candidates = candidates.join(stored.select(key), key, "left_anti")
+        candidates = candidates.join(taken[key], key, "left_anti")
     accepted = accept_in_order(candidates, keys, "line_id") if len(keys) > 1 else candidates
 
     assessed = lines.join(accepted.select("line_id", F.lit(True).alias("_accepted")), "line_id", "left")
     outcome = F.when(~F.col("valid"), INVALID).when(F.col("_accepted"), INSERTED)
     for key in keys[:-1]:
         holders = accepted.select(key, F.col("line_id").alias("since")).unionByName(
-            stored.select(key), allowMissingColumns=True
+            taken[key], allowMissingColumns=True
         )
         held_earlier = F.isnull("since") | (F.col("since") < F.col("line_id"))
-        blocked = claims.join(holders, key).where(held_earlier).select("line_id", F.lit(True).alias(f"_held_{key}"))
+        blocked = claimed.join(holders, key).where(held_earlier).select("line_id", F.lit(True).alias(f"_held_{key}"))
         assessed = assessed.join(blocked, "line_id", "left")
         outcome = outcome.when(F.col(f"_held_{key}"), f"duplicate_{key}")
     return assessed.select(*lines.columns, outcome.otherwise(f"duplicate_{keys[-1]}").alias("outcome"))

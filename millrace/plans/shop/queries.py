@@ -18,7 +18,7 @@ from millrace.plans.shop.collections import CARTS, COLLECTIONS, CUSTOMERS, ORDER
 from millrace.plans.shop.store import Shop
 from millrace.plans.shop.updates import CART_UPDATER, ORDER_UPDATER, PRODUCT_UPDATER, UPDATERS
 from millrace.plans.shop.validation import addressed_to, store_validated
-from millrace.session import scratch_folder
+from millrace.session import accept_repeated_json_names, scratch_folder
 from millrace.sources.datasets import load_table
 from millrace.sources.tables import append_audit
 
@@ -35,6 +35,7 @@ def _load_all(spark: SparkSession, data_dir: str) -> dict[Collection, DataFrame]
 
 
 def _inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    accept_repeated_json_names(spark)
     return load_table(spark, data_dir, "shop_inbox")
 
 
@@ -132,6 +133,13 @@ def update_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return workday.run(spark, _updates(spark, data_dir), BATCH, location, reports_location, export=data_dir)
 
 
+def end_to_end_run(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
+    """Take all collections through inserts, updates and cart expiry to the reports, and count the changes."""
+    inputs = f"{data_dir}/shop_inbox.parquet", f"{data_dir}/shop_updates.parquet"
+    outputs = scratch_folder(spark, "shop"), scratch_folder(spark, "reports")
+    return workday.run_with_inserts(spark, *inputs, BATCH, *outputs, clock, export=data_dir)
+
+
 def collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of documents in each collection."""
     return reports.collection_counts(_load_all(spark, data_dir))
@@ -178,7 +186,7 @@ def customer_order_pages(spark: SparkSession, data_dir: str, page_rows: int = 50
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold and revenue per category, highest revenue first."""
-    return reports.category_revenue(*_load(spark, data_dir, ORDERS))
+    return reports.category_revenue(load_table(spark, data_dir, ORDERS.table, reports.REVENUE_FIELDS))
 
 
 def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from millrace.plans.shop.collections import OPEN_STATUSES, Collection
 
 # 2^14 registers give a standard error of about 0.8%.
 SKETCH_BITS = 14
+# All that `category_revenue` needs. Spark cannot prune the items by itself while it tests them for null.
+REVENUE_FIELDS = "items array<struct<category:string,quantity:int,unit_price_eur:int>>"
 
 
 def collection_counts(collections: Mapping[Collection, DataFrame]) -> DataFrame:
@@ -160,9 +162,15 @@ def customers_with_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def customers_with_order_pages(customers: DataFrame, orders: DataFrame, page_rows: int) -> DataFrame:
-    """As :func:`customers_with_orders`, in numbered pages, for customers too large for one row."""
+    """As :func:`customers_with_orders`, in numbered pages, for customers too large for one row.
+
+    Spark can split a large customer's pages over several tasks only in an inner join, so the
+    customers without orders are added separately.
+    """
     people = customers.select("customer_id", "email")
-    return _with_order_count(people.join(_order_pages(orders, page_rows), "customer_id", "left")).fillna(1, "page")
+    with_pages = people.join(_order_pages(orders, page_rows), "customer_id")
+    without_orders = people.join(orders.select("customer_id").distinct(), "customer_id", "left_anti")
+    return _with_order_count(with_pages.unionByName(without_orders, allowMissingColumns=True)).fillna(1, "page")
 
 
 def reorder_list(products: DataFrame, orders: DataFrame) -> DataFrame:

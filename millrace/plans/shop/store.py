@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from millrace.operators.projection import padded
 from millrace.plans.shop import reports
 from millrace.plans.shop.collections import CARTS, COLLECTIONS, Collection
-from millrace.plans.shop.inserts import INSERTED, LOADED, assess_inserts, assess_reload
-from millrace.plans.shop.updates import COUNTS_SCHEMA, UPDATE_SCHEMA, Updater
-from millrace.plans.shop.validation import INBOX_SCHEMA, validate
-from millrace.session import cached, materialised, side_by_side
+from millrace.plans.shop.inserts import INSERTED, LOADED, assess_inserts, assess_reload, claims
+from millrace.plans.shop.updates import COUNTS_SCHEMA, REFUSAL_SCHEMA, Updater
+from millrace.plans.shop.validation import INBOX_SCHEMA, addressed_to, content_name, validate
+from millrace.session import accept_repeated_json_names, cached, materialised, side_by_side, staged
 from millrace.sources.datasets import load_table
 from millrace.sources.keyed import KeyedTable
-from millrace.sources.tables import ParquetTable
+from millrace.sources.tables import BatchTable, ParquetTable
 
 log = logging.getLogger(__name__)
 
@@ -34,10 +34,12 @@ class Shop:
     """
 
     def __init__(self, spark: SparkSession, location: str, export: str | None = None):
+        accept_repeated_json_names(spark)
         self.spark = spark
         self.location = location
         self.export = export
-        self.refused_lines = ParquetTable(spark, f"{location}/refused_lines", REFUSED_LINE_SCHEMA)
+        self.refused_lines = BatchTable(spark, f"{location}/refused_lines", REFUSED_LINE_SCHEMA)
+        self.expired_carts = BatchTable(spark, f"{location}/expired_carts", "session_id string, expires_at timestamp")
         self._tables: dict[Collection, KeyedTable] = {}
 
     def table(self, collection: Collection) -> KeyedTable:
@@ -49,23 +51,23 @@ class Shop:
                 f"{self.location}/{collection.name}",
                 collection.schema,
                 [collection.key],
-                split_by=collection.dated_by,
+                split_by=collection.dated_by or collection.key,
                 period="week",
                 initial=None if exported is None else padded(exported, collection.schema),
             )
         return self._tables[collection]
 
-    def read(self, collection: Collection) -> DataFrame:
-        """A collection's current documents."""
-        return self.table(collection).read()
+    def read(self, collection: Collection, fields: str | None = None) -> DataFrame:
+        """A collection's current documents, with at least the part ``fields`` of their schema."""
+        return self.table(collection).read(fields=fields)
 
     def read_all(self) -> dict[Collection, DataFrame]:
         """The current documents of every collection."""
         return {collection: self.read(collection) for collection in COLLECTIONS}
 
     def refused_updates(self, batch: str, collection: Collection) -> ParquetTable:
-        """The updates of a batch that a collection refused."""
-        return ParquetTable(self.spark, f"{self.location}/updates/{batch}/{collection.name}/refused", UPDATE_SCHEMA)
+        """The updates of a batch that a collection refused, with the ``reason``."""
+        return ParquetTable(self.spark, f"{self.location}/updates/{batch}/{collection.name}/refused", REFUSAL_SCHEMA)
 
     def update_counts(self, batch: str, collection: Collection) -> ParquetTable:
         """One row on what became of a batch's updates for a collection."""
@@ -91,19 +93,34 @@ class Shop:
 
     @contextmanager
     def assess(self, inbox: DataFrame, collection: Collection) -> Iterator[DataFrame]:
-        """The collection's inbox lines, each with the ``outcome`` that inserting it would have."""
-        with cached(validate(inbox, collection)) as lines:
-            yield assess_inserts(lines, self.read(collection), collection)
+        """The collection's inbox lines, each with the ``outcome`` that inserting it would have.
 
-    def insert(self, inbox: DataFrame, collection: Collection) -> DataFrame:
-        """Add the collection's valid, new documents and keep the refused lines; return the assessed lines."""
+        The claimed keys are written out so that Spark knows their size. Those of a small batch
+        are then broadcast over the stored keys, which are scanned but not shuffled.
+        """
+        with cached(validate(inbox, collection)) as lines, staged(claims(lines, collection)) as claimed:
+            yield assess_inserts(lines, claimed, self.read(collection), collection)
+
+    def insert(self, inbox: DataFrame, collection: Collection, batch: str | None = None) -> DataFrame | None:
+        """Add the collection's valid, new documents and keep the refused lines; return the assessed lines.
+
+        A batch that the collection has taken before is skipped, and the result is then ``None``.
+        Without a name, a batch is known by its content.
+        """
+        table, batch = self.table(collection), batch or content_name(addressed_to(inbox, collection))
+        if table.version().has(label := f"inserts of {batch}"):
+            return None
         with self.assess(inbox, collection) as lines:
             assessed = materialised(lines)
         inserted = F.col("outcome") == INSERTED
-        self.refused_lines.append(assessed.where(~inserted))
-        self.table(collection).insert(assessed.where(inserted).select("document.*"))
+        self.refused_lines.add_once(assessed.where(~inserted), f"{batch}-{collection.name}")
+        table.insert(assessed.where(inserted).select("document.*"), label=label)
         return assessed
 
+    def refused_inserts(self, batch: str, collection: Collection) -> DataFrame:
+        """The lines of a named batch that a collection refused."""
+        return self.refused_lines.read(f"{batch}-{collection.name}")
+
     def update(self, updates: DataFrame, updater: Updater, batch: str) -> DataFrame | None:
         """Apply one collection's share of a named batch of updates, and return them assessed.
 
@@ -111,25 +128,30 @@ class Shop:
         so a batch that the collection has taken before is skipped, and the result is then ``None``.
         """
         collection, table = updater.collection, self.table(updater.collection)
-        if batch in table.version().labels:
+        if table.version().has(label := f"updates of {batch}"):
             return None
         stored = table.read()
-        assessed = updater.assess(updates, stored)
+        assessed = materialised(updater.assess(updates, stored))
         side_by_side(
             [
                 partial(self.update_counts(batch, collection).overwrite, updater.counts(assessed, stored)),
                 partial(self.refused_updates(batch, collection).overwrite, updater.refusals(assessed, stored)),
             ]
         )
-        table.merge(updater.changes(assessed), updater.apply, label=batch)
+        table.merge(updater.changes(assessed), updater.apply, label=label)
         log.info("batch %s: %s", batch, self.update_counts(batch, collection).read().first().asDict())
         return assessed
 
-    def expire_carts(self, clock: datetime) -> int:
-        """Remove the carts whose expiry time has come by ``clock``, and return how many there were."""
+    def expire_carts(self, clock: datetime, batch: str | None = None) -> int:
+        """Remove the carts whose expiry time has come by ``clock``, and return how many there were.
+
+        Under a ``batch`` name their ids are first noted, once, in ``expired_carts``.
+        """
         table, is_live = self.table(CARTS), reports.is_live(clock)
         expired = table.read().where(~is_live)
-        count, periods = expired.count(), table.periods_of(expired)
-        table.replace(table.read(periods).where(is_live), periods)
-        log.info("%d carts expired", count)
+        if batch:
+            self.expired_carts.add_once(expired, batch)
+        by_period = dict(expired.groupBy(table.period_of_row()).count().collect())
+        table.replace(table.read(by_period).where(is_live), by_period)
+        log.info("%d carts expired", count := sum(by_period.values()))
         return count

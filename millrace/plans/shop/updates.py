@@ -20,12 +20,12 @@ from millrace.operators.merge import last_given, upsert_given_fields
 from millrace.operators.nesting import attach_whole_lists, nest_in_pages
 from millrace.plans.shop.collections import CARTS, ORDERS, PRODUCTS, Collection
 from millrace.plans.shop.validation import addressed_to
-from millrace.session import materialised
 
 UPDATE_SCHEMA = """
     update_id bigint, collection_name string, doc_key string, issued_at timestamp, stock_delta int, add_tag string,
     new_status string, note string, customer_id string, items array<struct<sku:string,quantity:int>>,
     expires_at timestamp"""
+REFUSAL_SCHEMA = f"{UPDATE_SCHEMA}, reason string"
 COUNTS_SCHEMA = """
     collection_name string, update_count bigint, matched_count bigint, upserted_count bigint,
     unmatched_count bigint, refused_count bigint"""
@@ -39,7 +39,7 @@ def _assess_product_updates(updates: DataFrame, products: DataFrame) -> DataFram
         F.col("doc_key").alias("key"), F.col("update_id").alias("order"), wide(F.col("stock_delta")).alias("amount")
     )
     openings = products.select(F.col("sku").alias("key"), wide(F.col("inventory.in_stock")).alias("opening"))
-    refused = materialised(refused_movements(movements, openings, *STOCK_RANGE))
+    refused = refused_movements(movements, openings, *STOCK_RANGE)
     flags = refused.select(F.col("order").alias("update_id"), F.lit(True).alias("refused"))
     return updates.join(flags, "update_id", "left").fillna(False, "refused")
 
@@ -115,6 +115,7 @@ class Updater:
     flag_refused: Callable[[DataFrame, DataFrame], DataFrame]
     reduce: Callable[[DataFrame], DataFrame]
     apply: Callable[[DataFrame, DataFrame], DataFrame]
+    refusal_reason: str | None = None
     creates_documents: bool = False
 
     def assess(self, updates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -126,9 +127,10 @@ class Updater:
         return self.reduce(assessed.where(F.isnotnull("doc_key") & ~F.col("refused")))
 
     def refusals(self, assessed: DataFrame, stored: DataFrame) -> DataFrame:
-        """The assessed updates that a stored document refused."""
+        """The assessed updates that a stored document refused, with the ``reason``."""
         stored_keys = stored.select(F.col(self.collection.key).alias("doc_key"))
-        return assessed.where("refused").join(stored_keys, "doc_key", "left_semi")
+        refused = assessed.where("refused").join(stored_keys, "doc_key", "left_semi")
+        return refused.withColumn("reason", F.lit(self.refusal_reason))
 
     def counts_per_key(self, assessed: DataFrame) -> DataFrame:
         """``update_count`` and ``refused_count`` for each key that the assessed updates name."""
@@ -154,9 +156,9 @@ class Updater:
 
 
 # Stock moves within its range, the change time is set, and a tag is added unless it is there.
-PRODUCT_UPDATER = Updater(PRODUCTS, _assess_product_updates, _product_changes, _change_products)
+PRODUCT_UPDATER = Updater(PRODUCTS, _assess_product_updates, _product_changes, _change_products, "stock_out_of_range")
 # An allowed status is set and appended to the order's history.
-ORDER_UPDATER = Updater(ORDERS, _assess_order_updates, _order_changes, _change_orders)
+ORDER_UPDATER = Updater(ORDERS, _assess_order_updates, _order_changes, _change_orders, "invalid_status")
 # Only the given fields are set, and an unknown session is created.
 CART_UPDATER = Updater(CARTS, _assess_cart_updates, _cart_changes, _change_carts, creates_documents=True)
 UPDATERS = (PRODUCT_UPDATER, ORDER_UPDATER, CART_UPDATER)

@@ -20,8 +20,12 @@ class InvalidDocumentError(ValueError):
 
 
 def read_inbox(spark: SparkSession, path: str) -> DataFrame:
-    """Read inbox lines from JSON Lines files. A document may be broken, its envelope may not."""
-    return spark.read.schema(INBOX_SCHEMA).json(path, mode="FAILFAST")
+    """Read inbox lines from JSON Lines files, or from Parquet if ``path`` ends in ``.parquet``.
+
+    A document may be broken, its envelope may not.
+    """
+    reader = spark.read.schema(INBOX_SCHEMA)
+    return reader.parquet(path) if path.rstrip("/").endswith(".parquet") else reader.json(path, mode="FAILFAST")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +44,13 @@ def addressed_to(lines: DataFrame, collection: Collection) -> DataFrame:
     return lines.where(F.col("collection_name") == collection.name)
 
 
+def content_name(inbox: DataFrame) -> str:
+    """A name that two batches of inbox lines share only if they hold the same lines."""
+    digest = F.sum(F.xxhash64("line_id", "collection_name", "doc").cast("decimal(38,0)"))
+    count, total = inbox.agg(F.count("*"), digest).first()
+    return f"{count}-lines-{int(total or 0) % 2**64:016x}"
+
+
 def validate(inbox: DataFrame, collection: Collection) -> DataFrame:
     """The collection's lines with ``valid``, ``bad_fields`` and, if valid, the typed ``document``."""
     decoded = decode_json(addressed_to(inbox, collection), "doc", collection.schema, "document")

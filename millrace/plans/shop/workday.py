@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.plans.search.index import TermIndex
 from millrace.plans.search.ranking import search_phrase
 from millrace.plans.shop import reports
-from millrace.plans.shop.collections import CUSTOMERS, ORDERS, PRODUCTS
+from millrace.plans.shop.collections import CARTS, COLLECTIONS, CUSTOMERS, ORDERS, PRODUCTS
+from millrace.plans.shop.inserts import INVALID
 from millrace.plans.shop.store import Shop
-from millrace.plans.shop.updates import UPDATERS
+from millrace.plans.shop.updates import UPDATE_SCHEMA, UPDATERS
+from millrace.plans.shop.validation import read_inbox
 from millrace.session import side_by_side
-from millrace.sources.tables import save_reports
+from millrace.sources.tables import save_reports, save_snapshot
 
 # What the session looks for unless it is told otherwise.
 CITY = "Berlin"
@@ -50,17 +54,71 @@ def run(
     save_reports(first_look, reports_location)
 
     side_by_side(partial(shop.update, updates, updater, batch) for updater in UPDATERS)
-    counts = [shop.update_counts(batch, updater.collection).read() for updater in UPDATERS]
-
-    customers, products, orders = before[CUSTOMERS], shop.read(PRODUCTS), shop.read(ORDERS)
-    index = TermIndex(spark, f"{location}/terms")
-    index.build(products)
-    after_changes = {
-        "update_counts": reduce(DataFrame.union, counts),
-        "category_revenue": reports.category_revenue(orders),
+    after_changes = _closing_reports(shop, batch, phrase)
+    save_reports(after_changes, reports_location)
+    return after_changes["open_orders"]
+
+
+def run_with_inserts(
+    spark: SparkSession,
+    inbox_location: str,
+    updates_location: str,
+    batch: str,
+    location: str,
+    reports_location: str,
+    clock: datetime,
+    *,
+    export: str | None = None,
+    phrase: str = PHRASE,
+) -> DataFrame:
+    """Insert the inbox, apply the updates, expire carts by ``clock`` and write the reports.
+
+    Returns for each collection what became of its lines, updates and documents. Every step is
+    recorded under the name ``batch``, so a run that is started again or repeated changes nothing twice.
+    """
+    shop, inbox = Shop(spark, location, export), read_inbox(spark, inbox_location)
+    updates = spark.read.schema(UPDATE_SCHEMA).parquet(updates_location)
+    side_by_side(partial(shop.insert, inbox, collection, batch) for collection in COLLECTIONS)
+    side_by_side(partial(shop.update, updates, updater, batch) for updater in UPDATERS)
+    shop.expire_carts(clock, batch)
+    save_reports(_closing_reports(shop, batch, phrase), reports_location)
+    return save_snapshot(_changes(shop, inbox, batch), reports_location, "changes")
+
+
+def _update_counts(shop: Shop, batch: str) -> DataFrame:
+    return reduce(DataFrame.union, (shop.update_counts(batch, updater.collection).read() for updater in UPDATERS))
+
+
+def _closing_reports(shop: Shop, batch: str, phrase: str) -> dict[str, DataFrame]:
+    customers, orders = shop.read(CUSTOMERS), shop.read(ORDERS)
+    index = TermIndex(shop.spark, f"{shop.location}/terms")
+    index.follow(shop.table(PRODUCTS))
+    return {
+        "update_counts": _update_counts(shop, batch),
+        "category_revenue": reports.category_revenue(shop.read(ORDERS, reports.REVENUE_FIELDS)),
         "customer_revenue": reports.customer_revenue(orders, customers),
         "open_orders": reports.open_orders(orders, customers),
-        "search_hits": search_phrase(index, products, phrase),
+        "search_hits": search_phrase(index, shop.read(PRODUCTS), phrase),
     }
-    save_reports(after_changes, reports_location)
-    return after_changes["open_orders"]
+
+
+def _changes(shop: Shop, inbox: DataFrame, batch: str) -> DataFrame:
+    """One row per collection, added up from what the batch's steps have stored."""
+    refused = reduce(DataFrame.union, (shop.refused_inserts(batch, collection) for collection in COLLECTIONS))
+    invalid, applied = F.col("outcome") == INVALID, F.col("matched_count") - F.col("refused_count")
+    counts = [
+        inbox.groupBy("collection_name").agg(F.count("*").alias("line_count")),
+        refused.groupBy("collection_name").agg(
+            F.count_if(invalid).alias("invalid_count"), F.count_if(~invalid).alias("duplicate_count")
+        ),
+        _update_counts(shop, batch).withColumn("updated_count", applied),
+        shop.expired_carts.read(batch).agg(
+            F.lit(CARTS.name).alias("collection_name"), F.count("*").alias("expired_count")
+        ),
+    ]
+    changes = reports.collection_counts(shop.read_all())
+    for part in counts:
+        changes = changes.join(part, "collection_name", "left")
+    inserted = F.expr("line_count - invalid_count - duplicate_count AS inserted_count")
+    others = ["invalid_count", "duplicate_count", "updated_count", "upserted_count", "refused_count", "expired_count"]
+    return changes.fillna(0).select("collection_name", inserted, *others, "doc_count")

@@ -1,16 +1,19 @@
 """The jobs that change the shop's stored collections. All documents are made up for these tests."""
 
 import json
+import re
 
 import pytest
 
+from millrace.operators.projection import padded
 from millrace.plans.shop import workday
 from millrace.plans.shop.collections import CARTS, CUSTOMERS, ORDERS, PRODUCTS
 from millrace.plans.shop.store import Shop
 from millrace.plans.shop.validation import InvalidDocumentError, read_documents, read_inbox, store_validated
 from millrace.sources.keyed import KeyedTable
+from millrace.sources.tables import BatchTable
 from tests.shop_documents import customer, inbox, order, product, updates
-from tests.support import records, settings, stopped_after, tuples, utc
+from tests.support import final_plan, records, settings, stopped_after, tuples, utc
 
 CAMERA = product("CAM", "Wireless Camera", in_stock=8, tags=["streaming"])
 CART = {"session_id": "S1", "expires_at": "2026-04-30T00:00:00Z", "items": [{"sku": "CAM", "quantity": "1"}]}
@@ -60,6 +63,25 @@ def test_a_refused_customer_blocks_nobody_and_inserting_again_adds_nothing(spark
     assert tuples(shop.refused_lines.read(), "line_id") == [(1,), (3,)]
     shop.insert(lines, CUSTOMERS)
     assert tuples(shop.read(CUSTOMERS), "customer_id", "email") == [("C1", "one@example.org"), *sign_ups[::2]]
+    assert tuples(shop.refused_lines.read(), "line_id") == [(1,), (3,)]
+
+
+def test_a_crashed_insert_keeps_each_refusal_once(spark, shop):
+    lines = inbox(spark, ("orders", order("O1")), ("orders", order("O2")))
+    with stopped_after(BatchTable, "add_once"):
+        shop.insert(lines, ORDERS)
+    shop.insert(lines, ORDERS)
+    assert tuples(shop.read(ORDERS), "order_id") == [("O1",), ("O2",)]
+    assert tuples(shop.refused_lines.read(), "line_id", "outcome") == [(0, "duplicate_order_id")]
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_ids(spark, shop):
+    stored = spark.range(50_000).selectExpr("concat('O', id) AS order_id")
+    shop.table(ORDERS).replace(padded(stored, ORDERS.schema))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        with shop.assess(inbox(spark, ("orders", order("O2")), ("orders", order("new"))), ORDERS) as lines:
+            plan = final_plan(lines)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan) and not re.search("(SortMerge|ShuffledHash)Join", plan)
 
 
 def test_a_stopped_session_applies_each_update_once(spark, shop, tmp_path):

@@ -78,3 +78,14 @@ def test_buyer_estimates_are_close_to_the_exact_counts(spark, data_dir):
         assert row["line_count"] == lines
         assert row["buyers"] == pytest.approx(buyers, rel=0.05, abs=2)
         assert row["products"] == pytest.approx(products, rel=0.05, abs=2)
+
+
+def test_a_whole_run_accounts_for_every_line_and_document(spark, data_dir):
+    stored = dict(run_sql(sql.COLLECTION_COUNTS, data_dir)[1])
+    lines = dict(run_sql("SELECT collection_name, count(*) FROM shop_inbox GROUP BY 1", data_dir)[1])
+    changes = {row["collection_name"]: row for row in records(queries.end_to_end_run(spark, data_dir))}
+    assert changes.keys() == stored.keys()
+    assert changes["orders"]["inserted_count"] == len(run_sql(sql.INSERTED_ORDERS, data_dir)[1])
+    for name, row in changes.items():
+        assert row["inserted_count"] + row["invalid_count"] + row["duplicate_count"] == lines[name]
+        assert row["doc_count"] == stored[name] + row["inserted_count"] + row["upserted_count"] - row["expired_count"]

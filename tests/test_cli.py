@@ -59,6 +59,7 @@ def test_quake_commands(run, tmp_path, arrived):
     options = "--feed ~/{start}.csv --lake ~/lake --warehouse ~/warehouse --start 2026-03-20 --end 2026-03-22"
     assert "backfilled" in run(f"backfill-quakes {options}")
     assert "4.25" in run(f"load-quakes {options}")
+    assert "published" in run("publish-quakes --warehouse ~/warehouse --start 2026-03-20 --end 2026-03-21")
     arrived("quake_feed")
     run("stream-quakes --arrivals ~/arrivals --location ~/live")
     assert (tmp_path / "live" / "daily").is_dir()
@@ -73,6 +74,11 @@ def test_shop_and_search_commands(spark, run, tmp_path):
     run("insert-documents --inbox ~/second --shop ~/shop")
     run("update-shop --updates ~/updates --batch monday --shop ~/shop --reports ~/reports")
     assert run("expire-carts --shop ~/shop") == "1\n"
+    again = "--inbox ~/second --updates ~/updates --batch tuesday --clock 2026-05-01"
+    assert "duplicate_count" in run(f"run-shop {again} --shop ~/shop --reports ~/reports")
+    run("export-table --table ~/shop/products --output ~/plain")
+    assert [row.tags for row in spark.read.parquet(str(tmp_path / "plain")).collect()] == [["folding"]]
+    assert str(tmp_path / "shop" / "products" / "v2-") in run("list-unused --table ~/shop/products")
     run("index-products --shop ~/shop --index ~/terms --stemmed")
     assert "LAMP" in run("search-products --shop ~/shop --index ~/terms --stemmed --phrase folds")
 

@@ -10,7 +10,7 @@ from millrace.plans.patients import queries as patients
 from millrace.plans.search.analysis import simple_terms
 from millrace.plans.sensors import queries as sensors
 from millrace.plans.shop import queries as shop
-from millrace.plans.shop.reports import open_orders
+from millrace.plans.shop.reports import customers_with_order_pages, open_orders
 from tests.support import data_folder, final_plan, settings
 
 
@@ -59,14 +59,21 @@ def test_indexing_needs_no_shuffle(spark):
     assert "Exchange" not in final_plan(simple_terms(spark.range(9).withColumn("text", F.hex("id")), "id"))
 
 
-def test_the_orders_of_a_hot_customer_are_joined_by_several_tasks(spark):
-    orders = spark.range(30_000).selectExpr(
+def test_category_revenue_reads_three_item_fields(spark):
+    fields = "ReadSchema: struct<items:array<struct<category:string,quantity:int,unit_price_eur:int>>>"
+    assert fields in plan_of(shop.category_revenue, spark)
+
+
+@pytest.fixture
+def skewed_shop(spark):
+    """Customers and orders, a third of them one customer's, with Spark's size limits scaled down to match."""
+    orders = spark.range(180_000).selectExpr(
         "id AS order_id",
         "if(id % 3 = 0, 0, id) AS customer_id",
+        "timestamp_seconds(id) AS ordered_at",
         "'paid' AS status",
         "struct(id AS grand_total_eur) AS totals",
     )
-    customers = spark.range(30_000).selectExpr("id AS customer_id", "'' AS email")
     scaled_down = {
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -74,7 +81,17 @@ def test_the_orders_of_a_hot_customer_are_joined_by_several_tasks(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
     }
     with settings(spark, scaled_down):
-        assert "skew=true" in final_plan(open_orders(orders, customers))
+        yield spark.range(3_000).selectExpr("id AS customer_id", "'' AS email"), orders
+
+
+def test_the_orders_of_a_hot_customer_are_joined_by_several_tasks(skewed_shop):
+    customers, orders = skewed_shop
+    assert "skew=true" in final_plan(open_orders(orders, customers))
+
+
+def test_the_pages_of_a_hot_customer_end_in_several_tasks(skewed_shop):
+    pages = customers_with_order_pages(*skewed_shop, 50).withColumn("task", F.spark_partition_id())
+    assert len({page.task for page in pages.collect() if page.customer_id == 0}) > 3
 
 
 def test_no_task_numbers_a_whole_hot_key(spark):
