@@ -102,7 +102,7 @@ def _layouts(spark: SparkSession, entries: Sequence[files.Entry]) -> dict[files.
     """Have the executors look through the files. One row for each file comes back."""
     by_uri, layouts = {entry.uri: entry for entry in entries}, dict.fromkeys(entries, Layout())
     for uri, first_line, spans_lines in first_lines(spark, _literal_paths(entries)).collect() if entries else []:
-        header = tuple(next(csv.reader([first_line.removeprefix("﻿") + "\n"])))
+        header = tuple(next(csv.reader([first_line.removeprefix("\ufeff") + "\n"])))
         if not header:
             raise ValueError(f"{uri} begins with an empty line instead of a header")
         if header[-1].endswith("\n"):

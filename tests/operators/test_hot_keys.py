@@ -10,8 +10,9 @@ from millrace.operators.balances import refused_movements
 from millrace.operators.nesting import attach_whole_lists, nest_in_pages
 from millrace.operators.ordering import number_rows, number_within_key, split_hot_keys, with_previous_given
 from millrace.operators.unique import accept_in_order
+from millrace.session import settings
 from millrace.sources.datasets import from_records
-from tests.support import settings, tuples
+from tests.support import tuples
 
 
 @pytest.fixture(autouse=True)

@@ -10,10 +10,11 @@ from millrace.plans.shop import workday
 from millrace.plans.shop.collections import CARTS, CUSTOMERS, ORDERS, PRODUCTS
 from millrace.plans.shop.store import Shop
 from millrace.plans.shop.validation import InvalidDocumentError, read_documents, read_inbox, store_validated
+from millrace.session import settings
 from millrace.sources.keyed import KeyedTable
 from millrace.sources.tables import BatchTable
 from tests.shop_documents import customer, inbox, order, product, updates
-from tests.support import final_plan, records, settings, stopped_after, tuples, utc
+from tests.support import final_plan, records, stopped_after, tuples, utc
 
 CAMERA = product("CAM", "Wireless Camera", in_stock=8, tags=["streaming"])
 CART = {"session_id": "S1", "expires_at": "2026-04-30T00:00:00Z", "items": [{"sku": "CAM", "quantity": "1"}]}

@@ -8,11 +8,12 @@ from datetime import date
 
 import pytest
 
+from millrace.session import settings
 from millrace.sources import feed
 from millrace.sources.csv_files import MissingColumnsError, read_dated_csv
 from millrace.sources.csv_records import UnclosedQuoteError
 from tests.hostile import TEXTS
-from tests.support import settings, tuples
+from tests.support import tuples
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2026, 4, day) for day in (6, 7, 8))
 

@@ -116,19 +116,6 @@ def evaluate(spark, expression, values: list, data_type: str = "string") -> list
     return [result for _, result in tuples(rows.select("n", expression(F.col("value")).alias("result")))]
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stopped_after(owner, name: str, calls: int = 1):
     """Expect the block to be cut short by a crash right after the ``calls``-th call of a function or method."""

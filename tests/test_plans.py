@@ -11,7 +11,8 @@ from millrace.plans.search.analysis import simple_terms
 from millrace.plans.sensors import queries as sensors
 from millrace.plans.shop import queries as shop
 from millrace.plans.shop.reports import customers_with_order_pages, open_orders
-from tests.support import data_folder, final_plan, settings
+from millrace.session import settings
+from tests.support import data_folder, final_plan
 
 
 def plan_of(query, spark) -> str:
