@@ -55,11 +55,11 @@ def _joint_counts(votes: np.ndarray, mass: np.ndarray) -> np.ndarray:
 
 
 def _dependency_tree(counts: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the maximum spanning forest of the dependencies that are worth their parameters."""
+    """Each voter's parent in the maximum spanning forest of the agreements that are worth their parameters."""
     by_label = counts.sum(axis=(3, 4), keepdims=True)
     independent = counts.sum(axis=3, keepdims=True) * counts.sum(axis=4, keepdims=True) / by_label.clip(min=1e-12)
     likelihood_gain = (counts * np.log(counts.clip(min=1e-12) / independent.clip(min=1e-12))).sum(axis=(2, 3, 4))
-    gain = likelihood_gain - np.log(1 + by_label[0, 0].sum())
+    gain = likelihood_gain * (_correlations(counts) > 0) - np.log(1 + by_label[0, 0].sum())
     parents, best, waiting = np.full(len(gain), NO_PARENT), np.zeros(len(gain)), np.ones(len(gain), bool)
     while waiting.any():
         voter = np.where(waiting, best, -1).argmax()
@@ -81,13 +81,22 @@ def _prior_rates(sides: np.ndarray) -> np.ndarray:
     return np.where(sides[:, None] == np.arange(2), PRIOR_RATE_IF_RIGHT, PRIOR_RATE_IF_WRONG)
 
 
+def _no_worse_than_chance(fired: np.ndarray, seen: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Rates by voter, label and parent's vote, pooled over the labels where a vote would speak against its side."""
+    rates = fired / seen
+    contrary = (rates[:, 1] - rates[:, 0]) * (2 * sides - 1)[:, None] < 0
+    return np.where(contrary[:, None], fired.sum(axis=1, keepdims=True) / seen.sum(axis=1, keepdims=True), rates)
+
+
 def _maximise(votes: np.ndarray, mass: np.ndarray, sides: np.ndarray) -> LabelModel:
     voters, counts, prior = np.arange(len(sides)), _joint_counts(votes, mass), _prior_rates(sides)
     parents = _dependency_tree(counts)
     fired = votes.T @ mass + PRIOR_DOCUMENTS * prior
     alone = (fired / (mass.sum(axis=0) + PRIOR_DOCUMENTS))[:, :, None]
     by_parent = counts[voters, parents]
-    dependent = (by_parent[..., 1] + PRIOR_DOCUMENTS * alone) / (by_parent.sum(axis=3) + PRIOR_DOCUMENTS)
+    dependent = _no_worse_than_chance(
+        by_parent[..., 1] + PRIOR_DOCUMENTS * alone, by_parent.sum(axis=3) + PRIOR_DOCUMENTS, sides
+    )
     return LabelModel(
         sides=sides,
         positive_share=(mass[:, 1].sum() + PRIOR_DOCUMENTS * PRIOR_POSITIVE_SHARE) / (mass.sum() + PRIOR_DOCUMENTS),
@@ -105,8 +114,8 @@ def fit_label_model(votes: np.ndarray, documents: np.ndarray, labels: np.ndarray
     label from drifting to some other trait on which the voters agree.
     """
     known = ~np.isnan(labels)
-    emphasis = max(1.0, documents[~known].sum() / max(documents[known].sum(), 1))
-    weights = documents * np.where(known, 1.0, 1 / emphasis if known.any() else 1.0)
+    labelled, unlabelled = documents[known].sum(), documents[~known].sum()
+    weights = documents * np.where(known, 1.0, labelled / unlabelled if 0 < labelled < unlabelled else 1.0)
     lead = votes @ (2 * sides - 1)
     belief = np.where(lead > 0, 1 - 0.5**lead, 0.0)
     for _ in range(PASSES):

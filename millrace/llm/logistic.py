@@ -27,7 +27,8 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def fit_logistic(features: Features, targets: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The weights with the least cross-entropy to ``targets`` under an elastic net around ``start``.
 
-    Coordinate descent sweeps the features in use and admits the few others with the steepest slopes.
+    Feature 0 is the constant, which is free of the L1 penalty. Coordinate descent sweeps the
+    features in use and admits the few others with the steepest slopes.
     """
     order = np.argsort(features.column, kind="stable")
     row, column, value = (part[order] for part in features)
@@ -39,9 +40,10 @@ def fit_logistic(features: Features, targets: np.ndarray, start: np.ndarray) ->
         pull = np.where(change == 0, (np.abs(slopes) - L1_PENALTY) / scale, 0)
         admitted = [feature for feature in np.argsort(-pull, kind="stable")[:8] if pull[feature] > 0]
         before = change.copy()
-        for feature in [*admitted, *np.flatnonzero(change)]:
+        for feature in [0, *admitted, *np.flatnonzero(change)]:
             rows, values = row[bounds[feature] : bounds[feature + 1]], value[bounds[feature] : bounds[feature + 1]]
-            step = _newton_step(change[feature], values, sigmoid(margins[rows]), targets[rows])
+            penalty = L1_PENALTY if feature else 0.0
+            step = _newton_step(change[feature], penalty, values, sigmoid(margins[rows]), targets[rows])
             change[feature] += step
             margins[rows] += step * values
         if np.abs(change - before).max() < 1e-3:
@@ -49,10 +51,10 @@ def fit_logistic(features: Features, targets: np.ndarray, start: np.ndarray) ->
     return start + change
 
 
-def _newton_step(weight: float, values: np.ndarray, predicted: np.ndarray, targets: np.ndarray) -> float:
+def _newton_step(weight: float, l1: float, values: np.ndarray, predicted: np.ndarray, targets: np.ndarray) -> float:
     curvature = values**2 @ (predicted * (1 - predicted)) + L2_PENALTY
     unpenalised = weight - (values @ (predicted - targets) + L2_PENALTY * weight) / curvature
-    shrunk = np.sign(unpenalised) * max(abs(unpenalised) - L1_PENALTY / curvature, 0.0)
+    shrunk = np.sign(unpenalised) * max(abs(unpenalised) - l1 / curvature, 0.0)
     # The quadratic model of the loss holds only while no margin moves far.
     longest = 1 / np.abs(values).max()
     return float(np.clip(shrunk - weight, -longest, longest))

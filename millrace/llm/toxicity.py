@@ -9,7 +9,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,6 +29,8 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
 # With the mined ones they can cast 2**22 patterns of votes, which bounds what the label model collects.
 MAX_WRITTEN_VOTERS = 18
+# Until examples say otherwise: the log-odds of a text without any sign, and what a wholly accurate vote adds.
+PRIOR_MARGIN, PRIOR_VOTE_MARGIN = -3.0, 2.0
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,10 @@ class _FeatureSpace:
     def __len__(self) -> int:
         return 2 + len(self.voters) + len(self.stems)
 
+    @property
+    def vote_columns(self) -> np.ndarray:
+        return 2 + np.arange(len(self.voters))
+
     def of(self, texts: pa.Array) -> Features:
         words = Words.normalised(texts)
         length = np.log((words.counts + 10) / 300)
@@ -119,7 +124,9 @@ def _fit_to_votes(texts: DataFrame, panel: Panel) -> LabelModel:
     return fit_label_model(patterns, table["count"].to_numpy(), table["label"].to_numpy(), panel.sides)
 
 
-def _fit_classifier(examples: DataFrame, space: _FeatureSpace, positive_share: float) -> np.ndarray:
+def _fit_classifier(examples: DataFrame, space: _FeatureSpace, label_model: LabelModel) -> np.ndarray:
+    """Half of the examples are shown without their votes, or the classifier would only copy the label model."""
+
     def featurise(texts: pa.Array) -> Columns:
         row, column, value = space.of(texts)
         order = np.argsort(row, kind="stable")
@@ -131,9 +138,11 @@ def _fit_classifier(examples: DataFrame, space: _FeatureSpace, positive_share: f
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
     row = owners(columns.value_lengths().to_numpy())
     cells = Features(row, columns.flatten().to_numpy(), values.flatten().to_numpy())
+    shown = (row % 2 == 0) | ~np.isin(cells.column, space.vote_columns)
+    trust = (2 * label_model.sides - 1) * (2 * label_model.accuracies - 1).clip(min=0)
     start = np.zeros(len(space))
-    start[0] = math.log(positive_share / (1 - positive_share))
-    return fit_logistic(cells, table["target"].to_numpy(), start)
+    start[0], start[space.vote_columns] = PRIOR_MARGIN, PRIOR_VOTE_MARGIN / FULL_STRENGTH * trust[: len(space.voters)]
+    return fit_logistic(Features(*(part[shown] for part in cells)), table["target"].to_numpy(), start)
 
 
 def train_toxicity(
@@ -157,7 +166,7 @@ def train_toxicity(
     judged = annotate(_sample(texts, max_examples), posterior, "posterior double", _fold())
     examples = stored(judged.select("text", F.coalesce("label", "posterior").alias("target")))
     space = _FeatureSpace(tuple(voters), telling_stems(examples))
-    weights = _fit_classifier(examples, space, min(label_model.positive_share, THRESHOLD / 2))
+    weights = _fit_classifier(examples, space, label_model)
     return ToxicityModel(space, weights, panel.names, label_model)
 
 
