@@ -14,12 +14,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.llm.arrays import offsets_of, run_starts
-from millrace.session import materialised, setting, ship_library
+from millrace.operators.projection import with_columns_once
+from millrace.session import materialised, settings, ship_library
 
 # Array code needs some tens of bytes for a byte of text, so it is given this much text at a time.
 SLICE_BYTES = 1 << 19
 # What a row counts for besides its text, so that a slice of very short texts is bounded too.
 ROW_BYTES = 1 << 10
+# In force while a step is stored: free its shuffle files afterwards, split hot keys, send Python small batches.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -47,11 +54,20 @@ def unused_name() -> str:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into the shared folder, where they outlive executors, and free the shuffles behind them."""
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    """Compute ``rows`` into the shared folder, where they outlive executors, and read them back."""
+    with settings(rows.sparkSession, STEP_SETTINGS):
         return materialised(rows)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by ``key`` in such a way that Spark spreads a hot key over many tasks.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle. Passing the
+    summary's key through a generator hides that it is already partitioned, so it is shuffled again.
+    """
+    return rows.join(with_columns_once(summary, {key: F.col(key)}), key, how)
+
+
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive groups of rows with these sizes. Only its last row takes a group beyond ``limit``."""
     starts = run_starts(offsets_of(sizes)[:-1] // limit).tolist()
