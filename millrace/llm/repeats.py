@@ -36,6 +36,7 @@ from millrace.llm.frames import (
     attach,
     binaries,
     bytes_of,
+    join_summary,
     map_batches,
     row_key,
     sliced,
@@ -124,10 +125,10 @@ class _Search:
                 digest = _digests(data, start, length)
                 yield key, copies, start - offsets[owner], length, anchor.view(np.int64), digest, periodic
 
-        ddl = f"key {type_of(texts, 'key')}, copies long, origin long, length int, anchor long, digest long, periodic boolean"
-        with staged(map_batches(texts, locate, ddl)) as places:
+        ddl = "copies long, origin long, length int, anchor long, digest long, periodic boolean"
+        with staged(map_batches(texts, locate, f"key {type_of(texts, 'key')}, {ddl}")) as places:
             uses = places.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("uses"))
-            return stored(places.drop("periodic").join(uses.where("uses > 1"), "anchor", "left_semi"))
+            return stored(join_summary(places, uses.where("uses > 1"), "anchor").drop("periodic", "uses"))
 
     @staticmethod
     def _distinct_stretches(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -136,8 +137,10 @@ class _Search:
             F.sum("copies").alias("copies"), F.min(F.struct("key", "origin", "length")).alias("place")
         )
         variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants"))
-        request = F.struct(F.struct("anchor", "digest").alias("key"), "copies", "variants", "place.origin", "place.length")
-        requests = distinct.join(variants, "anchor").groupBy("place.key").agg(F.collect_list(request).alias("requests"))
+        stretch = F.struct("anchor", "digest").alias("key")
+        request = F.struct(stretch, "copies", "variants", "place.origin", "place.length")
+        by_text = join_summary(distinct, variants, "anchor").groupBy("place.key")
+        requests = by_text.agg(F.collect_list(request).alias("requests"))
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in sliced(batches, SUFFIX_ARRAY_BYTES):
@@ -148,7 +151,8 @@ class _Search:
                 yield key, binaries(content, offsets_of(length.to_numpy())), copies, variant_count
 
         sources = texts.select("key", "text").join(requests, "key").dropDuplicates(["key"])
-        return map_batches(sources, fetch, "key struct<anchor: long, digest: long>, text binary, copies long, variants long")
+        ddl = "key struct<anchor: long, digest: long>, text binary, copies long, variants long"
+        return map_batches(sources, fetch, ddl)
 
     def _scan(self, stretches: DataFrame) -> DataFrame:
         """Build suffix arrays over blocks of whole anchors and report their repeats by stretch."""
@@ -178,12 +182,13 @@ def repeat_groups(
     cover exactly the repeated bytes. A suffix array sees a long passage stretch by stretch, so
     groups that continue each other in all their places are joined. A passage comes as one maximal
     group unless a part of it has further occurrences; it may then be divided around that part.
-    Rows that are equal in id and text count as one place.
+    Only within a long run of one short pattern are occurrences that straddle two stretches left
+    out. Rows that are equal in id and text count as one place.
     """
     search = _Search(min_length, stretches_per_anchor, _every_occurrence, DataFrame.distinct)
     found = stored(search.in_documents(documents))
     firsts = found.groupBy("label").agg(F.min(F.struct("key", "start", "stop")).alias("first"))
-    shifted = found.join(firsts, "label").withColumn("shift", F.col("start") - F.col("first.start"))
+    shifted = join_summary(found, firsts, "label").withColumn("shift", F.col("start") - F.col("first.start"))
     # Groups continue each other only if their places lie alike, seen from the first one.
     groups = shifted.groupBy("label", "first.key", "first.start", "first.stop").agg(
         F.bit_xor(F.xxhash64("key", "shift")).alias("layout"), F.count("*").alias("n_occurrences")
