@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import stored
+from millrace.llm.frames import join_summary, stored
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -15,13 +15,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge to that end's least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return join_summary(edges, onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and its other lower neighbours, to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_least_neighbours(edges), "node").select(moved.alias("node"), F.col("least").alias("root"))
+    with_least = join_summary(edges, _least_neighbours(edges), "node")
+    return with_least.select(moved.alias("node"), F.col("least").alias("root"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

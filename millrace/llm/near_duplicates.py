@@ -35,6 +35,7 @@ from millrace.llm.frames import (
     Columns,
     annotate,
     attach,
+    join_summary,
     lists,
     map_batches,
     row_key,
@@ -68,7 +69,8 @@ def _sketches(texts: DataFrame, nearness: Nearness) -> DataFrame:
         keys = bucket_keys(signatures(sets, nearness.bands * nearness.band_size)[has_words], nearness.bands)
         return [lists(keys.ravel().view(np.int64), offsets_of(has_words * nearness.bands))]
 
-    return annotate(texts, sketch, "buckets array<long>").select("node", F.unhex(F.md5("text")).alias("digest"), "buckets")
+    sketched = annotate(texts, sketch, "buckets array<long>")
+    return sketched.select("node", F.unhex(F.md5("text")).alias("digest"), "buckets")
 
 
 def _spokes(sketches: DataFrame) -> DataFrame:
@@ -77,10 +79,11 @@ def _spokes(sketches: DataFrame) -> DataFrame:
     The centre is the member whose buckets are fullest: of a family of edited copies, the original.
     """
     postings = sketches.select("node", F.explode("buckets").alias("bucket"))
-    members = stored(postings.join(postings.groupBy("bucket").count().where("count > 1"), "bucket"))
+    members = stored(join_summary(postings, postings.groupBy("bucket").count().where("count > 1"), "bucket"))
     company = members.groupBy("node").agg(F.sum("count").alias("company"))
-    centres = members.join(company, "node").groupBy("bucket").agg(F.max(F.struct("company", "node")).node.alias("centre"))
-    return members.join(centres, "bucket").where("node != centre").drop("count")
+    centre = F.max(F.struct("company", "node"))["node"].alias("centre")
+    centres = members.join(company, "node").groupBy("bucket").agg(centre)
+    return join_summary(members, centres, "bucket").where("node != centre").drop("count")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
@@ -104,7 +107,7 @@ def _unsettled(spokes: DataFrame, roots: DataFrame) -> DataFrame:
     """``node`` and ``root`` of the members of buckets that, apart from their centre, span several classes."""
     members = spokes.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     divided = members.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("divided")).where("divided")
-    return members.join(divided, "bucket", "left_semi").select("node", "root").distinct()
+    return join_summary(members, divided, "bucket").select("node", "root").distinct()
 
 
 def _prefixes(texts: DataFrame, nearness: Nearness) -> DataFrame:
@@ -127,7 +130,8 @@ def _prefixes(texts: DataFrame, nearness: Nearness) -> DataFrame:
     )
     common_first = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")
     rest = F.sum("weight").over(common_first.rowsBetween(Window.unboundedPreceding, 0))
-    ranked = shingles.join(spread.where("crosses"), "shingle").select("shingle", "node", "family", "total", rest.alias("rest"))
+    crossing = join_summary(shingles, spread.where("crosses"), "shingle")
+    ranked = crossing.select("shingle", "node", "family", "total", rest.alias("rest"))
     return ranked.where(F.col("rest") >= (nearness.threshold - _ROUNDING) * F.col("total"))
 
 
@@ -159,15 +163,16 @@ def _classes(documents: DataFrame, nearness: Nearness) -> DataFrame:
     originals = sketches.groupBy("digest").agg(F.min("node").alias("node"), F.first("buckets").alias("buckets"))
     spokes = stored(_spokes(originals))
     involved = spokes.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
-    candidates = stored(texts.join(involved, "node", "left_semi").dropDuplicates(["node"]))
+    candidates = stored(texts.join(involved, "node").dropDuplicates(["node"]))
     roots = connected_components(_verified(spokes.select("node", "centre"), candidates, nearness))
 
     unsettled = stored(_unsettled(spokes, roots).join(candidates, "node"))
     pairs = _pairs_across_classes(stored(_prefixes(unsettled, nearness)), nearness.threshold)
     roots = connected_components(roots.union(_verified(pairs, candidates, nearness)))
 
-    copies = sketches.select(F.col("node").alias("key"), "digest").distinct().join(originals.drop("buckets"), "digest")
-    return copies.join(roots, "node", "left").select("key", F.coalesce("root", "node").alias("root"))
+    rows = sketches.select(F.col("node").alias("key"), "digest").distinct()
+    copies = join_summary(rows, originals.drop("buckets"), "digest")
+    return stored(copies.join(roots, "node", "left").select("key", F.coalesce("root", "node").alias("root")))
 
 
 def add_duplicate_class(documents: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
@@ -176,13 +181,12 @@ def add_duplicate_class(documents: DataFrame, nearness: Nearness = Nearness()) -
     Texts without words are grouped only with equal texts, null with empty. A null id sorts last.
     Rows that are equal in id and text get the same result.
     """
-    classes = _classes(documents, nearness)
-    is_duplicate = F.col("key") != F.col("root")
-    return attach(documents, classes.select("key", F.col("root.doc_id").alias("class_id"), is_duplicate.alias("is_duplicate")))
+    classes = _classes(documents, nearness).selectExpr("key", "root.doc_id AS class_id", "key != root AS is_duplicate")
+    return attach(documents, classes)
 
 
 def drop_near_duplicates(documents: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """Keep one unchanged row of each class of :func:`add_duplicate_class`: that with the least ``doc_id``."""
     key = unused_name()
     kept = _classes(documents, nearness).where("key = root").select(F.col("key").alias(key))
-    return documents.withColumn(key, row_key()).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    return documents.withColumn(key, row_key()).join(kept, key).dropDuplicates([key]).drop(key)
