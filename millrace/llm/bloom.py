@@ -8,7 +8,6 @@ is therefore never too low, and too high by ``d`` with a probability that falls
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 
@@ -37,8 +36,8 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 def _bit(entries: np.ndarray, attempt: int, bits: np.ndarray | np.uint64) -> np.ndarray:
     """One of an entry's places among ``bits`` bits, by double hashing."""
-    spread = (entries + (entries << 32) * np.uint64(attempt)) >> 32
-    return (spread * bits >> 32).astype(np.int64)
+    spread = entries * np.uint64(1 + (attempt << 32)) >> 32
+    return (spread * bits >> 32).view(np.int64)
 
 
 def _entries(keys: np.ndarray, level: int) -> np.ndarray:
@@ -72,14 +71,16 @@ class LogFrequencyFilter:
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The quantised count of each key."""
         shard = shard_of(keys, len(self.offsets) - 1)
-        origin, bits = self.offsets[shard], (np.diff(self.offsets)[shard] * 8).astype(np.uint64)
-        levels, present = np.zeros(len(keys), np.int8), np.flatnonzero(bits)
-        for level in count(1):
-            if not len(present) or level > HIGHEST_LEVEL:
-                return levels
-            entries = _entries(keys[present], level)
+        origins, sizes = self.offsets[shard] * 8, (np.diff(self.offsets)[shard] * 8).view(np.uint64)
+        levels, present = np.zeros(len(keys), np.int8), np.flatnonzero(sizes)
+        for level in range(1, HIGHEST_LEVEL + 1):
+            if not len(present):
+                break
+            entries, origin, size = _entries(keys[present], level), origins[present], sizes[present]
+            found = np.ones(len(present), np.uint8)
             for attempt in range(HASHES):
-                bit = _bit(entries, attempt, bits[present])
-                is_set = np.flatnonzero(self.data[origin[present] + (bit >> 3)] >> (bit & 7) & 1)
-                present, entries = present[is_set], entries[is_set]
+                bit = origin + _bit(entries, attempt, size)
+                found &= self.data.take(bit >> 3) >> (bit.astype(np.uint8) & 7)
+            present = present[np.flatnonzero(found)]
             levels[present] = level
+        return levels

@@ -36,8 +36,8 @@ from millrace.llm.frames import (
 from millrace.llm.words import AT_WHITESPACE, Words
 
 ORDER = 2
-TEXT_BYTES_PER_SHARD = 1 << 23
-KEYS_AT_ONCE = 1 << 21
+TEXT_BYTES_PER_SHARD = 1 << 22
+KEYS_AT_ONCE = 1 << 20
 MAX_BROADCAST_BYTES = 1 << 28
 END = mixed(np.zeros(1, np.uint64))[0]
 

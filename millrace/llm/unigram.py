@@ -16,7 +16,7 @@ from millrace.llm.words import AT_WHITESPACE, Words
 
 ADDED_COUNT = 0.1
 MAX_BROADCAST_TOKENS = 1 << 22
-COUNTED_BYTES_AT_ONCE = 1 << 22
+COUNTED_BYTES_AT_ONCE = 1 << 21
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
