@@ -20,7 +20,7 @@ from tests.support import records
 
 VOCABULARY = production_vocabulary()
 TOKENIZER, ENCODER = Tokenizer.from_str(VOCABULARY.definition), Encoder(VOCABULARY.definition)
-FRAGMENTS = [*"ab Z1.,!\n\t\r\0é防😀 \u0085 　", " ", "  ", "'s", "'ll", "<|endoftext|>", " the"]
+FRAGMENTS = [*"ab Z1.,!\n\t\r\0é防😀\u00a0\u0085 \u3000", " ", "  ", "'s", "'ll", "<|endoftext|>", " the"]
 TEXTS = [None, "", "same", "same", *(prose(number, number * 7 % 90) for number in range(60)), prose("long", 3000)]
 LENGTHS = st.lists(st.integers(1, 20), min_size=1, max_size=40)
 
