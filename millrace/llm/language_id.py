@@ -7,13 +7,13 @@ gives each language several centroids, so that its scripts and genres need not s
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import counted, eight_bytes_at, offsets_of, owners
@@ -128,13 +128,11 @@ def _inverse_document_frequencies(labelled: DataFrame, documents: int) -> np.nda
     return (1 + np.log((1 + documents) / (1 + frequencies))).astype(np.float32)
 
 
-def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The different texts of each language that have the lowest hashes. Only these texts are shuffled."""
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = drawn.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = F.broadcast(ranked.where(F.col("place") <= per_language))
-    return drawn.join(chosen, ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"])
+def _examples(labelled: DataFrame, texts_by_language: Mapping[str, int], per_language: int) -> DataFrame:
+    """Of each language, the different texts whose ``draw`` is so low that a few more than ``per_language`` are."""
+    shares = [F.lit(part) for lang, texts in texts_by_language.items() for part in (lang, 1.2 * per_language / texts)]
+    share = F.create_map(*shares).cast("map<string, double>")[F.col("lang")]
+    return labelled.where(F.col("draw") < share).dropDuplicates(["lang", "draw"])
 
 
 def fit_language_centroids(
@@ -149,12 +147,14 @@ def fit_language_centroids(
     ``examples_per_language`` different texts of each language, so a dominant language costs no
     more than a rare one. A language's radius takes in ``accepted_share`` of its examples.
     """
-    labelled = documents.select(F.col("lang").cast("string"), text().alias("text"))
+    draw = F.xxhash64(text()) / 2.0**64 + 0.5
+    labelled = documents.select(F.col("lang").cast("string"), text().alias("text"), draw.alias("draw"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    languages, rows = labelled.groupBy("lang").count().agg(F.count("*"), F.sum("count")).first()
-    if languages * centroids_per_language > MAX_CENTROIDS:
-        raise ValueError(f"{languages} languages need more than the {MAX_CENTROIDS} centroids that may be broadcast")
-    idf = _inverse_document_frequencies(labelled, rows or 0)
+    by_language = labelled.groupBy("lang").agg(F.count("*"), F.count_distinct("draw"))
+    sizes = by_language.limit(MAX_CENTROIDS + 1).collect()
+    if len(sizes) * centroids_per_language > MAX_CENTROIDS:
+        raise ValueError(f"so many languages need more than the {MAX_CENTROIDS} centroids that may be broadcast")
+    idf = _inverse_document_frequencies(labelled, sum(rows for _, rows, _ in sizes))
 
     def vectorise(texts: pa.Array) -> Columns:
         vectors = Vectors.of_grams(texts).tf_idf(idf)
@@ -162,7 +162,7 @@ def fit_language_centroids(
         return binaries(vectors.feature.astype(np.int32), offsets), binaries(vectors.value, offsets)
 
     def cluster(examples: pa.Table) -> pa.Table:
-        examples = examples.sort_by("draw")
+        examples = examples.sort_by("draw")[:examples_per_language]
         features, offsets = bytes_of(examples["features"].combine_chunks())
         values, _ = bytes_of(examples["values"].combine_chunks())
         rows = owners(np.diff(offsets) // 4)
@@ -172,7 +172,8 @@ def fit_language_centroids(
         language = {"lang": examples["lang"][0].as_py(), "radius": radius}
         return pa.Table.from_pylist([language | {"centroid": centroid.tobytes()} for centroid in centroids])
 
-    vectors = annotate(_examples(labelled, examples_per_language), vectorise, "features binary, values binary")
+    drawn = _examples(labelled, {lang: texts for lang, _, texts in sizes}, examples_per_language)
+    vectors = annotate(drawn, vectorise, "features binary, values binary")
     fitted = vectors.drop("text").groupBy("lang").applyInArrow(cluster, "lang string, radius double, centroid binary")
     table = fitted.toArrow().sort_by([("lang", "ascending"), ("centroid", "ascending")])
     centroids = np.frombuffer(b"".join(table["centroid"].to_pylist()), np.float32).reshape(-1, FEATURES)
