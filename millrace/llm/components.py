@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import join_summary, stored
+from millrace.llm.frames import STEP_SETTINGS, join_summary
+from millrace.session import Relay, settings
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -41,7 +42,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = stored(edges.where("node != root"))
-    while not _are_stars(edges):
-        edges = stored(_large_star(_small_star(edges)).distinct())
+    passes = Relay(links.sparkSession)
+    with settings(links.sparkSession, STEP_SETTINGS):
+        edges = passes.hand_over(edges.where("node != root"))
+        while not _are_stars(edges):
+            edges = passes.hand_over(_large_star(_small_star(edges)).distinct())
     return edges

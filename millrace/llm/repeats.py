@@ -143,12 +143,14 @@ class _Search:
         requests = by_text.agg(F.collect_list(request).alias("requests"))
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in sliced(batches, SUFFIX_ARRAY_BYTES):
+            for batch in batches:
                 data, offsets = bytes_of(batch["text"])
                 key, copies, variant_count, origin, length = batch["requests"].flatten().flatten()
                 start = np.repeat(offsets[:-1], pc.list_value_length(batch["requests"])) + origin.to_numpy()
-                content = data[ranges(start, length.to_numpy())]
-                yield key, binaries(content, offsets_of(length.to_numpy())), copies, variant_count
+                length = length.to_numpy()
+                for rows in slices(length):
+                    content = binaries(data[ranges(start[rows], length[rows])], offsets_of(length[rows]))
+                    yield key[rows], content, copies[rows], variant_count[rows]
 
         sources = texts.select("key", "text").join(requests, "key").dropDuplicates(["key"])
         ddl = "key struct<anchor: long, digest: long>, text binary, copies long, variants long"
