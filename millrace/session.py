@@ -28,13 +28,17 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     REPEATED_JSON_NAMES: "true",
+    # Noting the Python line of every column operation makes building a wide parser several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps run the same generated code again, which the default of 100 would evict in between.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 LIBRARY_ARCHIVE = "millrace-modules.zip"
 
 
-def build_session(name: str = "millrace", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str = "millrace", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; the jobs also run on any other classic one."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
 def accept_repeated_json_names(spark: SparkSession) -> None:
