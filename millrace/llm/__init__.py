@@ -2,7 +2,8 @@
 
 Every operator takes a DataFrame with the columns ``doc_id`` and ``text``. Unless it says otherwise:
 
-- a null text is treated as an empty one, and texts of any length are processed whole;
+- a null text is treated as an empty one, bytes that are not UTF-8 as U+FFFD, and texts of any
+  length are processed whole;
 - ``doc_id`` may be null or repeat, and every input row, repeated or not, gets a result;
 - functions named ``add_...`` keep all other columns and replace those named like their results;
 - an empty table gives an empty result.

@@ -2,30 +2,34 @@
 
 Texts are normalised to their words: A-Z is lower-cased, and all other ASCII characters but digits
 separate words. The automaton holds every window of consecutive words of the benchmark. It is
-broadcast, each document is scanned once, and nothing is shuffled.
+broadcast, each document is scanned once, and nothing is shuffled. Only a benchmark too large for a
+worker's memory is divided among several automata, each with a scan of its own.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import merged_spans
-from millrace.llm.frames import Columns, annotate, lists, unused_name
+from millrace.functions.numbers import total
+from millrace.llm.arrays import merged_spans, owners
+from millrace.llm.frames import Columns, annotate, lists, stored, unused_name
 from millrace.llm.words import AT_ASCII_PUNCTUATION, Words
 
 WINDOW_WORDS = 10
 # A byte of benchmark text lies in ten windows and so takes about 500 bytes of every worker's memory.
-MAX_BENCHMARK_BYTES = 4 << 20
-OVERLAP = "n_words long, n_hit long, item_ids array<string>, hit_spans array<struct<start: long, stop: long>>"
+BYTES_PER_AUTOMATON = 2 << 20
+SPANS = "array<struct<start: long, stop: long, first_word: long, n_words: long>>"
+OVERLAP = f"n_words long, n_hit long, item_ids array<string>, hit_spans {SPANS}"
 
 
 @dataclass(frozen=True)
@@ -53,16 +57,20 @@ class BenchmarkMatcher:
         sizes = np.array([pattern.count(" ") - 1 for pattern in items], np.int64)
         return cls(automaton, sizes, [frozenset(ids - {None}) for ids in items.values()])
 
-    def overlap(self, texts: pa.Array) -> Columns:
-        """The columns of ``OVERLAP`` for some texts."""
+    def overlap(self, texts: pa.Array, earlier_ids: pa.Array, earlier_spans: pa.Array) -> Columns:
+        """The columns of ``OVERLAP`` for some texts, including what other automata have found in them."""
         words = Words.split(texts, AT_ASCII_PUNCTUATION)
         first, stop, window = self._occurrences(words)
-        item_ids = [set() for _ in range(len(texts))]
+        item_ids = list(map(set, earlier_ids.to_pylist()))
         for owner, number in set(zip(words.owner[first].tolist(), window.tolist())):
             item_ids[owner] |= self.window_items[number]
-        first, stop = merged_spans(first, stop)
+
+        _, _, earlier_first, earlier_words = (field.to_numpy() for field in earlier_spans.flatten().flatten())
+        earlier_first = earlier_first + words.offsets[owners(earlier_spans.value_lengths().to_numpy())]
+        first, stop = merged_spans(np.append(first, earlier_first), np.append(stop, earlier_first + earlier_words))
+        fields = [*words.characters(first, stop), first - words.offsets[words.owner[first]], stop - first]
+        spans = pa.StructArray.from_arrays(fields, ["start", "stop", "first_word", "n_words"])
         hit_words = np.bincount(words.owner[first], stop - first, len(texts)).astype(np.int64)
-        spans = pa.StructArray.from_arrays(words.characters(first, stop), ["start", "stop"])
         return words.counts, hit_words, list(map(sorted, item_ids)), lists(spans, np.searchsorted(first, words.offsets))
 
     def is_clean(self, texts: pa.Array) -> np.ndarray:
@@ -88,40 +96,59 @@ def _spaced(words: Words) -> tuple[str, np.ndarray]:
     return " " + data.tobytes().decode("latin-1"), offsets
 
 
-def build_matcher(
-    benchmark: DataFrame,
-    text_columns: Sequence[str] = ("text",),
-    window: int = WINDOW_WORDS,
-    max_bytes: int = MAX_BENCHMARK_BYTES,
-) -> BenchmarkMatcher:
-    """Build the automaton from ``item_id`` and each of ``text_columns``, such as a question and its answer.
+@dataclass(frozen=True)
+class Benchmark:
+    """Test ``items`` with an ``item_id`` and ``text_columns``, such as a question and its answer.
 
     A null text has no windows. An item with a null id marks words but is never named, and rows
-    with the same id are one item. More than ``max_bytes`` of ids and texts are refused before
-    anything is collected: apply so large a benchmark in parts.
+    with the same id are one item.
     """
-    texts = F.explode(F.array(*(F.col(name).cast("string") for name in text_columns)))
-    items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).where("text != ''").distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"the benchmark has {size} bytes, more than the {max_bytes} that may be broadcast")
-    table = items.toArrow()
-    return BenchmarkMatcher.build(table["item_id"].to_pylist(), table["text"].combine_chunks(), window)
 
+    items: DataFrame
+    text_columns: Sequence[str] = ("text",)
+    window: int = WINDOW_WORDS
+    bytes_per_automaton: int = BYTES_PER_AUTOMATON
+
+    def matchers(self) -> Iterator[BenchmarkMatcher]:
+        """The automaton. The items are measured first, and too many are collected in parts, one at a time."""
+        each_text = F.explode(F.array(*(F.col(name).cast("string") for name in self.text_columns))).alias("text")
+        texts = self.items.select(F.col("item_id").cast("string"), each_text).where("text != ''").distinct()
+        size = texts.agg(total(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0]
+        parts = size // self.bytes_per_automaton + 1
+        for part in range(parts):
+            table = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+            yield BenchmarkMatcher.build(table["item_id"].to_pylist(), table["text"].combine_chunks(), self.window)
+
+
+def _in_turn(scan: Callable[[DataFrame, Broadcast], DataFrame], rows: DataFrame, benchmark: Benchmark) -> DataFrame:
+    """Scan with each automaton. The rows are stored in between, so that no worker holds two."""
+    for earlier, matcher in enumerate(benchmark.matchers()):
+        rows = scan(stored(rows) if earlier else rows, rows.sparkSession.sparkContext.broadcast(matcher))
+    return rows
 
-def add_overlap(documents: DataFrame, matcher: BenchmarkMatcher) -> DataFrame:
+
+def add_overlap(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
     """Add what each document shares with the benchmark.
 
     ``n_words`` counts its words and ``n_hit`` those inside any occurrence of a window. ``item_ids``
     names the items of those windows, sorted as strings. ``hit_spans`` are the passages that they
-    cover, as half-open ranges of code points of the original text. A null text has no words.
+    cover, as half-open ranges of code points of the original text and as runs of words. A null
+    text has no words.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(matcher)
-    return annotate(documents, lambda texts: shared.value.overlap(texts), OVERLAP)
+
+    def scan(rows: DataFrame, shared: Broadcast) -> DataFrame:
+        earlier = F.col("item_ids"), F.col("hit_spans")
+        return annotate(rows, lambda *columns: shared.value.overlap(*columns), OVERLAP, *earlier)
+
+    nothing_yet = {"item_ids": F.array().cast("array<string>"), "hit_spans": F.array().cast(SPANS)}
+    return _in_turn(scan, documents.withColumns(nothing_yet), benchmark)
 
 
-def drop_contaminated(documents: DataFrame, matcher: BenchmarkMatcher) -> DataFrame:
+def drop_contaminated(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
     """The documents in which no window occurs, unchanged. Null and empty texts stay."""
-    shared, clean = documents.sparkSession.sparkContext.broadcast(matcher), unused_name()
-    judged = annotate(documents, lambda texts: [shared.value.is_clean(texts)], f"{clean} boolean")
-    return judged.where(clean).drop(clean)
+
+    def scan(rows: DataFrame, shared: Broadcast) -> DataFrame:
+        clean = unused_name()
+        return annotate(rows, lambda texts: [shared.value.is_clean(texts)], f"{clean} boolean").where(clean).drop(clean)
+
+    return _in_turn(scan, documents, benchmark)

@@ -32,14 +32,14 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 
 def text() -> Column:
-    """A document's text; empty if it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """A document's text: empty if it is null, and with U+FFFD for any bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def row_key() -> Column:
     """What identifies a document even where ids are null or repeat. It sorts by ``doc_id``, nulls last."""
     # All fields are nullable, as they are once stored. A join then needs no cast and its partitioning can be reused.
-    unnamed, content = F.when(F.isnull("doc_id"), True), F.when(text() != "", F.xxhash64(text()))
+    unnamed, content = F.when(F.isnull("doc_id"), True), F.when(F.col("text") != "", F.xxhash64("text"))
     return F.struct(unnamed.alias("unnamed"), F.col("doc_id"), content.alias("content"))
 
 

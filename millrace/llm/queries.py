@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import toxicity
 from millrace.llm.balanced_packing import pack_by_cost
-from millrace.llm.decontamination import add_overlap, build_matcher
+from millrace.llm.decontamination import Benchmark, add_overlap
 from millrace.llm.frames import text
 from millrace.llm.language_id import add_language, fit_language_centroids
 from millrace.llm.language_model import add_log_probability, train_language_model
@@ -46,8 +46,8 @@ def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, how many words it shares with the benchmark, and a digest of the items they are from."""
-    matcher = build_matcher(load_table(spark, sf_dir, "benchmark"))
-    return add_overlap(load_table(spark, sf_dir, "documents"), matcher).select(
+    benchmark = Benchmark(load_table(spark, sf_dir, "benchmark"))
+    return add_overlap(load_table(spark, sf_dir, "documents"), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",

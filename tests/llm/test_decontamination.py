@@ -3,17 +3,17 @@
 import re
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm import queries, sql
-from millrace.llm.decontamination import BenchmarkMatcher, add_overlap, build_matcher, drop_contaminated
+from millrace.llm.decontamination import Benchmark, BenchmarkMatcher, add_overlap, drop_contaminated
 from millrace.sources.datasets import from_records
-from tests.llm.corpus import by_id, documents
+from tests.llm.corpus import by_id, documents, prose
 from tests.support import assert_matches_sql, data_folder
 
 TEXTS = st.lists(st.text(st.sampled_from("aAbé  ,\n"), max_size=30), min_size=1, max_size=5)
+SPAN = pa.struct(dict.fromkeys(["start", "stop", "first_word", "n_words"], pa.int64()))
 
 
 def _words(text):
@@ -36,30 +36,35 @@ def _overlap(text, items, window):
 @given(TEXTS, TEXTS, st.integers(1, 4))
 def test_equals_brute_force(texts, items, window):
     matcher = BenchmarkMatcher.build([str(number) for number in range(len(items))], pa.array(items), window)
-    n_words, n_hit, item_ids, _ = matcher.overlap(pa.array(texts))
+    nothing_yet = (pa.array([[]] * len(texts), pa.list_(element)) for element in (pa.string(), SPAN))
+    n_words, n_hit, item_ids, _ = matcher.overlap(pa.array(texts), *nothing_yet)
     assert list(zip(n_words, n_hit, item_ids)) == [_overlap(text, items, window) for text in texts]
 
 
 def test_questions_and_answers_are_found_at_their_place_in_the_original(spark):
     items = [(7, "What is the capital of Peru?", "Lima, of course"), (7, None, ""), (None, "anonymous item", None)]
-    benchmark = from_records(spark, items, "item_id int, question string, answer string")
-    matcher = build_matcher(benchmark, ["question", "answer"])
+    table = from_records(spark, items, "item_id int, question string, answer string")
+    benchmark = Benchmark(table, ["question", "answer"])
     texts = ["Été 😀 WHAT is\nthe  capital of PERU? It's LIMA - of course!", "Limaof course", "An anonymous item", None]
-    found = by_id(add_overlap(documents(spark, texts), matcher), "item_ids", "hit_spans")
-    assert [(ids, [text[slice(*span.values())] for span in spans]) for text, (ids, spans) in zip(texts, found)] == [
+    found = by_id(add_overlap(documents(spark, texts), benchmark), "item_ids", "hit_spans")
+    passages = [[text[span["start"] : span["stop"]] for span in spans] for text, (_, spans) in zip(texts, found)]
+    assert [(ids, hit) for (ids, _), hit in zip(found, passages)] == [
         (["7"], ["WHAT is\nthe  capital of PERU", "LIMA - of course"]),
         ([], []),
         ([], ["anonymous item"]),
         ([], []),
     ]
-    assert by_id(drop_contaminated(documents(spark, texts), matcher), "text") == ["Limaof course", None]
+    assert by_id(drop_contaminated(documents(spark, texts), benchmark), "text") == ["Limaof course", None]
 
 
-def test_an_empty_benchmark_hits_nothing_and_a_huge_one_is_refused(spark):
-    benchmark = from_records(spark, [(1, "one two three")], "item_id int, text string")
-    assert by_id(add_overlap(documents(spark, ["one two three"]), build_matcher(benchmark.limit(0))), "n_hit") == [0]
-    with pytest.raises(ValueError, match="broadcast"):
-        build_matcher(benchmark, max_bytes=5)
+def test_a_benchmark_in_parts_gives_the_same_hits_and_an_empty_one_none(spark):
+    words = prose("leaked", 60).split()
+    items = from_records(spark, [(n, " ".join(words[n:][:12])) for n in range(0, 48, 8)], "item_id int, text string")
+    corpus, in_parts = documents(spark, [" ".join(words), "clean"]), Benchmark(items, bytes_per_automaton=200)
+    whole = by_id(add_overlap(corpus, Benchmark(items)), "n_hit", "item_ids", "hit_spans")
+    assert [n_hit for n_hit, _, _ in whole] == [52, 0] and len(list(in_parts.matchers())) == 3
+    assert by_id(add_overlap(corpus, in_parts), "n_hit", "item_ids", "hit_spans") == whole
+    assert by_id(add_overlap(corpus, Benchmark(items.limit(0))), "n_hit") == [0, 0]
 
 
 def test_query_matches_sql(spark):

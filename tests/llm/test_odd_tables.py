@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from millrace.llm import queries
 from millrace.llm.fingerprints import add_fingerprint
+from millrace.llm.licenses import add_licenses
 from millrace.sources.datasets import from_records, load_table
 from tests.llm.corpus import prose
 from tests.support import records, tuples
@@ -84,3 +85,10 @@ def test_stages_keep_all_columns_and_the_stated_rows(spark, folder, stage, kept)
     assert result.dtypes == documents.dtypes
     expected = [] if documents.isEmpty() else [(doc_id, "extra", "extra") for doc_id in kept]
     assert tuples(result, "doc_id", "key", "score") == expected
+
+
+def test_bytes_that_are_not_utf8_stop_nothing(spark):
+    # Deliberately corrupted text, made up for this test.
+    documents = spark.sql("SELECT 1L AS doc_id, concat(string(x'c328ff'), ' All rights reserved') AS text")
+    assert tuples(add_licenses(documents), "dice") == [(1.0,)]
+    assert corpus_pipeline.pack(spark, documents, "").count() == 1
