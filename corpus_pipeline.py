@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.balanced_packing import pack_by_cost
-from millrace.llm.decontamination import build_matcher, drop_contaminated
+from millrace.llm.decontamination import Benchmark, drop_contaminated
 from millrace.llm.frames import stored
 from millrace.llm.near_duplicates import drop_near_duplicates
 from millrace.llm.queries import production_vocabulary, training_labels
@@ -41,7 +41,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
-    return drop_contaminated(docs, build_matcher(load_table(spark, sf_dir, "benchmark")))
+    return drop_contaminated(docs, Benchmark(load_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
