@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -224,12 +225,22 @@ def _probe_shards(documents: DataFrame, model: BloomLanguageModel) -> DataFrame:
                 keys = keys[first]
                 yield batch["key"].take(tokens.owner[ends[first]]), shard_of(keys, shards), keys.view(np.int64)
 
-    def probe(grams: pa.Table, shard: pa.Table) -> pa.Table:
-        bloom = LogFrequencyFilter.of_shard(b"".join(shard["bits"].to_pylist()))
-        return pa.table({"gram": grams["gram"], "level": bloom.levels(grams["gram"].to_numpy().view(np.uint64))})
-
     texts = documents.select(row_key().alias("key"), text().alias("text"))
     wanted = map_batches(texts, list_grams, f"key {type_of(texts, 'key')}, shard long, gram long")
-    by_shard = wanted.select("shard", "gram").distinct().groupBy("shard")
-    levels = by_shard.cogroup(model.filter_table.groupBy("shard")).applyInArrow(probe, "gram long, level byte")
-    return wanted.join(levels, "gram").groupBy("key").agg(F.collect_set(F.struct("gram", "level")).alias("answers"))
+    probes = wanted.select("shard", "gram").distinct().unionByName(model.filter_table, allowMissingColumns=True)
+    in_order = probes.repartition("shard").sortWithinPartitions("shard", F.isnull("bits"))
+    levels = map_batches(in_order, _answer_probes, "gram long, level byte")
+    answers = F.collect_set(F.struct("gram", "level")).alias("answers")
+    return stored(wanted.join(levels, "gram").groupBy("key").agg(answers))
+
+
+def _answer_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Stream through rows in which each shard's ``bits``, if it has any, precede its n-grams."""
+    current, bloom = None, None
+    for batch in batches:
+        shard = batch["shard"].to_numpy()
+        for start, stop in pairwise([*run_starts(shard), len(shard)]):
+            if shard[start] != current:
+                current, bloom = shard[start], LogFrequencyFilter.of_shard(batch["bits"][start].as_py() or b"")
+            grams = batch["gram"][start:stop].drop_null()
+            yield grams, bloom.levels(grams.to_numpy().view(np.uint64))
