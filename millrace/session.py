@@ -30,7 +30,8 @@ SETTINGS = {
     REPEATED_JSON_NAMES: "true",
     # Noting the Python line of every column operation makes building a wide parser several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Jobs of many steps run the same generated code again, which the default of 100 would evict in between.
+    # Jobs of many steps run the same generated code again. These let it be compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 LIBRARY_ARCHIVE = "millrace-modules.zip"
