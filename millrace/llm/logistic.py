@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-L1_PENALTY = 2.0
+L1_PENALTY = 5.0
 L2_PENALTY = 0.02
 SWEEPS = 100
 
@@ -24,26 +24,29 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def fit_logistic(features: Features, targets: np.ndarray, start: np.ndarray) -> np.ndarray:
+def fit_logistic(features: Features, targets: np.ndarray, importance: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The weights with the least cross-entropy to ``targets`` under an elastic net around ``start``.
 
-    Feature 0 is the constant, which is free of the L1 penalty. Coordinate descent sweeps the
-    features in use and admits the few others with the steepest slopes.
+    Each example counts ``importance`` times. Feature 0 is the constant, which is free of the L1
+    penalty. Coordinate descent sweeps the features in use and admits the few with the steepest slopes.
     """
     order = np.argsort(features.column, kind="stable")
     row, column, value = (part[order] for part in features)
     bounds = np.searchsorted(column, np.arange(len(start) + 1))
-    scale = np.sqrt(np.bincount(column, value**2, len(start))).clip(min=1e-9)
+    scale = np.sqrt(np.bincount(column, value**2 * importance[row], len(start))).clip(min=1e-9)
     change, margins = np.zeros(len(start)), np.bincount(row, value * start[column], len(targets)).astype(np.float64)
     for _ in range(SWEEPS):
-        slopes = np.bincount(column, value * (sigmoid(margins) - targets)[row], len(start))
+        slopes = np.bincount(column, value * (importance * (sigmoid(margins) - targets))[row], len(start))
         pull = np.where(change == 0, (np.abs(slopes) - L1_PENALTY) / scale, 0)
         admitted = [feature for feature in np.argsort(-pull, kind="stable")[:8] if pull[feature] > 0]
         before = change.copy()
         for feature in [0, *admitted, *np.flatnonzero(change)]:
             rows, values = row[bounds[feature] : bounds[feature + 1]], value[bounds[feature] : bounds[feature + 1]]
-            penalty = L1_PENALTY if feature else 0.0
-            step = _newton_step(change[feature], penalty, values, sigmoid(margins[rows]), targets[rows])
+            predicted, weighted = sigmoid(margins[rows]), values * importance[rows]
+            slope, curvature = weighted @ (predicted - targets[rows]), weighted @ (values * predicted * (1 - predicted))
+            step = _newton_step(change[feature], L1_PENALTY if feature else 0.0, slope, curvature)
+            # The quadratic model of the loss holds only while no margin moves far.
+            step /= max(1.0, np.abs(step * values).max(initial=0))
             change[feature] += step
             margins[rows] += step * values
         if np.abs(change - before).max() < 1e-3:
@@ -51,10 +54,7 @@ def fit_logistic(features: Features, targets: np.ndarray, start: np.ndarray) ->
     return start + change
 
 
-def _newton_step(weight: float, l1: float, values: np.ndarray, predicted: np.ndarray, targets: np.ndarray) -> float:
-    curvature = values**2 @ (predicted * (1 - predicted)) + L2_PENALTY
-    unpenalised = weight - (values @ (predicted - targets) + L2_PENALTY * weight) / curvature
-    shrunk = np.sign(unpenalised) * max(abs(unpenalised) - l1 / curvature, 0.0)
-    # The quadratic model of the loss holds only while no margin moves far.
-    longest = 1 / np.abs(values).max()
-    return float(np.clip(shrunk - weight, -longest, longest))
+def _newton_step(weight: float, l1: float, slope: float, curvature: float) -> float:
+    curvature += L2_PENALTY
+    unpenalised = weight - (slope + L2_PENALTY * weight) / curvature
+    return np.sign(unpenalised) * max(abs(unpenalised) - l1 / curvature, 0.0) - weight

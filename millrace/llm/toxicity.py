@@ -31,11 +31,15 @@ MAX_EXAMPLES = 20_000
 MAX_WRITTEN_VOTERS = 18
 # Until examples say otherwise: the log-odds of a text without any sign, and what a wholly accurate vote adds.
 PRIOR_MARGIN, PRIOR_VOTE_MARGIN = -3.0, 2.0
+# How many posterior labels a given label is worth.
+LABEL_IMPORTANCE = 5.0
+# A text that is shorter than usual is less likely to have a stem by chance, so its stems count for more.
+USUAL_WORDS, BREVITY_BONUS = 300, 0.15
 
 
 @dataclass(frozen=True)
 class _FeatureSpace:
-    """A constant, the text's length against a usual one, the written voters and then the stems."""
+    """A constant, the text's length, the written voters and then the stems."""
 
     voters: tuple[Voter, ...]
     stems: np.ndarray
@@ -49,14 +53,14 @@ class _FeatureSpace:
 
     def of(self, texts: pa.Array) -> Features:
         words = Words.normalised(texts)
-        length = np.log((words.counts + 10) / 300)
+        length = (words.counts + 10) / USUAL_WORDS
         votes = [FULL_STRENGTH * voter.fires(texts, words) for voter in self.voters]
-        dense = np.stack([np.ones(len(texts)), length, *votes], axis=1)
+        dense = np.stack([np.ones(len(texts)), np.log(length), *votes], axis=1)
         found, (row, column) = StemCounts.of(words, self.stems), np.nonzero(dense)
         return Features(
             np.concatenate([row, found.row]),
             np.concatenate([column, dense.shape[1] + found.stem]),
-            np.concatenate([dense[row, column], found.count]),
+            np.concatenate([dense[row, column], found.count * length.clip(max=1)[found.row] ** -BREVITY_BONUS]),
         )
 
 
@@ -134,7 +138,7 @@ def _fit_classifier(examples: DataFrame, space: _FeatureSpace, label_model: Labe
         return lists(column[order], offsets), lists(value[order].astype(np.float32), offsets)
 
     rows = annotate(examples, featurise, "columns array<short>, values array<float>")
-    table = rows.select(F.xxhash64("text").alias("draw"), "target", "columns", "values").toArrow().sort_by("draw")
+    table = rows.withColumn("draw", F.xxhash64("text")).drop("text").toArrow().sort_by("draw")
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
     row = owners(columns.value_lengths().to_numpy())
     cells = Features(row, columns.flatten().to_numpy(), values.flatten().to_numpy())
@@ -142,7 +146,8 @@ def _fit_classifier(examples: DataFrame, space: _FeatureSpace, label_model: Labe
     trust = (2 * label_model.sides - 1) * (2 * label_model.accuracies - 1).clip(min=0)
     start = np.zeros(len(space))
     start[0], start[space.vote_columns] = PRIOR_MARGIN, PRIOR_VOTE_MARGIN / FULL_STRENGTH * trust[: len(space.voters)]
-    return fit_logistic(Features(*(part[shown] for part in cells)), table["target"].to_numpy(), start)
+    features = Features(*(part[shown] for part in cells))
+    return fit_logistic(features, table["target"].to_numpy(), table["importance"].to_numpy(), start)
 
 
 def train_toxicity(
@@ -164,7 +169,8 @@ def train_toxicity(
         return [label_model.posterior(panel.vote(contents, folds.to_numpy()))]
 
     judged = annotate(_sample(texts, max_examples), posterior, "posterior double", _fold())
-    examples = stored(judged.select("text", F.coalesce("label", "posterior").alias("target")))
+    importance = F.when(F.isnotnull("label"), LABEL_IMPORTANCE).otherwise(1.0).alias("importance")
+    examples = stored(judged.select("text", F.coalesce("label", "posterior").alias("target"), importance))
     space = _FeatureSpace(tuple(voters), telling_stems(examples))
     weights = _fit_classifier(examples, space, label_model)
     return ToxicityModel(space, weights, panel.names, label_model)
