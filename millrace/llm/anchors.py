@@ -19,7 +19,10 @@ BLOCK_WINDOWS = 1 << 15
 
 
 class Stretches(NamedTuple):
-    """Stretches by their text and their bytes in the data. A ``periodic`` one may hold a window twice."""
+    """Stretches by their text and their bytes in the data.
+
+    In a ``periodic`` one the anchor recurs: it may hold a window twice, or continue a run that was cut.
+    """
 
     owner: np.ndarray
     start: np.ndarray
@@ -41,7 +44,7 @@ def find_stretches(data: np.ndarray, offsets: np.ndarray, window: int, anchor_le
     # Between two equal windows, the anchor must enter anew at the end of a window.
     periodic = np.searchsorted(recurrences, start + windows) > np.searchsorted(recurrences, start, "right")
     anchor = anchors[np.searchsorted(changes, start, "right") - 1]
-    return Stretches(owner[run], start, windows + window - 1, anchor, periodic)
+    return Stretches(owner[run], start, windows + window - 1, anchor, periodic | (skipped > 0))
 
 
 def _anchor_changes(data: np.ndarray, window: int, anchor_length: int) -> tuple[np.ndarray, ...]:

@@ -88,12 +88,13 @@ def _union_of_spans(spans: DataFrame) -> DataFrame:
 class _Search:
     """The search described above.
 
-    ``report`` turns a suffix array's repeats into starts, stops and labels of spans, and
-    ``condense`` shrinks the spans of a text before they are copied to all its places.
+    ``by_windows`` is a SQL aggregate over an anchor's different stretches that tells whether it is
+    dealt out again. ``report`` turns a suffix array's repeats into starts, stops and labels of
+    spans, and ``condense`` shrinks the spans of a text before they are copied to all its places.
     """
 
     min_length: int
-    stretches_per_anchor: int
+    by_windows: str
     report: Callable[[np.ndarray, Repeats], tuple[np.ndarray, ...]]
     condense: Callable[[DataFrame], DataFrame]
 
@@ -105,12 +106,12 @@ class _Search:
     def _in_texts(self, texts: DataFrame, anchor_length: int) -> DataFrame:
         places = self._places_of_shared_anchors(texts, anchor_length)
         stretches = stored(self._distinct_stretches(places, texts))
-        crowded = F.col("variants") > self.stretches_per_anchor
-        if anchor_length == self.min_length or stretches.where(crowded).isEmpty():
+        again = F.col("by_windows")
+        if anchor_length == self.min_length or stretches.where(again).isEmpty():
             found = self._scan(stretches)
         else:
-            dealt_again = self._in_texts(stretches.where(crowded).drop("variants"), self.min_length)
-            found = self._scan(stretches.where(~crowded)).unionByName(dealt_again)
+            dealt_again = self._in_texts(stretches.where(again).drop(again), self.min_length)
+            found = self._scan(stretches.where(~again)).unionByName(dealt_again)
         found = found.select("key.anchor", "key.digest", "start", "stop", "label")
         moved = {name: F.col("origin") + F.col(name) for name in ("start", "stop")}
         spans = places.join(found, ["anchor", "digest"]).withColumns(moved)
@@ -128,32 +129,33 @@ class _Search:
         ddl = "copies long, origin long, length int, anchor long, digest long, periodic boolean"
         with staged(map_batches(texts, locate, f"key {type_of(texts, 'key')}, {ddl}")) as places:
             uses = places.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("uses"))
-            return stored(join_summary(places, uses.where("uses > 1"), "anchor").drop("periodic", "uses"))
+            return stored(join_summary(places, uses.where("uses > 1"), "anchor").drop("uses"))
 
-    @staticmethod
-    def _distinct_stretches(places: DataFrame, texts: DataFrame) -> DataFrame:
-        """Each different stretch as a text, with its copies and the number of ``variants`` that share its anchor."""
+    def _distinct_stretches(self, places: DataFrame, texts: DataFrame) -> DataFrame:
+        """Each different stretch as a text, with its ``copies`` and the decision ``by_windows`` on its anchor."""
         distinct = places.groupBy("anchor", "digest").agg(
-            F.sum("copies").alias("copies"), F.min(F.struct("key", "origin", "length")).alias("place")
+            F.sum("copies").alias("copies"),
+            F.bool_or("periodic").alias("periodic"),
+            F.min(F.struct("key", "origin", "length")).alias("place"),
         )
-        variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants"))
+        anchors = distinct.groupBy("anchor").agg(F.expr(self.by_windows).alias("by_windows"))
         stretch = F.struct("anchor", "digest").alias("key")
-        request = F.struct(stretch, "copies", "variants", "place.origin", "place.length")
-        by_text = join_summary(distinct, variants, "anchor").groupBy("place.key")
+        request = F.struct(stretch, "copies", "by_windows", "place.origin", "place.length")
+        by_text = join_summary(distinct, anchors, "anchor").groupBy("place.key")
         requests = by_text.agg(F.collect_list(request).alias("requests"))
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
                 data, offsets = bytes_of(batch["text"])
-                key, copies, variant_count, origin, length = batch["requests"].flatten().flatten()
+                key, copies, by_windows, origin, length = batch["requests"].flatten().flatten()
                 start = np.repeat(offsets[:-1], pc.list_value_length(batch["requests"])) + origin.to_numpy()
                 length = length.to_numpy()
                 for rows in slices(length):
                     content = binaries(data[ranges(start[rows], length[rows])], offsets_of(length[rows]))
-                    yield key[rows], content, copies[rows], variant_count[rows]
+                    yield key[rows], content, copies[rows], by_windows[rows]
 
         sources = texts.select("key", "text").join(requests, "key").dropDuplicates(["key"])
-        ddl = "key struct<anchor: long, digest: long>, text binary, copies long, variants long"
+        ddl = "key struct<anchor: long, digest: long>, text binary, copies long, by_windows boolean"
         return map_batches(sources, fetch, ddl)
 
     def _scan(self, stretches: DataFrame) -> DataFrame:
@@ -184,10 +186,11 @@ def repeat_groups(
     cover exactly the repeated bytes. A suffix array sees a long passage stretch by stretch, so
     groups that continue each other in all their places are joined. A passage comes as one maximal
     group unless a part of it has further occurrences; it may then be divided around that part.
-    Only within a long run of one short pattern are occurrences that straddle two stretches left
-    out. Rows that are equal in id and text count as one place.
+    A run of one short pattern, whose occurrences overlap across stretches, is searched by whole
+    windows. Rows that are equal in id and text count as one place.
     """
-    search = _Search(min_length, stretches_per_anchor, _every_occurrence, DataFrame.distinct)
+    by_windows = f"count(*) > {stretches_per_anchor} OR bool_or(periodic)"
+    search = _Search(min_length, by_windows, _every_occurrence, DataFrame.distinct)
     found = stored(search.in_documents(documents))
     firsts = found.groupBy("label").agg(F.min(F.struct("key", "start", "stop")).alias("first"))
     shifted = join_summary(found, firsts, "label").withColumn("shift", F.col("start") - F.col("first.start"))
@@ -206,7 +209,8 @@ def repeat_groups(
 
 def _with_repeated_spans(documents: DataFrame, name: str, min_length: int, stretches_per_anchor: int) -> DataFrame:
     """Add the list of each document's maximal repeated byte ranges, in order; null if it has none."""
-    spans = _Search(min_length, stretches_per_anchor, _covered_bytes, _union_of_spans).in_documents(documents)
+    by_windows = f"count(*) > {stretches_per_anchor}"
+    spans = _Search(min_length, by_windows, _covered_bytes, _union_of_spans).in_documents(documents)
     in_order = F.sort_array(F.collect_list(F.struct("start", "stop")))
     return attach(documents, stored(spans.groupBy("key").agg(in_order.alias(name))))
 

@@ -99,7 +99,7 @@ def test_a_long_passage_is_one_maximal_group_with_all_its_places(spark, stretche
     assert len({row[4] for row in found}) == 1
 
 
-def test_groups_cover_the_repeated_bytes_and_list_all_occurrences_outside_runs_of_a_pattern(spark):
+def test_groups_cover_the_repeated_bytes_and_list_all_occurrences(spark):
     contents, groups, covered = [(text or "").encode() for text in TEXTS], defaultdict(set), set()
     for _, _, doc_id, start, length in tuples(repeat_groups(documents(spark, TEXTS), 40, 8)):
         groups[contents[doc_id][start : start + length]].add((doc_id, start))
@@ -109,7 +109,7 @@ def test_groups_cover_the_repeated_bytes_and_list_all_occurrences_outside_runs_o
     starts = [(doc_id, at) for doc_id, content in enumerate(contents) for at in range(len(content))]
     for repeat, places in groups.items():
         everywhere = {(doc_id, at) for doc_id, at in starts if contents[doc_id].startswith(repeat, at)}
-        assert len(places) > 1 and (places <= everywhere if b"ababab" in repeat else places == everywhere)
+        assert len(places) > 1 and places == everywhere
 
 
 def test_cut_texts_stay_valid_and_emptied_ones_go(spark):
