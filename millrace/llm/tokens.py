@@ -5,11 +5,10 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby, islice
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from millrace.llm.arrays import offsets_of, ranges
 from millrace.llm.frames import Columns, binaries, bytes_of, map_batches, sliced, text
@@ -50,7 +50,7 @@ class Encoder:
     """Gives the tokenizer's own ids, but encodes a chunk of text that it has met before only once.
 
     A byte-level BPE never merges across the end of a word, so its texts are cut there into chunks,
-    most of which repeat. Any other kind of tokenizer gets each text as a single chunk.
+    most of which repeat. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -59,40 +59,60 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_words = _keeps_words_apart(json.loads(definition))
         self._remembered: dict[str, bytes] = {}
+        ids = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(ids.values()) + 1, np.int64)
+        self._token_bytes[list(ids.values())] = list(map(len, ids))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, without special tokens around them, and each text's offset."""
+        if not self._by_words:
+            lists = [self._tokenizer.encode(whole, add_special_tokens=False).ids for whole in texts.to_pylist()]
+            return np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of(list(map(len, lists)))
         data, text_offsets = bytes_of(texts)
-        is_cut = _word_ends(data) if self._by_words else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binaries(data, cuts).view(pa.large_string()).dictionary_encode()
-        recall = self._remembered.get
-        encoded = [recall(chunk) or self._encode(chunk) for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)]
+        encoded = self._recall(chunks.dictionary)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         chosen = chunks.indices.to_numpy()
         ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(offsets_of(sizes)[chosen], sizes[chosen])]
         return ids, offsets_of(sizes[chosen])[np.searchsorted(cuts, text_offsets)]
 
-    def _encode(self, chunk: str) -> bytes:
-        ids = array("I", self._tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
-        if len(chunk) <= LONGEST_REMEMBERED_CHUNK:
-            if len(self._remembered) == REMEMBERED_CHUNKS:
-                self._remembered.clear()
-            self._remembered[chunk] = ids
-        return ids
+    def _recall(self, chunks: pa.Array) -> list[bytes]:
+        """The packed ids of each of some different chunks."""
+        strings = chunks.to_numpy(zero_copy_only=False).tolist()
+        encoded = list(map(self._remembered.get, strings))
+        new = [place for place, ids in enumerate(encoded) if ids is None]
+        if len(self._remembered) >= REMEMBERED_CHUNKS:
+            # The chunks that were met first are mostly the common ones.
+            self._remembered = dict(islice(self._remembered.items(), REMEMBERED_CHUNKS // 2))
+        for place, ids in zip(new, self._encode_together([strings[place] for place in new])):
+            encoded[place] = ids
+            if len(strings[place]) <= LONGEST_REMEMBERED_CHUNK:
+                self._remembered[strings[place]] = ids
+        return encoded
+
+    def _encode_together(self, chunks: list[str]) -> list[bytes]:
+        """Encode chunks in one call. The tokens spell out every byte, which tells where each chunk ends."""
+        (encoding,) = self._tokenizer.encode_batch_fast([chunks], is_pretokenized=True, add_special_tokens=False)
+        ids, chunk_offsets = np.array(encoding.ids, np.uint32), bytes_of(pa.array(chunks, pa.large_string()))[1]
+        packed = binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_offsets))
+        return packed.to_numpy(zero_copy_only=False).tolist()
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    """Whether cutting a text at :func:`_word_ends` leaves this tokenizer's ids as they are."""
+    """Whether this tokenizer spells texts byte for byte and is indifferent to cuts at :func:`_word_ends`."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and definition["model"].get("type") == "BPE"
+        and definition["model"]["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[^!-~]|[.,]", token["content"])
             for token in definition.get("added_tokens", [])
         )
     )
@@ -114,6 +134,8 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> Encoder:
     """One encoder for each Python worker, so that what it remembers serves the worker's later tasks."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
