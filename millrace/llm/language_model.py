@@ -23,6 +23,8 @@ from millrace.llm.bloom import BITS_PER_ENTRY, LogFrequencyFilter, build_shard,
 from millrace.llm.frames import (
     Columns,
     annotate,
+    arrow_schema,
+    as_batch,
     attach,
     binaries,
     bytes_of,
@@ -32,14 +34,17 @@ from millrace.llm.frames import (
     stored,
     text,
     type_of,
-    unused_name,
 )
 from millrace.llm.words import AT_WHITESPACE, Words
 
 ORDER = 2
 TEXT_BYTES_PER_SHARD = 1 << 22
+TEXT_BYTES_PER_LOT = 1 << 21
+# What a row counts for besides its text, so that a lot of empty texts is bounded too.
+LOT_ROW_BYTES = 64
 KEYS_AT_ONCE = 1 << 20
 MAX_BROADCAST_BYTES = 1 << 28
+SCORES = "n_tokens long, score double"
 END = mixed(np.zeros(1, np.uint64))[0]
 
 
@@ -75,6 +80,10 @@ class _Tokens:
             ends = np.flatnonzero(self.place >= size - 1)
             yield ends, keys[ends] << 1 | (size > 1)
 
+    def distinct_grams(self, order: int) -> np.ndarray:
+        """The different hashes of :meth:`grams`, sorted."""
+        return counted(np.concatenate([keys for _, keys in self.grams(order)]))[0]
+
 
 @dataclass(frozen=True)
 class _Scorer:
@@ -83,8 +92,8 @@ class _Scorer:
     distinct_tokens: int
     smoothing: Smoothing
 
-    def __call__(self, texts: pa.Array, levels_of: Callable[[np.ndarray], np.ndarray]) -> Columns:
-        tokens, smoothing, vocabulary = _Tokens(texts), self.smoothing, self.distinct_tokens + 1
+    def __call__(self, tokens: _Tokens, levels_of: Callable[[np.ndarray], np.ndarray]) -> Columns:
+        smoothing, vocabulary = self.smoothing, self.distinct_tokens + 1
         probability = np.full(len(tokens.hashes), 1 / (smoothing.unseen_ratio * vocabulary))
         shorter = np.full(len(tokens.hashes), float(self.train_tokens))
         for context_size, (ends, keys) in enumerate(tokens.grams(self.order)):
@@ -95,7 +104,7 @@ class _Scorer:
             lent = smoothing.floor + smoothing.scale * context**smoothing.exponent if context_size else vocabulary
             probability[ends] = (counts + lent * probability[ends]) / (context + lent)
             shorter[ends] = counts
-        scores = np.bincount(tokens.owner, np.log10(probability) * (tokens.place > 0), len(texts))
+        scores = np.bincount(tokens.owner, np.log10(probability) * (tokens.place > 0), len(tokens.n_tokens))
         return tokens.n_tokens, scores
 
 
@@ -121,6 +130,18 @@ class BloomLanguageModel:
         return LogFrequencyFilter(data, offsets)
 
 
+def _parts_of(texts: DataFrame, part_bytes: int, row_bytes: int = 0) -> int:
+    """How many parts of ``part_bytes`` hold all the texts, each with ``row_bytes`` more; at least one."""
+    return texts.agg(total(F.octet_length("text").cast("long") + row_bytes)).first()[0] // part_bytes + 1
+
+
+def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that these sorted keys belong to, and the offsets between which each one's keys lie."""
+    shard = shard_of(keys, shards)
+    starts = run_starts(shard)
+    return shard[starts], np.append(starts, len(keys))
+
+
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(keys)
@@ -134,9 +155,8 @@ def _partial_counts(batches: Iterable[pa.RecordBatch], order: int, shards: int)
 
     def rows(parts: list[np.ndarray]) -> Columns:
         keys, counts = counted(np.concatenate(parts))
-        shard = shard_of(keys, shards)
-        bounds = np.append(run_starts(shard), len(keys))
-        return shard[bounds[:-1]], binaries(keys, bounds), binaries(counts.astype(np.uint32), bounds)
+        shard, bounds = _by_shard(keys, shards)
+        return shard, binaries(keys, bounds), binaries(counts.astype(np.uint32), bounds)
 
     pending = []
     for batch in sliced(batches):
@@ -177,7 +197,7 @@ def train_language_model(
         yield pa.RecordBatch.from_pylist([{"shard": shard[0].as_py(), "bits": bits, **totals}])
 
     texts = documents.select(text().alias("text"))
-    shards = texts.agg(total(F.octet_length("text"))).first()[0] // text_bytes_per_shard + 1
+    shards = _parts_of(texts, text_bytes_per_shard)
     count = partial(_partial_counts, order=order, shards=shards)
     by_shard = map_batches(texts, count, "shard long, keys binary, counts binary").groupBy("shard")
     ddl = "shard long, bits binary, tokens long, distinct_tokens long, n_bytes long"
@@ -191,56 +211,64 @@ def add_log_probability(
     model: BloomLanguageModel,
     smoothing: Smoothing = Smoothing(),
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    text_bytes_per_lot: int = TEXT_BYTES_PER_LOT,
 ) -> DataFrame:
     """Add ``n_tokens`` and ``score``, the log10 probability of the text. A null text is the end token alone.
 
     A filter of up to ``max_broadcast_bytes`` is broadcast and nothing is shuffled. A larger one
-    stays in its shards and the probes travel to it. The scores are the same either way.
+    stays in its shards, and lots of about ``text_bytes_per_lot`` send their probes to it. The
+    scores are the same either way, and repeated rows all get theirs.
     """
     score = _Scorer(model.order, model.train_tokens, model.distinct_tokens, smoothing)
-    ddl = "n_tokens long, score double"
-    if model.n_bytes <= max_broadcast_bytes:
-        shared = documents.sparkSession.sparkContext.broadcast(model.collect_filter())
-        return annotate(documents, lambda texts: score(texts, shared.value.levels), ddl)
+    if model.n_bytes > max_broadcast_bytes:
+        return attach(documents, _scores_from_shards(documents, model, score, text_bytes_per_lot))
+    shared = documents.sparkSession.sparkContext.broadcast(model.collect_filter())
+    return annotate(documents, lambda texts: score(_Tokens(texts), shared.value.levels), SCORES)
 
-    def from_answers(texts: pa.Array, answers: pa.Array) -> Columns:
-        grams, levels = (field.to_numpy() for field in answers.flatten().flatten())
-        grams, first = np.unique(grams.view(np.uint64), return_index=True)
-        return score(texts, lambda keys: levels[first[np.searchsorted(grams, keys)]])
 
-    name = unused_name()
-    answered = attach(documents, _probe_shards(documents, model).withColumnRenamed("answers", name))
-    return annotate(answered, from_answers, ddl, F.col(name)).drop(name)
+def _scores_from_shards(documents: DataFrame, model: BloomLanguageModel, score: _Scorer, lot_bytes: int) -> DataFrame:
+    """Each distinct row ``key`` with its ``SCORES``.
 
-
-def _probe_shards(documents: DataFrame, model: BloomLanguageModel) -> DataFrame:
-    """For each document's ``key``, its n-grams and their levels. An n-gram is probed once, however common."""
+    Texts are dealt into lots by hash. A lot asks for an n-gram once, however common it is, and packs
+    its questions to a shard into one row. Shards are ranges of keys, so their answers, a byte for
+    a question, line up with the lot's sorted n-grams, and no join on n-grams is needed.
+    """
     order, shards = model.order, model.shards
-
-    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in sliced(batches):
-            tokens = _Tokens(batch["text"])
-            for ends, keys in tokens.grams(order):
-                _, first = np.unique(combined(keys, tokens.owner[ends]), return_index=True)
-                keys = keys[first]
-                yield batch["key"].take(tokens.owner[ends[first]]), shard_of(keys, shards), keys.view(np.int64)
-
     texts = documents.select(row_key().alias("key"), text().alias("text"))
-    wanted = map_batches(texts, list_grams, f"key {type_of(texts, 'key')}, shard long, gram long")
-    probes = wanted.select("shard", "gram").distinct().unionByName(model.filter_table, allowMissingColumns=True)
-    in_order = probes.repartition("shard").sortWithinPartitions("shard", F.isnull("bits"))
-    levels = map_batches(in_order, _answer_probes, "gram long, level byte")
-    answers = F.collect_set(F.struct("gram", "level")).alias("answers")
-    return stored(wanted.join(levels, "gram").groupBy("key").agg(answers))
+    lot = F.pmod(F.xxhash64("key"), F.lit(_parts_of(texts, lot_bytes, LOT_ROW_BYTES)))
+    lots = texts.dropDuplicates(["key"]).withColumn("lot", lot)
+    questions_ddl, scores_ddl = "shard long, asker long, grams binary", f"key {type_of(texts, 'key')}, {SCORES}"
+    questions_schema, scores_schema = arrow_schema(questions_ddl), arrow_schema(scores_ddl)
+
+    def ask(members: pa.Table) -> pa.Table:
+        grams = _Tokens(members["text"].combine_chunks()).distinct_grams(order)
+        shard, bounds = _by_shard(grams, shards)
+        columns = shard, np.full(len(shard), members["lot"][0].as_py()), binaries(grams, bounds)
+        return pa.table(as_batch(columns, questions_schema))
+
+    def score_lot(members: pa.Table, replies: pa.Table) -> pa.Table:
+        tokens = _Tokens(members["text"].combine_chunks())
+        grams, (levels, _) = tokens.distinct_grams(order), bytes_of(replies.sort_by("shard")["levels"].combine_chunks())
+        scores = score(tokens, lambda keys: levels[np.searchsorted(grams, keys)])
+        return pa.table(as_batch([members["key"].combine_chunks(), *scores], scores_schema))
+
+    questions = lots.groupBy("lot").applyInArrow(ask, questions_ddl)
+    with_filter = questions.unionByName(model.filter_table.drop("n_bytes"), allowMissingColumns=True)
+    in_order = with_filter.repartition("shard").sortWithinPartitions("shard", F.isnull("bits"))
+    answers = map_batches(in_order, _answer_probes, "shard long, asker long, levels binary")
+    return stored(lots.groupBy("lot").cogroup(answers.groupBy("asker")).applyInArrow(score_lot, scores_ddl))
 
 
 def _answer_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Stream through rows in which each shard's ``bits``, if it has any, precede its n-grams."""
+    """Stream through rows in which each shard's ``bits``, if it has any, precede the questions to it."""
     current, bloom = None, None
     for batch in batches:
         shard = batch["shard"].to_numpy()
         for start, stop in pairwise([*run_starts(shard), len(shard)]):
             if shard[start] != current:
                 current, bloom = shard[start], LogFrequencyFilter.of_shard(batch["bits"][start].as_py() or b"")
-            grams = batch["gram"][start:stop].drop_null()
-            yield grams, bloom.levels(grams.to_numpy().view(np.uint64))
+            questions = batch[start:stop].drop_columns("bits").drop_null()
+            if len(questions):
+                data, offsets = bytes_of(questions["grams"])
+                grams = data.view(np.uint64)
+                yield questions["shard"], questions["asker"], binaries(bloom.levels(grams), offsets // grams.itemsize)

@@ -4,6 +4,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,8 +14,9 @@ from millrace.llm import queries
 from millrace.llm.bloom import LogFrequencyFilter, build_shard, level_of
 from millrace.llm.language_model import Smoothing, add_log_probability, train_language_model
 from millrace.llm.unigram import add_unigram_score, count_tokens
+from millrace.sources.datasets import from_records
 from tests.llm.corpus import by_id, documents, prose
-from tests.support import assert_same_rows, data_folder
+from tests.support import assert_same_rows, data_folder, tuples
 
 SENTENCE = "the quick brown fox jumps over the lazy dog"
 TRAINING = [None, "", *[SENTENCE] * 300, *(prose(number, 80, ["a", "B", "ç"]) for number in range(40))]
@@ -74,6 +76,16 @@ def test_scores_follow_quantised_counts_whether_or_not_the_filter_is_broadcast(s
     assert scores[1] > scores[2] + 5
 
 
+@pytest.mark.parametrize("training", [TRAINING, []], ids=["trained", "untrained"])
+def test_odd_rows_get_the_same_scores_from_shards_in_many_lots(spark, training):
+    model = train_language_model(documents(spark, training), text_bytes_per_shard=4000)
+    rows = [*enumerate([*TRAINING, *SCORED, prose("long", 30_000)]), *[(7, SENTENCE)] * 50, (None, None), (None, "a")]
+    odd = from_records(spark, [(*row, "kept") for row in rows], "doc_id bigint, text string, lot string")
+    from_shards = partial(add_log_probability, model=model, max_broadcast_bytes=-1, text_bytes_per_lot=5000)
+    assert tuples(from_shards(odd)) == tuples(add_log_probability(odd, model))
+    assert from_shards(odd.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("max_broadcast", [1, 100, 10**6])
 def test_the_baseline_is_exact_however_much_is_broadcast(spark, max_broadcast):
     counts = count_tokens(documents(spark, TRAINING))
