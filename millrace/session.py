@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import io
+import shutil
 import tempfile
 import uuid
 import zipfile
@@ -56,7 +58,8 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out. It then gets a temporary folder.
+    Only a local session may leave the setting out. It then gets a temporary folder, which is removed
+    when the process ends.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -65,7 +68,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
+        own_folder = tempfile.mkdtemp(prefix="millrace-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

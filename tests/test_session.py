@@ -1,5 +1,6 @@
 """Where intermediate results go, and how long they stay."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlsplit
@@ -32,6 +33,18 @@ def test_a_cluster_must_name_its_shared_folder():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+def test_only_a_folder_made_for_a_local_session_is_removed_at_exit(tmp_path):
+    unconfigured, configured = cluster_session(None), cluster_session(str(tmp_path))
+    unconfigured.sparkContext.master = configured.sparkContext.master = "local[2]"
+    with ExitStack() as at_exit, mock.patch("atexit.register", at_exit.callback):
+        shared_folder(configured)
+        shared_folder(unconfigured)
+        made = Path(*unconfigured.sparkContext.setCheckpointDir.call_args.args)
+        assert made.is_dir()
+    assert not made.exists()
+    assert tmp_path.exists()
+
+
 def test_a_stage_is_removed_even_if_its_block_fails(spark):
     with pytest.raises(KeyError), staged(spark.range(3)) as stage:
         folder = Path(urlsplit(stage.inputFiles()[0]).path).parent
