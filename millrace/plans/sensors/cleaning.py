@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +32,23 @@ STORED_MEASURE = "decimal(6,2)"
 LOADED, REFUSED = "loaded", "refused"
 
 
+# The parsers take many calls into the JVM to build, so every load and micro-batch shares them.
+@cache
 def _field(name: str) -> Column:
     return F.when(~F.col(name).isin(*MISSING_TOKENS), trimmed(F.col(name)))
 
 
+@cache
+def _parsers() -> dict[str, Column]:
+    return {
+        "sensor_id": null_if_empty(F.col("sensor_id")),
+        "site": F.col("site"),
+        **{name: parse_double(F.col(f"{name}_text")) for name in MEASURES},
+        "status": F.lower(F.coalesce("status", F.lit(NORMAL_STATUS))),
+        "recorded_at": parse_instant(F.col("recorded_at")),
+    }
+
+
 def with_reading_id(lines: DataFrame) -> DataFrame:
     """Trim ``reading_id``; a missing or blank one becomes null."""
     return lines.withColumn("reading_id", null_if_empty(_field("reading_id")))
@@ -49,16 +63,10 @@ def with_parsed_fields(lines: DataFrame) -> DataFrame:
         {name: _field(name) for name in ("sensor_id", "site", "status", "recorded_at")}
         | {f"{name}_text": _field(name) for name in MEASURES}
     )
-    parsed = {
-        "sensor_id": null_if_empty(F.col("sensor_id")),
-        "site": F.col("site"),
-        **{name: parse_double(F.col(f"{name}_text")) for name in MEASURES},
-        "status": F.lower(F.coalesce("status", F.lit(NORMAL_STATUS))),
-        "recorded_at": parse_instant(F.col("recorded_at")),
-    }
-    return with_columns_once(texts, parsed)
+    return with_columns_once(texts, _parsers())
 
 
+@cache
 def defect() -> Column:
     """The first reason why a parsed line is no valid reading; null if it is one."""
     return (
@@ -71,11 +79,13 @@ def defect() -> Column:
     )
 
 
+@cache
 def as_written(measure: str, decimal_type: str) -> Column:
     """A parsed line's measure as a decimal made from its digits; null if it does not fit."""
     return decimal_as_written(F.col(f"{measure}_text"), F.col(measure), decimal_type)
 
 
+@cache
 def overflows() -> Column:
     """Whether a parsed line has a measure that is too large for the fact table."""
     temperature, humidity = (
