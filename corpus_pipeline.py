@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 ``benchmark`` tables, and works on everything that the stage before it kept. All but the last
 return the columns that they were given. Any column may be null, rows may repeat, and an empty
 table stays empty.
+
+A stage whose result passes through Python limits the session's Arrow batches to 8 MB, unless the
+session sets a size itself.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.balanced_packing import pack_by_cost
 from millrace.llm.decontamination import Benchmark, drop_contaminated
-from millrace.llm.frames import stored
+from millrace.llm.frames import send_small_batches, stored
 from millrace.llm.near_duplicates import drop_near_duplicates
 from millrace.llm.queries import production_vocabulary, training_labels
 from millrace.llm.repeats import cut_repeats
@@ -26,6 +29,7 @@ from millrace.sources.datasets import load_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a weakly supervised classifier, trained on these documents, rejects."""
+    send_small_batches(spark)
     return drop_toxic(docs, train_toxicity(docs, training_labels(spark, sf_dir)))
 
 
@@ -36,16 +40,19 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out all repeats of 200 bytes or more and recount ``n_chars``. A document that is cut to nothing goes."""
+    send_small_batches(spark)
     return cut_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    send_small_batches(spark)
     return drop_contaminated(docs, Benchmark(load_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into cost-balanced sequences of 2048 tokens: one row per piece, with its ids."""
+    send_small_batches(spark)
     return pack_by_cost(docs, production_vocabulary()).withColumn("ids_crc32", F.crc32("token_ids"))
 
 

@@ -8,24 +8,30 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from millrace.llm.arrays import offsets_of, ranges
-from millrace.llm.frames import Columns, binaries, bytes_of, map_batches, sliced, text
+from millrace.llm.frames import Columns, binaries, bytes_of, map_batches, sliced, slices, text
+from millrace.llm.words import hash_spans
 
 SEQUENCE_LENGTH = 2048
 POOL_TOKENS = 1 << 22
 ENCODED_BYTES_AT_ONCE = 1 << 21
-REMEMBERED_CHUNKS = 1 << 20
+# The tokenizer makes several objects for every chunk and token of a call, so it is given this much at a time.
+TOKENISED_BYTES_AT_ONCE = 1 << 15
+# A Python worker outlives the job, so what it remembers must leave room for the jobs that follow.
+REMEMBERED_BYTES = 32 << 20
 LONGEST_REMEMBERED_CHUNK = 32
+MOST_REMEMBERED_IDS = 16
 
 
 @dataclass(frozen=True)
@@ -47,10 +53,11 @@ class Vocabulary:
 
 
 class Encoder:
-    """Gives the tokenizer's own ids, but encodes a chunk of text that it has met before only once.
+    """Gives the tokenizer's own ids, but does not encode a chunk of text again that it remembers.
 
     A byte-level BPE never merges across the end of a word, so its texts are cut there into chunks,
-    most of which repeat. Any other kind of tokenizer is given whole texts.
+    most of which repeat. Short ones are remembered in a table of fixed size: a hash names a chunk's
+    slot, and its bytes tell whether it is there. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -58,10 +65,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _keeps_words_apart(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
         ids = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(ids.values()) + 1, np.int64)
         self._token_bytes[list(ids.values())] = list(map(len, ids))
+        id_type = np.min_scalar_type(len(self._token_bytes) - 1)
+        fields = [("bytes", np.uint8, LONGEST_REMEMBERED_CHUNK), ("ids", id_type, MOST_REMEMBERED_IDS)]
+        entry = np.dtype([*fields, ("n_bytes", np.uint8), ("n_ids", np.uint8)])
+        self._remembered = np.zeros(REMEMBERED_BYTES // entry.itemsize, entry)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, without special tokens around them, and each text's offset."""
@@ -73,32 +83,50 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binaries(data, cuts).view(pa.large_string()).dictionary_encode()
-        encoded = self._recall(chunks.dictionary)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        ids, starts, sizes = self._recall(chunks.dictionary)
         chosen = chunks.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(offsets_of(sizes)[chosen], sizes[chosen])]
+        ids = ids[ranges(starts[chosen], sizes[chosen])]
         return ids, offsets_of(sizes[chosen])[np.searchsorted(cuts, text_offsets)]
 
-    def _recall(self, chunks: pa.Array) -> list[bytes]:
-        """The packed ids of each of some different chunks."""
-        strings = chunks.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._remembered.get, strings))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._remembered) >= REMEMBERED_CHUNKS:
-            # The chunks that were met first are mostly the common ones.
-            self._remembered = dict(islice(self._remembered.items(), REMEMBERED_CHUNKS // 2))
-        for place, ids in zip(new, self._encode_together([strings[place] for place in new])):
-            encoded[place] = ids
-            if len(strings[place]) <= LONGEST_REMEMBERED_CHUNK:
-                self._remembered[strings[place]] = ids
-        return encoded
-
-    def _encode_together(self, chunks: list[str]) -> list[bytes]:
-        """Encode chunks in one call. The tokens spell out every byte, which tells where each chunk ends."""
-        (encoding,) = self._tokenizer.encode_batch_fast([chunks], is_pretokenized=True, add_special_tokens=False)
-        ids, chunk_offsets = np.array(encoding.ids, np.uint32), bytes_of(pa.array(chunks, pa.large_string()))[1]
-        packed = binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_offsets))
-        return packed.to_numpy(zero_copy_only=False).tolist()
+    def _recall(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and the start and size in it of each of some different chunks, none of them empty."""
+        data, offsets = bytes_of(chunks)
+        lengths, spellings = np.diff(offsets), _padded(data, offsets, LONGEST_REMEMBERED_CHUNK)
+        slots = (hash_spans(data, offsets[:-1], lengths) % len(self._remembered)).view(np.int64)
+        found = self._remembered.take(slots)
+        new = np.flatnonzero((found["n_bytes"] != lengths) | (found["bytes"] != spellings).any(axis=1))
+        ids, id_offsets = self._encode_together(chunks.take(new))
+        self._remember(slots[new], spellings[new], lengths[new], ids, id_offsets)
+        starts, sizes = len(ids) + MOST_REMEMBERED_IDS * np.arange(len(found)), found["n_ids"].astype(np.int64)
+        starts[new], sizes[new] = id_offsets[:-1], np.diff(id_offsets)
+        return np.concatenate([ids, found["ids"].ravel()]), starts, sizes
+
+    def _remember(
+        self, slots: np.ndarray, spellings: np.ndarray, lengths: np.ndarray, ids: np.ndarray, id_offsets: np.ndarray
+    ) -> None:
+        """Give each slot to the first of these chunks that belongs there and fits, in place of what it held."""
+        entries, sizes = np.empty(len(slots), self._remembered.dtype), np.diff(id_offsets)
+        entries["bytes"], entries["n_bytes"] = spellings, lengths
+        entries["ids"], entries["n_ids"] = _padded(ids, id_offsets, MOST_REMEMBERED_IDS), sizes
+        fitting = np.flatnonzero((lengths <= LONGEST_REMEMBERED_CHUNK) & (sizes <= MOST_REMEMBERED_IDS))
+        taken, first = np.unique(slots[fitting], return_index=True)
+        self._remembered.put(taken, entries.take(fitting[first]))
+
+    def _encode_together(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The chunks' ids and offsets. The tokens spell out every byte, which tells where each chunk ends."""
+        chunk_offsets, parts = bytes_of(chunks)[1], [np.empty(0, np.uint32)]
+        for rows in slices(np.diff(chunk_offsets), TOKENISED_BYTES_AT_ONCE):
+            strings = chunks[rows].to_numpy(zero_copy_only=False).tolist()
+            (encoding,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
+            parts.append(np.array(encoding.ids, np.uint32))
+        ids = np.concatenate(parts)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_offsets)
+
+
+def _padded(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """A matrix whose row ``i`` is ``values[offsets[i]:offsets[i + 1]]``, cut or filled with zeros to ``width``."""
+    rows = sliding_window_view(np.pad(values, (0, width)), width)[offsets[:-1]]
+    return rows * (np.arange(width) < np.diff(offsets)[:, None])
 
 
 def _keeps_words_apart(definition: dict) -> bool:
@@ -160,9 +188,13 @@ def _pools(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, pool_token
             yield seen // pool_tokens, pa.concat_arrays([batch["doc_id"]]), np.diff(offsets) + 1, tokens
             seen += len(tokens)
 
-    for _, parts in groupby(encoded(), key=lambda part: part[0]):
+    def gathered(parts: Iterator[tuple]) -> Pool:
         _, doc_ids, lengths, tokens = zip(*parts)
-        yield Pool(pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(tokens))
+        # Arrow's allocator would otherwise keep what encoding has freed.
+        pa.default_memory_pool().release_unused()
+        return Pool(pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(tokens))
+
+    return (gathered(parts) for _, parts in groupby(encoded(), key=lambda part: part[0]))
 
 
 def pack_pools(

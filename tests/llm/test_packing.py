@@ -1,7 +1,9 @@
 """Tokenising and both packers: exact round trips, and placements against plain loops."""
 
+import tracemalloc
 from collections import defaultdict
 from itertools import accumulate, pairwise
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,44 @@ def test_remembered_chunks_give_the_tokenizers_own_ids(texts):
     assert [[*ids[start:stop], 1] for start, stop in pairwise(offsets)] == list(map(_ids, texts))
 
 
+def _encoded(encoder, texts):
+    ids, offsets = encoder.encode(pa.array(texts))
+    return [[*ids[start:stop], 1] for start, stop in pairwise(offsets)]
+
+
+def test_an_encoder_does_not_grow_with_the_words_that_it_meets():
+    encoder = Encoder(VOCABULARY.definition)
+    texts = pa.array([prose(number, 1000) for number in range(100)])
+    encoder.encode(texts[:1])
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < 1 << 20
+
+
+@pytest.mark.parametrize("remembered_bytes", [100, 1000, 1 << 20])
+def test_chunks_that_share_a_slot_or_do_not_fit_keep_their_own_ids(remembered_bytes):
+    # Made up for the test: chunks on both sides of the limits for bytes and ids, and ones that look like padding.
+    texts = [f"a{tail * count}" for tail in ("a", "\0", "1!", "防") for count in (*range(35), 256, 257, 287)]
+    texts += ["", prose("slots", 300)]
+    with mock.patch("millrace.llm.tokens.REMEMBERED_BYTES", remembered_bytes):
+        encoder = Encoder(VOCABULARY.definition)
+    for some in [texts, texts, *([text] for text in texts + texts[::-1] for _ in range(2))]:
+        assert _encoded(encoder, some) == list(map(_ids, some))
+
+
+def test_ids_beyond_16_bits_are_remembered_whole():
+    tokenizer = Tokenizer.from_str(VOCABULARY.definition)
+    tokenizer.add_tokens([f"<extra{number}>" for number in range(20_000)])
+    encoder, text = Encoder(tokenizer.to_str()), "one <extra19999> two"
+    expected = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    assert max(expected) >= 1 << 16
+    assert _encoded(encoder, [text]) == _encoded(encoder, [text]) == [expected]
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     definition, text = Vocabulary.load("word_bpe_49k.json", 49407).definition, "Two  Words, and more.\n"
     ids, _ = Encoder(definition).encode(pa.array([text]))

@@ -3,9 +3,12 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from millrace.llm.frames import map_batches, stored
 from millrace.llm.queries import production_vocabulary
 from millrace.sources.datasets import from_records
 from tests.llm.corpus import edited, prose
@@ -38,3 +41,16 @@ def test_planted_cases_go_and_clean_texts_come_out_whole(spark, tmp_path):
     tokenizer = Tokenizer.from_str(production_vocabulary().definition)
     texts = {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()}
     assert texts == clean | {310: f"{prose('a', 90)}<>", 311: f"[]{prose('b', 90)}"}
+
+
+@pytest.mark.parametrize(("own_size", "most_bytes"), [(None, 9 << 20), ("1m", 2 << 20)])
+def test_packing_has_long_texts_sent_to_python_in_small_batches(spark, tmp_path, own_size, most_bytes):
+    session = spark.newSession()
+    if own_size:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_size)
+    texts = session.range(400, numPartitions=1).toDF("doc_id").withColumn("text", F.repeat(F.lit("word "), 10_000))
+    docs = stored(texts)
+    corpus_pipeline.pack(session, docs, str(tmp_path))
+    batches = map_batches(docs, lambda batches: ([[batch.nbytes]] for batch in batches), "bytes long")
+    sizes = [size for (size,) in tuples(batches)]
+    assert sum(sizes) >= 20_000_000 and max(sizes) < most_bytes
